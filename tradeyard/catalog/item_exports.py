@@ -1,0 +1,141 @@
+"""Inferring one schema over the schemaless items of a key-value export in JSON Lines files."""
+
+from __future__ import annotations
+
+import json
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from tradeyard.catalog.entries import register_files
+from tradeyard.functions.names import plain_name
+from tradeyard.operators.json_documents import with_parsed_json
+from tradeyard.runtime.session import ship_with_tasks
+from tradeyard.runtime.workspace import materialize
+from tradeyard.sources.json_files import read_lines
+
+# An export with more attribute paths than this uses its attribute names as data.
+MOST_COLUMNS = 10_000
+
+# One bit for each kind of JSON value; null has none.
+_KINDS = {"bigint": 1, "double": 2, "boolean": 4, "array": 8, "struct": 16, "string": 32}
+_KIND_OF_VALUE = {float: "double", bool: "boolean", list: "array", dict: "struct", str: "string"}
+_COLUMN_TYPES = {
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "array": ArrayType(StringType()),
+}
+_ATTRIBUTES_SCHEMA = "names array<string>, kinds bigint, filled_count bigint"
+
+ship_with_tasks(__name__)
+
+
+def discover_item_schema(spark: SparkSession, export: str, prefix: str = "") -> DataFrame:
+    """Register an export under ``prefix`` plus its folder name, and list its attribute paths.
+
+    The result is ``path, data_type, filled_count``; nested names are joined by dots and arrays are
+    not opened. Attributes that cannot be columns, because there are too many or their names differ
+    only in case, are registered as a single variant column, ``item``.
+    """
+    attributes = materialize(item_attributes(read_lines(spark, export)), "attributes")
+    options = {"recursiveFileLookup": "true", "mode": "DROPMALFORMED", "allowSingleQuotes": "false"}
+    schema = _as_table_schema(attributes)
+    if schema is None:
+        schema = StructType.fromDDL("item variant")
+        options["singleVariantColumn"] = "item"
+    name = prefix + plain_name(export.rstrip("/").rpartition("/")[2])
+    register_files(spark, name, export, "json", schema, options=options)
+    return attributes.groupBy(F.array_join("names", ".").alias("path")).agg(
+        _data_type(F.bit_or("kinds")).alias("data_type"),
+        F.sum("filled_count").alias("filled_count"),
+    )
+
+
+def item_attributes(lines: DataFrame) -> DataFrame:
+    """Return ``names, kinds, filled_count`` for each attribute of the objects in ``body``.
+
+    Items with the same names and kinds of values have the same shape. Spark counts the items per
+    shape, and only one example of each shape is then taken apart.
+    """
+    shape = F.schema_of_variant("item")
+    shapes = (
+        with_parsed_json(lines, "body", "item")
+        .groupBy(shape.alias("shape"))
+        .agg(F.first("body").alias("example"), F.count("*").alias("items"))
+        .where(F.col("shape").startswith("OBJECT"))
+    )
+    return (
+        shapes.select("example", "items")
+        .mapInArrow(_attributes_of_examples, _ATTRIBUTES_SCHEMA)
+        .groupBy("names")
+        .agg(F.bit_or("kinds").alias("kinds"), F.sum("filled_count").alias("filled_count"))
+    )
+
+
+def _attributes_of_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for example, items in zip(batch["example"].to_pylist(), batch["items"].to_pylist()):
+            # "a.b" and a nested b in a are one path, and an item counts only once for it.
+            counted = set()
+            for names, kind in _walk(json.loads(example)):
+                path = ".".join(names)
+                filled = items if kind and path not in counted else 0
+                found.append({"names": names, "kinds": kind, "filled_count": filled})
+                if kind:
+                    counted.add(path)
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+
+def _walk(item: dict) -> Iterator[tuple[list[str], int]]:
+    pending = [([], item)]
+    while pending:
+        parents, attributes = pending.pop()
+        for name, value in attributes.items():
+            if type(value) is int:
+                kind = "bigint" if -(2**63) <= value < 2**63 else "double"
+            else:
+                kind = _KIND_OF_VALUE.get(type(value))
+            yield [*parents, name], _KINDS.get(kind, 0)
+            if kind == "struct":
+                pending.append(([*parents, name], value))
+
+
+def _data_type(kinds: Column) -> Column:
+    """The one kind that all values share, "double" for mixed numbers and otherwise "string"."""
+    verdict = F.when(kinds == _KINDS["bigint"] | _KINDS["double"], "double")
+    for name, bit in _KINDS.items():
+        verdict = verdict.when(kinds == bit, name)
+    return verdict.otherwise("string")
+
+
+def _as_table_schema(attributes: DataFrame) -> StructType | None:
+    found = attributes.select("names", _data_type(F.col("kinds"))).take(MOST_COLUMNS + 1)
+    spellings = {tuple(name.lower() for name in names) for names, _ in found}
+    if not 0 < len(found) <= MOST_COLUMNS or len(spellings) < len(found):
+        return None
+    children = defaultdict(list)
+    for names, data_type in sorted(found):
+        children[tuple(names[:-1])].append((tuple(names), data_type))
+
+    def column_type(names: tuple[str, ...], data_type: str) -> DataType:
+        if data_type == "struct" and children[names]:
+            return StructType([StructField(n[-1], column_type(n, t)) for n, t in children[names]])
+        return _COLUMN_TYPES.get(data_type, StringType())
+
+    return column_type((), "struct")
