@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tradeyard.catalog.entries import read_table, register_files
 from tradeyard.functions.dates import iso_instant
 from tradeyard.functions.names import column, plain_name, quoted
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import run_together
-from tradeyard.sinks.files import no_rows
-from tradeyard.schemas import text_schema
+from tradeyard.schemas import as_struct, text_schema
 from tradeyard.sources.csv_files import (
     STANDARD_CSV,
     CsvFormat,
@@ -23,6 +22,7 @@ from tradeyard.sources.csv_files import (
     read_csv,
     read_partitioned_csv,
 )
+from tradeyard.sources.parquet_files import no_rows
 
 REPORT_SCHEMA = (
     "dataset string, column_name string, data_type string, is_partition boolean, "
@@ -55,7 +55,7 @@ def infer_columns(text: DataFrame) -> list[InferredColumn]:
     ]
 
 
-def with_inferred_types(text: DataFrame, keep_as_text: tuple[str, ...] = ()) -> DataFrame:
+def with_inferred_types(text: DataFrame, keep_as_text: Sequence[str] = ()) -> DataFrame:
     """Convert text columns to their inferred types, except keys that only look like numbers."""
     inferred = infer_columns(text.drop(*keep_as_text))
     return text.withColumns({c.name: column(c.name).try_cast(c.data_type) for c in inferred})
@@ -74,7 +74,7 @@ def discover_csv_datasets(
         for name in filesystem.subfolder_names(spark, root)
         if filesystem.any_data_file(spark, folder := filesystem.join(root, name))
     ]
-    empty = no_rows(spark, StructType.fromDDL(REPORT_SCHEMA))
+    empty = no_rows(spark, REPORT_SCHEMA)
     return reduce(DataFrame.unionByName, run_together(spark, *discoveries), empty)
 
 
@@ -86,7 +86,7 @@ def _discover(
     read = read_partitioned_csv if keys else read_csv
     columns = infer_columns(read(spark, folder, text_schema([*fields, *keys]), csv_format))
 
-    schema = StructType.fromDDL(", ".join(f"{quoted(c.name)} {c.data_type}" for c in columns))
+    schema = as_struct(", ".join(f"{quoted(c.name)} {c.data_type}" for c in columns))
     options = csv_format.options() | ({} if keys else {"recursiveFileLookup": "true"})
     register_files(spark, table, folder, "csv", schema, keys, options)
 

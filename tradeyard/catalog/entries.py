@@ -13,6 +13,9 @@ from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import quoted, quoted_table, sql_text
 from tradeyard.runtime import filesystem
 
+# The start of the session settings that tell which database table a temporary view reads.
+SESSION_ENTRY = "tradeyard.database_table."
+
 
 @dataclass(frozen=True)
 class TableEntry:
@@ -50,6 +53,14 @@ def describe_table(spark: SparkSession, name: str) -> TableEntry:
     )
 
 
+def database_table_behind(spark: SparkSession, name: str) -> str | None:
+    """Return a database's own name for the table registered as ``name``; ``None`` for files."""
+    entry = describe_table(spark, name)
+    if entry.provider is None:
+        return spark.conf.get(SESSION_ENTRY + name, None)
+    return entry.options["dbtable"] if entry.provider == "jdbc" else None
+
+
 def forget_table(spark: SparkSession, name: str) -> None:
     """Remove a table's entry, if there is one, and leave its data where it is."""
     if not table_exists(spark, name):
@@ -86,6 +97,14 @@ def register_files(
         spark.catalog.recoverPartitions(quoted_table(name))
 
 
+def declare_partitions(
+    spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str | None]]
+) -> None:
+    """Make partitions, given by their key values, part of a table even while they are empty."""
+    clauses = " ".join(map(partition_clause, partitions))
+    spark.sql(f"ALTER TABLE {quoted_table(name)} ADD IF NOT EXISTS {clauses}")
+
+
 def ensure_database(spark: SparkSession, table_name: str) -> None:
     """Create the catalog database that a qualified table name points into."""
     if database := table_name.rpartition(".")[0]:
@@ -97,6 +116,12 @@ def field_list(fields: Iterable[StructField]) -> str:
     return StructType([StructField(f.name, f.dataType) for f in fields]).toNullable().toDDL()
 
 
+def partition_clause(values: Mapping[str, str | None]) -> str:
+    """Write key values as the ``PARTITION`` clause of a statement."""
+    pairs = ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in values.items())
+    return f"PARTITION ({pairs})"
+
+
 def option_list(options: Mapping[str, str]) -> str:
     """Write options as the ``OPTIONS`` list of a statement."""
     return ", ".join(f"{sql_text(name)} = {sql_text(value)}" for name, value in options.items())

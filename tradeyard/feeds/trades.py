@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeyard.functions.casts import to_amount, to_int
 from tradeyard.functions.dates import day_first_date
 from tradeyard.functions.json_values import json_as
+from tradeyard.functions.names import require_columns
 from tradeyard.functions.text import has_content
 from tradeyard.operators.cleaning import clean_columns
 from tradeyard.operators.json_documents import with_parsed_json
@@ -16,6 +17,7 @@ from tradeyard.runtime import filesystem
 from tradeyard.schemas import JSON_TRADE_FIELDS, LISTED_CURRENCIES, TRADE_FIELDS, text_schema
 from tradeyard.sinks.database import TableDefinition
 from tradeyard.sources.csv_files import STANDARD_CSV, CsvFormat, read_csv
+from tradeyard.sources.json_files import read_lines
 
 TRADE_TABLE = TableDefinition(
     "trade_id bigint, trade_type string, trade_amount decimal(18,2), trade_ccy string, "
@@ -60,9 +62,16 @@ PUBLISHING_MAPPING = (
 def read_trade_files(
     spark: SparkSession, source: str, csv_format: CsvFormat = STANDARD_CSV
 ) -> DataFrame:
-    """Read the headed trade files at or below ``source`` as text; no files means no trades."""
+    """Read the headed trade files at or below ``source`` as text; no files means no trades.
+
+    Files of the older layout get a null ``guid``.
+    """
     schema = None if filesystem.any_data_file(spark, source) else text_schema(TRADE_FIELDS)
-    return read_csv(spark, source, schema, csv_format)
+    lines = read_csv(spark, source, schema, csv_format)
+    if "guid" not in lines.columns:
+        lines = lines.select(F.lit(None).cast("string").alias("guid"), "*")
+    require_columns(lines, TRADE_FIELDS)
+    return lines
 
 
 def clean_trades(lines: DataFrame) -> DataFrame:
@@ -109,9 +118,13 @@ def parse_json_trades(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_json_trades(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_json_trades(spark: SparkSession, source: str) -> DataFrame:
+    """Parse the JSON Lines files at or below ``source``; no line, however broken, stops the job."""
+    return parse_json_trades(read_lines(spark, source).select("body"))
+
+
+def split_parsed_trades(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the readable trades, under the CSV feed's field names, and the unreadable lines."""
-    parsed = parse_json_trades(lines)
     readable = parsed.where(F.col("bad_line").isNull()).drop("bad_line")
     unreadable = parsed.where(F.col("bad_line").isNotNull()).drop(*JSON_TRADE_FIELDS)
     return readable.withColumnRenamed("trade_amount", "amount"), unreadable

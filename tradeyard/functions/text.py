@@ -58,5 +58,5 @@ def match_key(text: Column | str) -> Column:
 
 
 def loose_key(text: Column | str) -> Column:
-    """Lower case without any spaces or hyphens, null if that leaves nothing."""
-    return empty_to_null(F.translate(F.lower(text), " -", ""))
+    """Lower case without any spaces or hyphens."""
+    return F.replace(F.replace(F.lower(text), F.lit("-")), F.lit(" "))

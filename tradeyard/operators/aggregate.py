@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,3 +74,36 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     others = [name for name in rows.columns if name not in (*keys, *version)]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("winner"))
     return winners.select(*keys, "winner.*").select(*rows.columns)
+
+
+def distinct_lists(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order_by: str,
+    values: Mapping[str, Column],
+    count_as: str = "row_count",
+) -> DataFrame:
+    """Count each group's rows and list its distinct, non-null ``values`` by first appearance.
+
+    Repeats are merged across all tasks first, so what is gathered for a group is no more than its
+    result. The ``values`` must be of one type.
+    """
+    cells = rows.select(
+        *groups, order_by, F.posexplode(F.array(*values.values())).alias("list_no", "value")
+    )
+    list_no, value = F.col("list_no"), F.col("value")
+    # The first list keeps its nulls up to here, so its cells count the rows.
+    firsts = (
+        cells.where(value.isNotNull() | (list_no == 0))
+        .groupBy(*groups, list_no, value)
+        .agg(F.min(order_by).alias("first"), F.count("*").alias("times"))
+    )
+
+    def members(number: int) -> Column:
+        member = F.when((list_no == number) & value.isNotNull(), F.struct("first", value))
+        return F.sort_array(F.collect_list(member))["value"]
+
+    return firsts.groupBy(*groups).agg(
+        F.sum(F.when(list_no == 0, F.col("times"))).alias(count_as),
+        *[members(number).alias(name) for number, name in enumerate(values)],
+    )

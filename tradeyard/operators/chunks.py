@@ -15,7 +15,7 @@ CHUNK = "_chunk"
 ROWS_PER_CHUNK = 1_000_000
 # Beyond this many, chunks grow instead; it keeps the list of cuts small enough to sit in a plan.
 MOST_CHUNKS = 65_536
-_CHUNKS_PER_CORE = 4
+_CHUNKS_PER_CORE = 2
 _SAMPLES_PER_CHUNK = 20
 
 
@@ -24,8 +24,10 @@ def order_key(order_by: Sequence[str]) -> Column:
     return F.struct(*map(column, order_by))
 
 
-def with_chunk(rows: DataFrame, order_by: Sequence[str], chunks: int | None = None) -> DataFrame:
-    """Add ``CHUNK``, a number that never falls as the ``order_by`` columns rise.
+def with_chunk(
+    rows: DataFrame, order_by: Sequence[str], chunks: int | None = None
+) -> tuple[DataFrame, int]:
+    """Add ``CHUNK``, which never falls as the ``order_by`` columns rise; also count the chunks.
 
     A sample places the cuts, so gaps and clusters in the key do not matter. The cuts then become
     constants of the plan. Unlike a partition number, a row's chunk is thus the same in every
@@ -39,7 +41,7 @@ def with_chunk(rows: DataFrame, order_by: Sequence[str], chunks: int | None = No
         further = F.col(CHUNK) + (1 << bit)
         reached = F.try_element_at(cuts, further) <= key
         chunked = chunked.withColumn(CHUNK, F.when(reached, further).otherwise(F.col(CHUNK)))
-    return chunked
+    return chunked, cut_count + 1
 
 
 def _choose_cuts(keys: DataFrame, chunks: int | None) -> tuple[Column, int]:

@@ -1,4 +1,4 @@
-"""Weighted k-means from given starting centres.
+"""K-means from given starting centres.
 
 MLlib's k-means starts from random centres, so its clusters and their numbers change with the
 partitioning, and it may leave clusters empty. Here cluster i is the one that grew from centre i.
@@ -30,7 +30,6 @@ def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
 def fit_centres(
     points: DataFrame,
     features: Sequence[str],
-    weight: str,
     start: Centres,
     *,
     most_iterations: int = 20,
@@ -38,35 +37,31 @@ def fit_centres(
 ) -> Centres:
     """Move the centres until none shifts by more than ``tolerance``.
 
-    ``points`` is scanned once per iteration, so it should be a stored table of distinct points.
-    No cluster is left empty as long as there are at least as many points as centres.
+    ``points`` is scanned once per iteration, so it should be a stored table. No cluster is left
+    empty as long as there are at least as many distinct points as centres.
     """
     centres = [list(centre) for centre in start]
-    means = _cluster_means(points, features, weight, centres)
+    means = _cluster_means(points, features, centres)
     for _ in range(most_iterations):
-        centres, means = _fill_empty_clusters(points, features, weight, centres, means)
+        centres, means = _fill_empty_clusters(points, features, centres, means)
         if all(dist(centres[number], mean) <= tolerance for number, mean in means.items()):
             return centres
         centres = [means.get(number, centre) for number, centre in enumerate(centres)]
-        means = _cluster_means(points, features, weight, centres)
-    return _fill_empty_clusters(points, features, weight, centres, means)[0]
+        means = _cluster_means(points, features, centres)
+    return _fill_empty_clusters(points, features, centres, means)[0]
 
 
 def _cluster_means(
-    points: DataFrame, features: Sequence[str], weight: str, centres: Centres
+    points: DataFrame, features: Sequence[str], centres: Centres
 ) -> dict[int, list[float]]:
     """The mean point of each non-empty cluster."""
-    mean = F.array(*[F.sum(F.col(name) * F.col(weight)) / F.sum(weight) for name in features])
+    mean = F.array(*map(F.avg, features))
     clusters = points.withColumn("cluster", nearest_centre(features, centres)["cluster"])
     return dict(clusters.groupBy("cluster").agg(mean).collect())
 
 
 def _fill_empty_clusters(
-    points: DataFrame,
-    features: Sequence[str],
-    weight: str,
-    centres: Centres,
-    means: dict[int, list[float]],
+    points: DataFrame, features: Sequence[str], centres: Centres, means: dict[int, list[float]]
 ) -> tuple[Centres, dict[int, list[float]]]:
     """Put each unused centre on the worst-served point, which then cannot leave it."""
     centres = list(centres)
@@ -76,5 +71,5 @@ def _fill_empty_clusters(
         if worst is None:
             break
         centres[unused[0]] = [worst[name] for name in features]
-        means = _cluster_means(points, features, weight, centres)
+        means = _cluster_means(points, features, centres)
     return centres, means

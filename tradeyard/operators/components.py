@@ -8,12 +8,13 @@ long chain takes a logarithmic number of steps. Hubs cost nothing extra: a node'
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator
+from collections.abc import Hashable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeyard.functions.names import column
 from tradeyard.operators.joins import lookup
 from tradeyard.runtime.session import ship_with_tasks
 from tradeyard.runtime.workspace import materialize
@@ -24,6 +25,24 @@ TASK_LINKS = 200_000
 ship_with_tasks(__name__)
 
 
+def links_by_shared_value(rows: DataFrame, key: str, values: Sequence[Column]) -> DataFrame:
+    """Link rows that agree in any one of ``values``, and every row to itself. Nulls never agree.
+
+    Each row is linked only to the lowest key that has its value. That connects the same rows as
+    linking all pairs would, with one link per row and value.
+    """
+    holders = rows.select(
+        column(key).alias("a"), F.posexplode(F.array(*values)).alias("kind", "value")
+    ).where(F.col("value").isNotNull())
+    shared = (
+        holders.groupBy("kind", "value")
+        .agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    matches = lookup(holders, shared, ["kind", "value"], "inner").select("a", "b")
+    return matches.union(rows.select(column(key), column(key)))
+
+
 def both_directions(links: DataFrame) -> DataFrame:
     """Return every link ``(a, b)`` also as ``(b, a)``."""
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))

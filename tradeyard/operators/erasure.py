@@ -9,7 +9,6 @@ from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, require_columns
 from tradeyard.operators.joins import lookup
 
-LISTED = "_listed"
 _KEY = "_key"
 
 
@@ -25,10 +24,9 @@ def without_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return _match(rows, key, usable_keys(keys), "left_anti")
 
 
-def mark_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Add ``LISTED``, which is true for the rows that ``without_keys`` would drop."""
-    marked = _match(rows, key, usable_keys(keys).withColumn(LISTED, F.lit(True)), "left")
-    return marked.withColumn(LISTED, F.col(LISTED).isNotNull())
+def with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Keep just the rows that ``without_keys`` would drop."""
+    return _match(rows, key, usable_keys(keys), "left_semi")
 
 
 def count_matches(rows: DataFrame, key: str, keys: DataFrame) -> tuple[int, int]:

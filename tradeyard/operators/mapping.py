@@ -45,17 +45,22 @@ def apply_mapping(rows: DataFrame, mapping: MappingEntries, *, strict: bool = Fa
     return rows.select(*[_convert(schema, field, strict).alias(field.target) for field in fields])
 
 
-def align_to(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Arrange ``rows`` as ``schema`` by column name, with null for the columns they lack."""
-    given = {name.lower(): name for name in rows.columns}
-    if extra := sorted(given.keys() - {name.lower() for name in schema.names}):
+def convert_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give each column the type of its namesake in ``schema``; a value that cannot have it fails."""
+    fields = {field.name.lower(): field for field in schema}
+    if extra := [name for name in rows.columns if name.lower() not in fields]:
         raise InvalidRequest(f"the target has no columns {extra}")
+    targets = {name: fields[name.lower()] for name in rows.columns}
+    mapping = [(name, to.name, to.dataType.simpleString()) for name, to in targets.items()]
+    return apply_mapping(rows, mapping, strict=True)
 
-    def value_of(name: str, data_type: DataType) -> Column:
-        source = given.get(name.lower())
-        return F.lit(None).cast(data_type) if source is None else column(source)
 
-    return rows.select(*[value_of(f.name, f.dataType).alias(f.name) for f in schema.fields])
+def align_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Convert and arrange ``rows`` as ``schema`` by name, with null for the columns they lack."""
+    converted = convert_to(rows, schema)
+    given = set(converted.columns)
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in given}
+    return converted.withColumns(missing).select(*map(column, schema.names))
 
 
 def _parse_entry(entry: Sequence[str]) -> _Field:

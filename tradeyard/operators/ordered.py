@@ -68,9 +68,14 @@ def with_running(
     outputs: Mapping[str, Running],
     chunks: int | None = None,
 ) -> DataFrame:
-    """Add, or replace, one column per running aggregate in ``outputs``."""
+    """Add, or replace, one column per running aggregate in ``outputs``.
+
+    Each chunk becomes one partition, in order. Without groups the result is therefore sorted, and
+    so are files that are written straight from it.
+    """
     slots = {f"_value_{number}": running for number, running in enumerate(outputs.values())}
-    chunked = with_chunk(rows, order_by, chunks).withColumns(
+    chunked, chunk_count = with_chunk(rows, order_by, chunks)
+    chunked = chunked.withColumns(
         {_IS_ROW: F.lit(True)} | {slot: running.value for slot, running in slots.items()}
     )
     seeded = chunked
@@ -90,7 +95,8 @@ def with_running(
         name: running.fold(F.col(slot)).over(frames[running.partition_by, running.inclusive])
         for name, (slot, running) in zip(outputs, slots.items())
     }
-    return seeded.withColumns(results).where(_IS_ROW).drop(CHUNK, _IS_ROW, *slots)
+    scanned = seeded.repartitionById(chunk_count, CHUNK).withColumns(results)
+    return scanned.where(_IS_ROW).drop(CHUNK, _IS_ROW, *slots)
 
 
 def with_ordinal(
@@ -127,24 +133,43 @@ def forward_fill(
     return with_running(rows, order_by, fills, chunks)
 
 
+def first_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+    """Return the first ``count`` rows with their ``row_no``; each task passes on only that many."""
+    first = rows.orderBy(*map(column, order_by)).limit(count)
+    listed = F.collect_list(F.struct(order_key(order_by), F.struct("*").alias("row")))
+    numbered = first.agg(F.sort_array(listed)["row"].alias("rows")).select(F.posexplode("rows"))
+    return numbered.select(F.col("pos").alias("row_no"), "col.*")
+
+
 def rows_at_positions(
     rows: DataFrame, order_by: Sequence[str], positions: Sequence[int], chunks: int | None = None
 ) -> DataFrame:
-    """Return the rows at the given positions, counted from 0, with their ``row_no``.
+    """Return the row at each ``asked_position``, counted from 0, with its ``row_no``.
 
-    Only the chunks that hold a wanted position are shuffled and sorted.
+    Positions wrap around, so -1 is the last row. Only the chunks that hold a wanted row are
+    shuffled and sorted.
     """
-    chunked = with_chunk(rows, order_by, chunks)
-    sizes = chunked.groupBy(CHUNK).agg(F.count("*").alias("size"))
-    ends = sizes.withColumn("end", F.sum("size").over(Window.orderBy(CHUNK)))
-    start = F.col("end") - F.col("size")
-    wanted = F.lit(list(positions)).cast("array<bigint>")
-    holders = ends.where(F.exists(wanted, lambda at: (start <= at) & (at < F.col("end"))))
+    chunked, _ = with_chunk(rows, order_by, chunks)
+    size, start, row_no = F.col("_size"), F.col("_start"), F.col("row_no")
+    in_order = Window.orderBy(CHUNK)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    extents = (
+        chunked.groupBy(CHUNK)
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_start", F.sum(size).over(in_order) - size)
+        .withColumn("_total", F.sum(size).over(everything))
+    )
+    asked = F.lit(list(positions)).cast("array<bigint>")
+
+    def asked_between(first: Column, last: Column) -> Column:
+        return F.filter(asked, lambda position: F.pmod(position, "_total").between(first, last))
+
     # There is at most one holder per position, which bounds the broadcast.
-    candidates = chunked.join(F.broadcast(holders.select(CHUNK, start.alias("_start"))), CHUNK)
+    holders = extents.where(F.size(asked_between(start, start + size - 1)) > 0)
     within = F.row_number().over(Window.partitionBy(CHUNK).orderBy(*map(column, order_by)))
-    numbered = candidates.withColumn("row_no", F.col("_start") + within - 1)
-    return numbered.where(F.array_contains(wanted, F.col("row_no"))).drop(CHUNK, "_start")
+    numbered = chunked.join(F.broadcast(holders), CHUNK).withColumn("row_no", start + within - 1)
+    position = F.explode(asked_between(row_no, row_no)).alias("asked_position")
+    return numbered.select(position, row_no, *map(column, rows.columns))
 
 
 def with_trailing(

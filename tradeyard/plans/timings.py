@@ -1,4 +1,4 @@
-"""Timing jobs and recording their durations in the relational table of job timings."""
+"""Timing jobs and recording their durations in the table of job timings."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tradeyard.catalog.entries import read_table
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.casts import AMOUNT
 from tradeyard.schemas import TABLE_SCHEMAS
 from tradeyard.sinks.database import TableDefinition, declare_table, load_rows
+from tradeyard.sinks.tables import insert_by_name, next_key
 from tradeyard.sources.database import Database
 
 T = TypeVar("T")
@@ -34,20 +36,27 @@ def timed(job: Callable[[], T]) -> tuple[T, float]:
 
 def run_and_record(
     spark: SparkSession,
-    database: Database,
+    table: str,
     job_name: str,
     job: Callable[[], T],
-    table: str = "perf_metrics",
+    database: Database | None = None,
 ) -> T:
-    """Run ``job`` and, if it succeeds, append one entry with its duration to the timings table."""
+    """Run ``job`` and, if it succeeds, append an entry with its duration under the next key.
+
+    ``table`` is a file table in the catalog or, with ``database``, a table in that database.
+    """
     if len(job_name) > TIMINGS_TABLE.widths["job_name"]:
         raise InvalidRequest(f"the job name {job_name!r} is too long for the timings table")
-    declare_table(spark, database, table, TIMINGS_TABLE)
     result, seconds = timed(job)
     entry = spark.range(1, numPartitions=1).select(
         F.lit(job_name).alias("job_name"),
         F.lit(seconds).cast(AMOUNT).alias("duration"),
         F.current_timestamp().alias("entry_time"),
     )
-    load_rows(entry, database, table)
+    if database is None:
+        entry_id = F.lit(next_key(read_table(spark, table), "entry_id"))
+        insert_by_name(entry.withColumn("entry_id", entry_id), table)
+    else:
+        declare_table(spark, database, table, TIMINGS_TABLE)
+        load_rows(entry, database, table)
     return result

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -12,12 +12,26 @@ from pyspark.sql import SparkSession
 
 from tradeyard.errors import InvalidRequest
 
+# How Spark names key=value folders: the value for null, and the characters that it escapes.
+_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 
 def join(folder: str, *names: str) -> str:
     """Join path segments with ``/``, which is right for URIs on every platform."""
     return "/".join([folder.rstrip("/"), *names])
 
 
+def partition_folder(root: str, values: Mapping[str, str | None]) -> str:
+    """Return the folder in which Spark keeps the rows with these key values, outermost first."""
+
+    def escaped(text: str) -> str:
+        return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", text)
+
+    levels = [f"{escaped(key)}={escaped(text or _NULL_FOLDER_VALUE)}" for key, text in values.items()]
+    return join(root, *levels)
+
+
 def literal_glob(path: str) -> str:
     """Escape a path so that Spark's readers do not take any part of it for a wildcard."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -35,12 +49,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Return the total size of a file, or of all files below a folder."""
-    storage, location = _locate(spark, path)
-    return storage.getContentSummary(location).getLength()
-
-
 def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
     """List the visible folders directly below ``folder``."""
     entries = _visible_entries(spark, folder)

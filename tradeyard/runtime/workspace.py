@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +48,20 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     This cuts the lineage, survives the loss of any executor, lets later steps read single columns
     and gives the planner the true size to choose joins by.
     """
+    return _write_and_read(rows, new_work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def stored(rows: DataFrame, label: str = "step") -> Iterator[DataFrame]:
+    """Materialize ``rows`` for the length of a ``with`` block, and then remove the copy."""
     spark = rows.sparkSession
     folder = new_work_folder(spark, label)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        filesystem.remove_own_folder(spark, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

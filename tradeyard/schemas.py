@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql.types import StructType
+
 from tradeyard.functions.names import quoted
 
+# Columns and their types, parsed or as Spark DDL.
+Schema = StructType | str
+
 # The fields of a trade file in file order. Older files have no guid.
 TRADE_FIELDS = ("guid", "trade_type", "amount", "ccy", "trade_date", "trader_id", "cpty_id")
 
@@ -19,11 +24,19 @@ LISTED_CURRENCIES = ("DKK", "USD", "SEK", "EUR", "GBP")
 WATCHLIST_CELLS = tuple(f"c{position}" for position in range(61))
 
 
+def as_struct(schema: Schema) -> StructType:
+    """Return ``schema`` in parsed form."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def text_schema(names: Iterable[str]) -> str:
     """Return the schema in which every one of ``names`` is text."""
     return ", ".join(f"{quoted(name)} string" for name in names)
 
 
+# A trade file that gives each line its id.
+NUMBERED_LINE_SCHEMA = f"line_id bigint, {text_schema(TRADE_FIELDS)}"
+
 TABLE_SCHEMAS = {
     "fx_trades": (
         f"line_id bigint, file_name string, delivered_at timestamp, {text_schema(TRADE_FIELDS)}"

@@ -6,24 +6,28 @@ replaces everything that the folder held, whatever the session's overwrite setti
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, require_columns
 from tradeyard.functions.text import empty_to_null
 from tradeyard.runtime import filesystem
+from tradeyard.runtime.session import run_together
 from tradeyard.sources.csv_files import STANDARD_CSV, CsvFormat
+from tradeyard.sources.parquet_files import read_parquet
 
 LOAD_ID = "load_id"
 
 _EXACT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def arrange(rows: DataFrame, partition_by: Sequence[str] = (), files: int | None = None) -> DataFrame:
+def arrange(
+    rows: DataFrame, partition_by: Sequence[str] = (), files: int | None = None
+) -> DataFrame:
     """Distribute rows over tasks so that they make few, well-sized files.
 
     By default each folder's rows are brought together, and Spark splits a large folder over as
@@ -71,6 +75,15 @@ def write_parquet(
     return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
+def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write named DataFrames side by side, each as ``<folder>/<name>``, and return them read back."""
+    writes = [
+        partial(write_parquet, rows, filesystem.join(folder, name)) for name, rows in outputs.items()
+    ]
+    spark = next(iter(outputs.values())).sparkSession
+    return dict(zip(outputs, run_together(spark, *writes)))
+
+
 def write_json_lines(rows: DataFrame, folder: str, *, mode: str = "errorifexists") -> None:
     """Write each row as one compact JSON object on a line of its own, leaving out null fields."""
     _writer(rows, (), None, mode).json(
@@ -78,11 +91,6 @@ def write_json_lines(rows: DataFrame, folder: str, *, mode: str = "errorifexists
     )
 
 
-def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read written files with a known schema, which keeps folder values and column order exact."""
-    return spark.read.schema(schema).parquet(folder).select(*map(column, schema.names))
-
-
 def append_load(
     rows: DataFrame, folder: str, load_id: str, partition_by: Sequence[str] = ()
 ) -> None:
@@ -95,19 +103,9 @@ def append_load(
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
-def read_loads(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read what ``append_load`` has written so far; empty before the first load."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    if not filesystem.exists(spark, folder):
-        return no_rows(spark, schema)
-    stored = StructType([*schema.fields, StructField(LOAD_ID, StringType())])
-    return read_parquet(spark, folder, stored).drop(LOAD_ID)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+def part_of_file() -> Column:
+    """The number of the task that wrote a row's file; select it directly from a file reader."""
+    return F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
 
 
 def _writer(

@@ -10,20 +10,23 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard.catalog.entries import TableEntry, describe_table, read_table
+from tradeyard.catalog.entries import TableEntry, describe_table, partition_clause, read_table
 from tradeyard.errors import InvalidRequest
-from tradeyard.functions.names import column, quoted, quoted_table, sql_text
+from tradeyard.functions.names import column, quoted_table
 from tradeyard.functions.text import empty_to_null
 from tradeyard.operators.mapping import align_to
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.journal import Journal
 from tradeyard.sinks.files import arrange
 
+# A partition's key values as text, outermost first.
+Partition = tuple[str | None, ...]
+
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -51,23 +54,17 @@ class PartitionedTable:
         self._spark.catalog.refreshTable(quoted_table(self._name))
         return read_table(self._spark, self._name)
 
-    def partition_of_row(self) -> Column:
-        """Text that names the partition to which a row belongs."""
-        values = [
-            empty_to_null(column(name).cast("string")).alias(name) for name in self.partition_by
-        ]
-        return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """Name the partitions to which ``rows`` belong."""
-        names = rows.select(*map(column, self.partition_by)).distinct()
-        return sorted({name for (name,) in names.select(self.partition_of_row()).collect()})
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions to which ``rows`` belong."""
+        keys = rows.select(*map(column, self.partition_by)).distinct()
+        return {tuple(values) for (values,) in keys.select(self._partition_of_row()).collect()}
 
-    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        """The rows of the named partitions; no other partition's files are opened."""
-        return self.read().where(self.partition_of_row().isin(list(partitions)))
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions; no other partition's files are opened."""
+        listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
+        return self.read().where(F.array_contains(listed, self._partition_of_row()))
 
-    def replace_partitions(self, partitions: Sequence[str], rows: DataFrame) -> None:
+    def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``; one that gets no row ends up empty.
 
         ``rows`` may be computed from the table itself. If computing them fails, nothing changes.
@@ -75,18 +72,20 @@ class PartitionedTable:
         if not partitions:
             return
         schema = self.read().schema
-        aligned = align_to(rows, schema).to(schema)
-        aligned.write.mode("overwrite").parquet(self._working_copy)
+        align_to(rows, schema).write.mode("overwrite").parquet(self._working_copy)
         filled = self.partitions_of(self._spark.read.schema(schema).parquet(self._working_copy))
-        if strays := sorted(set(filled).difference(partitions)):
+        if strays := filled.difference(partitions):
             filesystem.remove_own_folder(self._spark, self._working_copy)
             raise InvalidRequest(f"rows belong to partitions that are not replaced: {strays}")
-        emptied = sorted(set(partitions).difference(filled))
+        emptied = list(set(partitions) - filled)
         self._journal.append({"state": "staged", "emptied": emptied})
         self._swap_in(emptied)
         filesystem.remove_own_folder(self._spark, self._working_copy)
 
-    def _swap_in(self, emptied: Sequence[str]) -> None:
+    def _partition_of_row(self) -> Column:
+        return F.array(*[empty_to_null(column(name).cast("string")) for name in self.partition_by])
+
+    def _swap_in(self, emptied: Sequence[Partition]) -> None:
         """Copy the working copy over its partitions. Doing so again changes nothing."""
         # In a session of its own, no other thread can turn this into a whole-table overwrite.
         session = self._spark.newSession()
@@ -102,9 +101,8 @@ class PartitionedTable:
         session.conf.set(_OVERWRITE_MODE, "static")
         staged.drop(*self.partition_by).limit(0).createTempView("nothing")
         for partition in emptied:
-            values = json.loads(partition).items()
-            spec = ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in values)
-            session.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) TABLE nothing")
+            clause = partition_clause(dict(zip(self.partition_by, partition)))
+            session.sql(f"INSERT OVERWRITE TABLE {table} {clause} TABLE nothing")
 
         self._journal.append({"state": "done"})
         self._spark.catalog.refreshTable(table)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,27 +22,28 @@ from tradeyard.operators.mapping import align_to
 from tradeyard.operators.ordered import with_ordinal
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import session_settings
-from tradeyard.sinks.files import arrange, no_rows
+from tradeyard.schemas import Schema, as_struct
+from tradeyard.sinks.files import arrange
+from tradeyard.sources.parquet_files import no_rows
 
 _REPLACE_WHOLE_TABLE = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
-def create_table(
-    spark: SparkSession,
-    name: str,
-    schema: StructType | str,
-    path: str,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Declare an empty, typed table. Refuses a name that is taken and a path that holds data."""
+def require_vacant(spark: SparkSession, name: str, path: str) -> None:
+    """Refuse a name that is taken and a path that holds data."""
     if table_exists(spark, name):
         raise InvalidRequest(f"the table {name} already exists")
     if filesystem.exists(spark, path) and filesystem.any_data_file(spark, path):
         raise InvalidRequest(f"{path} already holds data")
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+
+
+def create_table(
+    spark: SparkSession, name: str, schema: Schema, path: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Declare an empty, typed table."""
+    require_vacant(spark, name, path)
     require_columns(no_rows(spark, schema), partition_by)
-    register_files(spark, name, path, "parquet", schema, partition_by)
+    register_files(spark, name, path, "parquet", as_struct(schema), partition_by)
 
 
 def replace_table(
@@ -55,43 +56,16 @@ def replace_table(
     return read_table(rows.sparkSession, name)
 
 
-def replace_bucketed_table(
-    rows: DataFrame,
-    name: str,
-    path: str,
-    *,
-    buckets: int,
-    bucket_by: str,
-    sort_by: Sequence[str] = (),
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Store ``rows`` in hash buckets, each file sorted by ``sort_by``, and return the table.
+def insert_by_name(rows: DataFrame, name: str, *, replace: bool = False) -> None:
+    """Add rows to a table, matching columns by name and leaving the others null.
 
-    Rows are brought together by folder and bucket first; otherwise every task would write a file
-    for every bucket. A large bucket is split over several tasks and so gets several files, which
-    keeps the number of writers independent of the number of buckets.
+    With ``replace`` the table loses its earlier rows but keeps its definition.
     """
-    require_columns(rows, [bucket_by, *sort_by, *partition_by])
-    bucket = F.pmod(F.hash(column(bucket_by)), F.lit(buckets))
-    arranged = arrange(rows.withColumn("_bucket", bucket), [*partition_by, "_bucket"])
-    writer = arranged.drop("_bucket").write.partitionBy(*partition_by).bucketBy(buckets, bucket_by)
-    if sort_by:
-        writer = writer.sortBy(*sort_by)
-    with session_settings(rows.sparkSession, _REPLACE_WHOLE_TABLE):
-        writer.saveAsTable(quoted_table(name), "parquet", "overwrite", path=path)
-    return read_table(rows.sparkSession, name)
-
-
-def bucket_of_file() -> Column:
-    """The bucket of the file that holds a row; select it directly from a bucketed table."""
-    return F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int")
-
-
-def append_by_name(rows: DataFrame, name: str) -> None:
-    """Append to a table, matching columns by name and leaving the others null."""
     spark = rows.sparkSession
     aligned = align_to(rows, read_table(spark, name).schema)
-    arrange(aligned, describe_table(spark, name).partition_by).write.insertInto(quoted_table(name))
+    writer = arrange(aligned, describe_table(spark, name).partition_by).write
+    with session_settings(spark, _REPLACE_WHOLE_TABLE if replace else {}):
+        writer.insertInto(quoted_table(name), overwrite=replace)
 
 
 def publish_table(
@@ -107,10 +81,15 @@ def publish_table(
         _evolve(spark, name, path, rows.schema, partition_by)
     else:
         create_table(spark, name, rows.schema, path, partition_by)
-    append_by_name(rows, name)
+    insert_by_name(rows, name)
     return read_table(spark, name)
 
 
+def next_key(table: DataFrame, key: str) -> int:
+    """The key that follows a table's highest; 1 for an empty table."""
+    return (table.agg(F.max(column(key))).first()[0] or 0) + 1
+
+
 def append_with_identity(rows: DataFrame, name: str, key: str, order_by: Sequence[str]) -> None:
     """Append ``rows`` under gapless keys that continue after the table's highest.
 
@@ -118,9 +97,8 @@ def append_with_identity(rows: DataFrame, name: str, key: str, order_by: Sequenc
     Nothing locks a file table, so the keys are checked for a competing writer afterwards.
     """
     table = read_table(rows.sparkSession, name)
-    highest = table.agg(F.max(column(key))).first()[0] or 0
-    numbered = with_ordinal(rows, order_by, key, start=highest + 1)
-    append_by_name(numbered.drop(*set(order_by).difference(table.columns)), name)
+    numbered = with_ordinal(rows, order_by, key, start=next_key(table, key))
+    insert_by_name(numbered.drop(*set(order_by).difference(table.columns)), name)
     require_unique(read_table(rows.sparkSession, name), key)
 
 

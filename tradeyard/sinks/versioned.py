@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from tradeyard.operators.mapping import align_to
 from tradeyard.runtime import filesystem
-from tradeyard.runtime.journal import Journal, Record
-from tradeyard.sinks.files import no_rows, read_parquet
+from tradeyard.runtime.journal import Journal
+from tradeyard.schemas import Schema, as_struct
+from tradeyard.sources.parquet_files import no_rows
 
 # Versions take turns in this many folders, so a reader outlives two further updates.
 _FOLDERS = 3
@@ -22,30 +21,34 @@ class VersionedTable:
     names the load that made the version, so data and progress cannot disagree after a stop.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = as_struct(schema)
         self._journal = Journal(spark, filesystem.join(folder, "_versions"))
 
+    def exists(self) -> bool:
+        """Tell whether any version has been written."""
+        return self._journal.latest() is not None
+
     def read(self) -> DataFrame:
-        """The current version; empty before the first update."""
-        return self._read(self._journal.latest())
+        """The current version; empty before the first."""
+        current = self._journal.latest()
+        if current is None:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._path(current["version"]))
 
-    def update(self, change: Callable[[DataFrame], DataFrame], load_id: str | None = None) -> None:
-        """Replace the content with ``change(content)``, unless ``load_id`` was the latest load."""
+    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Make ``rows`` the content, unless ``load_id`` made the current version already.
+
+        ``rows`` may be computed from ``read()``.
+        """
         current = self._journal.latest()
         if current and load_id is not None and current["load_id"] == load_id:
             return
         version = current["version"] + 1 if current else 0
-        rows = change(self._read(current)).to(self._schema)
-        rows.write.mode("overwrite").parquet(self._version_folder(version))
+        align_to(rows, self._schema).write.mode("overwrite").parquet(self._path(version))
         self._journal.append({"version": version, "load_id": load_id})
 
-    def _read(self, record: Record | None) -> DataFrame:
-        if record is None:
-            return no_rows(self._spark, self._schema)
-        return read_parquet(self._spark, self._version_folder(record["version"]), self._schema)
-
-    def _version_folder(self, version: int) -> str:
+    def _path(self, version: int) -> str:
         return filesystem.join(self._folder, f"copy-{version % _FOLDERS}")

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tradeyard.errors import InvalidRequest
+from tradeyard.functions.names import column, quoted
 from tradeyard.functions.text import blank_to_null
 from tradeyard.runtime import filesystem
-from tradeyard.runtime.workspace import materialize
-from tradeyard.schemas import text_schema
+from tradeyard.runtime.workspace import stored
+from tradeyard.schemas import Schema, as_struct, text_schema
+from tradeyard.sources.parquet_files import no_rows
 
-# Up to this size an input is read file by file without asking whether its files could be split.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+# A file of up to this size is read by one task without asking whether it could be split.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-# The columns that ``with_reading_order`` adds, in sort order.
+# The columns that ``in_reading_order`` adds, in sort order.
 READING_ORDER = ("_file", "_split", "_line")
 
+_MALFORMED = "_malformed_line"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -29,7 +34,9 @@ class CsvFormat:
 
     Attributes:
         multiline: whether fields may hold line breaks. Such files cannot be split, so each is
-            read by one task. ``None`` finds out, which costs a large input one plain text scan.
+            read by one task. ``None`` finds out, with one plain text scan if any file is large.
+        strict: whether a line with the wrong number of fields, or a field that is not of its
+            column's type, fails the job. Otherwise what is missing or unreadable is null.
     """
 
     header: bool = True
@@ -37,6 +44,7 @@ class CsvFormat:
     quote: str = '"'
     escape: str = '"'
     multiline: bool | None = None
+    strict: bool = False
 
     def options(self) -> dict[str, str]:
         """The options for Spark's CSV reader and writer."""
@@ -55,60 +63,80 @@ class CsvFormat:
         """Return this format with ``multiline`` decided for the files below ``paths``."""
         if self.multiline is not None:
             return self
-        if sum(filesystem.size_in_bytes(spark, path) for path in paths) <= WHOLE_FILE_BYTES:
+        lines = spark.read.text(_literal(paths), recursiveFileLookup=True)
+        # Spark answers a filter on file sizes from the listing, without opening the small files.
+        if lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():
             return replace(self, multiline=True)
         line = F.col("value")
         if self.escape != self.quote:
             for escaped in (self.escape, self.quote):
                 line = F.replace(line, F.lit(self.escape + escaped))
         quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(self.quote)))
-        lines = spark.read.text(list(paths), recursiveFileLookup=True)
         # A line with an odd number of quotes ends inside a quoted field.
         return replace(self, multiline=lines.where(quotes % 2 == 1).count() > 0)
 
 
 STANDARD_CSV = CsvFormat()
+# For jobs that promise a faithful copy and must not pass over a damaged line.
+STRICT_CSV = CsvFormat(strict=True)
 
 
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
-    schema: StructType | str | None = None,
+    schema: Schema | None = None,
     csv_format: CsvFormat = STANDARD_CSV,
+    *,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read all files at or below ``paths``.
 
-    Without a schema, the columns are text and named by the header, or ``c0``, ``c1`` and so on if
-    there is none. A file whose header differs fails the job instead of filling the wrong columns.
+    Without a schema, columns are named by the header, or ``c0``, ``c1`` and so on if there is
+    none, and are text unless listed in ``types``. A file whose header differs fails the job
+    instead of filling the wrong columns.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if schema is None:
-        schema = text_schema(_column_names(spark, _sample_file(spark, paths), csv_format))
-    return _read(spark, paths, schema, csv_format, recursive=True)
+        names = _column_names(spark, _sample_file(spark, paths), csv_format)
+        schema = ", ".join(f"{quoted(name)} {(types or {}).get(name, 'string')}" for name in names)
+    return _read(spark, paths, schema, csv_format, recursiveFileLookup="true")
 
 
 def read_partitioned_csv(
     spark: SparkSession,
     folder: str,
-    schema: StructType | str | None = None,
+    schema: Schema | None = None,
     csv_format: CsvFormat = STANDARD_CSV,
+    *,
+    only: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
     """Read a dataset laid out in ``key=value`` folders, whose keys become columns.
 
-    Without a schema everything is text, so a folder value such as 001 keeps its zeros. A filter
-    on the keys skips the files of all other folders.
+    Without a schema everything is text, so a folder value such as 001 keeps its zeros. ``only``
+    gives values for the outermost keys, in order; no other folder is then opened or even listed.
     """
     if schema is None:
         fields, keys = csv_layout(spark, folder, csv_format)
         schema = text_schema([*fields, *keys])
-    return _read(spark, [folder], schema, csv_format, recursive=False)
+    wanted = filesystem.partition_folder(folder, only or {})
+    if filesystem.exists(spark, folder) and not filesystem.exists(spark, wanted):
+        return no_rows(spark, schema)
+    rows = _read(spark, [wanted], schema, csv_format, basePath=folder)
+    return rows.select(*map(column, as_struct(schema).names))
 
 
 def read_headerless_csv(
-    spark: SparkSession, paths: str | Sequence[str], csv_format: CsvFormat = STANDARD_CSV
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    width: int | None = None,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> DataFrame:
-    """Read positional text columns, with null for empty cells and markers such as N/A."""
-    cells = read_csv(spark, paths, csv_format=replace(csv_format, header=False))
+    """Read positional text columns, with null for empty cells and markers such as N/A.
+
+    ``width`` is the number of columns; by default the first line decides.
+    """
+    schema = None if width is None else text_schema(f"c{position}" for position in range(width))
+    cells = read_csv(spark, paths, schema, replace(csv_format, header=False))
     return cells.withColumns({name: blank_to_null(name) for name in cells.columns})
 
 
@@ -122,29 +150,40 @@ def csv_layout(
     return _column_names(spark, sample, csv_format), keys
 
 
-def with_reading_order(scan: DataFrame) -> DataFrame:
-    """Add the ``READING_ORDER`` columns, which sort rows by file path and then as in the file.
+def in_reading_order(scan: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Provide the rows with ``READING_ORDER`` columns: by file path, and then as in the file.
 
-    ``scan`` must come from a file reader with no shuffle in between. The result is stored, since
-    the line numbers depend on how this one scan happened to split the files.
+    ``scan`` must come from a file reader with no shuffle in between. The rows are stored for the
+    ``with`` block, since the line numbers depend on how this one scan happened to split the files.
     """
     places = (
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start"),
         F.monotonically_increasing_id(),
     )
-    return materialize(scan.withColumns(dict(zip(READING_ORDER, places))), "lines")
+    return stored(scan.withColumns(dict(zip(READING_ORDER, places))), "lines")
 
 
 def _read(
-    spark: SparkSession,
-    paths: list[str],
-    schema: StructType | str,
-    csv_format: CsvFormat,
-    recursive: bool,
+    spark: SparkSession, paths: list[str], schema: Schema, csv_format: CsvFormat, **options: str
 ) -> DataFrame:
-    reader = spark.read.schema(schema).options(**csv_format.settled_for(spark, paths).options())
-    return reader.csv(paths, enforceSchema=False, recursiveFileLookup=recursive)
+    reader = spark.read.options(**csv_format.settled_for(spark, paths).options(), **options)
+    if not csv_format.strict:
+        return reader.csv(_literal(paths), schema, enforceSchema=False)
+
+    flagged = StructType([*as_struct(schema), StructField(_MALFORMED, StringType())])
+    rows = reader.csv(
+        _literal(paths), flagged, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED
+    )
+    # Spark's own FAILFAST mode would quote the line, and so put personal data into the logs.
+    failure = F.raise_error(F.concat(F.lit("malformed line in "), F.col("_metadata.file_path")))
+    first = rows.columns[0]
+    checked = F.when(F.col(_MALFORMED).isNull(), column(first)).otherwise(failure)
+    return rows.withColumn(first, checked).drop(_MALFORMED)
+
+
+def _literal(paths: Sequence[str]) -> list[str]:
+    return [filesystem.literal_glob(path) for path in paths]
 
 
 def _sample_file(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -156,4 +195,5 @@ def _sample_file(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def _column_names(spark: SparkSession, file: str, csv_format: CsvFormat) -> list[str]:
     options = replace(csv_format, multiline=True).options()
-    return spark.read.options(**options).csv(filesystem.literal_glob(file)).columns
+    names = spark.read.options(**options).csv(_literal([file])).columns
+    return names if csv_format.header else [name.lstrip("_") for name in names]

@@ -8,8 +8,11 @@ from tradeyard.runtime import filesystem
 from tradeyard.schemas import TABLE_SCHEMAS
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Return where a table lies; it may be a file or a folder of files."""
+    return filesystem.join(data_dir, f"{name}.parquet")
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``TABLE_SCHEMAS``, which may be a file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(
-        filesystem.join(data_dir, f"{name}.parquet")
-    )
+    """Read one of the tables in ``TABLE_SCHEMAS``."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
