@@ -52,7 +52,8 @@ def cell(text: str) -> str:
 
 def requested(key_name: str) -> str:
     """The query for the keys that erasure requests of one kind name."""
-    return f"SELECT key_value FROM erasure_requests WHERE key_name = '{key_name}' AND key_value <> ''"
+    is_usable = f"key_name = '{key_name}' AND key_value <> ''"
+    return f"SELECT key_value FROM erasure_requests WHERE {is_usable}"
 
 
 def json_number(path: str, data_type: str = "DOUBLE") -> str:
@@ -69,7 +70,7 @@ def json_instant(path: str) -> str:
 
 
 def _cast_if(text: str, shape: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN TRY_CAST({text} AS {data_type}) END"
+    return f"if(regexp_full_match({text}, '{shape}'), TRY_CAST({text} AS {data_type}), NULL)"
 
 
 # A feed line's fields as columns of the trade table.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeyard.functions.names import quoted, sql_text
+from tradeyard.functions.names import column, quoted, sql_text
 
 # What spreadsheets and dataframe tools write for "no value"; the default list of pandas.
 BLANK_MARKERS = (
@@ -36,6 +36,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def folder_value(name: str) -> Column:
+    """The named column as a folder name holds it: as text, with null and empty text alike."""
+    return empty_to_null(column(name).cast("string"))
+
+
 def trim_to_null(text: Column | str) -> Column:
     """Remove outer spaces, but not tabs, and turn text that is then empty into null."""
     return empty_to_null(F.trim(text))

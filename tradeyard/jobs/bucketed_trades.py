@@ -14,12 +14,9 @@ from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import run_together
 from tradeyard.runtime.workspace import new_work_folder, unique_name
 from tradeyard.schemas import TRADE_FIELDS
-from tradeyard.sinks.buckets import bucket_of_file, create_bucketed_table, largest_bucket_bytes
+from tradeyard.sinks.buckets import bucket_of_file, create_bucketed_table, read_bucketed_table
 from tradeyard.sources.tables import load_table
 
-# A table is read bucket by bucket only while no bucket is more than one task's share of work.
-TASK_BYTES = 32 * 1024 * 1024
-
 
 def bucket_trades_by_guid(
     spark: SparkSession, source: str, table: str, path: str, buckets: int = 5
@@ -73,18 +70,13 @@ def counterparty_exposure(
     return report_exposure(spark, f"{prefix}_booked_trades", f"{prefix}_cpty")
 
 
-def report_exposure(
-    spark: SparkSession, trade_table: str, counterparty_table: str, task_bytes: int = TASK_BYTES
-) -> DataFrame:
+def report_exposure(spark: SparkSession, trade_table: str, counterparty_table: str) -> DataFrame:
     """Give each counterparty's net and gross amount per currency, also for those without trades.
 
     Tables that are bucketed alike need no shuffle, but then one task reads each bucket. If a
     bucket of trades is too large for that, all tasks share the scan and only totals are shuffled.
     """
-    trades = read_table(spark, trade_table).where(F.col("counterparty_id").isNotNull())
-    if largest_bucket_bytes(spark, trade_table) > task_bytes:
-        # Spark knows no buckets for a computed key, and so splits the files by size instead.
-        trades = trades.withColumn("counterparty_id", F.col("counterparty_id") + 0)
+    trades = read_bucketed_table(spark, trade_table).where(F.col("counterparty_id").isNotNull())
     positions = trades.groupBy("counterparty_id", "trade_ccy").agg(
         F.count("*").alias("trade_count"),
         F.sum("trade_amount").alias("net_amount"),

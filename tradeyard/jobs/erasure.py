@@ -22,8 +22,7 @@ from tradeyard.functions.names import column
 from tradeyard.functions.text import loose_key
 from tradeyard.operators.checks import RowTally
 from tradeyard.operators.erasure import count_matches, without_keys
-from tradeyard.operators.joins import lookup
-from tradeyard.operators.ordered import rows_at_positions
+from tradeyard.operators.joins import lookup, narrow_to
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import run_together
 from tradeyard.runtime.workspace import materialize, new_work_folder, stored, unique_name
@@ -31,7 +30,8 @@ from tradeyard.sinks.files import write_csv, write_parquet
 from tradeyard.sinks.partitions import PartitionedTable
 from tradeyard.sinks.tables import publish_table
 from tradeyard.sinks.upserts import delete_keys
-from tradeyard.sources.csv_files import READING_ORDER, STRICT_CSV, in_reading_order
+from tradeyard.sources.csv_files import STRICT_CSV
+from tradeyard.sources.line_numbers import numbered_lines
 from tradeyard.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ErasureCounts:
-    """What an erasure did; ``unmatched_keys`` is the number of distinct keys that matched no row."""
+    """What an erasure did; ``unmatched_keys`` counts the distinct keys that matched no row."""
 
     rows_before: int
     rows_after: int
@@ -74,13 +74,16 @@ def erase_holders_at_positions(
 ) -> ErasureCounts:
     """Copy the account files without the people on the given lines, counted from 0.
 
-    This rehearses an erasure without anyone having to write a personal number down.
+    This rehearses an erasure without anyone having to write a personal number down. Positions
+    wrap around in a shorter input.
     """
     filesystem.require_apart(spark, source, target)
-    with in_reading_order(read_account_files(spark, source)) as lines:
-        picked = rows_at_positions(lines, READING_ORDER, positions).select(ACCOUNT_KEY)
-        with stored(picked, "keys") as keys:
-            return write_erased_copy(lines.drop(*READING_ORDER), ACCOUNT_KEY, keys, target)
+    accounts = read_account_files(spark, source)
+    with numbered_lines(accounts.select(ACCOUNT_KEY)) as lines:
+        line_count = max(lines.count(), 1)
+        picked = lines.where(F.col("row_no").isin([at % line_count for at in positions]))
+        with stored(picked.select(ACCOUNT_KEY), "keys") as keys:
+            return write_erased_copy(accounts, ACCOUNT_KEY, keys, target)
 
 
 def delete_trades_by_guid(
@@ -153,10 +156,11 @@ def erasure_audit(spark: SparkSession, data_dir: str, target: str | None = None)
     held = accounts.union(trades).toDF("key_name", "key_value").withColumn("loose", loose_key(key))
 
     alike = ["key_name", "loose"]
-    concerned = lookup(held, requests.select(*alike).distinct(), alike, "left_semi")
+    concerned = narrow_to(held, requests.select(*alike), alike)
     per_key = concerned.groupBy(*alike, "key_value").agg(F.count("*").alias("equal_rows"))
     per_loose_key = per_key.groupBy(*alike).agg(F.sum("equal_rows").alias("alike_rows"))
-    counted = lookup(lookup(requests, per_key, [*alike, "key_value"]), per_loose_key, alike)
+    counted = lookup(requests, per_key, [*alike, "key_value"])
+    counted = lookup(counted, per_loose_key, alike, keys_like=requests)
 
     exact = F.coalesce("equal_rows", F.lit(0))
     near = F.coalesce(F.when(loose != "", F.col("alike_rows") - exact), F.lit(0))

@@ -74,7 +74,9 @@ def read_trade_day(
     return lines.select("line_id", *DAY_FOLDERS, to_amount("amount").alias("amount"))
 
 
-def trades_to_json_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def trades_to_json_lines(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write every raw line as one JSON object of strings, and return the written lines."""
     target = target or new_work_folder(spark, "json_trades")
     write_json_lines(load_table(spark, data_dir, "fx_trades").select(*TRADE_FIELDS), target)
@@ -82,7 +84,9 @@ def trades_to_json_lines(spark: SparkSession, data_dir: str, target: str | None
 
 
 _JSON_MEMBERS = ", ".join(f"""'"{name}":' || to_json({name})""" for name in TRADE_FIELDS)
-JSON_RECORDS_SQL = f"SELECT '{{' || concat_ws(',', {_JSON_MEMBERS}) || '}}' AS record FROM fx_trades"
+JSON_RECORDS_SQL = f"""
+    SELECT '{{' || concat_ws(',', {_JSON_MEMBERS}) || '}}' AS record FROM fx_trades
+"""
 
 
 def rebalance_trades(

@@ -71,7 +71,9 @@ LINE_VERDICTS_SQL = f"""
 """
 
 
-def reconcile_file_loads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def reconcile_file_loads(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the feed and prove, file by file, that no line was lost or doubled.
 
     Below ``target`` go the "loaded" trades, the "rejected" lines that are too wide for the trade

@@ -7,21 +7,16 @@ from pyspark.sql import functions as F
 
 from tradeyard import duckdb_sql as sql
 from tradeyard.feeds.watchlist import DELETE_ACTION, record_lines
-from tradeyard.functions.names import column
 from tradeyard.functions.text import blank_to_null, empty_to_null
 from tradeyard.operators.aggregate import distinct_lists, latest_per_key
-from tradeyard.operators.ordered import forward_fill, last_so_far, sum_so_far, with_running
+from tradeyard.operators.ordered import forward_fill
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.workspace import new_work_folder
 from tradeyard.schemas import WATCHLIST_CELLS
 from tradeyard.sinks.files import write_csv, write_parquet
 from tradeyard.sinks.versioned import VersionedTable
-from tradeyard.sources.csv_files import (
-    READING_ORDER,
-    in_reading_order,
-    read_csv,
-    read_headerless_csv,
-)
+from tradeyard.sources.csv_files import read_csv, read_headerless_csv
+from tradeyard.sources.line_numbers import numbered_lines
 from tradeyard.sources.tables import load_table
 
 NAME_CELLS = ("given_name", "middle_name", "family_name")
@@ -59,13 +54,9 @@ def fill_blank_cells(
     ``row_no``; its files, taken by name, are in the order of the source.
     """
     filesystem.require_apart(spark, source, target)
-    cells = read_headerless_csv(spark, source, width)
-    fills = {name: last_so_far(column(name)) for name in cells.columns}
-    with in_reading_order(cells) as lines:
-        filled = with_running(lines, READING_ORDER, {"lines": sum_so_far(F.lit(1))} | fills)
-        numbered = filled.select((F.col("lines") - 1).alias("row_no"), *cells.columns)
-        write_csv(numbered, target)
-    return read_csv(spark, target, numbered.schema)
+    with numbered_lines(read_headerless_csv(spark, source, width)) as lines:
+        write_csv(forward_fill(lines, ["row_no"]), target)
+    return read_csv(spark, target, lines.schema)
 
 
 def assemble_watchlist_records(
@@ -87,7 +78,9 @@ def assemble_watchlist_records(
 def _first_appearances(value: str) -> str:
     return f"""(
         SELECT record_line, list(value ORDER BY first_line) AS members
-        FROM (SELECT record_line, {value} AS value, min(line_id) AS first_line FROM lines GROUP BY ALL)
+        FROM (
+            SELECT record_line, {value} AS value, min(line_id) AS first_line FROM lines GROUP BY ALL
+        )
         WHERE value <> ''
         GROUP BY record_line
     )"""

@@ -20,8 +20,8 @@ _SAMPLES_PER_CHUNK = 20
 
 
 def order_key(order_by: Sequence[str]) -> Column:
-    """One never-null value that sorts as the ``order_by`` columns do, ascending, nulls first."""
-    return F.struct(*map(column, order_by))
+    """One value that sorts as the ``order_by`` columns do, ascending."""
+    return column(order_by[0]) if len(order_by) == 1 else F.struct(*map(column, order_by))
 
 
 def with_chunk(
@@ -35,13 +35,21 @@ def with_chunk(
     """
     key = order_key(order_by)
     cuts, cut_count = _choose_cuts(rows.select(key.alias("key")), chunks)
-    chunked = rows.withColumn(CHUNK, F.lit(0))
-    # Binary search for the number of cuts at or below the key, one projection per bit.
-    for bit in reversed(range(cut_count.bit_length())):
-        further = F.col(CHUNK) + (1 << bit)
-        reached = F.try_element_at(cuts, further) <= key
-        chunked = chunked.withColumn(CHUNK, F.when(reached, further).otherwise(F.col(CHUNK)))
-    return chunked, cut_count + 1
+    return rows.withColumn(CHUNK, cuts_passed(key, cuts, cut_count)), cut_count + 1
+
+
+def cuts_passed(key: Column, cuts: Column, cut_count: int) -> Column:
+    """How many of ``cuts``, a sorted constant array, are at or below ``key``.
+
+    The binary search is a fold over halving steps. Written as one projection per step, it would
+    triple in size with each one wherever the optimizer inlines it.
+    """
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + step) <= key, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(cut_count.bit_length()))]
+    return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), advance)
 
 
 def _choose_cuts(keys: DataFrame, chunks: int | None) -> tuple[Column, int]:

@@ -63,7 +63,7 @@ def label_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFram
     labels = links.coalesce(1).mapInArrow(_label_in_memory, links.schema).toDF("node", "label")
     for step in reversed(merges):
         later = labels.toDF("label", "final")
-        labels = step.join(later, "label", "left").select(
+        labels = lookup(step, later, "label").select(
             "node", F.coalesce("final", "label").alias("label")
         )
     return labels
@@ -90,7 +90,8 @@ def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     """Restate the links between merged nodes, dropping those that now lie within one."""
-    moved = links.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
+    moved = lookup(links, merges.toDF("a", "new_a"), "a", "inner")
+    moved = lookup(moved, merges.toDF("b", "new_b"), "b", "inner", keys_like=links)
     return (
         moved.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeyard.functions.names import column
+from tradeyard.operators.joins import lookup
 
 
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
@@ -18,11 +19,10 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
 def removed_copies(rows: DataFrame, collapsed: DataFrame, key: str) -> DataFrame:
     """Pair every key that ``collapse_copies`` dropped with the one that stays, ``kept_<key>``.
 
-    Pass ``collapsed`` as a stored table: that spares computing it twice and lets Spark split a
-    very large set of copies over many tasks.
+    Pass ``collapsed`` as a stored table, which spares computing it twice.
     """
     kept = f"kept_{key}"
     content = F.struct(*[column(name) for name in rows.columns if name != key]).alias("content")
     repeated = collapsed.where(F.col("copies") > 1).select(content, column(key).alias(kept))
-    paired = rows.select(content, column(key)).join(repeated, "content")
+    paired = lookup(rows.select(content, column(key)), repeated, "content", "inner")
     return paired.where(column(key) != column(kept)).drop("content")

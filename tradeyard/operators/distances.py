@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeyard.operators.components import TASK_LINKS, both_directions, label_components
+from tradeyard.operators.joins import lookup
 from tradeyard.runtime.session import ship_with_tasks
 from tradeyard.runtime.workspace import materialize
 
@@ -50,12 +51,12 @@ def nearest_sources(
         parts = materialize(_by_component(links, frontier, task_links), "parts")
         sizes = materialize(_sizes_of_reachable(parts), "part_sizes")
         small = sizes.where(F.col("links") <= task_links)
-        found.append(_search_small(parts.join(small, "label", "left_semi")))
+        found.append(_search_small(lookup(parts, small, "label", "left_semi")))
 
         large = sizes.where(F.col("links") > task_links)
         if large.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        links = parts.join(large, "label", "left_semi").where(F.col("hops").isNull())
+        links = lookup(parts, large, "label", "left_semi").where(F.col("hops").isNull())
         arrows = materialize(both_directions(links), "arrows")
         levels = _search_by_joins(arrows, frontier, levels_per_split)
         found += levels
@@ -63,7 +64,7 @@ def nearest_sources(
             return reduce(DataFrame.unionByName, found)
 
         reached = reduce(DataFrame.unionByName, levels, frontier).select(F.col("node").alias("b"))
-        links = materialize(arrows.join(reached, "b", "left_anti").select("a", "b"), "links")
+        links = materialize(lookup(arrows, reached, "b", "left_anti").select("a", "b"), "links")
         frontier = levels[-1]
 
 
@@ -71,7 +72,7 @@ def _by_component(links: DataFrame, frontier: DataFrame, task_links: int) -> Dat
     """Label links ``(a, b, null)`` and frontier nodes ``(node, nearest, hops)`` by component."""
     starts = frontier.select(F.col("node").alias("a"), F.col("nearest").alias("b"), "hops")
     labels = label_components(links, task_links).toDF("a", "label")
-    return links.unionByName(starts, allowMissingColumns=True).join(labels, "a")
+    return lookup(links.unionByName(starts, allowMissingColumns=True), labels, "a", "inner")
 
 
 def _sizes_of_reachable(parts: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def _search_by_joins(arrows: DataFrame, frontier: DataFrame, most_levels: int) -
         # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
         known = reduce(DataFrame.unionByName, levels[-2:])
         offers = (
-            arrows.join(levels[-1].withColumnRenamed("node", "a"), "a")
+            lookup(arrows, levels[-1].withColumnRenamed("node", "a"), "a", "inner")
             .groupBy(F.col("b").alias("node"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest"))
         )

@@ -2,47 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, require_columns
-from tradeyard.operators.joins import lookup
+from tradeyard.operators.joins import lookup, narrow_to
 
 _KEY = "_key"
 
 
-def usable_keys(keys: DataFrame) -> DataFrame:
-    """Reduce a one-column list to its distinct keys; null and empty keys match nothing."""
-    if len(keys.columns) != 1:
-        raise InvalidRequest(f"a list of keys has one column, not {keys.columns}")
-    return keys.toDF(_KEY).where(F.col(_KEY).cast("string") != "").distinct()
-
-
 def without_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Drop every row whose ``key`` is exactly one of ``keys``."""
-    return _match(rows, key, usable_keys(keys), "left_anti")
+    """Drop each row whose ``key`` is exactly one of ``keys``; null and empty keys match nothing."""
+    return lookup(_keyed(rows, key), _usable(keys), _KEY, "left_anti").drop(_KEY)
 
 
-def with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Keep just the rows that ``without_keys`` would drop."""
-    return _match(rows, key, usable_keys(keys), "left_semi")
+def matches_per_key(
+    rows: DataFrame, key: str, keys: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
+    """Count the ``rows`` that each of ``keys`` matches, separately for the ``per`` columns.
+
+    A key that matches nothing has one row with a null count. The keys are not in the result.
+    """
+    wanted = _usable(keys)
+    candidates = narrow_to(_keyed(rows, key), wanted, _KEY)
+    counts = candidates.groupBy(_KEY, *map(column, per)).agg(F.count("*").alias("rows"))
+    return wanted.join(counts, _KEY, "left").drop(_KEY)
 
 
 def count_matches(rows: DataFrame, key: str, keys: DataFrame) -> tuple[int, int]:
     """Return the number of rows that ``keys`` match, and the number of keys that match nothing."""
-    wanted = usable_keys(keys)
-    hits = _match(rows.select(column(key).alias("key")), "key", wanted, "left_semi")
-    per_key = (
-        hits.withColumn("rows", F.lit(1))
-        .unionByName(wanted.toDF("key").withColumn("rows", F.lit(0)))
-        .groupBy("key")
-        .agg(F.sum("rows").alias("rows"))
-    )
-    matched, unmatched = per_key.agg(F.sum("rows"), F.count_if(F.col("rows") == 0)).first()
+    totals = F.sum("rows"), F.count_if(F.col("rows").isNull())
+    matched, unmatched = matches_per_key(rows, key, keys).agg(*totals).first()
     return matched or 0, unmatched
 
 
-def _match(rows: DataFrame, key: str, keyed: DataFrame, how: str) -> DataFrame:
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
     require_columns(rows, [key])
-    return lookup(rows.withColumn(_KEY, column(key)), keyed, _KEY, how).drop(_KEY)
+    return rows.withColumn(_KEY, column(key))
+
+
+def _usable(keys: DataFrame) -> DataFrame:
+    if len(keys.columns) != 1:
+        raise InvalidRequest(f"a list of keys has one column, not {keys.columns}")
+    return keys.toDF(_KEY).where(F.col(_KEY).cast("string") != "").distinct()

@@ -1,20 +1,81 @@
-"""Joining a large input, in which one key may hold most rows, to a table with one row per key."""
+"""Joining a large input, in which one key may hold most rows, to a table with one row per key.
+
+Spark's adaptive execution finds overloaded join tasks by their compressed size. Rows that repeat
+compress so well that it misses them, so hot keys are found here by counting and are then salted.
+"""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tradeyard.functions.names import column
+from tradeyard.runtime.session import is_small_enough_to_broadcast, shuffle_partitions
+
+# Keys are counted in this many hash buckets. That bounds what is collected, and keeps the keys
+# themselves, which may be personal data, on the executors.
+_BUCKETS = 65_536
+_SAMPLE_SHARE = 0.01
+# A hot key is cut into pieces of this share of a task's rows, but no smaller than so many rows.
+_PIECE_SHARE = 0.25
+SMALLEST_PIECE = 10_000
+
+_SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame, keyed: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    keyed: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to the result of an aggregation, ``keyed``, without overloading any task.
+    """Join ``rows`` to ``keyed`` without overloading any task.
+
+    If Spark estimates ``keyed`` to be within its broadcast limit, this is a plain join. Otherwise
+    one more scan of the key columns finds the hot keys. Their rows are spread over several tasks,
+    and their one partner row is copied to each of those.
+
+    Args:
+        how: "inner", "left", "left_semi" or "left_anti".
+        keys_like: rows with the same keys as ``rows`` that are cheaper to scan.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    if is_small_enough_to_broadcast(keyed):
+        return rows.join(keyed, on, how)
+    # Both sides must agree on a key's bucket, also if one holds it in a wider type.
+    bucket = F.pmod(F.xxhash64(*[column(name).cast("string") for name in on]), F.lit(_BUCKETS))
+    hot = _pieces_of_hot_buckets(rows if keys_like is None else keys_like, bucket)
+    if not hot:
+        return rows.join(keyed, on, how)
+
+    listed = F.from_json(F.lit(json.dumps(hot)), "map<string, int>").cast("map<bigint, int>")
+    pieces = F.coalesce(F.try_element_at(listed, bucket), F.lit(1))
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
+    copies = keyed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copies, [*on, _SALT], how).drop(_SALT)
+
 
-    Spark broadcasts ``keyed`` if it measures it to be small. Otherwise it shuffles both sides and
-    splits the partitions of hot keys over many tasks, but only where both sides come straight
-    from a shuffle. An aggregation on the join key does not, since the join would reuse its
-    partitioning, so ``keyed`` is redistributed first. A stored table needs none of this.
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Drop the rows that have no partner in ``wanted``, but only if that takes no shuffle.
+
+    This is a shortcut ahead of an aggregation whose result is joined to ``wanted`` anyway.
     """
-    return rows.join(keyed.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    if not is_small_enough_to_broadcast(wanted):
+        return rows
+    return rows.join(wanted, on if isinstance(on, str) else list(on), "left_semi")
+
+
+def _pieces_of_hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
+    """Return how many pieces to make of each bucket that needs more than one."""
+    sample = rows.select(bucket.alias("bucket")).sample(_SAMPLE_SHARE, seed=0)
+    counts = dict(sample.groupBy("bucket").count().collect())
+    per_task = sum(counts.values()) / shuffle_partitions(rows.sparkSession)
+    piece = max(per_task * _PIECE_SHARE, SMALLEST_PIECE * _SAMPLE_SHARE)
+    return {number: math.ceil(count / piece) for number, count in counts.items() if count > piece}

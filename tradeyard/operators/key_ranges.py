@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column
+from tradeyard.functions.sketches import estimated_quantiles
+from tradeyard.operators.chunks import cuts_passed
 from tradeyard.operators.ordered import last_so_far, with_running
 
-# A cut may be off by this fraction of one range.
-_CUT_TOLERANCE = 0.01
-
 
 def key_gaps(rows: DataFrame, key: str) -> DataFrame:
     """List each run of integers that is missing between the lowest and the highest key."""
@@ -33,21 +34,13 @@ def balanced_key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """
     if ranges < 1:
         raise InvalidRequest("there must be at least one range")
-    keys = rows.select(column(key).alias("key"))
+    keys = rows.select(column(key).cast("bigint").alias("key"))
     shares = [number / ranges for number in range(1, ranges + 1)]
-    accuracy = round(ranges / _CUT_TOLERANCE)
-    # The sketch works in doubles; measuring from the lowest key keeps large keys exact.
-    lowest = keys.agg(F.min("key")).first()[0] or 0
-    distance = (F.col("key").cast("decimal(20,0)") - lowest).cast("double")
-    found = keys.agg(F.percentile_approx(distance, shares, accuracy)).first()[0] or []
-    ends = F.lit(sorted(set(found))).cast("array<double>")
-    range_no = F.size(F.filter(ends, lambda end: end < F.col("distance")))
-    return (
-        keys.withColumn("distance", distance)
-        .groupBy(range_no.alias("range_no"))
-        .agg(
-            F.min("key").alias("first_id"),
-            F.max("key").alias("last_id"),
-            F.count("*").alias("row_count"),
-        )
+    ends = sorted(set(keys.agg(estimated_quantiles(F.col("key"), shares)).first()[0] or []))
+    starts = [end + 1 for end in ends[:-1]]
+    cuts = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
+    return keys.groupBy(cuts_passed(F.col("key"), cuts, len(starts)).alias("range_no")).agg(
+        F.min("key").alias("first_id"),
+        F.max("key").alias("last_id"),
+        F.count("*").alias("row_count"),
     )

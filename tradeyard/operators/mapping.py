@@ -46,7 +46,7 @@ def apply_mapping(rows: DataFrame, mapping: MappingEntries, *, strict: bool = Fa
 
 
 def convert_to(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give each column the type of its namesake in ``schema``; a value that cannot have it fails."""
+    """Give each column the type of its namesake in ``schema``; a value that does not fit fails."""
     fields = {field.name.lower(): field for field in schema}
     if extra := [name for name in rows.columns if name.lower() not in fields]:
         raise InvalidRequest(f"the target has no columns {extra}")

@@ -5,8 +5,8 @@ into chunks instead. Every chunk is reduced to one summary row, the summaries of
 are folded into a seed row, and each chunk is then scanned on its own, starting from its seed. The
 rows themselves are shuffled once.
 
-``order_by`` columns must identify a row within its group, and the input must give the same rows
-each time it is evaluated.
+``order_by`` columns must identify a row within its group, and a single one must not be null. The
+input must give the same rows each time it is evaluated.
 """
 
 from __future__ import annotations

@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeyard.functions.names import column, require_columns
-from tradeyard.functions.text import empty_to_null
-
-# 2**14 registers give a standard error of about 0.8%.
-_SKETCH_BITS = 14
+from tradeyard.functions.sketches import estimated_distinct
+from tradeyard.functions.text import folder_value
 
 
 def value_counts(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -62,15 +60,10 @@ def estimate_folder_counts(rows: DataFrame, candidates: Sequence[Sequence[str]])
     because they share a folder.
     """
     require_columns(rows, {name for candidate in candidates for name in candidate})
-
-    def folder_count(names: Sequence[str]) -> Column:
-        # Hashing each part first keeps ("a", null) apart from (null, "a").
-        parts = [F.xxhash64(empty_to_null(column(name).cast("string"))) for name in names]
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*parts), _SKETCH_BITS))
-
     estimates = [
         F.struct(
-            F.lit("/".join(names)).alias("candidate"), folder_count(names).alias("folder_count")
+            F.lit("/".join(names)).alias("candidate"),
+            estimated_distinct(*map(folder_value, names)).alias("folder_count"),
         )
         for names in candidates
     ]

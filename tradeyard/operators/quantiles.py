@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeyard.functions.casts import AMOUNT
 from tradeyard.functions.names import column
+from tradeyard.functions.sketches import estimated_quantiles
 from tradeyard.operators.joins import lookup
 from tradeyard.operators.ordered import sum_so_far, with_running
 from tradeyard.runtime.workspace import materialize
@@ -32,8 +34,10 @@ def exact_percentiles(
     totals = counts.groupBy("group").agg(
         F.sum("times").alias("value_count"), F.sum("subtotal").alias("value_sum")
     )
-    reached = {"reached": sum_so_far(F.col("times"), ["group"])}
-    ranked = lookup(with_running(counts, ["group", "value"], reached), totals, "group", "inner")
+    reached = with_running(
+        counts, ["group", "value"], {"reached": sum_so_far(F.col("times"), ["group"])}
+    )
+    ranked = lookup(reached, totals, "group", "inner", keys_like=counts)
     percentiles = [
         F.min(F.when(F.col("reached") * 100 >= F.col("value_count") * percent, F.col("value")))
         for percent in percents.values()
@@ -46,25 +50,24 @@ def exact_percentiles(
 
 
 def estimated_percentiles(
-    rows: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    percents: Sequence[int],
-    accuracy: int = 10_000,
+    rows: DataFrame, groups: Sequence[str], amount: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Return ``percent``, ``value_count`` and ``value`` per group and percent, from one scan.
+    """Return ``value_count``, ``percent`` and ``value`` per group and percent, from one scan.
 
-    Each answer is one of the group's n values, within n / ``accuracy`` positions of the exact one.
+    Each answer is, to the cent, one of the group's own non-null amounts.
     """
-    shares = [percent / 100 for percent in percents]
+    cents = (column(amount) * 100).cast("bigint")
     sketched = (
-        rows.where(column(value).isNotNull())
+        rows.where(column(amount).isNotNull())
         .groupBy(*map(column, groups))
         .agg(
             F.count("*").alias("value_count"),
-            F.percentile_approx(column(value), shares, accuracy).alias("value"),
+            estimated_quantiles(cents, [percent / 100 for percent in percents]).alias("cents"),
         )
         .withColumn("percent", F.lit(list(percents)))
     )
-    answers = F.inline(F.arrays_zip("percent", "value"))
-    return sketched.select(*map(column, groups), "value_count", answers)
+    answers = sketched.select(
+        *map(column, groups), "value_count", F.inline(F.arrays_zip("percent", "cents"))
+    )
+    value = (F.col("cents").cast("decimal(20,0)") / 100).cast(AMOUNT)
+    return answers.withColumn("value", value).drop("cents")

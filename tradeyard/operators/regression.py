@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeyard.operators.joins import lookup
 from tradeyard.runtime.workspace import materialize
 
 # A group's effect is shrunk toward zero as if it had this many further rows without any effect.
@@ -44,7 +45,7 @@ class LogLinearModel:
         for feature, slope, (low, high) in zip(self.features, self.slopes, self.ranges):
             margin = (high - low) * _EXTRAPOLATION
             logarithm += _clamp(feature, low - margin, high + margin) * slope
-        matched = rows.withColumn("_group", self.group).join(self.effects, "_group", "left")
+        matched = lookup(rows.withColumn("_group", self.group), self.effects, "_group")
         prediction = F.exp(_clamp(logarithm, -_LARGEST_LOG, _LARGEST_LOG))
         return matched.withColumn(name, prediction).drop("_group", "_effect")
 

@@ -77,13 +77,15 @@ CONSOLIDATED_FIRMS_SQL = f"""
         UNION ALL
         SELECT cpty_id, 'name', {sql.code("lower(full_name)")} FROM cpty
     ),
-    matches AS (SELECT x.cpty_id AS a, y.cpty_id AS b FROM keyed x JOIN keyed y USING (kind, value)),
+    matches(a, b) AS (SELECT x.cpty_id, y.cpty_id FROM keyed x JOIN keyed y USING (kind, value)),
     reach(cpty_id, other) AS (
         SELECT cpty_id, cpty_id FROM cpty
         UNION
         SELECT cpty_id, b FROM reach JOIN matches ON a = other
     ),
-    firms AS (SELECT cpty_id, min(other) AS master_id, count(*) AS entry_count FROM reach GROUP BY ALL),
+    firms AS (
+        SELECT cpty_id, min(other) AS master_id, count(*) AS entry_count FROM reach GROUP BY ALL
+    ),
     totals AS (
         SELECT master_id, count(trade_id) AS firm_trade_count,
                {sql.total("trade_amount")} AS firm_amount

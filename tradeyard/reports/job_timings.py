@@ -55,7 +55,8 @@ def slow_job_runs(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFr
     baseline = (F.col("recent_seconds") / BASELINE_RUNS).cast("decimal(19,3)")
     return (
         recent.where(F.col("recent_runs") == BASELINE_RUNS)
-        .select("entry_id", "job_name", "entry_time", "duration", baseline.alias("baseline_seconds"))
+        .withColumn("baseline_seconds", baseline)
+        .select("entry_id", "job_name", "entry_time", "duration", "baseline_seconds")
         .where(F.col("duration") > F.col("baseline_seconds") * factor)
     )
 

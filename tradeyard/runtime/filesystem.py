@@ -28,7 +28,9 @@ def partition_folder(root: str, values: Mapping[str, str | None]) -> str:
     def escaped(text: str) -> str:
         return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", text)
 
-    levels = [f"{escaped(key)}={escaped(text or _NULL_FOLDER_VALUE)}" for key, text in values.items()]
+    levels = [
+        f"{escaped(key)}={escaped(value or _NULL_FOLDER_VALUE)}" for key, value in values.items()
+    ]
     return join(root, *levels)
 
 
@@ -55,6 +57,12 @@ def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def abandoned_writes(spark: SparkSession, folder: str) -> list[str]:
+    """List the hidden staging folders that killed Spark writes have left in ``folder``."""
+    storage, pattern = _locate(spark, join(literal_glob(folder), ".spark-staging-*"))
+    return [entry.getPath().toString() for entry in storage.globStatus(pattern) or ()]
+
+
 def any_data_file(spark: SparkSession, path: str) -> str | None:
     """Return one non-empty data file at or below ``path``, without listing the rest."""
     for entry in _visible_entries(spark, path):

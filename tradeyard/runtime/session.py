@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings. Adaptive execution is what splits hot keys in joins and
-# partitioned writes, so it should stay on wherever the data is large.
+# No result depends on these settings. Adaptive execution is what splits a large folder over many
+# writers, so it should stay on wherever the data is large.
 DEFAULT_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
@@ -33,12 +32,27 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts that a shuffle is cut into, before small ones are merged."""
+    return spark._jconf.numShufflePartitions()
+
+
+def is_small_enough_to_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a ``with`` block.
+
+    A setting that already has the wanted value is left alone, so blocks may overlap.
+    """
+    current = {name: spark.conf.get(name, None) for name in settings}
+    before = {name: value for name, value in current.items() if value != settings[name]}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard.catalog.entries import describe_table, read_table
+from tradeyard.catalog.entries import describe_table, ensure_database, read_table
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, quoted_table, require_columns
+from tradeyard.runtime import filesystem
 from tradeyard.sinks.files import arrange
 from tradeyard.sinks.tables import require_vacant
-from tradeyard.sources.listing import list_files
+from tradeyard.sources.parquet_files import read_parquet
+
+# Reading a bucket of this many rows is quicker than any shuffle.
+SMALL_BUCKET_ROWS = 50_000
 
 
 def create_bucketed_table(
@@ -34,14 +38,16 @@ def create_bucketed_table(
     require_columns(rows, [bucket_by, *sort_by, *partition_by])
     if buckets < 1:
         raise InvalidRequest("there must be at least one bucket")
-    require_vacant(rows.sparkSession, name, path)
+    spark = rows.sparkSession
+    require_vacant(spark, name, path)
+    ensure_database(spark, name)
     bucket = F.pmod(F.hash(column(bucket_by)), F.lit(buckets))
     arranged = arrange(rows.withColumn("_bucket", bucket), [*partition_by, "_bucket"])
     writer = arranged.drop("_bucket").write.partitionBy(*partition_by).bucketBy(buckets, bucket_by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
-    writer.saveAsTable(quoted_table(name), "parquet", path=path)
-    return read_table(rows.sparkSession, name)
+    writer.saveAsTable(quoted_table(name), "parquet", path=filesystem.qualified(spark, path))
+    return read_table(spark, name)
 
 
 def bucket_of_file() -> Column:
@@ -49,8 +55,16 @@ def bucket_of_file() -> Column:
     return F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int")
 
 
-def largest_bucket_bytes(spark: SparkSession, name: str) -> int:
-    """The size of a table's largest bucket, which a read by buckets gives to a single task."""
-    files = list_files(spark, describe_table(spark, name).location)
-    sizes = files.groupBy(bucket_of_file()).agg(F.sum("length").alias("bytes"))
-    return sizes.agg(F.max("bytes")).first()[0] or 0
+def read_bucketed_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a table by its buckets if that keeps all cores busy, and else as plain files.
+
+    Spark gives each bucket to one task. That spares a shuffle, but is slow if there are far fewer
+    buckets than cores or a hot key fills one of them. Plain files are split by size instead.
+    """
+    table = read_table(spark, name)
+    sizes = table.groupBy(bucket_of_file()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    cores = spark.sparkContext.defaultParallelism
+    if not total or largest <= max(total / cores, SMALL_BUCKET_ROWS):
+        return table
+    return read_parquet(spark, describe_table(spark, name).location, table.schema)

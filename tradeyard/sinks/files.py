@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, require_columns
-from tradeyard.functions.text import empty_to_null
+from tradeyard.functions.text import folder_value
 from tradeyard.runtime import filesystem
-from tradeyard.runtime.session import run_together
+from tradeyard.runtime.session import run_together, session_settings
 from tradeyard.sources.csv_files import STANDARD_CSV, CsvFormat
 from tradeyard.sources.parquet_files import read_parquet
 
 LOAD_ID = "load_id"
 
+# A tiny folder costs far more to write than its bytes suggest, so Spark must not give one task
+# thousands of them merely because they add up to less than a megabyte.
+MANY_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 _EXACT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -39,8 +43,7 @@ def arrange(
         raise InvalidRequest("the number of files must be at least 1")
     if not partition_by:
         return rows if files is None else rows.repartition(files)
-    # Null and empty text share a folder, so they must share a task too.
-    folder = F.xxhash64(*[empty_to_null(column(name).cast("string")) for name in partition_by])
+    folder = F.xxhash64(*map(folder_value, partition_by))
     if files is None:
         return rows.withColumn("_folder", folder).hint("rebalance", "_folder").drop("_folder")
     if files == 1:
@@ -59,7 +62,8 @@ def write_csv(
 ) -> None:
     """Write UTF-8 CSV files, each with its own header. Empty text will read back as null."""
     writer = _writer(rows, partition_by, files, mode).options(**csv_format.options())
-    writer.csv(folder, timestampFormat=_EXACT_TIMESTAMP)
+    with session_settings(rows.sparkSession, MANY_SMALL_FOLDERS if partition_by else {}):
+        writer.csv(folder, timestampFormat=_EXACT_TIMESTAMP)
 
 
 def write_parquet(
@@ -76,9 +80,10 @@ def write_parquet(
 
 
 def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write named DataFrames side by side, each as ``<folder>/<name>``, and return them read back."""
+    """Write named DataFrames side by side, each as ``<folder>/<name>``, and read them back."""
     writes = [
-        partial(write_parquet, rows, filesystem.join(folder, name)) for name, rows in outputs.items()
+        partial(write_parquet, rows, filesystem.join(folder, name))
+        for name, rows in outputs.items()
     ]
     spark = next(iter(outputs.values())).sparkSession
     return dict(zip(outputs, run_together(spark, *writes)))
@@ -86,9 +91,8 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, Da
 
 def write_json_lines(rows: DataFrame, folder: str, *, mode: str = "errorifexists") -> None:
     """Write each row as one compact JSON object on a line of its own, leaving out null fields."""
-    _writer(rows, (), None, mode).json(
-        folder, ignoreNullFields=True, timestampFormat=_EXACT_TIMESTAMP
-    )
+    writer = _writer(rows, (), None, mode)
+    writer.json(folder, ignoreNullFields=True, timestampFormat=_EXACT_TIMESTAMP)
 
 
 def append_load(

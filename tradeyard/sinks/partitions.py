@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tradeyard.catalog.entries import TableEntry, describe_table, partition_clause, read_table
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, quoted_table
-from tradeyard.functions.text import empty_to_null
+from tradeyard.functions.text import folder_value
 from tradeyard.operators.mapping import align_to
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.journal import Journal
-from tradeyard.sinks.files import arrange
+from tradeyard.sinks.files import MANY_SMALL_FOLDERS, arrange
 
 # A partition's key values as text, outermost first.
 Partition = tuple[str | None, ...]
@@ -41,6 +41,7 @@ class PartitionedTable:
         self._name = name
         entry = describe_table(spark, name)
         _require_rewritable(entry, name)
+        self.location = entry.location
         self.partition_by = entry.partition_by
         # Spark's readers skip folders that start with an underscore.
         self._working_copy = filesystem.join(entry.location, "_working_copy")
@@ -83,13 +84,13 @@ class PartitionedTable:
         filesystem.remove_own_folder(self._spark, self._working_copy)
 
     def _partition_of_row(self) -> Column:
-        return F.array(*[empty_to_null(column(name).cast("string")) for name in self.partition_by])
+        return F.array(*map(folder_value, self.partition_by))
 
     def _swap_in(self, emptied: Sequence[Partition]) -> None:
         """Copy the working copy over its partitions. Doing so again changes nothing."""
         # In a session of its own, no other thread can turn this into a whole-table overwrite.
         session = self._spark.newSession()
-        for setting, value in self._spark.conf.getAll.items():
+        for setting, value in (self._spark.conf.getAll | MANY_SMALL_FOLDERS).items():
             if setting.startswith("spark.sql.") and session.conf.isModifiable(setting):
                 session.conf.set(setting, value)
         table = quoted_table(self._name)

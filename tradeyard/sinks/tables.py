@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tradeyard.catalog.entries import (
     describe_table,
+    ensure_database,
     field_list,
     read_table,
     register_files,
@@ -50,9 +51,8 @@ def replace_table(
     rows: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Drop the table if it exists, declare it anew with ``rows`` and return it."""
-    writer = arrange(rows, partition_by).write.partitionBy(*partition_by)
     with session_settings(rows.sparkSession, _REPLACE_WHOLE_TABLE):
-        writer.saveAsTable(quoted_table(name), "parquet", "overwrite", path=path)
+        _save_as_table(rows, name, path, partition_by, "overwrite")
     return read_table(rows.sparkSession, name)
 
 
@@ -79,9 +79,10 @@ def publish_table(
     spark = rows.sparkSession
     if table_exists(spark, name):
         _evolve(spark, name, path, rows.schema, partition_by)
+        insert_by_name(rows, name)
     else:
-        create_table(spark, name, rows.schema, path, partition_by)
-    insert_by_name(rows, name)
+        require_vacant(spark, name, path)
+        _save_as_table(rows, name, path, partition_by, "errorifexists")
     return read_table(spark, name)
 
 
@@ -102,6 +103,16 @@ def append_with_identity(rows: DataFrame, name: str, key: str, order_by: Sequenc
     require_unique(read_table(rows.sparkSession, name), key)
 
 
+def _save_as_table(
+    rows: DataFrame, name: str, path: str, partition_by: Sequence[str], mode: str
+) -> None:
+    """Write first and register afterwards, so that a failed write leaves no empty table behind."""
+    ensure_database(rows.sparkSession, name)
+    location = filesystem.qualified(rows.sparkSession, path)
+    writer = arrange(rows, partition_by).write.partitionBy(*partition_by)
+    writer.saveAsTable(quoted_table(name), "parquet", mode, path=location)
+
+
 def _evolve(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]
 ) -> None:

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeyard.operators.aggregate import latest_per_key
-from tradeyard.operators.erasure import with_keys, without_keys
+from tradeyard.operators.erasure import matches_per_key, without_keys
+from tradeyard.operators.joins import narrow_to
+from tradeyard.runtime import filesystem
 from tradeyard.runtime.workspace import stored
 from tradeyard.sinks.partitions import PartitionedTable
 
+log = logging.getLogger(__name__)
+
 
 def upsert_latest(
     table: PartitionedTable, rows: DataFrame, key: str, version: Sequence[str]
 ) -> None:
     """Keep one row per key in ``table``: the one that ranks highest by the ``version`` columns.
 
-    A row may move to another partition. Merging the same rows again writes nothing.
+    Keys are never null. A row may move to another partition. Merging the same rows again writes
+    nothing.
     """
-    # Narrowing the table to the load's keys first spares shuffling it for a small load.
-    held = with_keys(table.read(), key, rows.select(key)).select(
+    held = narrow_to(table.read(), rows.select(key), key).select(
         key, F.struct(*version).alias("_version"), F.struct(*table.partition_by).alias("_home")
     )
     newer = (
@@ -38,5 +43,8 @@ def upsert_latest(
 
 def delete_keys(table: PartitionedTable, key: str, keys: DataFrame) -> None:
     """Remove every row whose ``key`` is one of ``keys``. No copy of such a row is ever written."""
-    touched = table.partitions_of(with_keys(table.read(), key, keys))
-    table.replace_partitions(touched, without_keys(table.read_partitions(touched), key, keys))
+    matches = matches_per_key(table.read(), key, keys, per=table.partition_by)
+    if touched := table.partitions_of(matches.where(F.col("rows") > 0)):
+        table.replace_partitions(touched, without_keys(table.read_partitions(touched), key, keys))
+    for folder in filesystem.abandoned_writes(keys.sparkSession, table.location):
+        log.warning("a killed write left %s behind; remove it, as no erasure reaches it", folder)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -15,17 +14,15 @@ from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, quoted
 from tradeyard.functions.text import blank_to_null
 from tradeyard.runtime import filesystem
-from tradeyard.runtime.workspace import stored
+from tradeyard.runtime.session import session_settings
 from tradeyard.schemas import Schema, as_struct, text_schema
 from tradeyard.sources.parquet_files import no_rows
 
 # A file of up to this size is read by one task without asking whether it could be split.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-# The columns that ``in_reading_order`` adds, in sort order.
-READING_ORDER = ("_file", "_split", "_line")
-
 _MALFORMED = "_malformed_line"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -150,31 +147,21 @@ def csv_layout(
     return _column_names(spark, sample, csv_format), keys
 
 
-def in_reading_order(scan: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Provide the rows with ``READING_ORDER`` columns: by file path, and then as in the file.
-
-    ``scan`` must come from a file reader with no shuffle in between. The rows are stored for the
-    ``with`` block, since the line numbers depend on how this one scan happened to split the files.
-    """
-    places = (
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id(),
-    )
-    return stored(scan.withColumns(dict(zip(READING_ORDER, places))), "lines")
-
-
 def _read(
     spark: SparkSession, paths: list[str], schema: Schema, csv_format: CsvFormat, **options: str
 ) -> DataFrame:
-    reader = spark.read.options(**csv_format.settled_for(spark, paths).options(), **options)
-    if not csv_format.strict:
-        return reader.csv(_literal(paths), schema, enforceSchema=False)
-
-    flagged = StructType([*as_struct(schema), StructField(_MALFORMED, StringType())])
-    rows = reader.csv(
-        _literal(paths), flagged, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED
-    )
+    if csv_format.strict:
+        schema = StructType([*as_struct(schema), StructField(_MALFORMED, StringType())])
+    # By default every folder is listed by a task of its own, which takes longer than the listing.
+    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        reader = spark.read.options(**csv_format.settled_for(spark, paths).options(), **options)
+        rows = reader.csv(
+            _literal(paths), schema, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED
+        )
+    return _refuse_malformed(rows) if csv_format.strict else rows
+
+
+def _refuse_malformed(rows: DataFrame) -> DataFrame:
     # Spark's own FAILFAST mode would quote the line, and so put personal data into the logs.
     failure = F.raise_error(F.concat(F.lit("malformed line in "), F.col("_metadata.file_path")))
     first = rows.columns[0]
@@ -194,6 +181,7 @@ def _sample_file(spark: SparkSession, paths: Sequence[str]) -> str:
 
 
 def _column_names(spark: SparkSession, file: str, csv_format: CsvFormat) -> list[str]:
-    options = replace(csv_format, multiline=True).options()
+    # A header is one line, whereas the first record of a headerless file may span several.
+    options = replace(csv_format, multiline=not csv_format.header).options()
     names = spark.read.options(**options).csv(_literal([file])).columns
     return names if csv_format.header else [name.lstrip("_") for name in names]

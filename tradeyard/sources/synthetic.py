@@ -17,7 +17,7 @@ _ROWS_PER_TASK = 2_000_000
 def synthetic_trades(
     spark: SparkSession, rows: int, seed: int = 0, *, with_guid: bool = True
 ) -> DataFrame:
-    """Make spot trades of 2021. Days and months start at 00, so about 6% of dates are impossible."""
+    """Make spot trades of 2021. Days and months start at 00, so some 6% of dates are impossible."""
     draw = Draws(seed, F.col("id"))
     trades = _row_numbers(spark, rows).select(
         draw.uuid("guid").alias("guid"),

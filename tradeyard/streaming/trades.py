@@ -9,6 +9,7 @@ from tradeyard.feeds.trades import parse_json_trades, split_parsed_trades, typed
 from tradeyard.functions.casts import to_amount, to_long
 from tradeyard.functions.dates import day_first_date, utc_date
 from tradeyard.functions.text import match_key, trim_to_null
+from tradeyard.operators.joins import lookup
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import cached
 from tradeyard.schemas import NUMBERED_LINE_SCHEMA, TABLE_SCHEMAS, TRADE_FIELDS
@@ -24,6 +25,10 @@ DAILY_TOTALS_SCHEMA = (
     "trade_day date, trade_ccy string, trade_count bigint, sum_trade_amount decimal(28,2), "
     "late_count bigint"
 )
+ENRICHED_TRADE_SCHEMA = (
+    "line_id bigint, trade_amount decimal(18,2), trade_ccy string, counterparty_id bigint, "
+    "short_name string, region string"
+)
 
 # State that grows with the feed belongs on disk, and each batch should upload only its changes.
 _STATE_ON_DISK = {
@@ -111,22 +116,17 @@ def stream_enriched_json_trades(
     filesystem.require_apart(spark, inbox.folder, target, rejects)
     known = counterparties.select(F.col("cpty_id").alias("counterparty_id"), "short_name", "region")
 
-    def enriched(readable: DataFrame) -> DataFrame:
-        trades = readable.select(
-            "line_id",
-            to_amount("amount").alias("trade_amount"),
-            trim_to_null("ccy").alias("trade_ccy"),
-            to_long("cpty_id").alias("counterparty_id"),
-        )
-        joined = trades.join(known, "counterparty_id", "left")
-        return joined.select(*trades.columns, "short_name", "region")
-
     def append(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
             readable, unreadable = split_parsed_trades(batch)
-            append_load(enriched(readable), target, load_id)
+            trades = readable.select(
+                "line_id",
+                to_amount("amount").alias("trade_amount"),
+                trim_to_null("ccy").alias("trade_ccy"),
+                to_long("cpty_id").alias("counterparty_id"),
+            )
+            append_load(lookup(trades, known, "counterparty_id"), target, load_id)
             append_load(unreadable, rejects, load_id)
 
-    parsed = parse_json_trades(inbox.stream(spark, TABLE_SCHEMAS["trade_json_lines"]))
-    inbox.process(parsed, append)
-    return read_parquet(spark, target, enriched(split_parsed_trades(parsed)[0]).schema)
+    inbox.process(parse_json_trades(inbox.stream(spark, TABLE_SCHEMAS["trade_json_lines"])), append)
+    return read_parquet(spark, target, ENRICHED_TRADE_SCHEMA)
