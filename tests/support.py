@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tradeyard.schemas import TABLE_SCHEMAS, as_struct
@@ -23,7 +28,8 @@ _SPARK_TYPE_OF = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER":
 def arrow_table(schema: str, rows: Iterable[Sequence[Any] | Mapping[str, Any]]) -> pa.Table:
     """Rows may be tuples, which can stop early, or dictionaries; what they leave out is null."""
     arrow_schema = to_arrow_schema(as_struct(schema))
-    named = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row)) for row in rows]
+    names = arrow_schema.names
+    named = [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
     return pa.Table.from_pylist(named, arrow_schema)
 
 
@@ -52,6 +58,25 @@ def data_files(folder: Path | str) -> list[Path]:
     return sorted(path for path in Path(folder).rglob("part-*") if path.is_file())
 
 
+def snapshot(folder: Path | str) -> dict[Path, bytes]:
+    """Every file below a folder with its content, to show later that nothing changed."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def converted(spark: SparkSession, values: Iterable[Any], result: Column, kind="string") -> dict:
+    """Evaluate an expression over the column ``value``, and map each input to its result."""
+    inputs = frame(spark, f"value {kind}", [(value,) for value in values])
+    return dict(rows_of(inputs.select("value", result.alias("result"))))
+
+
+def failing(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, but any task that computes the named column fails."""
+    return rows.repartition(2).withColumn(
+        name,
+        F.when(F.spark_partition_id() < 0, F.col(name)).otherwise(F.raise_error("broken input")),
+    )
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, with instants in UTC and without a zone."""
     columns = [column.to_pylist() for column in result.toArrow().columns]
@@ -94,6 +119,32 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(result.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, *, after: bool = False, call: int = 1) -> Iterator[None]:
+    """Stop the job in the block just before, or just after, a given call of ``owner.name``."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*arguments: Any, **keywords: Any) -> Any:
+        if next(calls) != call:
+            return original(*arguments, **keywords)
+        if after:
+            original(*arguments, **keywords)
+        raise Stopped("stopped on purpose")
+
+    with patch.object(owner, name, interrupted), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def _plain(value: Any, digits: int | None = None) -> Any:
     if isinstance(value, (list, tuple)):
         return tuple(_plain(item, digits) for item in value)
