@@ -83,6 +83,11 @@ def test_awkward_text_survives_writing_and_reading(spark, target, files, texts):
     assert_rows(rows, [(text or None, text or None) for text in texts])
 
 
+def test_a_session_can_promise_that_no_field_holds_a_line_break(spark):
+    with session_settings(spark, {csv_files.MULTILINE_SETTING: "false"}):
+        assert CsvFormat().settled_for(spark, ["never/opened"]).multiline is False
+
+
 def test_folder_values_stay_text(spark, tmp_path):
     files = {
         "day=001/ccy= EUR/a.csv": "x\n1\n",

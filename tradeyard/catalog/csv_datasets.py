@@ -31,6 +31,7 @@ REPORT_SCHEMA = (
 
 # One bit for each type that a value could have, in order of preference.
 _TYPE_BITS = {"bigint": 0b001, "double": 0b010, "timestamp": 0b100}
+_GLANCE_ROWS = 1000
 _DIGITS = r"^[+-]?\d+\z"
 _FLOATING_POINT = r"(?i)^\s*(?:[+-]?(?:(?:\d++\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)|nan)\s*\z"
 
@@ -44,14 +45,16 @@ class InferredColumn(NamedTuple):
 
 
 def infer_columns(text: DataFrame) -> list[InferredColumn]:
-    """Judge the type of each text column from all of its values, in one scan."""
-    verdicts = [
-        F.struct(F.bit_and(_possible_types(column(name))), F.count(column(name)))
-        for name in text.columns
-    ]
+    """Judge the type of each text column from all of its values, in one scan.
+
+    A glance at the first rows rules out most types, which that scan then need not try.
+    """
+    every_type = [sum(_TYPE_BITS.values())] * len(text.columns)
+    glance = _try_types(text.coalesce(1).limit(_GLANCE_ROWS), every_type)
+    verdicts = _try_types(text, [possible for possible, _ in glance])
     return [
-        InferredColumn(name, _narrowest_type(possible or 0), filled)
-        for name, (possible, filled) in zip(text.columns, text.agg(*verdicts).first())
+        InferredColumn(name, _narrowest_type(possible if filled else 0), filled)
+        for name, (possible, filled) in zip(text.columns, verdicts)
     ]
 
 
@@ -104,15 +107,27 @@ def _discover(
     return counted.select(F.inline(F.array(*findings)), "row_count")
 
 
-def _possible_types(value: Column) -> Column:
-    is_bigint = F.when(value.rlike(_DIGITS), value.try_cast("bigint")).isNotNull()
-    return F.when(
-        value.isNotNull(),
-        F.when(is_bigint, _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(value.rlike(_FLOATING_POINT), _TYPE_BITS["double"])
-        .when(iso_instant(value, offset_required=False).isNotNull(), _TYPE_BITS["timestamp"])
-        .otherwise(0),
-    )
+def _try_types(text: DataFrame, candidates: Sequence[int]) -> Sequence[tuple[int, int]]:
+    """Return per column the bits of those types that fit all values, and the number of values."""
+    verdicts = []
+    for name, bits in zip(text.columns, candidates):
+        fitting = F.bit_and(_fitting_types(column(name), bits)).bitwiseAND(bits)
+        verdicts.append(F.struct(F.coalesce(fitting, F.lit(bits)), F.count(column(name))))
+    return text.agg(*verdicts).first()
+
+
+def _fitting_types(value: Column, candidates: int) -> Column:
+    tests = {
+        "bigint": F.when(value.rlike(_DIGITS), value.try_cast("bigint")).isNotNull(),
+        "double": value.rlike(_FLOATING_POINT),
+        "timestamp": iso_instant(value, offset_required=False).isNotNull(),
+    }
+    fitting = F.when(value.isNull(), candidates)
+    for name, bit in _TYPE_BITS.items():
+        if candidates & bit:
+            also_wider = _TYPE_BITS["double"] if name == "bigint" else 0
+            fitting = fitting.when(tests[name], bit | also_wider)
+    return fitting.otherwise(0)
 
 
 def _narrowest_type(possible: int) -> str:

@@ -2,75 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeyard.functions.dates import iso_instant
-from tradeyard.functions.json_values import bare_integer, bare_number, json_as, json_elements
+from tradeyard.functions.json_values import json_objects
 from tradeyard.functions.names import quoted
 from tradeyard.operators.json_documents import with_parsed_json
 
-Reader = Callable[[Column], Column]
-
-
-def _text(value: Column) -> Column:
-    return json_as(value, "string")
-
-
-def _instant(value: Column) -> Column:
-    return iso_instant(_text(value))
-
-
-# The attributes of a quote and of its nested "pricedata" object, and how each is read.
-QUOTE_FIELDS: Mapping[str, Reader] = {
-    "symbol": _text,
-    "datatype": _text,
-    "entitlement": _text,
-    "delaymin": bare_integer,
-    "datetime": _instant,
-    "exchange": _text,
-    "longname": _text,
-    "shortname": _text,
+# The attributes of a quote and of its nested "pricedata" object, with their types.
+QUOTE_FIELDS = {
+    "symbol": "string",
+    "datatype": "string",
+    "entitlement": "string",
+    "delaymin": "bigint",
+    "datetime": "timestamp",
+    "exchange": "string",
+    "longname": "string",
+    "shortname": "string",
 }
-PRICE_FIELDS: Mapping[str, Reader] = {
-    "last": bare_number,
-    "change": bare_number,
-    "changepercent": bare_number,
-    "tick": bare_integer,
-    "open": bare_number,
-    "high": bare_number,
-    "low": bare_number,
-    "prevclose": bare_number,
-    "bid": bare_number,
-    "ask": bare_number,
-    "bidsize": bare_integer,
-    "asksize": bare_integer,
-    "tradevolume": bare_integer,
-    "sharevolume": bare_integer,
-    "lasttradedatetime": _instant,
+PRICE_FIELDS = {
+    "last": "double",
+    "change": "double",
+    "changepercent": "double",
+    "tick": "bigint",
+    "open": "double",
+    "high": "double",
+    "low": "double",
+    "prevclose": "double",
+    "bid": "double",
+    "ask": "double",
+    "bidsize": "bigint",
+    "asksize": "bigint",
+    "tradevolume": "bigint",
+    "sharevolume": "bigint",
+    "lasttradedatetime": "timestamp",
 }
+ALL_FIELDS = QUOTE_FIELDS | PRICE_FIELDS
 
 
-def parse_quotes(
-    files: DataFrame, fields: Iterable[str] = (*QUOTE_FIELDS, *PRICE_FIELDS)
-) -> DataFrame:
+def parse_quotes(files: DataFrame, fields: Sequence[str] = tuple(ALL_FIELDS)) -> DataFrame:
     """Turn each file's ``body`` into one row per quote, with ``quote_no`` and the given fields.
 
-    A missing or unreadable attribute makes only its own column null. Malformed files, and array
-    elements that are no object, give no row.
+    A missing or unreadable attribute makes only its own column null, and a quoted number counts
+    as unreadable. Malformed files, and array elements that are no object, give no row.
     """
-    fields = list(fields)
     others = [name for name in files.columns if name != "body"]
+    both_readings = F.arrays_zip(
+        json_objects(F.col("json"), _shape(fields, "string")).alias("text"),
+        json_objects(F.col("json"), _shape(fields, "binary")).alias("if_quoted"),
+    )
     elements = with_parsed_json(files, "body", "json").select(
-        *others, F.posexplode(json_elements(F.col("json"))).alias("quote_no", "element")
+        *others, F.posexplode(both_readings).alias("quote_no", "quote")
     )
-    own = [f"{quoted(name)} variant" for name in fields if name in QUOTE_FIELDS]
-    prices = ", ".join(f"{quoted(name)} variant" for name in fields if name in PRICE_FIELDS)
-    shape = ", ".join([*own, f"pricedata struct<{prices}>"])
-    quote = F.explode(F.array(json_as(F.col("element"), f"struct<{shape}>")))
-    quotes = elements.withColumn("quote", quote).where(F.col("quote").isNotNull())
+    quotes = elements.where(F.col("quote.text").isNotNull())
     return quotes.select(*others, "quote_no", *[_read_field(name).alias(name) for name in fields])
 
 
@@ -79,7 +66,17 @@ def malformed_files(files: DataFrame) -> DataFrame:
     return with_parsed_json(files, "body", "json").where(F.col("json").isNull()).drop("json")
 
 
+def _shape(fields: Sequence[str], leaf_type: str) -> str:
+    own = [f"{quoted(name)} {leaf_type}" for name in fields if name in QUOTE_FIELDS]
+    prices = ", ".join(f"{quoted(name)} {leaf_type}" for name in fields if name in PRICE_FIELDS)
+    return ", ".join([*own, f"pricedata struct<{prices}>"])
+
+
 def _read_field(name: str) -> Column:
-    if name in QUOTE_FIELDS:
-        return QUOTE_FIELDS[name](F.col("quote")[name])
-    return PRICE_FIELDS[name](F.col("quote.pricedata")[name])
+    path = name if name in QUOTE_FIELDS else f"pricedata.{name}"
+    text, data_type = F.col(f"quote.text.{path}"), ALL_FIELDS[name]
+    if data_type == "string":
+        return text
+    if data_type == "timestamp":
+        return iso_instant(text)
+    return F.when(F.col(f"quote.if_quoted.{path}").isNull(), text.try_cast(data_type))

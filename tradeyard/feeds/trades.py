@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tradeyard.functions.casts import to_amount, to_int
 from tradeyard.functions.dates import day_first_date
-from tradeyard.functions.json_values import json_as
 from tradeyard.functions.names import require_columns
 from tradeyard.functions.text import has_content
 from tradeyard.operators.cleaning import clean_columns
@@ -110,10 +109,9 @@ def parse_json_trades(lines: DataFrame) -> DataFrame:
     ``bad_line`` is null if the body is one well-formed JSON object, and otherwise the body itself.
     Blank bodies give no row.
     """
-    parsed = with_parsed_json(lines.where(has_content("body")), "body", "json")
-    trade = json_as(F.col("json"), f"struct<{text_schema(JSON_TRADE_FIELDS)}>")
+    shape = f"struct<{text_schema(JSON_TRADE_FIELDS)}>"
     others = [name for name in lines.columns if name != "body"]
-    return parsed.withColumn("trade", trade).select(
+    return with_parsed_json(lines.where(has_content("body")), "body", "trade", shape).select(
         *others, "trade.*", F.when(F.col("trade").isNull(), F.col("body")).alias("bad_line")
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FIRST_FORMAT = "dd-MM-yyyy"
 SECONDS_PER_DAY = 86_400
 
 _DAY_FIRST_SHAPE = r"^(?:0[1-9]|[12]\d|3[01])-(?:0[1-9]|1[0-2])-(?!0000)\d{4}\z"
@@ -16,7 +15,9 @@ _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 def day_first_date(text: Column | str) -> Column:
     """Read a real date written exactly dd-MM-yyyy, outer spaces aside; null for anything else."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_DAY_FIRST_SHAPE), F.try_to_date(trimmed, DAY_FIRST_FORMAT))
+    # Casting year-first text is much cheaper than parsing by a pattern.
+    year_first = F.concat(trimmed.substr(7, 4), trimmed.substr(3, 4), trimmed.substr(1, 2))
+    return F.when(trimmed.rlike(_DAY_FIRST_SHAPE), year_first.try_cast("date"))
 
 
 def day_first_timestamp(text: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Strict readers for values inside parsed JSON (Spark's ``variant`` type)."""
+"""Readers for values inside parsed JSON (Spark's ``variant`` type)."""
 
 from __future__ import annotations
 
@@ -10,22 +10,16 @@ def json_as(value: Column, data_type: str) -> Column:
     """Read a JSON value as ``data_type``; null if it is of another kind.
 
     Struct fields are matched by exact name, and a field that does not fit is null on its own. A
-    string field holds a JSON string decoded and any other value as JSON text.
+    string field holds a JSON string decoded and any other value as JSON text. A binary field takes
+    JSON strings only, which is how a quoted number can be told from a bare one.
     """
     return F.try_variant_get(value, "$", data_type)
 
 
-def bare_number(value: Column) -> Column:
-    """A JSON number as a double; null for a quoted number, a boolean or anything else."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), json_as(value, "double"))
+def json_objects(value: Column, fields: str) -> Column:
+    """Read a JSON array, or one bare object, as an array of structs with the given fields.
 
-
-def bare_integer(value: Column) -> Column:
-    """A JSON integer that fits 64 bits; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", json_as(value, "bigint"))
-
-
-def json_elements(value: Column) -> Column:
-    """The elements of a JSON array; any other value counts as an array of one."""
-    return F.coalesce(json_as(value, "array<variant>"), F.array(value))
+    Elements that are no object are null.
+    """
+    struct = f"struct<{fields}>"
+    return F.coalesce(json_as(value, f"array<{struct}>"), F.array(json_as(value, struct)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Exact up to this many values; beyond that, ranks are off by about 0.02% of their number.
@@ -13,6 +13,15 @@ _QUANTILE_SKETCH_SIZE = 16_384
 _DISTINCT_SKETCH_BITS = 14
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Merge input partitions, without a shuffle, down to two per core.
+
+    Every task sends its sketches to the one that combines them, so their number should follow
+    the size of the cluster and not that of the data.
+    """
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def estimated_quantiles(whole_numbers: Column, shares: Sequence[float]) -> Column:
     """An array with one of the values for each share; null if there are no values.
 

@@ -19,8 +19,8 @@ from tradeyard.operators.joins import lookup
 from tradeyard.runtime.session import ship_with_tasks
 from tradeyard.runtime.workspace import materialize
 
-# The most links that one task is ever given to work through in memory.
-TASK_LINKS = 200_000
+# So few links take one task less time in memory than a further step by joins would take.
+TASK_LINKS = 20_000
 
 ship_with_tasks(__name__)
 

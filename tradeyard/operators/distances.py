@@ -25,6 +25,9 @@ from tradeyard.runtime.session import ship_with_tasks
 from tradeyard.runtime.workspace import materialize
 
 LEVELS_PER_SPLIT = 8
+# What outlasts a split is long and thin, so each split allows ten times more links in memory, up
+# to this many.
+MOST_TASK_LINKS = 2_000_000
 _BATCH_ROWS = 10_000
 
 ship_with_tasks(__name__)
@@ -48,7 +51,7 @@ def nearest_sources(
     frontier = starts.withColumns({"hops": F.lit(0), "nearest": F.col("node")})
     found = [frontier]
     while True:
-        parts = materialize(_by_component(links, frontier, task_links), "parts")
+        parts = materialize(_by_component(links, frontier), "parts")
         sizes = materialize(_sizes_of_reachable(parts), "part_sizes")
         small = sizes.where(F.col("links") <= task_links)
         found.append(_search_small(lookup(parts, small, "label", "left_semi")))
@@ -65,13 +68,13 @@ def nearest_sources(
 
         reached = reduce(DataFrame.unionByName, levels, frontier).select(F.col("node").alias("b"))
         links = materialize(lookup(arrows, reached, "b", "left_anti").select("a", "b"), "links")
-        frontier = levels[-1]
+        frontier, task_links = levels[-1], min(10 * task_links, MOST_TASK_LINKS)
 
 
-def _by_component(links: DataFrame, frontier: DataFrame, task_links: int) -> DataFrame:
+def _by_component(links: DataFrame, frontier: DataFrame) -> DataFrame:
     """Label links ``(a, b, null)`` and frontier nodes ``(node, nearest, hops)`` by component."""
     starts = frontier.select(F.col("node").alias("a"), F.col("nearest").alias("b"), "hops")
-    labels = label_components(links, task_links).toDF("a", "label")
+    labels = label_components(links).toDF("a", "label")
     return lookup(links.unionByName(starts, allowMissingColumns=True), labels, "a", "inner")
 
 

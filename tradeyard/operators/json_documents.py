@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeyard.functions.names import column
@@ -12,18 +12,26 @@ from tradeyard.functions.names import column
 _END_MARK = uuid.uuid4().hex
 
 
-def with_parsed_json(rows: DataFrame, text: str, parsed: str) -> DataFrame:
+def with_parsed_json(
+    rows: DataFrame, text: str, parsed: str, data_type: str = "variant"
+) -> DataFrame:
     """Add ``parsed``: the JSON value in ``text``, or null unless that is exactly one valid value.
 
-    If a name repeats within an object the last one counts. Spark offers that only as a session
-    setting, which this turns on.
+    The value is read as ``json_as`` would read it. If a name repeats within an object the last
+    one counts. Spark offers that only as a session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value and ignores the rest. Within an array, the end
     # mark comes second only if nothing but white space follows that value.
     wrapped = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]')))
-    # Filters cannot be pushed through a generator, so they do not each parse the text again.
-    once = rows.withColumn(parsed, F.explode(F.array(wrapped)))
-    complete = F.try_variant_get(column(parsed), "$[1]", "string") == _END_MARK
-    value = F.try_variant_get(column(parsed), "$[0]", "variant")
-    return once.withColumn(parsed, F.when(complete, value))
+    is_complete = F.try_variant_get(column(parsed), "$[1]", "string") == _END_MARK
+    value = F.when(is_complete, F.try_variant_get(column(parsed), "$[0]", data_type))
+    return rows.withColumn(parsed, wrapped).withColumn(parsed, computed_once(value))
+
+
+def computed_once(value: Column) -> Column:
+    """Keep later filters from being pushed down with a copy of an expensive expression.
+
+    They cannot pass a generator, so the value goes through one that yields it once.
+    """
+    return F.explode(F.array(value))

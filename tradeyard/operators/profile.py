@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, require_columns
-from tradeyard.functions.sketches import estimated_distinct
+from tradeyard.functions.sketches import estimated_distinct, for_sketching
 from tradeyard.functions.text import folder_value
 
-
-def value_counts(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Count the values of several text columns in one scan: ``column_name, value, times``."""
-    named = rows.select(*[value.alias(name) for name, value in values.items()])
-    cells = named.unpivot([], [column(name) for name in values], "column_name", "value")
-    return cells.groupBy("column_name", "value").agg(F.count("*").alias("times"))
+_SMALLEST_SHARE = 0.0001
+_BUCKETS_PER_FREQUENT_VALUE = 20
 
 
 def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -29,9 +27,8 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     placeholders = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(names))).alias("column_name"), F.lit(0).alias("times")
     )
-    counts = value_counts(rows, {name: column(name) for name in names}).unionByName(
-        placeholders, allowMissingColumns=True
-    )
+    cells = _cells(rows, {name: column(name) for name in names})
+    counts = _value_counts(cells).unionByName(placeholders, allowMissingColumns=True)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, times).otherwise(0))
@@ -49,8 +46,21 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, values: Mapping[str, Column], share: float) -> DataFrame:
-    """Find the values that hold at least ``share`` of all rows, with their exact counts."""
-    return value_counts(rows, values).where(F.col("times") / max(rows.count(), 1) >= share)
+    """Return ``column_name, value, times`` for the values on at least ``share`` of all rows.
+
+    The answer is exact, yet a column of unique values is never shuffled. A first scan counts hash
+    buckets. A frequent value makes its bucket frequent, so the second scan looks only at those.
+    """
+    if not _SMALLEST_SHARE <= share <= 1:
+        raise InvalidRequest(f"the share must lie between {_SMALLEST_SHARE} and 1")
+    cells = _cells(rows, values)
+    buckets = math.ceil(len(values) * _BUCKETS_PER_FREQUENT_VALUE / share)
+    hashed = cells.withColumn("bucket", F.pmod(F.xxhash64("column_name", "value"), F.lit(buckets)))
+    is_frequent = F.col("times") / max(rows.count(), 1) >= share
+    # No more than len(values) / share buckets can be frequent, which bounds what is collected.
+    frequent = hashed.groupBy("bucket").agg(F.count("*").alias("times")).where(is_frequent)
+    candidates = hashed.where(F.col("bucket").isin([row.bucket for row in frequent.collect()]))
+    return _value_counts(candidates).where(is_frequent)
 
 
 def estimate_folder_counts(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
@@ -67,7 +77,9 @@ def estimate_folder_counts(rows: DataFrame, candidates: Sequence[Sequence[str]])
         )
         for names in candidates
     ]
-    totals = rows.agg(F.array(*estimates).alias("estimates"), F.count("*").alias("line_count"))
+    totals = for_sketching(rows).agg(
+        F.array(*estimates).alias("estimates"), F.count("*").alias("line_count")
+    )
     return totals.select(F.inline("estimates"), "line_count")
 
 
@@ -75,3 +87,13 @@ def partition_sizes(rows: DataFrame) -> DataFrame:
     """Count the rows in each non-empty Spark partition: ``partition_no, row_count``."""
     numbered = rows.select(F.spark_partition_id().alias("partition_no"))
     return numbered.groupBy("partition_no").agg(F.count("*").alias("row_count"))
+
+
+def _cells(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """One row per input row and text column, so that one scan serves all columns."""
+    named = rows.select(*[value.alias(name) for name, value in values.items()])
+    return named.unpivot([], [column(name) for name in values], "column_name", "value")
+
+
+def _value_counts(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("column_name", "value").agg(F.count("*").alias("times"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeyard.functions.casts import AMOUNT
 from tradeyard.functions.names import column
-from tradeyard.functions.sketches import estimated_quantiles
+from tradeyard.functions.sketches import estimated_quantiles, for_sketching
 from tradeyard.operators.joins import lookup
 from tradeyard.operators.ordered import sum_so_far, with_running
 from tradeyard.runtime.workspace import materialize
@@ -58,7 +58,7 @@ def estimated_percentiles(
     """
     cents = (column(amount) * 100).cast("bigint")
     sketched = (
-        rows.where(column(amount).isNotNull())
+        for_sketching(rows.where(column(amount).isNotNull()))
         .groupBy(*map(column, groups))
         .agg(
             F.count("*").alias("value_count"),

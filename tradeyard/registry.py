@@ -23,7 +23,7 @@ from tradeyard.jobs import (
     watchlist,
 )
 from tradeyard.models import car_prices, counterparty_segments, job_durations
-from tradeyard.plans.bookmarks import change_bookmarks
+from tradeyard.plans.bookmarks import bookmark_log, change_bookmarks
 from tradeyard.plans.sequence import Jobs
 from tradeyard.reports import (
     accounts,
@@ -50,6 +50,7 @@ _FUNCTIONS = (
     table_copies.load_new_counterparties,
     table_copies.export_trade_table,
     change_bookmarks,
+    bookmark_log,
     # Reading and validating feeds
     read_json_trades,
     quotes.read_quote_arrays,

@@ -18,6 +18,8 @@ from tradeyard.runtime.session import session_settings
 from tradeyard.schemas import Schema, as_struct, text_schema
 from tradeyard.sources.parquet_files import no_rows
 
+MULTILINE_SETTING = "spark.tradeyard.csv.multiline"
+
 # A file of up to this size is read by one task without asking whether it could be split.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
@@ -31,7 +33,8 @@ class CsvFormat:
 
     Attributes:
         multiline: whether fields may hold line breaks. Such files cannot be split, so each is
-            read by one task. ``None`` finds out, with one plain text scan if any file is large.
+            read by one task. ``None`` asks the session's ``MULTILINE_SETTING`` or else finds out,
+            which takes one plain text scan if any file is large.
         strict: whether a line with the wrong number of fields, or a field that is not of its
             column's type, fails the job. Otherwise what is missing or unreadable is null.
     """
@@ -60,6 +63,8 @@ class CsvFormat:
         """Return this format with ``multiline`` decided for the files below ``paths``."""
         if self.multiline is not None:
             return self
+        if (setting := spark.conf.get(MULTILINE_SETTING, None)) is not None:
+            return replace(self, multiline=setting.lower() != "false")
         lines = spark.read.text(_literal(paths), recursiveFileLookup=True)
         # Spark answers a filter on file sizes from the listing, without opening the small files.
         if lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():
