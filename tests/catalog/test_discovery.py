@@ -112,6 +112,7 @@ def test_credentials_stay_out_of_the_catalog(spark, tradedb, table):
 
 
 def test_one_schema_covers_all_items(spark, tmp_path, table):
+    # The two lines that are no item are made up for the test.
     lines = [
         '{"n": 1, "x": 1, "mixed": 1, "venue": {"fee": 2, "desk": {"open": true}}, "none": null}',
         '{"n": "first", "n": 2, "x": 0.5, "mixed": "1", "tags": [{"unopened": 1}], "venue": null}',

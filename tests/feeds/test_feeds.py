@@ -5,10 +5,9 @@ import pytest
 
 from tests.support import assert_rows, frame, write_files
 from tradeyard.errors import InvalidRequest
-from tradeyard.feeds.quotes import malformed_files, parse_quotes
+from tradeyard.feeds.quotes import parse_quotes
 from tradeyard.feeds.trades import read_json_trades, read_trade_files, typed_trades
 from tradeyard.feeds.watchlist import record_lines
-from tradeyard.sources.json_files import read_documents
 
 
 def test_a_hand_made_file_without_guids_is_cleaned_and_typed(spark, tmp_path):
@@ -36,24 +35,17 @@ def test_json_attributes_are_taken_by_exact_name_as_text(spark, tmp_path):
 
 
 def test_anything_but_one_json_object_is_kept_as_a_bad_line(spark, tmp_path):
-    # Damaged on purpose, each in a way that some JSON parsers forgive.
+    # Made up for the test; each is damaged in a way that some JSON parsers forgive.
     lines = ['{"a": 1,}', '{"a": NaN}', "{'a': 1}", '{"a": 01}']
     lines += ["{} {}", "{},{}", "{}]", "[{}]", "null"]
     trades = read_json_trades(spark, write_files(tmp_path, {"a.json": "\n".join(lines)}))
     assert_rows(trades, [(*[None] * 6, line) for line in lines])
 
 
-def test_quotes_can_be_read_straight_from_their_files(spark, tmp_path):
-    files = {
-        "array.json": '[\n 7,\n {"symbol": "A", "pricedata": {"last": 1, "tick": 1.5}}\n]',
-        "bare.json": '{"symbol": "B", "pricedata": {"last": "2", "tick": -1}}',
-        "cut_off.json": '[{"symbol": "C"}, {"sym',
-    }
-    documents = read_documents(spark, write_files(tmp_path, files))
-    quotes = parse_quotes(documents, ["symbol", "last", "tick"]).drop("file_name")
-    assert_rows(quotes, [(1, "A", 1.0, None), (0, "B", None, -1)])
-    assert_rows(parse_quotes(documents, ["symbol"]).select("symbol"), [("A",), ("B",)])
-    assert_rows(malformed_files(documents).select("body"), [(files["cut_off.json"],)])
+def test_a_quoted_or_fractional_number_is_not_a_whole_one(spark):
+    body = '[{"delaymin": 5}, {"delaymin": "5"}, {"delaymin": 5.5}, {"delaymin": true}]'
+    quotes = parse_quotes(frame(spark, "body string", [(body,)]), ["delaymin"])
+    assert_rows(quotes, [(0, 5), (1, None), (2, None), (3, None)])
 
 
 def test_watchlist_lines_belong_to_the_record_above_them(spark):

@@ -6,7 +6,6 @@ import pytest
 from tests.support import assert_rows, write_tables
 from tradeyard.errors import DataCheckFailed
 from tradeyard.jobs import validation
-from tradeyard.jobs.quotes import read_quote_arrays
 from tradeyard.jobs.validation import quarantine_bad_trades, reconcile_file_loads, unify_trade_feeds
 
 GOOD = (1, "a.csv", None, "g", " FXSPOT", " 5", " EUR", " 03-07-2021", " 3", " null")
@@ -15,6 +14,7 @@ BAD = (2, "b.csv", None, "h", "FXSPOT", "n/a", " eur", "03-07-2021", "3", "tbd")
 
 @pytest.fixture
 def two_lines(spark, tmp_path):
+    # The cut-off line is made up for the test.
     bodies = [(1, "a.json", "{}"), (2, "a.json", " "), (3, "a.json", "{cut")]
     return write_tables(tmp_path / "data", fx_trades=[GOOD, BAD], trade_json_lines=bodies)
 
@@ -39,9 +39,3 @@ def test_a_line_that_is_lost_on_the_way_fails_the_job(spark, two_lines, monkeypa
 def test_unreadable_json_lines_are_kept_but_blank_ones_are_not(spark, two_lines, target):
     unify_trade_feeds(spark, two_lines, target)
     assert_rows(spark.read.parquet(f"{target}/rejected"), [(3, "a.json", "{cut")])
-
-
-def test_malformed_quote_files_are_listed(spark, tmp_path, target):
-    files = [(1, "[]"), (2, '[{"symbol"'), (3, None)]
-    read_quote_arrays(spark, write_tables(tmp_path / "data", quote_files=files), rejects=target)
-    assert_rows(spark.read.parquet(target), files[1:])

@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_files, frame
+from tests.support import assert_rows, data_files, frame, leave_killed_write
 from tradeyard.runtime.session import session_settings
 from tradeyard.sinks.files import append_load, write_csv, write_json_lines, write_parquet
 from tradeyard.sources.parquet_files import read_parquet
@@ -42,6 +42,11 @@ def test_overwriting_drops_folders_that_the_new_rows_lack(spark, target):
     assert list(files_per_folder(target)) == ["key=new"]
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, target):
+    leave_killed_write(spark.range(1), target)
+    assert_rows(write_parquet(spark.range(1), target, mode="append"), [(0,)])
+
+
 def test_repeating_a_load_replaces_only_that_load(spark, target):
     schema = "n int, key string"
     assert_rows(read_parquet(spark, target, schema), [])

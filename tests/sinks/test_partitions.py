@@ -29,6 +29,7 @@ def test_partitions_are_replaced_emptied_or_added_and_others_left_alone(spark, s
 
 
 def test_reading_some_partitions_opens_no_other(stored, target):
+    # This damage is made up for the test: opening such a file would fail.
     for file in Path(target, "ccy=DKK").glob("part-*"):
         file.write_text("damaged on purpose")
     assert_rows(stored.read_partitions([(None,), ("EUR",)]), [(1, "EUR"), (2, "EUR"), (4, None)])
@@ -50,6 +51,23 @@ def test_a_swap_that_was_killed_halfway_is_completed_by_the_next_run(spark, stor
     assert_rows(PartitionedTable(spark, table).read(), ROWS[1:])
 
 
+def test_rows_appended_after_a_stopped_swap_survive_it(spark, stored, table, target):
+    with stopped_at(PartitionedTable, "_swap_in"):
+        stored.replace_partitions([("EUR",)], stored.read().where("id = 2"))
+    publish_table(frame(spark, SCHEMA, [(6, "EUR")]), table, target, ["ccy"])
+    assert_rows(stored.read(), [*ROWS[1:], (6, "EUR")])
+
+
+def test_a_table_may_lie_in_a_folder_with_an_odd_name(spark, table, tmp_path):
+    folder = tmp_path / "odd + 100%25 æ"
+    for _ in range(2):
+        publish_table(frame(spark, SCHEMA, ROWS[:2]), table, str(folder), ["ccy"])
+    stored = PartitionedTable(spark, table)
+    delete_keys(stored, "id", spark.range(2))
+    assert_rows(stored.read(), [(2, "EUR")] * 2)
+    assert list(tmp_path.iterdir()) == [folder]
+
+
 def test_an_erasure_points_out_files_that_it_cannot_reach(spark, stored, target, caplog):
     Path(target, ".spark-staging-1234").mkdir()
     delete_keys(stored, "id", spark.range(2))

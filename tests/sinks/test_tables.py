@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_rows, data_files, failing, frame
+from tests.support import assert_rows, data_files, failing, frame, leave_killed_write
 from tradeyard.catalog.entries import forget_table, read_table, table_exists
 from tradeyard.errors import DataCheckFailed, InvalidRequest
 from tradeyard.sinks.tables import append_with_identity, create_table, insert_by_name, publish_table
@@ -53,6 +53,13 @@ def test_a_failed_first_load_leaves_no_table(spark, table, target):
     assert_rows(publish_table(rows, table, target), [(1, "EUR")])
 
 
+def test_what_a_killed_load_left_behind_never_joins_the_table(spark, table, target):
+    rows = frame(spark, SCHEMA, [(1, "EUR")])
+    for loads in (1, 2):
+        leave_killed_write(rows, target)
+        assert_rows(publish_table(rows, table, target), [(1, "EUR")] * loads)
+
+
 def test_new_keys_start_at_one_and_then_continue(spark, table, target):
     create_table(spark, table, SCHEMA, target)
     for load in ([(9, "b"), (4, "a")], [(1, "c")]):

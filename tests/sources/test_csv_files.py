@@ -53,6 +53,7 @@ def test_a_missing_source_is_refused(spark, target):
 
 @pytest.mark.parametrize("line", ["private", "private,1,2", "private,one"])
 def test_strict_reading_names_the_damaged_file_but_not_its_content(spark, tmp_path, line):
+    # The damaged line is made up for the test.
     folder = write_files(tmp_path, {"damaged.csv": f"x,y\nfine,1\n{line}\n"})
     assert len(read_csv(spark, folder, types={"y": "int"}).collect()) == 2
     with pytest.raises(Exception, match="malformed line in .*damaged.csv") as failure:

@@ -116,6 +116,7 @@ def test_daily_totals_take_late_lines_and_no_batch_twice(spark, inbox, deliver,
 def test_json_trades_are_enriched_or_rejected_once(spark, inbox, deliver, tmp_path, target):
     known, rejects = frame(spark, TABLE_SCHEMAS["cpty"], CPTY), str(tmp_path / "rejects")
     run = partial(trades.stream_enriched_json_trades, spark, inbox, known, target, rejects)
+    # The cut-off line is made up for the test.
     deliver("trade_json_lines", (1, "f", '{"cpty_id": 1}'), (2, "f", "{cut"), (3, "f", " "))
     with stopped_at(trades, "append_load", after=True):
         run()

@@ -62,6 +62,7 @@ STATEMENTS = {
     validation.unify_trade_feeds: validation.UNIFIED_FEEDS_SQL,
     watchlist.assemble_watchlist_records: watchlist.WATCHLIST_RECORDS_SQL,
     watchlist.fill_watchlist_blanks: watchlist.FILLED_WATCHLIST_SQL,
+    watchlist.fill_watchlist_records: watchlist.FILLED_RECORDS_SQL,
 }
 
 

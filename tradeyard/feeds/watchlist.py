@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeyard.functions.text import blank_to_null
 from tradeyard.operators.ordered import last_so_far, with_running
+from tradeyard.schemas import WATCHLIST_CELLS
 
 # The cells that jobs use, by meaning.
 CELLS = {
@@ -27,6 +28,11 @@ DELETE_ACTION = "del"
 RESTRICTED_CATEGORY = "Restricted"
 
 
+def all_cells(lines: DataFrame) -> DataFrame:
+    """Return the lines with null in every blank cell."""
+    return lines.withColumns({name: blank_to_null(name) for name in WATCHLIST_CELLS})
+
+
 def record_lines(lines: DataFrame, *cells: str) -> DataFrame:
     """Return ``line_id, record_line, entity_id`` and the named cells, null where blank.
 

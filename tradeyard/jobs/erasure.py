@@ -10,7 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard import duckdb_sql as sql
@@ -144,37 +144,37 @@ def erasure_audit(spark: SparkSession, data_dir: str, target: str | None = None)
     A near miss is a row whose key differs only in case, spaces or hyphens: probably the same
     person or trade, but it would survive the erasure. The audit holds no keys.
     """
-    key, loose = F.col("key_value"), F.col("loose")
-    requests = (
-        load_table(spark, data_dir, "erasure_requests")
-        .select("request_id", "key_name", "key_value")
-        .distinct()
-        .withColumn("loose", loose_key(key))
-    )
     accounts = load_table(spark, data_dir, "bank_accounts").select(F.lit(ACCOUNT_KEY), ACCOUNT_KEY)
     trades = load_table(spark, data_dir, "fx_trades").select(F.lit(TRADE_KEY), TRADE_KEY)
-    held = accounts.union(trades).toDF("key_name", "key_value").withColumn("loose", loose_key(key))
+    held = _in_both_spellings(accounts.union(trades).toDF("key_name", "key_value"))
+    requests = _in_both_spellings(load_table(spark, data_dir, "erasure_requests"))
+
+    on = ["key_name", "is_exact", "spelling"]
+    concerned = narrow_to(held.where(F.col("spelling") != ""), requests.select(*on), on)
+    counted = lookup(requests, concerned.groupBy(*on).agg(F.count("*").alias("rows")), on)
 
-    alike = ["key_name", "loose"]
-    concerned = narrow_to(held, requests.select(*alike), alike)
-    per_key = concerned.groupBy(*alike, "key_value").agg(F.count("*").alias("equal_rows"))
-    per_loose_key = per_key.groupBy(*alike).agg(F.sum("equal_rows").alias("alike_rows"))
-    counted = lookup(requests, per_key, [*alike, "key_value"])
-    counted = lookup(counted, per_loose_key, alike, keys_like=requests)
+    def rows_if(condition: Column) -> Column:
+        return F.coalesce(F.max(F.when(condition, F.col("rows"))), F.lit(0))
 
-    exact = F.coalesce("equal_rows", F.lit(0))
-    near = F.coalesce(F.when(loose != "", F.col("alike_rows") - exact), F.lit(0))
+    exact = rows_if(F.col("is_exact"))
+    near = F.greatest(rows_if(~F.col("is_exact")) - exact, F.lit(0))
     finding = F.when(exact > 0, "matched").when(near > 0, "near_only").otherwise("not_found")
-    is_valid = F.col("key_name").isin(ACCOUNT_KEY, TRADE_KEY) & (key != "")
-    audit = counted.select(
-        "request_id",
-        F.when(is_valid, finding).otherwise("invalid").alias("status"),
-        F.when(is_valid, exact).otherwise(0).alias("exact_rows"),
+    is_valid = F.col("key_name").isin(ACCOUNT_KEY, TRADE_KEY) & (F.col("key_value") != "")
+    audit = counted.groupBy("request_id").agg(
+        F.when(F.bool_or(is_valid), finding).otherwise("invalid").alias("status"),
+        exact.alias("exact_rows"),
         near.alias("near_rows"),
     )
     return write_parquet(audit, target or new_work_folder(spark, "erasure_audit"))
 
 
+def _in_both_spellings(keys: DataFrame) -> DataFrame:
+    """Give each ``key_value`` as it is and in loose form, so that one pass can count both."""
+    exact = F.struct(F.lit(True).alias("is_exact"), F.col("key_value").alias("spelling"))
+    loose = F.struct(F.lit(False).alias("is_exact"), loose_key("key_value").alias("spelling"))
+    return keys.select("*", F.inline(F.array(exact, loose)))
+
+
 ERASURE_AUDIT_SQL = """
     WITH requests AS (
         SELECT DISTINCT request_id, key_name, key_value,

@@ -8,13 +8,22 @@ from tradeyard import duckdb_sql as sql
 from tradeyard.feeds.quotes import malformed_files, parse_quotes
 from tradeyard.runtime.workspace import new_work_folder
 from tradeyard.sinks.files import write_parquet
+from tradeyard.sources.json_files import read_documents
 from tradeyard.sources.tables import load_table
 
 
 def read_quote_arrays(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """Return one flat, typed row per quote, and list the files that are no JSON in ``rejects``."""
-    files = load_table(spark, data_dir, "quote_files")
-    write_parquet(malformed_files(files), rejects or new_work_folder(spark, "malformed_quotes"))
+    return _unpack(load_table(spark, data_dir, "quote_files"), rejects)
+
+
+def read_quote_files(spark: SparkSession, source: str, rejects: str | None = None) -> DataFrame:
+    """Do as ``read_quote_arrays`` does for the files below ``source``, each known by its path."""
+    return _unpack(read_documents(spark, source), rejects)
+
+
+def _unpack(files: DataFrame, rejects: str | None) -> DataFrame:
+    write_parquet(malformed_files(files), rejects or new_work_folder(files.sparkSession, "rejects"))
     return parse_quotes(files)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard import duckdb_sql as sql
-from tradeyard.feeds.watchlist import DELETE_ACTION, record_lines
-from tradeyard.functions.text import blank_to_null, empty_to_null
+from tradeyard.feeds.watchlist import CELLS, DELETE_ACTION, all_cells, record_lines
+from tradeyard.functions.text import empty_to_null
 from tradeyard.operators.aggregate import distinct_lists, latest_per_key
 from tradeyard.operators.ordered import forward_fill
 from tradeyard.runtime import filesystem
@@ -32,9 +32,16 @@ def fill_watchlist_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values carry over the whole file, also from one record into the next.
     """
-    lines = load_table(spark, data_dir, "watchlist_rows")
-    cells = lines.withColumns({name: blank_to_null(name) for name in WATCHLIST_CELLS})
-    return forward_fill(cells, ["line_id"])
+    return forward_fill(all_cells(load_table(spark, data_dir, "watchlist_rows")), ["line_id"])
+
+
+def fill_watchlist_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill blank cells from above within each record, so that no entity inherits another's values.
+
+    Lines before the first record are filled among themselves.
+    """
+    lines = all_cells(load_table(spark, data_dir, "watchlist_rows"))
+    return forward_fill(lines, ["line_id"], restart=F.col(CELLS["entity_id"]).isNotNull())
 
 
 _FILLED_CELLS = ", ".join(
@@ -43,6 +50,11 @@ _FILLED_CELLS = ", ".join(
 FILLED_WATCHLIST_SQL = f"""
     SELECT line_id, {_FILLED_CELLS} FROM watchlist_rows WINDOW above AS (ORDER BY line_id)
 """
+FILLED_RECORDS_SQL = f"""
+    SELECT line_id, {_FILLED_CELLS}
+    FROM (SELECT *, count({sql.cell("c0")}) OVER (ORDER BY line_id) AS record FROM watchlist_rows)
+    WINDOW above AS (PARTITION BY record ORDER BY line_id)
+"""
 
 
 def fill_blank_cells(

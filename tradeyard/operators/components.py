@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradeyard.functions.names import column
 from tradeyard.operators.joins import lookup
 from tradeyard.runtime.session import ship_with_tasks
-from tradeyard.runtime.workspace import materialize
+from tradeyard.runtime.workspace import materialize, scratch_tables, stored
 
 # So few links take one task less time in memory than a further step by joins would take.
 TASK_LINKS = 20_000
@@ -55,24 +55,24 @@ def label_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFram
     ``links`` is read more than once, so it should be a stored table. Ends are never null, and a
     node without neighbours is given as a link to itself.
     """
-    merges = []
-    while not merges or links.count() > task_links:
-        merges.append(materialize(_choose_merges(links, seed=len(merges)), "merges"))
-        links = materialize(_contract(links, merges[-1]), "links")
+    with scratch_tables() as store:
+        merges = []
+        while not merges or links.count() > task_links:
+            merges.append(store(_choose_merges(links, seed=len(merges)), "merges"))
+            links = store(_merged_links(links, merges[-1]), "links")
 
-    labels = links.coalesce(1).mapInArrow(_label_in_memory, links.schema).toDF("node", "label")
-    for step in reversed(merges):
-        later = labels.toDF("label", "final")
-        labels = lookup(step, later, "label").select(
-            "node", F.coalesce("final", "label").alias("label")
-        )
-    return labels
+        labels = links.coalesce(1).mapInArrow(_label_in_memory, links.schema)
+        for step in reversed(merges):
+            labels = lookup(step, labels.toDF("label", "final"), "label").select(
+                "node", F.coalesce("final", "label").alias("label")
+            )
+        return materialize(labels, "labels")
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Return ``node, component, component_size``; a component is named by its smallest node."""
-    stored = materialize(links.toDF("a", "b").dropna().distinct(), "links")
-    labels = materialize(label_components(stored, task_links), "labels")
+    with stored(links.toDF("a", "b").dropna().distinct(), "links") as distinct_links:
+        labels = label_components(distinct_links, task_links)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -88,7 +88,7 @@ def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
     return neighbours.agg(lowest["node"].alias("label"))
 
 
-def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+def _merged_links(links: DataFrame, merges: DataFrame) -> DataFrame:
     """Restate the links between merged nodes, dropping those that now lie within one."""
     moved = lookup(links, merges.toDF("a", "new_a"), "a", "inner")
     moved = lookup(moved, merges.toDF("b", "new_b"), "b", "inner", keys_like=links)

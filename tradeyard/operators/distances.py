@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tradeyard.operators.components import TASK_LINKS, both_directions, label_components
 from tradeyard.operators.joins import lookup
 from tradeyard.runtime.session import ship_with_tasks
-from tradeyard.runtime.workspace import materialize
+from tradeyard.runtime.workspace import Store, materialize, scratch_tables
 
 LEVELS_PER_SPLIT = 8
 # What outlasts a split is long and thin, so each split allows ten times more links in memory, up
@@ -46,28 +46,36 @@ def nearest_sources(
     ``nearest`` the smallest source at that distance.
     """
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    links = materialize(links.distinct(), "links")
     starts = sources.toDF("node").dropna().distinct()
-    frontier = starts.withColumns({"hops": F.lit(0), "nearest": F.col("node")})
-    found = [frontier]
+    starts = starts.withColumns({"hops": F.lit(0), "nearest": F.col("node")})
+    with scratch_tables() as store:
+        links = store(links.distinct(), "links")
+        found = _search(links, starts, store, task_links, levels_per_split)
+        return materialize(reduce(DataFrame.unionByName, found, starts), "distances")
+
+
+def _search(
+    links: DataFrame, frontier: DataFrame, store: Store, task_links: int, levels_per_split: int
+) -> Iterator[DataFrame]:
+    """Yield, in pieces, all nodes that lie beyond ``frontier``."""
     while True:
-        parts = materialize(_by_component(links, frontier), "parts")
-        sizes = materialize(_sizes_of_reachable(parts), "part_sizes")
+        parts = store(_by_component(links, frontier), "parts")
+        sizes = store(_sizes_of_reachable(parts), "part_sizes")
         small = sizes.where(F.col("links") <= task_links)
-        found.append(_search_small(lookup(parts, small, "label", "left_semi")))
+        yield _search_small(lookup(parts, small, "label", "left_semi"))
 
         large = sizes.where(F.col("links") > task_links)
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+            return
         links = lookup(parts, large, "label", "left_semi").where(F.col("hops").isNull())
-        arrows = materialize(both_directions(links), "arrows")
-        levels = _search_by_joins(arrows, frontier, levels_per_split)
-        found += levels
+        arrows = store(both_directions(links), "arrows")
+        levels = list(islice(_levels_by_joins(arrows, frontier, store), levels_per_split))
+        yield from levels
         if len(levels) < levels_per_split:
-            return reduce(DataFrame.unionByName, found)
+            return
 
         reached = reduce(DataFrame.unionByName, levels, frontier).select(F.col("node").alias("b"))
-        links = materialize(lookup(arrows, reached, "b", "left_anti").select("a", "b"), "links")
+        links = store(lookup(arrows, reached, "b", "left_anti").select("a", "b"), "links")
         frontier, task_links = levels[-1], min(10 * task_links, MOST_TASK_LINKS)
 
 
@@ -85,22 +93,21 @@ def _sizes_of_reachable(parts: DataFrame) -> DataFrame:
     return sizes.where(F.col("starts") > 0)
 
 
-def _search_by_joins(arrows: DataFrame, frontier: DataFrame, most_levels: int) -> list[DataFrame]:
-    """Return the next non-empty levels beyond ``frontier``."""
-    levels = [frontier]
-    while len(levels) <= most_levels:
-        # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
-        known = reduce(DataFrame.unionByName, levels[-2:])
+def _levels_by_joins(arrows: DataFrame, frontier: DataFrame, store: Store) -> Iterator[DataFrame]:
+    """Yield the non-empty levels beyond ``frontier``, each computed when it is asked for."""
+    known = frontier
+    while True:
         offers = (
-            lookup(arrows, levels[-1].withColumnRenamed("node", "a"), "a", "inner")
+            lookup(arrows, frontier.withColumnRenamed("node", "a"), "a", "inner")
             .groupBy(F.col("b").alias("node"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest"))
         )
-        level = materialize(offers.join(known, "node", "left_anti"), "level")
+        level = store(offers.join(known, "node", "left_anti"), "level")
         if level.isEmpty():
-            break
-        levels.append(level)
-    return levels[1:]
+            return
+        yield level
+        # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
+        known, frontier = frontier.unionByName(level), level
 
 
 def _search_small(parts: DataFrame) -> DataFrame:

@@ -119,18 +119,29 @@ def forward_fill(
     columns: Sequence[str] | None = None,
     *,
     partition_by: Sequence[str] = (),
+    restart: Column | None = None,
     chunks: int | None = None,
 ) -> DataFrame:
     """Replace each null with the nearest non-null value above it in the same column.
 
-    Leading nulls stay null. Values carry over the whole input unless ``partition_by`` is given.
-    By default all columns other than the order and group columns are filled.
+    Leading nulls stay null. Values carry over the whole input, but not from one ``partition_by``
+    group to another, nor into a row for which ``restart`` holds. By default all columns other than
+    the order and group columns are filled.
     """
     if columns is None:
         columns = [name for name in rows.columns if name not in (*order_by, *partition_by)]
     require_columns(rows, [*order_by, *partition_by, *columns])
-    fills = {name: last_so_far(column(name), partition_by) for name in columns}
-    return with_running(rows, order_by, fills, chunks)
+    if restart is None:
+        fills = {name: last_so_far(column(name), partition_by) for name in columns}
+        return with_running(rows, order_by, fills, chunks)
+
+    # Inside a struct, the null of a restarting row is carried down like any value.
+    def boxed(name: str) -> Column:
+        return F.when(restart | column(name).isNotNull(), F.struct(column(name).alias("value")))
+
+    fills = {name: last_so_far(boxed(name), partition_by) for name in columns}
+    filled = with_running(rows, order_by, fills, chunks)
+    return filled.withColumns({name: column(name)["value"] for name in columns})
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:

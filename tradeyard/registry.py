@@ -54,6 +54,7 @@ _FUNCTIONS = (
     # Reading and validating feeds
     read_json_trades,
     quotes.read_quote_arrays,
+    quotes.read_quote_files,
     customers.map_nested_customers,
     validation.quarantine_bad_trades,
     validation.reconcile_file_loads,
@@ -95,6 +96,7 @@ _FUNCTIONS = (
     # Watchlist
     watchlist.fill_blank_cells,
     watchlist.fill_watchlist_blanks,
+    watchlist.fill_watchlist_records,
     watchlist.assemble_watchlist_records,
     watchlist.apply_watchlist_changes,
     watchlist_network.watchlist_related_groups,

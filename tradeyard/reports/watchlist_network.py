@@ -9,7 +9,7 @@ from tradeyard import duckdb_sql as sql
 from tradeyard.feeds.watchlist import RESTRICTED_CATEGORY, record_lines
 from tradeyard.operators.components import connected_components
 from tradeyard.operators.distances import nearest_sources
-from tradeyard.runtime.workspace import materialize
+from tradeyard.runtime.workspace import stored
 from tradeyard.sources.tables import load_table
 
 
@@ -53,9 +53,9 @@ def watchlist_distance_to_restricted(spark: SparkSession, data_dir: str) -> Data
     lines = record_lines(load_table(spark, data_dir, "watchlist_rows"), "related_id", "category")
     is_restricted = F.col("category") == RESTRICTED_CATEGORY
     telling = lines.where(is_restricted | F.col("related_id").isNotNull())
-    facts = materialize(telling.select("entity_id", "related_id", "category"), "relations")
-    links = facts.select("entity_id", "related_id")
-    nearest = nearest_sources(links, facts.where(is_restricted).select("entity_id"))
+    with stored(telling.select("entity_id", "related_id", "category"), "relations") as facts:
+        links = facts.select("entity_id", "related_id")
+        nearest = nearest_sources(links, facts.where(is_restricted).select("entity_id"))
     return nearest.toDF("party_id", "hops", "nearest_id")
 
 

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MOST_PARALLEL_ACTIONS = 8
+
 
 def build_session(
     name: str = "tradeyard", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -77,7 +79,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Every action has ended by the time this returns or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

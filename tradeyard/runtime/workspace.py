@@ -5,14 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeyard.errors import InvalidRequest
 from tradeyard.runtime import filesystem
 
+# Writes rows under a label and continues from the written table.
+Store = Callable[[DataFrame, str], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
@@ -62,6 +65,13 @@ def stored(rows: DataFrame, label: str = "step") -> Iterator[DataFrame]:
         filesystem.remove_own_folder(spark, folder)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """Provide a function like ``materialize`` whose tables are removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows, label: tables.enter_context(stored(rows, label))
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

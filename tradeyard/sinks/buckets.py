@@ -12,7 +12,7 @@ from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, quoted_table, require_columns
 from tradeyard.runtime import filesystem
 from tradeyard.sinks.files import arrange
-from tradeyard.sinks.tables import require_vacant
+from tradeyard.sinks.tables import require_vacant, writing_table
 from tradeyard.sources.parquet_files import read_parquet
 
 # Reading a bucket of this many rows is quicker than any shuffle.
@@ -46,7 +46,8 @@ def create_bucketed_table(
     writer = arranged.drop("_bucket").write.partitionBy(*partition_by).bucketBy(buckets, bucket_by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
-    writer.saveAsTable(quoted_table(name), "parquet", path=filesystem.qualified(spark, path))
+    with writing_table(spark):
+        writer.saveAsTable(quoted_table(name), "parquet", path=filesystem.qualified(spark, path))
     return read_table(spark, name)
 
 

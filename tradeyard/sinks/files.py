@@ -6,7 +6,9 @@ replaces everything that the folder held, whatever the session's overwrite setti
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import secrets
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -29,6 +31,15 @@ MANY_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 _EXACT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def own_attempt() -> dict[str, str]:
+    """A setting that gives one write a temporary folder of its own within the target.
+
+    All writes share one by default. The next to commit would then also publish the finished tasks
+    of a write that was killed, and so double their rows.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+
+
 def arrange(
     rows: DataFrame, partition_by: Sequence[str] = (), files: int | None = None
 ) -> DataFrame:
@@ -61,9 +72,8 @@ def write_csv(
     csv_format: CsvFormat = STANDARD_CSV,
 ) -> None:
     """Write UTF-8 CSV files, each with its own header. Empty text will read back as null."""
-    writer = _writer(rows, partition_by, files, mode).options(**csv_format.options())
-    with session_settings(rows.sparkSession, MANY_SMALL_FOLDERS if partition_by else {}):
-        writer.csv(folder, timestampFormat=_EXACT_TIMESTAMP)
+    with _writer(rows, partition_by, files, mode) as writer:
+        writer.options(**csv_format.options()).csv(folder, timestampFormat=_EXACT_TIMESTAMP)
 
 
 def write_parquet(
@@ -75,7 +85,8 @@ def write_parquet(
     mode: str = "errorifexists",
 ) -> DataFrame:
     """Write Parquet files and return the folder's content, with the columns of ``rows``."""
-    _writer(rows, partition_by, files, mode).parquet(folder)
+    with _writer(rows, partition_by, files, mode) as writer:
+        writer.parquet(folder)
     return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
@@ -91,8 +102,8 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, Da
 
 def write_json_lines(rows: DataFrame, folder: str, *, mode: str = "errorifexists") -> None:
     """Write each row as one compact JSON object on a line of its own, leaving out null fields."""
-    writer = _writer(rows, (), None, mode)
-    writer.json(folder, ignoreNullFields=True, timestampFormat=_EXACT_TIMESTAMP)
+    with _writer(rows, (), None, mode) as writer:
+        writer.json(folder, ignoreNullFields=True, timestampFormat=_EXACT_TIMESTAMP)
 
 
 def append_load(
@@ -112,8 +123,10 @@ def part_of_file() -> Column:
     return F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
 
 
+@contextmanager
 def _writer(
     rows: DataFrame, partition_by: Sequence[str], files: int | None, mode: str
-) -> DataFrameWriter:
+) -> Iterator[DataFrameWriter]:
     writer = arrange(rows, partition_by, files).write.partitionBy(*partition_by).mode(mode)
-    return writer.option("partitionOverwriteMode", "static")
+    with session_settings(rows.sparkSession, MANY_SMALL_FOLDERS if partition_by else {}):
+        yield writer.options(partitionOverwriteMode="static", **own_attempt())

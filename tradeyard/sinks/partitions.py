@@ -15,7 +15,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard.catalog.entries import TableEntry, describe_table, partition_clause, read_table
+from tradeyard.catalog.entries import describe_table, partition_clause, read_table
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, quoted_table
 from tradeyard.functions.text import folder_value
@@ -33,27 +33,33 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 class PartitionedTable:
     """A partitioned file table in the catalog whose partitions can be rewritten safely.
 
-    Opening it completes a rewrite that an earlier run left unfinished.
+    Every use of it first completes a rewrite that was left unfinished.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
-        self._spark = spark
-        self._name = name
         entry = describe_table(spark, name)
-        _require_rewritable(entry, name)
+        if not entry.partition_by:
+            raise InvalidRequest(f"the table {name} is not partitioned")
+        self.name = name
         self.location = entry.location
         self.partition_by = entry.partition_by
+        self._spark = spark
+        self._has_fixed_mode = "partitionoverwritemode" in map(str.lower, entry.options)
         # Spark's readers skip folders that start with an underscore.
         self._working_copy = filesystem.join(entry.location, "_working_copy")
         self._journal = Journal(spark, filesystem.join(entry.location, "_rewrites"))
+
+    def finish_rewrite(self) -> None:
+        """Complete the swap that a stopped run left behind, if there is one."""
         latest = self._journal.latest()
         if latest and latest["state"] == "staged":
             self._swap_in(latest["emptied"])
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        self._spark.catalog.refreshTable(quoted_table(self._name))
-        return read_table(self._spark, self._name)
+        self.finish_rewrite()
+        self._spark.catalog.refreshTable(quoted_table(self.name))
+        return read_table(self._spark, self.name)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions to which ``rows`` belong."""
@@ -70,11 +76,12 @@ class PartitionedTable:
 
         ``rows`` may be computed from the table itself. If computing them fails, nothing changes.
         """
+        if self._has_fixed_mode:
+            raise InvalidRequest(f"the table {self.name} fixes its own partitionOverwriteMode")
         if not partitions:
             return
-        schema = self.read().schema
-        align_to(rows, schema).write.mode("overwrite").parquet(self._working_copy)
-        filled = self.partitions_of(self._spark.read.schema(schema).parquet(self._working_copy))
+        align_to(rows, self.read().schema).write.mode("overwrite").parquet(self._working_copy)
+        filled = self.partitions_of(self._staged_rows(self._spark))
         if strays := filled.difference(partitions):
             filesystem.remove_own_folder(self._spark, self._working_copy)
             raise InvalidRequest(f"rows belong to partitions that are not replaced: {strays}")
@@ -86,6 +93,10 @@ class PartitionedTable:
     def _partition_of_row(self) -> Column:
         return F.array(*map(folder_value, self.partition_by))
 
+    def _staged_rows(self, session: SparkSession) -> DataFrame:
+        reader = session.read.schema(read_table(session, self.name).schema)
+        return reader.parquet(filesystem.literal_glob(self._working_copy))
+
     def _swap_in(self, emptied: Sequence[Partition]) -> None:
         """Copy the working copy over its partitions. Doing so again changes nothing."""
         # In a session of its own, no other thread can turn this into a whole-table overwrite.
@@ -93,8 +104,8 @@ class PartitionedTable:
         for setting, value in (self._spark.conf.getAll | MANY_SMALL_FOLDERS).items():
             if setting.startswith("spark.sql.") and session.conf.isModifiable(setting):
                 session.conf.set(setting, value)
-        table = quoted_table(self._name)
-        staged = session.read.schema(session.table(table).schema).parquet(self._working_copy)
+        table = quoted_table(self.name)
+        staged = self._staged_rows(session)
 
         session.conf.set(_OVERWRITE_MODE, "dynamic")
         arrange(staged, self.partition_by).write.insertInto(table, overwrite=True)
@@ -107,10 +118,3 @@ class PartitionedTable:
 
         self._journal.append({"state": "done"})
         self._spark.catalog.refreshTable(table)
-
-
-def _require_rewritable(entry: TableEntry, name: str) -> None:
-    if not entry.partition_by:
-        raise InvalidRequest(f"the table {name} is not partitioned")
-    if any(option.lower() == "partitionoverwritemode" for option in entry.options):
-        raise InvalidRequest(f"the table {name} fixes its own partitionOverwriteMode")

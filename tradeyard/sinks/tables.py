@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from tradeyard.catalog.entries import (
     describe_table,
-    ensure_database,
     field_list,
+    forget_table,
     read_table,
     register_files,
     table_exists,
@@ -24,10 +25,18 @@ from tradeyard.operators.ordered import with_ordinal
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import session_settings
 from tradeyard.schemas import Schema, as_struct
-from tradeyard.sinks.files import arrange
+from tradeyard.sinks.files import MANY_SMALL_FOLDERS, arrange, own_attempt, write_parquet
+from tradeyard.sinks.partitions import PartitionedTable
 from tradeyard.sources.parquet_files import no_rows
 
-_REPLACE_WHOLE_TABLE = {"spark.sql.sources.partitionOverwriteMode": "static"}
+
+def writing_table(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply the settings for a write to a catalog table; overwriting then means the whole table.
+
+    They cannot be options of the write, because those would be stored with the table.
+    """
+    whole_table = {"spark.sql.sources.partitionOverwriteMode": "static"}
+    return session_settings(spark, whole_table | MANY_SMALL_FOLDERS | own_attempt())
 
 
 def require_vacant(spark: SparkSession, name: str, path: str) -> None:
@@ -51,9 +60,11 @@ def replace_table(
     rows: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Drop the table if it exists, declare it anew with ``rows`` and return it."""
-    with session_settings(rows.sparkSession, _REPLACE_WHOLE_TABLE):
-        _save_as_table(rows, name, path, partition_by, "overwrite")
-    return read_table(rows.sparkSession, name)
+    spark = rows.sparkSession
+    forget_table(spark, name)
+    write_parquet(rows, path, partition_by=partition_by, mode="overwrite")
+    register_files(spark, name, path, "parquet", rows.schema, partition_by)
+    return read_table(spark, name)
 
 
 def insert_by_name(rows: DataFrame, name: str, *, replace: bool = False) -> None:
@@ -62,9 +73,12 @@ def insert_by_name(rows: DataFrame, name: str, *, replace: bool = False) -> None
     With ``replace`` the table loses its earlier rows but keeps its definition.
     """
     spark = rows.sparkSession
-    aligned = align_to(rows, read_table(spark, name).schema)
-    writer = arrange(aligned, describe_table(spark, name).partition_by).write
-    with session_settings(spark, _REPLACE_WHOLE_TABLE if replace else {}):
+    partition_by = describe_table(spark, name).partition_by
+    if partition_by:
+        # Completed later, a stopped rewrite would wipe these rows out again.
+        PartitionedTable(spark, name).finish_rewrite()
+    writer = arrange(align_to(rows, read_table(spark, name).schema), partition_by).write
+    with writing_table(spark):
         writer.insertInto(quoted_table(name), overwrite=replace)
 
 
@@ -82,7 +96,9 @@ def publish_table(
         insert_by_name(rows, name)
     else:
         require_vacant(spark, name, path)
-        _save_as_table(rows, name, path, partition_by, "errorifexists")
+        # Registering comes last, so that a failed write leaves no empty table behind.
+        write_parquet(rows, path, partition_by=partition_by, mode="append")
+        register_files(spark, name, path, "parquet", rows.schema, partition_by)
     return read_table(spark, name)
 
 
@@ -103,16 +119,6 @@ def append_with_identity(rows: DataFrame, name: str, key: str, order_by: Sequenc
     require_unique(read_table(rows.sparkSession, name), key)
 
 
-def _save_as_table(
-    rows: DataFrame, name: str, path: str, partition_by: Sequence[str], mode: str
-) -> None:
-    """Write first and register afterwards, so that a failed write leaves no empty table behind."""
-    ensure_database(rows.sparkSession, name)
-    location = filesystem.qualified(rows.sparkSession, path)
-    writer = arrange(rows, partition_by).write.partitionBy(*partition_by)
-    writer.saveAsTable(quoted_table(name), "parquet", mode, path=location)
-
-
 def _evolve(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]
 ) -> None:

@@ -14,6 +14,7 @@ from tradeyard.operators.joins import narrow_to
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.workspace import stored
 from tradeyard.sinks.partitions import PartitionedTable
+from tradeyard.sinks.tables import insert_by_name
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +24,8 @@ def upsert_latest(
 ) -> None:
     """Keep one row per key in ``table``: the one that ranks highest by the ``version`` columns.
 
-    Keys are never null. A row may move to another partition. Merging the same rows again writes
-    nothing.
+    Keys are never null. New keys are simply appended. A newer version of a stored row may move it
+    to another partition. Merging the same rows again writes only what is still missing.
     """
     held = narrow_to(table.read(), rows.select(key), key).select(
         key, F.struct(*version).alias("_version"), F.struct(*table.partition_by).alias("_home")
@@ -35,10 +36,13 @@ def upsert_latest(
         .where(F.col("_version").isNull() | (F.struct(*version) > F.col("_version")))
     )
     with stored(newer.drop("_version"), "changes") as changes:
-        homes = F.array_compact(F.array(F.struct(*table.partition_by), F.col("_home")))
-        touched = table.partitions_of(changes.select(F.inline(homes)))
-        unchanged = table.read_partitions(touched).join(changes, key, "left_anti")
-        table.replace_partitions(touched, unchanged.unionByName(changes.drop("_home")))
+        is_new = F.col("_home").isNull()
+        updates = changes.where(~is_new)
+        homes = F.array(F.struct(*table.partition_by), F.col("_home"))
+        if touched := table.partitions_of(updates.select(F.inline(homes))):
+            unchanged = table.read_partitions(touched).join(updates, key, "left_anti")
+            table.replace_partitions(touched, unchanged.unionByName(updates.drop("_home")))
+        insert_by_name(changes.where(is_new).drop("_home"), table.name)
 
 
 def delete_keys(table: PartitionedTable, key: str, keys: DataFrame) -> None:

@@ -36,7 +36,8 @@ class VersionedTable:
         current = self._journal.latest()
         if current is None:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path(current["version"]))
+        files = filesystem.literal_glob(self._path(current["version"]))
+        return self._spark.read.schema(self._schema).parquet(files)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make ``rows`` the content, unless ``load_id`` made the current version already.

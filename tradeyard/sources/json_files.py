@@ -1,4 +1,4 @@
-"""Reading JSON files: as records of a known shape, or as raw text for jobs that judge each line."""
+"""Reading JSON files: as records of a known shape, or as raw text for jobs that check each line."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from tradeyard.runtime.filesystem import literal_glob
+from tradeyard.schemas import Schema
 
 
 def read_json(
     spark: SparkSession,
     paths: str | Sequence[str],
-    schema: StructType | str | None = None,
+    schema: Schema | None = None,
     *,
     whole_files: bool = False,
 ) -> DataFrame:
@@ -21,7 +23,7 @@ def read_json(
     A file holds one record per line or, with ``whole_files``, one top-level array of records.
     Malformed input fails the job. Leaving out the schema costs an extra scan to infer it.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    paths = [literal_glob(path) for path in ([paths] if isinstance(paths, str) else paths)]
     return spark.read.json(
         paths, schema, multiLine=whole_files, recursiveFileLookup=True, mode="FAILFAST"
     )
@@ -29,11 +31,11 @@ def read_json(
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Return ``file_name, body`` for each line of the files at or below ``path``."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(literal_glob(path), lineSep="\n", recursiveFileLookup=True)
     return lines.select(F.col("_metadata.file_path").alias("file_name"), lines.value.alias("body"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Return ``file_name, body`` for each whole file at or below ``path``."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.text(literal_glob(path), wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("file_name"), files.value.alias("body"))

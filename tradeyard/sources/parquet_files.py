@@ -18,7 +18,8 @@ def read_parquet(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     schema = as_struct(schema)
     if not filesystem.exists(spark, folder):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(*map(column, schema.names))
+    rows = spark.read.schema(schema).parquet(filesystem.literal_glob(folder))
+    return rows.select(*map(column, schema.names))
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -11,6 +11,19 @@ from tradeyard.functions.draws import Draws, zero_padded
 # The currencies in drawing order; the first and the last come half as often as the others.
 CURRENCIES = ("EUR", "DKK", "GBP", "USD")
 
+# The lowest and the highest value of each number that is drawn.
+RANGES = {
+    "amount": (0, 1_000_000),
+    "trader_id": (0, 100),
+    "cpty_id": (0, 800),
+    "balance": (0, 1_000_000),
+    "bank_account_id": (0, 10_000),
+    "day": (0, 30),
+    "month": (0, 12),
+    "year": (10, 90),
+    "serial": (0, 9999),
+}
+
 _ROWS_PER_TASK = 2_000_000
 
 
@@ -22,11 +35,11 @@ def synthetic_trades(
     trades = _row_numbers(spark, rows).select(
         draw.uuid("guid").alias("guid"),
         F.lit("FXSPOT").alias("trade_type"),
-        draw.whole_number("amount", 1_000_000).alias("amount"),
+        _number(draw, "amount").alias("amount"),
         draw.pick("ccy", CURRENCIES).alias("ccy"),
-        F.concat_ws("-", *_day_and_month(draw), F.lit("2021")).alias("trade_date"),
-        draw.whole_number("trader_id", 100).cast("int").alias("trader_id"),
-        draw.whole_number("cpty_id", 800).cast("int").alias("cpty_id"),
+        F.concat(_hyphenated(draw, day=2, month=2), F.lit("-2021")).alias("trade_date"),
+        _number(draw, "trader_id").cast("int").alias("trader_id"),
+        _number(draw, "cpty_id").cast("int").alias("cpty_id"),
     )
     return trades if with_guid else trades.drop("guid")
 
@@ -34,13 +47,11 @@ def synthetic_trades(
 def synthetic_accounts(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame:
     """Make bank accounts with a personal number shaped DD-MM-YY-NNNN. Neither id is unique."""
     draw = Draws(seed, F.col("id"))
-    year = zero_padded(draw.whole_number("year", 80) + 10, 2)
-    serial = zero_padded(draw.whole_number("serial", 9999), 4)
     return _row_numbers(spark, rows).select(
-        draw.whole_number("balance", 1_000_000).alias("balance"),
+        _number(draw, "balance").alias("balance"),
         draw.pick("ccy", CURRENCIES).alias("ccy"),
-        draw.whole_number("bank_account_id", 10_000).alias("bank_account_id"),
-        F.concat_ws("-", *_day_and_month(draw), year, serial).alias("cpr"),
+        _number(draw, "bank_account_id").alias("bank_account_id"),
+        _hyphenated(draw, day=2, month=2, year=2, serial=4).alias("cpr"),
     )
 
 
@@ -51,6 +62,11 @@ def _row_numbers(spark: SparkSession, rows: int) -> DataFrame:
     return spark.range(rows, numPartitions=tasks)
 
 
-def _day_and_month(draw: Draws) -> tuple[Column, Column]:
-    day, month = draw.whole_number("day", 30), draw.whole_number("month", 12)
-    return zero_padded(day, 2), zero_padded(month, 2)
+def _number(draw: Draws, field: str) -> Column:
+    lowest, highest = RANGES[field]
+    return draw.whole_number(field, highest - lowest) + lowest
+
+
+def _hyphenated(draw: Draws, **digits: int) -> Column:
+    """Draw the named numbers and join them, each padded to its number of digits."""
+    return F.concat_ws("-", *[zero_padded(_number(draw, name), digits[name]) for name in digits])
