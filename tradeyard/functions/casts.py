@@ -20,6 +20,8 @@ AMOUNT_TOTAL = DecimalType(28, 2)
 # exception that it would otherwise raise and catch for every unreadable value.
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*\z"
 _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?0*\d{1,4})?\s*\z"
+# Spark takes 0E99 for an overflow.
+_ZERO_WITH_EXPONENT = r"^[^1-9]*[eE]"
 
 
 def lenient_cast(value: Column, source: DataType, target: DataType) -> Column:
@@ -31,9 +33,11 @@ def lenient_cast(value: Column, source: DataType, target: DataType) -> Column:
     if source == target:
         return value
     converted = value.try_cast(target)
-    if isinstance(source, StringType) and isinstance(target, (IntegralType, DecimalType)):
-        shape = _WHOLE_NUMBER if isinstance(target, IntegralType) else _DECIMAL_NUMBER
-        return F.when(value.rlike(shape), converted)
+    if isinstance(source, StringType) and isinstance(target, IntegralType):
+        return F.when(value.rlike(_WHOLE_NUMBER), converted)
+    if isinstance(source, StringType) and isinstance(target, DecimalType):
+        zero = F.when(value.rlike(_ZERO_WITH_EXPONENT), F.lit(0).cast(target))
+        return F.when(value.rlike(_DECIMAL_NUMBER), F.coalesce(converted, zero))
     return converted
 
 

@@ -38,31 +38,43 @@ def text_schema(names: Iterable[str]) -> str:
 NUMBERED_LINE_SCHEMA = f"line_id bigint, {text_schema(TRADE_FIELDS)}"
 
 TABLE_SCHEMAS = {
+    # Lines of the trade CSV files, split but not cleaned; line_id is unique and gives their order.
     "fx_trades": (
         f"line_id bigint, file_name string, delivered_at timestamp, {text_schema(TRADE_FIELDS)}"
     ),
+    # Lines of the JSON trade feed, unparsed.
     "trade_json_lines": "line_id bigint, file_name string, body string",
+    # The relational trade table; trade_id is unique and rises with insertion.
     "booked_trades": (
         "trade_id bigint, trade_type string, trade_amount decimal(18,2), trade_ccy string, "
         "trade_date timestamp, trader_id bigint, counterparty_id bigint"
     ),
+    # The source table of counterparties, keyed by cpty_id.
     "cpty": (
         "cpty_id bigint, short_name string, full_name string, external_id string, region string"
     ),
+    # Its copy under other column names, which may be out of date.
     "counterparty": "counterpartyid bigint, shortname string, fullname string, extid string",
+    # Lines of the account file; cpr is the holder's personal number and repeats.
     "bank_accounts": (
         "line_id bigint, balance bigint, ccy string, bank_account_id bigint, cpr string"
     ),
+    # Requests to remove the rows whose column key_name holds key_value; some arrive twice.
     "erasure_requests": (
         "request_id bigint, key_name string, key_value string, requested_at timestamp"
     ),
+    # Lines of the sparse watchlist file, in line_id order.
     "watchlist_rows": f"line_id bigint, {text_schema(WATCHLIST_CELLS)}",
+    # Nested customer records, without a key.
     "customer_records": (
         "first_name string, last_name string, "
         "address struct<street: string, city: string, state: string, zip: string>"
     ),
+    # Whole JSON files of stock quotes; file_id rises with arrival.
     "quote_files": "file_id bigint, body string",
+    # Car offers, without a key.
     "cars": "car string, year bigint, engine_hp double, price string",
+    # Job timings in seconds, keyed by entry_id.
     "perf_metrics": (
         "entry_id bigint, job_name string, duration decimal(18,2), entry_time timestamp"
     ),

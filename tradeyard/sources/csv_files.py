@@ -53,18 +53,25 @@ class CsvFormat:
             "sep": self.separator,
             "quote": self.quote,
             "escape": self.escape,
+            # By default NUL has this role, and so vanishes from quoted fields.
+            "charToEscapeQuoteEscaping": self.escape,
             "multiLine": str(self.multiline is not False).lower(),
             "encoding": "UTF-8",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         }
 
+    def in_session(self, spark: SparkSession) -> CsvFormat:
+        """Return this format with an open ``multiline`` taken from the session, if set there."""
+        setting = spark.conf.get(MULTILINE_SETTING, None)
+        if self.multiline is not None or setting is None:
+            return self
+        return replace(self, multiline=setting.lower() != "false")
+
     def settled_for(self, spark: SparkSession, paths: Sequence[str]) -> CsvFormat:
         """Return this format with ``multiline`` decided for the files below ``paths``."""
-        if self.multiline is not None:
-            return self
-        if (setting := spark.conf.get(MULTILINE_SETTING, None)) is not None:
-            return replace(self, multiline=setting.lower() != "false")
+        if (declared := self.in_session(spark)).multiline is not None:
+            return declared
         lines = spark.read.text(_literal(paths), recursiveFileLookup=True)
         # Spark answers a filter on file sizes from the listing, without opening the small files.
         if lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():

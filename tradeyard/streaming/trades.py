@@ -46,10 +46,10 @@ def stream_new_trade_files(
     """Append each new CSV file of numbered trade lines, typed, to Parquet folders by currency.
 
     Files that are still to come cannot be checked for line breaks within fields, so one task
-    reads each. If a feed has none, say so in ``csv_format`` and large files are split.
+    reads each. If a feed has none, say so in ``csv_format`` or the session, and files are split.
     """
     filesystem.require_apart(spark, inbox.folder, target)
-    options = csv_format.options() | {"enforceSchema": "false"}
+    options = csv_format.in_session(spark).options() | {"enforceSchema": "false"}
     lines = inbox.stream(spark, NUMBERED_LINE_SCHEMA, "csv", **options)
     trades = typed_trades(lines, "line_id", "guid")
     inbox.process(trades, lambda batch, load_id: append_load(batch, target, load_id, ["trade_ccy"]))
