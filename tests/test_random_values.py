@@ -1,5 +1,6 @@
 """Made-up, mostly damaged text, read by the library and by Python's own parsers."""
 
+import csv
 import json
 import random
 import re
@@ -7,10 +8,10 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
-from tests.support import assert_rows, converted, frame
+from tests.support import assert_rows, converted, data_files, frame
 from tradeyard.feeds.trades import parse_json_trades
 from tradeyard.functions.casts import to_amount, to_int
-from tradeyard.sinks.files import write_csv
+from tradeyard.sinks.whole_files import write_whole_csv
 from tradeyard.sources import csv_files
 from tradeyard.sources.csv_files import STRICT_CSV, read_csv
 
@@ -63,9 +64,14 @@ def test_python_takes_the_same_lines_for_json_objects(spark):
 
 
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])
-def test_any_text_survives_a_csv_file(spark, target, monkeypatch, line_breaks):
+def test_csv_files_can_be_exchanged_with_python(spark, tmp_path, target, monkeypatch, line_breaks):
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
     texts = random_texts(f"a ,\"'\\#\t\0\x1a\x85\u2028\ufeff🙂{line_breaks}", 5)
-    rows = list(zip(texts, reversed(texts)))
-    write_csv(frame(spark, "x string, y string", rows), target)
+    header, rows = ["x", "y"], [list(pair) for pair in zip(texts, reversed(texts))]
+    with open(tmp_path / "given.csv", "w", encoding="utf-8", newline="") as given:
+        csv.writer(given, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([header, *rows])
+
+    write_whole_csv(read_csv(spark, given.name, csv_format=STRICT_CSV), target)
     assert_rows(read_csv(spark, target, csv_format=STRICT_CSV), rows)
+    with open(data_files(target)[0], encoding="utf-8", newline="") as written:
+        assert list(csv.reader(written)) == [header, *rows]

@@ -1,7 +1,7 @@
 """Merging many small CSV files into few. Rows are merged, not bytes, so headers never repeat.
 
-The source stays untouched, and a rerun replaces the target. One task writes each file: give
-``files=None`` for a dataset too large for that, and Spark sizes the files itself.
+The source stays untouched, and a rerun replaces the target. By default each folder ends up with one
+file; with ``files=None`` Spark makes as many well-sized files as its data calls for.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from tradeyard.errors import InvalidRequest
 from tradeyard.runtime import filesystem
 from tradeyard.schemas import text_schema
 from tradeyard.sinks.files import write_csv
+from tradeyard.sinks.whole_files import write_whole_csv
 from tradeyard.sources.csv_files import (
     STRICT_CSV,
     CsvFormat,
@@ -33,9 +34,7 @@ def merge_files(
     """Merge all CSV files at or below ``source``, keeping repeated lines."""
     filesystem.require_apart(spark, source, target)
     rows = read_csv(spark, source, csv_format=csv_format)
-    if files is None:
-        rows = rows.hint("rebalance")
-    write_csv(rows, target, files=files, mode="overwrite", csv_format=csv_format)
+    _replace(rows.hint("rebalance") if files is None else rows, target, [], files, csv_format)
 
 
 def compact_folders(
@@ -54,7 +53,7 @@ def compact_folders(
     if not keys:
         raise InvalidRequest(f"{source} has no key=value folders; merge its files instead")
     rows = read_partitioned_csv(spark, source, text_schema([*fields, *keys]), csv_format)
-    write_csv(rows, target, partition_by=keys, files=files, mode="overwrite", csv_format=csv_format)
+    _replace(rows, target, keys, files, csv_format)
 
 
 def folder_inventory(spark: SparkSession, source: str) -> DataFrame:
@@ -68,3 +67,13 @@ def folder_inventory(spark: SparkSession, source: str) -> DataFrame:
             F.max("length").alias("largest_file_bytes"),
         )
     )
+
+
+def _replace(
+    rows: DataFrame, target: str, keys: list[str], files: int | None, csv_format: CsvFormat
+) -> None:
+    layout = {"partition_by": keys, "csv_format": csv_format}
+    if files == 1:
+        write_whole_csv(rows, target, overwrite=True, **layout)
+    else:
+        write_csv(rows, target, files=files, mode="overwrite", **layout)

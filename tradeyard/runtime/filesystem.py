@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from tradeyard.errors import InvalidRequest
@@ -112,14 +112,42 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Tell whether the storage can join files by itself, as HDFS can."""
+    storage, location = _locate(spark, path)
+    return storage.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate_own_files(spark: SparkSession, sources: Sequence[str], path: str) -> None:
+    """Join non-empty files that the caller wrote into a new one in their folder, using them up."""
+    storage, location = _locate(spark, path)
+    listed = spark.sparkContext._gateway.new_array(_path_class(spark), len(sources))
+    for position, source in enumerate(sources):
+        listed[position] = _path_class(spark)(source)
+    storage.create(location, False).close()
+    storage.concat(location, listed)
+
+
+def move_own_file(spark: SparkSession, source: str, path: str) -> None:
+    """Give a file that the caller wrote its final name, creating the folder if need be."""
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location.getParent())
+    if not storage.rename(_path_class(spark)(source), location):
+        raise OSError(f"cannot move {source} to {path}")
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a working folder. Only for a folder that the caller itself wrote in this run."""
     storage, location = _locate(spark, folder)
     storage.delete(location, True)
 
 
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -28,7 +28,7 @@ LOAD_ID = "load_id"
 # thousands of them merely because they add up to less than a megabyte.
 MANY_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
-_EXACT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+EXACT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def own_attempt() -> dict[str, str]:
@@ -73,7 +73,7 @@ def write_csv(
 ) -> None:
     """Write UTF-8 CSV files, each with its own header. Empty text will read back as null."""
     with _writer(rows, partition_by, files, mode) as writer:
-        writer.options(**csv_format.options()).csv(folder, timestampFormat=_EXACT_TIMESTAMP)
+        writer.options(**csv_format.options()).csv(folder, timestampFormat=EXACT_TIMESTAMP)
 
 
 def write_parquet(
@@ -103,7 +103,7 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, Da
 def write_json_lines(rows: DataFrame, folder: str, *, mode: str = "errorifexists") -> None:
     """Write each row as one compact JSON object on a line of its own, leaving out null fields."""
     with _writer(rows, (), None, mode) as writer:
-        writer.json(folder, ignoreNullFields=True, timestampFormat=_EXACT_TIMESTAMP)
+        writer.json(folder, ignoreNullFields=True, timestampFormat=EXACT_TIMESTAMP)
 
 
 def append_load(
