@@ -57,6 +57,12 @@ def test_a_faulty_request_is_refused(arguments):
     assert main(arguments) == EXIT_INVALID_REQUEST
 
 
+def test_an_object_with_missing_fields_is_refused(spark, target, capsys):
+    arguments = ["run", "stream_latest_quotes", 'inbox={"folder": "quotes"}', f"target={target}"]
+    assert main(arguments, spark) == EXIT_INVALID_REQUEST
+    assert "state_dir" in capsys.readouterr().err
+
+
 def test_a_failed_check_has_its_own_exit_code(spark, awkward_dir):
     job = "route_trades_to_listed_currencies"
     arguments = ["run", job, f"data_dir={awkward_dir}", "strict=true"]

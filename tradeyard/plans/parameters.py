@@ -55,11 +55,15 @@ def _resolve(spark: SparkSession, wanted: Any, value: Any) -> Any:
         return None
     if wanted is DataFrame:
         return spark.read.parquet(value)
-    if wanted is Database:
-        return Database(**json.loads(filesystem.read_text(spark, value)))
     if wanted in (ItemStore, Transform):
         return pkgutil.resolve_name(value)
-    return wanted(**value) if is_dataclass(wanted) else value
+    if not is_dataclass(wanted):
+        return value
+    fields = json.loads(filesystem.read_text(spark, value)) if wanted is Database else value
+    try:
+        return wanted(**fields)
+    except TypeError as error:
+        raise InvalidRequest(f"these are not the fields of {wanted.__name__}: {error}") from None
 
 
 def _parameter_types(job: Callable[..., Any]) -> dict[str, Any]:
