@@ -39,6 +39,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(label: str, *frames: DataFrame) -> str:
+    """Return a name for a working column that none of ``frames`` has, in any case."""
+    taken = {name.lower() for rows in frames for name in rows.columns}
+    name = f"_{label}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Refuse names that are not columns of ``rows``."""
     present = rows.columns

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeyard.functions.names import column
+from tradeyard.functions.names import column, unused_name
 from tradeyard.runtime.session import is_small_enough_to_broadcast, shuffle_partitions
 
 # Keys are counted in this many hash buckets. That bounds what is collected, and keeps the keys
@@ -24,8 +24,6 @@ _SAMPLE_SHARE = 0.01
 _PIECE_SHARE = 0.25
 SMALLEST_PIECE = 10_000
 
-_SALT = "_salt"
-
 
 def lookup(
     rows: DataFrame,
@@ -56,10 +54,11 @@ def lookup(
 
     listed = F.from_json(F.lit(json.dumps(hot)), "map<string, int>").cast("map<bigint, int>")
     pieces = F.coalesce(F.try_element_at(listed, bucket), F.lit(1))
+    salt = unused_name("salt", rows, keyed)
     # Unlike a random salt, this one is the same when a lost task is run again.
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
-    copies = keyed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copies, [*on, _SALT], how).drop(_SALT)
+    spread = rows.withColumn(salt, F.spark_partition_id() % pieces)
+    copies = keyed.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copies, [*on, salt], how).drop(salt)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from tradeyard.errors import InvalidRequest
 # How Spark names key=value folders: the value for null, and the characters that it escapes.
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_MOST_CONTROL_BYTES = 256 << 20
 
 
 def join(folder: str, *names: str) -> str:
@@ -96,9 +97,16 @@ def create_folder(spark: SparkSession, folder: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 control file."""
+    return read_bytes(spark, path, _MOST_CONTROL_BYTES).decode()
+
+
+def read_bytes(spark: SparkSession, path: str, most: int) -> bytes:
+    """Read a whole file, unless it has more than ``most`` bytes."""
     storage, location = _locate(spark, path)
+    if storage.getFileStatus(location).getLen() > most:
+        raise InvalidRequest(f"{path} has more than {most} bytes")
     with closing(storage.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
