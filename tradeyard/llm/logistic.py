@@ -1,10 +1,11 @@
-"""Logistic regression on a bounded sample with few features."""
+"""Logistic regression on a bounded sample."""
 
 from __future__ import annotations
 
 import numpy as np
 
 _MOST_STEPS = 50
+_GRADIENT_STEPS = 1000
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -33,3 +34,39 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> np
         if np.abs(step).max() < 1e-6:
             break
     return weights
+
+
+def fit_nonnegative_logistic(
+    entries: tuple[np.ndarray, np.ndarray, np.ndarray],
+    labels: np.ndarray,
+    prior: np.ndarray,
+    *,
+    ridge: float,
+    lasso: float,
+) -> tuple[float, np.ndarray]:
+    """Return a bias and weights of zero or more, by accelerated projected gradient steps.
+
+    Args:
+        entries: the rows, columns and positive values of a sparse feature matrix.
+        prior: the weights that the ridge pulls toward. The lasso acts on those that are zero.
+    """
+    rows, columns, values = entries
+    examples, bias = np.arange(len(labels)), len(prior)
+    rows, values = np.append(rows, examples), np.append(values, np.ones(len(labels)))
+    columns = np.append(columns, np.full(len(labels), bias))
+    centre = np.append(prior, 0.0)
+    floor = np.append(np.zeros(bias), -np.inf)
+    toll = np.append(lasso * (prior == 0), 0.0)
+
+    def per_column(per_row: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, values * per_row[rows], len(centre))
+
+    # No curvature exceeds this diagonal, so a step of its inverse never overshoots.
+    curvature = per_column(np.bincount(rows, values)) / 4 + ridge
+    weights = ahead = centre
+    for step in range(_GRADIENT_STEPS):
+        errors = sigmoid(np.bincount(rows, values * ahead[columns])) - labels
+        gradient = per_column(errors) + ridge * (ahead - centre) + toll
+        moved = np.maximum(ahead - gradient / curvature, floor)
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return float(weights[bias]), weights[:bias]

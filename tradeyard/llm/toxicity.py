@@ -7,7 +7,6 @@ Scoring is one scan without a shuffle, and looks at nothing but the text.
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -26,24 +25,25 @@ from tradeyard.llm.batches import per_slice, share, slices
 from tradeyard.llm.columns import text_key, whole_text, with_fields
 from tradeyard.llm.corpus import MOST_LABELLED
 from tradeyard.llm.folding import fold
-from tradeyard.llm.logistic import fit_logistic, sigmoid
+from tradeyard.llm.logistic import fit_nonnegative_logistic, sigmoid
 from tradeyard.runtime.session import cached
 
 MOST_TERMS = 5_000
-# Everyday English insults, with weights in log odds for one use in a short text.
+# Everyday English insults, with weights in log odds for one use in a very short text.
 COMMON_INSULTS = {
-    "asshole*": 5.0,
-    "bastard*": 4.0,
-    "bitch*": 5.0,
-    "cretin*": 4.0,
-    "dumbass*": 5.0,
-    "fuck*": 4.0,
-    "go to hell": 4.0,
-    "idiot*": 4.0,
-    "imbecile*": 4.0,
-    "kill yourself": 6.0,
-    "moron*": 4.0,
-    "scum": 4.0,
+    "asshole*": 6.0,
+    "bastard*": 5.0,
+    "bitch*": 6.0,
+    "clown": 1.0,
+    "cretin*": 5.0,
+    "dumbass*": 6.0,
+    "fuck*": 5.0,
+    "go to hell": 5.0,
+    "idiot*": 5.0,
+    "imbecile*": 5.0,
+    "kill yourself": 8.0,
+    "moron*": 5.0,
+    "scum": 5.0,
     "shut up": 2.0,
     "stupid": 2.0,
     "trash": 1.0,
@@ -62,8 +62,11 @@ HARMLESS_PHRASES = (
 )
 
 _LARGEST_LEXICON = 1_000_000
-# Up to about this many words a match has its full weight; beyond, it fades with the square root.
-_SHORT_TEXT_WORDS = 200
+# In a text of this many words a match counts half.
+_HALF_WEIGHT_WORDS = 100
+# A candidate is this much likelier in a toxic text, with at least this log-likelihood gain.
+_LEAST_RATIO, _LEAST_SURPRISE = 5.0, 6.0
+_RIDGE, _LASSO = 0.01, 0.05
 _STEM_LENGTHS = range(4, 9)
 _LONGEST_TERM = 40
 _TERM_COUNTS = "term string, toxic bigint, clean bigint"
@@ -86,10 +89,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``matched_terms``, sorted, to every document.
 
-    The log odds are the lexicon's bias plus the weights of all matches, divided by a factor that
-    grows with the square root of the text's length. Of terms that start at one word, the heaviest
-    counts, and of equally heavy ones the first in the alphabet. A null or empty text scores as any
-    text without a match does, and equal texts score alike.
+    The log odds are the lexicon's bias plus the weights of all matches, divided by one plus the
+    text's hundreds of words. A word that matches several terms gets the weight of each. A null or
+    empty text scores as any text without a match does, and equal texts score alike.
     """
     matcher = share(docs.sparkSession, _Matcher(lexicon))
     fields = "toxicity double, matched_terms array<string>"
@@ -107,21 +109,16 @@ def learn_lexicon(
     """Extend and reweigh ``start`` from at most ``most`` rows of ``text, label``, where 1 is toxic.
 
     Words and stems are counted over the examples, and up to ``most_terms`` that are far likelier in
-    toxic ones become candidates. Those that explain toxic texts which no better term explains join
-    the lexicon. Copies count once. Without both kinds of examples, ``start`` is returned.
+    toxic ones become candidates. A sparse logistic regression over their matches then sets the
+    weights. Copies count once. Without both kinds of examples, ``start`` is returned.
     """
     with cached(_folded_sample(examples, most)) as sample:
         sizes = dict(sample.groupBy("toxic").count().collect())
         if len(sizes) < 2:
             return start
         candidates = _candidate_terms(sample, sizes[True], sizes[False], most_terms)
-        evidence = _Evidence(sample, replace(start, terms={**start.terms, **candidates}))
-    learnt = {term: candidates[term] for term in evidence.explaining_terms(candidates)}
-    bias, scale = evidence.calibrate({**start.terms, **learnt})
-    if scale <= 0:
-        return start
-    terms = {**start.terms, **{term: scale * weight for term, weight in learnt.items()}}
-    return replace(start, terms=terms, bias=bias)
+        terms = {**dict.fromkeys(candidates, 0.0), **start.terms}
+        return _reweighed(sample, replace(start, terms=terms))
 
 
 class _Matcher:
@@ -130,8 +127,8 @@ class _Matcher:
     def __init__(self, lexicon: Lexicon) -> None:
         if len(lexicon.terms) + len(lexicon.exceptions) > _LARGEST_LEXICON:
             raise InvalidRequest(f"a lexicon has at most {_LARGEST_LEXICON} entries")
-        self.terms = sorted(lexicon.terms, key=lambda term: (-lexicon.terms[term], term))
-        self._weights = np.array([lexicon.terms[term] for term in self.terms], float)
+        self.terms = sorted(lexicon.terms)
+        self.weights = np.array([lexicon.terms[term] for term in self.terms], float)
         self._bias = lexicon.bias
         self._automaton = ahocorasick.Automaton()
         entries = [*((None, phrase) for phrase in lexicon.exceptions), *enumerate(self.terms)]
@@ -141,8 +138,8 @@ class _Matcher:
                 self._automaton.add_word(pattern, (number, len(pattern), len(pattern.rstrip())))
         self._automaton.make_automaton()
 
-    def matches(self, folded: str) -> list[tuple[int, int]]:
-        """Return the start and the term number of every match outside the exception phrases."""
+    def densities(self, folded: str) -> dict[int, float]:
+        """Count each term's matches outside the exception phrases, relative to the text's length."""
         found, excepted = [], []
         for last, (number, size, letters) in self._automaton.iter(folded) if self._automaton else ():
             start = last + 1 - size
@@ -150,67 +147,43 @@ class _Matcher:
         excepted.sort(key=lambda span: span[0])
         starts = [start for start, _, _ in excepted]
         reach = [0, *accumulate((end for _, end, _ in excepted), max)]
-        return [(at, number) for at, end, number in found if reach[bisect_right(starts, at)] < end]
+        uses = Counter(term for at, end, term in found if reach[bisect_right(starts, at)] < end)
+        length = _length_factor(folded)
+        return {term: count / length for term, count in sorted(uses.items())}
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[str]]]:
         """Return the toxicity and the matched terms of each text."""
-        log_odds, matched = [], []
-        for folded in map(fold, texts.to_pylist()):
-            heaviest = list(dict(sorted(self.matches(folded), reverse=True)).values())
-            log_odds.append(self._bias + self._weights[heaviest].sum() / _length_factor(folded))
-            matched.append(sorted({self.terms[number] for number in heaviest}))
-        return sigmoid(np.array(log_odds)), matched
-
-
-class _Evidence:
-    """Which candidate terms each example has, and how often, as a sparse matrix."""
-
-    def __init__(self, sample: DataFrame, lexicon: Lexicon) -> None:
-        matcher = _Matcher(lexicon)
-        shared = share(sample.sparkSession, matcher)
-
-        def tally(texts: pa.Array) -> tuple[list, list, list]:
-            folded = texts.to_pylist()
-            found = [Counter(number for _, number in shared.value.matches(one)) for one in folded]
-            uses = [list(counts.values()) for counts in found]
-            return list(map(list, found)), uses, list(map(_length_factor, folded))
-
-        fields = "terms array<int>, uses array<int>, length double"
-        tallies = F.inline(F.array(per_slice(tally, fields, F.col("folded"))))
-        rows = sample.select("toxic", tallies).toArrow()
-        self._numbers = {term: number for number, term in enumerate(matcher.terms)}
-        self._toxic, self._length = rows["toxic"].to_numpy(), rows["length"].to_numpy()
-        self._example = pc.list_parent_indices(rows["terms"]).to_numpy()
-        self._term = pc.list_flatten(rows["terms"]).to_numpy()
-        self._uses = pc.list_flatten(rows["uses"]).to_numpy()
-
-    def explaining_terms(self, candidates: Mapping[str, float]) -> Iterator[str]:
-        """Pick terms greedily, for as long as one covers more toxic texts than chance would."""
-        terms = list(self._numbers)
-        eligible = np.array([term in candidates for term in terms], bool)[self._term]
-        example, term = self._example[eligible], self._term[eligible]
-        explained = np.zeros(len(self._toxic), bool)
-        while len(term):
-            gains = np.bincount(term, np.where(self._toxic[example], 1, -2))
-            best = gains.argmax()
-            if gains[best] < 3:
-                return
-            yield terms[best]
-            explained[example[term == best]] = True
-            still_open = ~(explained[example] & self._toxic[example])
-            example, term = example[still_open], term[still_open]
-
-    def calibrate(self, terms: Mapping[str, float]) -> tuple[float, float]:
-        """Return the bias, and the factor for the weights, that fit the labels best."""
-        weights = np.array([terms.get(term, 0.0) for term in self._numbers])
-        totals = np.bincount(self._example, weights[self._term] * self._uses, len(self._toxic))
-        features = np.column_stack([np.ones(len(totals)), totals / self._length])
-        bias, scale = fit_logistic(features, self._toxic.astype(float), penalty=0.1)
-        return round(float(bias), 6), round(float(scale), 6)
+        found = [self.densities(fold(text)) for text in texts.to_pylist()]
+        totals = [sum(self.weights[term] * uses for term, uses in one.items()) for one in found]
+        matched = [[self.terms[term] for term in one] for one in found]
+        return sigmoid(self._bias + np.array(totals, float)), matched
 
 
 def _length_factor(folded: str) -> float:
-    return math.sqrt(1 + (folded.count(" ") - 1) / _SHORT_TEXT_WORDS)
+    return 1 + (folded.count(" ") - 1) / _HALF_WEIGHT_WORDS
+
+
+def _reweighed(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
+    """Fit the bias and all weights together, and drop the terms that turn out to add nothing."""
+    matcher = _Matcher(lexicon)
+    shared = share(sample.sparkSession, matcher)
+
+    def tally(texts: pa.Array) -> tuple[list, list]:
+        found = [shared.value.densities(folded) for folded in texts.to_pylist()]
+        return list(map(list, found)), [list(densities.values()) for densities in found]
+
+    tallies = per_slice(tally, "terms array<int>, densities array<float>", F.col("folded"))
+    rows = sample.select("toxic", F.inline(F.array(tallies))).toArrow()
+    entries = (
+        pc.list_parent_indices(rows["terms"]).to_numpy(),
+        *(pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "densities")),
+    )
+    labels = rows["toxic"].to_numpy().astype(float)
+    bias, weights = fit_nonnegative_logistic(
+        entries, labels, matcher.weights, ridge=_RIDGE, lasso=_LASSO
+    )
+    terms = zip(matcher.terms, weights.round(4).tolist())
+    return replace(lexicon, terms={term: w for term, w in terms if w > 0}, bias=round(bias, 4))
 
 
 def _folded_sample(examples: DataFrame, most: int) -> DataFrame:
@@ -250,13 +223,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from pa.table({"term": counted["term"], **counts}).to_batches()
 
 
-def _candidate_terms(sample: DataFrame, toxic: int, clean: int, most: int) -> dict[str, float]:
-    """The terms that are most surely tied to the label, each with its log likelihood ratio."""
+def _candidate_terms(sample: DataFrame, toxic: int, clean: int, most: int) -> list[str]:
+    """The terms that are most surely tied to the label, by a one-sided likelihood-ratio test."""
     counts = sample.mapInArrow(_count_terms, _TERM_COUNTS).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    margin = F.col("toxic") - 2 * F.col("clean")
-    # Among many terms, some fall into toxic texts alone by chance; more examples bring more terms.
-    least_margin = max(3.0, math.log(toxic + clean) / math.log1p(clean / toxic))
-    weight = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
-    best = counts.where(margin >= min(least_margin, toxic / 2)).orderBy(margin.desc(), "term")
-    return dict(best.limit(most).select("term", weight).collect())
+    share_of_texts = (F.col("toxic") + F.col("clean")) / (toxic + clean)
+    surprise = sum(
+        F.col(name) * F.log(F.greatest(F.col(name), F.lit(1)) / (size * share_of_texts))
+        for name, size in (("toxic", toxic), ("clean", clean))
+    )
+    likelier = F.col("toxic") / toxic >= _LEAST_RATIO * F.col("clean") / clean
+    tied = counts.where(likelier & (surprise >= _LEAST_SURPRISE))
+    return [row.term for row in tied.orderBy(surprise.desc(), "term").limit(most).collect()]
