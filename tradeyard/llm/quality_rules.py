@@ -7,6 +7,7 @@ Text like the trusted kind scores about zero or more, and what only the raw corp
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -22,14 +23,14 @@ from tradeyard.llm.columns import whole_text, with_fields
 from tradeyard.llm.words import Words, mixed, top_bits
 
 BUCKET_BITS = 18
-# A document fails if its n-grams are, on geometric average, a third less likely in trusted text.
-LOWEST_LOG_RATIO = -0.4
+# A document fails if its n-grams are, on geometric average, a fifth less likely in trusted text.
+LOWEST_LOG_RATIO = math.log(0.8)
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
 _REPEAT_WINDOW = 8
 _SYMBOL = re.compile(rb"[#*$%&|<>]")
-_SMOOTHING = 1.0
+_SMOOTHING = 5.0
 _FIELDS = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
     n_repeat_words bigint, log_ratio double
