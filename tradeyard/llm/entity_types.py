@@ -195,6 +195,9 @@ class Ipv4(EntityType):
         )
         return F.format_string("%d.%d.%d.%d", first % 223 + 1, *others)
 
+    def written_like(self, mention: Column, surrogate: Column) -> Column:
+        return surrogate
+
 
 class Ipv6(EntityType):
     """Becomes an address in the range that is reserved for documentation."""
