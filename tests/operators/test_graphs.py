@@ -40,7 +40,7 @@ def test_components_equal_a_plain_search(links, task_links):
     assert_rows(connected_components(links, task_links), expected)
 
 
-@pytest.mark.parametrize("task_links", [2, TASK_LINKS], ids=["by joins", "in memory"])
+@pytest.mark.parametrize("task_links", [2, TASK_LINKS], ids=["shortened first", "rest in memory"])
 def test_nearest_sources_equal_a_plain_search(spark, links, task_links):
     sources = ["spoke5", "spoke40", "n1", "n2", "n30", "unlinked", "￿", "🙂"]
     offers = defaultdict(list)
@@ -48,17 +48,23 @@ def test_nearest_sources_equal_a_plain_search(spark, links, task_links):
         for node, hops in distances_from(source).items():
             offers[node].append((hops, source))
     starts = frame(spark, "id string", [(source,) for source in [*sources, "n1", None]])
-    found = nearest_sources(links, starts, task_links=task_links, levels_per_split=3)
+    found = nearest_sources(links, starts, task_links=task_links, join_levels=3)
     assert_rows(found, [(node, *min(options)) for node, options in offers.items()])
 
 
 def test_a_chain_too_long_for_one_task_at_first_is_searched_to_its_end(spark):
     chain = spark.range(3 * TASK_LINKS).select("id", F.col("id") + 1)
-    found = nearest_sources(chain, spark.range(1), levels_per_split=2)
+    found = nearest_sources(chain, spark.range(1), join_levels=2)
     is_right = (F.col("hops") == F.col("node")) & (F.col("nearest") == 0)
     assert_rows(found.groupBy(is_right).count(), [(True, 3 * TASK_LINKS + 1)])
 
 
+def test_a_mesh_that_cannot_be_shortened_is_finished_by_joins(spark):
+    band = [(node, node + step) for node in range(30) for step in range(1, 6) if node + step <= 30]
+    found = nearest_sources(frame(spark, "a long, b long", band), spark.range(1), task_links=2, join_levels=1)
+    assert_rows(found, [(node, (node + 4) // 5, 0) for node in range(31)])
+
+
 def test_a_widely_shared_value_makes_no_more_than_one_link_per_row(spark):
     rows = spark.range(1000)
     links = links_by_shared_value(rows, "id", [F.lit("same"), F.lit(None).cast("string")])

@@ -1,34 +1,34 @@
 """The nearest source for every node of an undirected graph.
 
-A breadth-first search by joins needs one Spark job per level, which is right for the wide levels
-of a huge component and wasteful for everything else. So the graph is first split into components.
-Those without a source are dropped, small ones are searched in memory, many per task, and only
-large ones advance by joins. After some levels their unreached rest is split again, which hands
-long, thin tails over to the in-memory search.
+A breadth-first search by joins advances all components at once, one Spark job per level. That
+finishes most graphs, which are shallow. What is still unreached after some levels is long and thin,
+so it is shortened first: nodes with few neighbours are taken out and bridged by weighted links, a
+fixed share of them in every step. The rest is solved, and the removed nodes are then filled in from
+their neighbours in reverse order. One task never gets more than ``task_links`` links.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeyard.operators.components import TASK_LINKS, both_directions, label_components
+from tradeyard.operators.components import TASK_LINKS, both_directions
 from tradeyard.operators.joins import lookup
 from tradeyard.runtime.session import ship_with_tasks
 from tradeyard.runtime.workspace import Store, materialize, scratch_tables
 
-LEVELS_PER_SPLIT = 8
-# What outlasts a split is long and thin, so each split allows ten times more links in memory, up
-# to this many.
-MOST_TASK_LINKS = 2_000_000
-_BATCH_ROWS = 10_000
+JOIN_LEVELS = 16
+# Bridging the neighbours of a node that has no more than three never adds links.
+_FEW_NEIGHBOURS = 3
+# Shortening ends with the first step that keeps more than this share of the links.
+_STALLED = 0.95
 
 ship_with_tasks(__name__)
 
@@ -38,7 +38,7 @@ def nearest_sources(
     sources: DataFrame,
     *,
     task_links: int = TASK_LINKS,
-    levels_per_split: int = LEVELS_PER_SPLIT,
+    join_levels: int = JOIN_LEVELS,
 ) -> DataFrame:
     """Return ``node, hops, nearest`` for the sources and all nodes connected to one.
 
@@ -49,60 +49,33 @@ def nearest_sources(
     starts = sources.toDF("node").dropna().distinct()
     starts = starts.withColumns({"hops": F.lit(0), "nearest": F.col("node")})
     with scratch_tables() as store:
-        links = store(links.distinct(), "links")
-        found = _search(links, starts, store, task_links, levels_per_split)
-        return materialize(reduce(DataFrame.unionByName, found, starts), "distances")
+        arrows = store(both_directions(links).distinct().withColumn("length", F.lit(1)), "arrows")
+        levels = [store(starts, "level")]
+        levels += islice(_levels_by_joins(arrows, levels[0], store), join_levels)
+        found = reduce(DataFrame.unionByName, levels)
+        if len(levels) > join_levels:
+            onward = lookup(arrows, found.select(F.col("node").alias("b")), "b", "left_anti")
+            found = found.unionByName(_far_nodes(store(onward, "arrows"), levels[-1], task_links, store))
+        return materialize(found, "distances")
 
 
-def _search(
-    links: DataFrame, frontier: DataFrame, store: Store, task_links: int, levels_per_split: int
-) -> Iterator[DataFrame]:
-    """Yield, in pieces, all nodes that lie beyond ``frontier``."""
-    while True:
-        parts = store(_by_component(links, frontier), "parts")
-        sizes = store(_sizes_of_reachable(parts), "part_sizes")
-        small = sizes.where(F.col("links") <= task_links)
-        yield _search_small(lookup(parts, small, "label", "left_semi"))
-
-        large = sizes.where(F.col("links") > task_links)
-        if large.isEmpty():
-            return
-        links = lookup(parts, large, "label", "left_semi").where(F.col("hops").isNull())
-        arrows = store(both_directions(links), "arrows")
-        levels = list(islice(_levels_by_joins(arrows, frontier, store), levels_per_split))
-        yield from levels
-        if len(levels) < levels_per_split:
-            return
-
-        reached = reduce(DataFrame.unionByName, levels, frontier).select(F.col("node").alias("b"))
-        links = store(lookup(arrows, reached, "b", "left_anti").select("a", "b"), "links")
-        frontier, task_links = levels[-1], min(10 * task_links, MOST_TASK_LINKS)
-
-
-def _by_component(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Label links ``(a, b, null)`` and frontier nodes ``(node, nearest, hops)`` by component."""
-    starts = frontier.select(F.col("node").alias("a"), F.col("nearest").alias("b"), "hops")
-    labels = label_components(links).toDF("a", "label")
-    return lookup(links.unionByName(starts, allowMissingColumns=True), labels, "a", "inner")
+def _offers(arrows: DataFrame, known: DataFrame) -> DataFrame:
+    """The best way to each node that an arrow leads to from a known one."""
+    reached = lookup(arrows, known.withColumnRenamed("node", "a"), "a", "inner")
+    hops = (F.col("hops") + F.col("length")).alias("hops")
+    return _best(reached.select(F.col("b").alias("node"), hops, "nearest"))
 
 
-def _sizes_of_reachable(parts: DataFrame) -> DataFrame:
-    sizes = parts.groupBy("label").agg(
-        F.count_if(F.col("hops").isNull()).alias("links"), F.count("hops").alias("starts")
-    )
-    return sizes.where(F.col("starts") > 0)
+def _best(ways: DataFrame) -> DataFrame:
+    shortest = F.min(F.struct("hops", "nearest")).alias("way")
+    return ways.groupBy("node").agg(shortest).select("node", "way.*")
 
 
 def _levels_by_joins(arrows: DataFrame, frontier: DataFrame, store: Store) -> Iterator[DataFrame]:
     """Yield the non-empty levels beyond ``frontier``, each computed when it is asked for."""
     known = frontier
     while True:
-        offers = (
-            lookup(arrows, frontier.withColumnRenamed("node", "a"), "a", "inner")
-            .groupBy(F.col("b").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest"))
-        )
-        level = store(offers.join(known, "node", "left_anti"), "level")
+        level = store(_offers(arrows, frontier).join(known, "node", "left_anti"), "level")
         if level.isEmpty():
             return
         yield level
@@ -110,45 +83,78 @@ def _levels_by_joins(arrows: DataFrame, frontier: DataFrame, store: Store) -> It
         known, frontier = frontier.unionByName(level), level
 
 
-def _search_small(parts: DataFrame) -> DataFrame:
-    ordered = parts.select("label", "a", "hops", "b").repartition("label")
-    schema = ordered.drop("label").schema
-    searched = ordered.sortWithinPartitions("label").mapInArrow(_search_batches, schema)
-    return searched.toDF("node", "hops", "nearest")
-
-
-def _search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search the components of a task one after another, holding one at a time."""
-    schema = None
-
-    def rows() -> Iterator[tuple]:
-        nonlocal schema
-        for batch in batches:
-            schema = batch.schema.remove(0)
-            yield from zip(*(values.to_pylist() for values in batch.columns))
-
-    found = (row for _, part in groupby(rows(), itemgetter(0)) for row in _search_component(part))
-    while some := list(islice(found, _BATCH_ROWS)):
-        yield pa.record_batch([list(values) for values in zip(*some)], schema=schema)
-
-
-def _search_component(part: Iterable[tuple]) -> Iterator[tuple]:
-    neighbours: dict[Hashable, list] = defaultdict(list)
-    frontier, distance = {}, 0
-    for _, a, hops, b in part:
-        if hops is None:
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-        else:
-            frontier[a], distance = b, hops
-
-    known = set(frontier)
-    while frontier:
-        level: dict[Hashable, Hashable] = {}
-        for node, nearest in frontier.items():
-            for other in neighbours[node]:
-                if other not in known:
-                    level[other] = min(nearest, level.get(other, nearest))
-        frontier, distance = level, distance + 1
-        known.update(level)
-        yield from ((node, distance, nearest) for node, nearest in level.items())
+def _far_nodes(arrows: DataFrame, frontier: DataFrame, task_links: int, store: Store) -> DataFrame:
+    """Return all nodes beyond ``frontier``; no arrow leads back into it."""
+    removed, size = [], arrows.count()
+    while size > 2 * task_links:
+        entries, arrows = _shortened(arrows, len(removed), store)
+        removed.append(entries)
+        size, before = arrows.count(), size
+        if size > _STALLED * before:
+            break
+    if size > 2 * task_links:
+        found = _relaxed_by_joins(arrows, frontier, store)
+    else:
+        found = store(_searched_in_one_task(arrows, frontier), "far")
+    for entries in reversed(removed):
+        found = store(found.unionByName(_offers(entries, found.unionByName(frontier))), "far")
+    return found
+
+
+def _shortened(arrows: DataFrame, seed: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Take out nodes of which no two are adjacent; return the arrows into them, and the new graph."""
+
+    def rank(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+
+    thin = arrows.groupBy("b").count().where(F.col("count") <= _FEW_NEIGHBOURS)
+    thin = store(thin.select("b"), "thin")
+    outranked = lookup(arrows.where(rank("a") < rank("b")), thin.toDF("a"), "a", "left_semi")
+    gone = store(thin.join(outranked.select("b").distinct(), "b", "left_anti"), "gone")
+
+    entries = store(lookup(arrows, gone, "b", "left_semi"), "entries")
+    exits = lookup(arrows, gone.toDF("a"), "a", "left_semi")
+    exits = exits.select(F.col("a").alias("b"), F.struct("b", "length").alias("exit"))
+    length = (F.col("length") + F.col("exit.length")).alias("length")
+    bridges = entries.join(exits, "b").select("a", "exit.b", length).where(F.col("a") != F.col("b"))
+    others = lookup(lookup(arrows, gone, "b", "left_anti"), gone.toDF("a"), "a", "left_anti")
+    shortest = others.unionByName(bridges).groupBy("a", "b").agg(F.min("length").alias("length"))
+    return entries, store(shortest, "arrows")
+
+
+def _relaxed_by_joins(arrows: DataFrame, frontier: DataFrame, store: Store) -> DataFrame:
+    """Pass improvements along weighted arrows until there are none (Bellman and Ford)."""
+    found = improved = store(_offers(arrows, frontier), "far")
+    while not improved.isEmpty():
+        held = found.select("node", F.struct("hops", "nearest").alias("held"))
+        is_better = F.col("held").isNull() | (F.struct("hops", "nearest") < F.col("held"))
+        offers = _offers(arrows, improved).join(held, "node", "left")
+        improved = store(offers.where(is_better).drop("held"), "improved")
+        found = store(_best(found.unionByName(improved)), "far")
+    return found
+
+
+def _searched_in_one_task(arrows: DataFrame, frontier: DataFrame) -> DataFrame:
+    first_steps = _offers(arrows, frontier)
+    together = first_steps.unionByName(arrows, allowMissingColumns=True)
+    return together.repartition(1).mapInArrow(_shortest_ways, first_steps.schema)
+
+
+def _shortest_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Finish a graph of a checked size with Dijkstra's search."""
+    exits, agenda, found, schema = defaultdict(list), [], {}, None
+    for batch in batches:
+        schema = batch.select(["node", "hops", "nearest"]).schema
+        for row in batch.to_pylist():
+            if row["node"] is None:
+                exits[row["a"]].append((row["b"], row["length"]))
+            else:
+                heapq.heappush(agenda, (row["hops"], row["nearest"], row["node"]))
+    while agenda:
+        hops, nearest, node = heapq.heappop(agenda)
+        if node not in found:
+            found[node] = {"node": node, "hops": hops, "nearest": nearest}
+            for other, length in exits[node]:
+                heapq.heappush(agenda, (hops + length, nearest, other))
+    if found:
+        yield pa.RecordBatch.from_pylist(list(found.values()), schema)
