@@ -84,3 +84,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(InvalidRequest, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_settings_of_overlapping_blocks_hold_until_the_last_ends(spark):
+    name = "tradeyard.test.setting"
+    first, second = (session_settings(spark, {name: value}) for value in ("1", "2"))
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(name) == "2"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(name, None) is None

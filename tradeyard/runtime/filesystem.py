@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ from tradeyard.errors import InvalidRequest
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _MOST_CONTROL_BYTES = 256 << 20
+_LINE_READING_CLASSES = (
+    "org.apache.hadoop.io.compress.CompressionCodecFactory",
+    "java.io.InputStreamReader",
+    "java.io.BufferedReader",
+)
 
 
 def join(folder: str, *names: str) -> str:
@@ -35,6 +41,12 @@ def partition_folder(root: str, values: Mapping[str, str | None]) -> str:
     return join(root, *levels)
 
 
+def partition_values(file: str) -> tuple[str | None, ...]:
+    """Return the key values in a file's path, which is given from the root of its dataset."""
+    values = [level.partition("=")[2] for level in file.split("/")[:-1]]
+    return tuple(None if value == _NULL_FOLDER_VALUE else unquote(value) for value in values)
+
+
 def literal_glob(path: str) -> str:
     """Escape a path so that Spark's readers do not take any part of it for a wildcard."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -58,10 +70,21 @@ def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def abandoned_writes(spark: SparkSession, folder: str) -> list[str]:
-    """List the hidden staging folders that killed Spark writes have left in ``folder``."""
-    storage, pattern = _locate(spark, join(literal_glob(folder), ".spark-staging-*"))
-    return [entry.getPath().toString() for entry in storage.globStatus(pattern) or ()]
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the paths below ``folder``, hidden ones included, that match a wildcard pattern."""
+    storage, location = _locate(spark, join(literal_glob(folder), pattern))
+    return [entry.getPath().toString() for entry in storage.globStatus(location) or ()]
+
+
+def part_files_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the non-empty files that Spark's tasks wrote below ``folder``, also in hidden folders."""
+    storage, location = _locate(spark, folder)
+    for entry in storage.listStatus(location):
+        path = entry.getPath()
+        if entry.isDirectory():
+            yield from part_files_below(spark, path.toString())
+        elif path.getName().startswith("part-") and entry.getLen() > 0:
+            yield path.toString()
 
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:
@@ -109,6 +132,19 @@ def read_bytes(spark: SparkSession, path: str, most: int) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """Read the first line of a UTF-8 file, packed or not, that is not blank."""
+    storage, location = _locate(spark, path)
+    codecs, decoder, buffer = (getattr(spark._jvm, name) for name in _LINE_READING_CLASSES)
+    codec = codecs(storage.getConf()).getCodec(location)
+    raw = storage.open(location)
+    with closing(buffer(decoder(codec.createInputStream(raw) if codec else raw, "UTF-8"))) as lines:
+        while (line := lines.readLine()) is not None:
+            if max(line := line.removeprefix("\ufeff"), default=" ") > " ":
+                return line
+    return None
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small control file that readers see either whole or not at all."""
     storage, location = _locate(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,10 @@ DEFAULT_SETTINGS = {
 
 _MOST_PARALLEL_ACTIONS = 8
 
+# For a session and a setting: its value before any block, under None, and then each block's value.
+_open_blocks: dict[tuple[str, str], dict[object, str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(
     name: str = "tradeyard", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,20 +54,37 @@ def is_small_enough_to_broadcast(rows: DataFrame) -> bool:
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block.
 
-    A setting that already has the wanted value is left alone, so blocks may overlap.
+    Blocks may overlap in any way, also across threads: the latest that is still open decides, and
+    the last to end restores what the first found.
     """
-    current = {name: spark.conf.get(name, None) for name in settings}
-    before = {name: value for name, value in current.items() if value != settings[name]}
-    for name in before:
-        spark.conf.set(name, settings[name])
+    session, block = spark._jsparkSession.sessionUUID(), object()
     try:
+        with _settings_lock:
+            for name, value in settings.items():
+                _open_blocks.setdefault((session, name), {None: spark.conf.get(name, None)})
+                _open_blocks[session, name][block] = value
+            for name, value in settings.items():
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                values = _open_blocks[session, name]
+                del values[block]
+                if len(values) == 1:
+                    del _open_blocks[session, name]
+                if (value := next(reversed(values.values()))) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a copy of a session with further settings, which no other thread can see or change."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
 
 
 @contextmanager
