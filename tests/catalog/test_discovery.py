@@ -1,7 +1,9 @@
+import json
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, write_files
 from tradeyard.catalog.csv_datasets import (
@@ -11,9 +13,10 @@ from tradeyard.catalog.csv_datasets import (
 )
 from tradeyard.catalog.database_tables import discover_database_tables
 from tradeyard.catalog.entries import database_table_behind, read_table
-from tradeyard.catalog.item_exports import discover_item_schema
+from tradeyard.catalog.json_datasets import discover_item_schema, discover_json_datasets
 from tradeyard.errors import InvalidRequest
 from tradeyard.sinks.database import TableDefinition, declare_table, load_rows
+from tradeyard.sources.csv_format import MULTILINE_CSV
 
 
 def test_a_type_must_fit_every_value(spark):
@@ -47,7 +50,7 @@ def test_datasets_are_registered_and_a_second_run_updates_them(spark, tmp_path,
     }
     root = write_files(tmp_path, files)
     assert_rows(
-        discover_csv_datasets(spark, root, table),
+        discover_csv_datasets(spark, root, table, MULTILINE_CSV),
         [
             ("Trade-Files", "amount", "bigint", False, 1, 2),
             ("Trade-Files", "at", "timestamp", False, 1, 2),
@@ -56,7 +59,7 @@ def test_datasets_are_registered_and_a_second_run_updates_them(spark, tmp_path,
         ],
     )
     write_files(tmp_path, {"Trade-Files/ccy=DKK/b.csv": "amount,at\n2.5,\n"})
-    discover_csv_datasets(spark, root, table)
+    discover_csv_datasets(spark, root, table, MULTILINE_CSV)
     assert spark.sql(f"SHOW TABLES LIKE '{table}*'").count() == 2
     assert_rows(
         read_table(spark, f"{table}trade_files"),
@@ -64,6 +67,16 @@ def test_datasets_are_registered_and_a_second_run_updates_them(spark, tmp_path,
     )
 
 
+def test_the_catalog_reads_every_value_that_was_counted(spark, tmp_path, table):
+    numbers = ["inf", "nan", "-infinity", "+INF", " 1e3\t", "5.", "NaN"]
+    instants = ["2021-01-01T10:00Z", "2021-01-01 10:00", "2021-01-01T10:00:00.123456789+0130"] * 3
+    lines = [f"{number},{instant},+07" for number, instant in zip(numbers, instants)]
+    root = write_files(tmp_path, {"d/a.csv": "\n".join(["x,at,n", *lines])})
+    found = discover_csv_datasets(spark, root, table).select("data_type", "filled_count")
+    assert_rows(found, [("double", 7), ("timestamp", 7), ("bigint", 7)])
+    assert_rows(read_table(spark, f"{table}d").agg(*map(F.count, ["x", "at", "n"])), [(7, 7, 7)])
+
+
 @pytest.fixture
 def tradedb(spark, database):
     declare_table(spark, database, "trade", TableDefinition("ID bigint, note string", key="ID"))
@@ -138,8 +151,40 @@ def test_one_schema_covers_all_items(spark, tmp_path, table):
     assert_rows(items, [(1.0, "1", True), (0.5, "1", None)])
 
 
-def test_names_that_differ_only_in_case_are_registered_as_one_document(spark, tmp_path, table):
-    export = write_files(tmp_path / "export", {"items.json": '{"id": 1, "ID": "a"}'})
-    paths = discover_item_schema(spark, export, table)
+def test_names_that_differ_only_in_case_stay_typed_columns(spark, tmp_path, table):
+    item = '{"id": 1, "ID": "a", "id_2": true, "": 0.5, "in": {"x": 1, "X": 2}}'
+    export = write_files(tmp_path / "export", {"items.json": item})
+    paths = discover_item_schema(spark, export, table).where("lower(path) = 'id'")
     assert_rows(paths, [("id", "bigint", 1), ("ID", "string", 1)])
-    assert_rows(read_table(spark, f"{table}export").selectExpr("item:ID::string"), [("a",)])
+    items = read_table(spark, f"{table}export").select("_2", "ID", "id_3", "id_2", "in.X", "in.x_2")
+    assert_rows(items, [(0.5, "a", 1, True, 2, 1)])
+
+
+def test_very_many_paths_stay_typed_columns(spark, tmp_path, table):
+    item = {f"group{a}": {f"field{b}": b for b in range(100)} for a in range(100)}
+    export = write_files(tmp_path / "export", {"items.json": json.dumps(item)})
+    assert discover_item_schema(spark, export, table).count() == 10_100
+    assert_rows(read_table(spark, f"{table}export").select("group99.field42"), [(42,)])
+
+
+def test_files_of_arrays_are_registered_with_one_row_per_record(spark, tmp_path, table, target):
+    # The cut-off file and the string that looks like a record are made up for the test.
+    files = {
+        "People/a.json": '[\n {"name": "A", "home": {"zip": 1}},\n 7, "{\\"name\\": 1}", {}\n]',
+        "People/deep/b.json": '{"name": null, "home": {"zip": 15.0}}',
+        "People/cut.json": '[{"name": "lost"}, {',
+    }
+    root = write_files(tmp_path / "root", files)
+    discover_json_datasets(spark, root, table, target)
+    assert_rows(
+        discover_json_datasets(spark, root, table, target),
+        [
+            ("People", "name", "string", 1, 3),
+            ("People", "home", "struct", 2, 3),
+            ("People", "home.zip", "double", 2, 3),
+        ],
+    )
+    people = read_table(spark, f"{table}people").select("name", "home.zip")
+    assert_rows(people, [("A", 1.0), (None, None), (None, 15.0)])
+    [(listed,)] = spark.read.parquet(f"{target}/People").collect()
+    assert listed.endswith("cut.json") and spark.sql(f"SHOW TABLES LIKE '{table}*'").count() == 1

@@ -4,9 +4,15 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_rows, frame, write_files
+from tests.trade_files import RAW_LINES, TRADE_FILES
 from tradeyard.errors import InvalidRequest
 from tradeyard.feeds.quotes import parse_quotes
-from tradeyard.feeds.trades import read_json_trades, read_trade_files, typed_trades
+from tradeyard.feeds.trades import (
+    parse_json_trades,
+    read_json_trades,
+    read_trade_files,
+    typed_trades,
+)
 from tradeyard.feeds.watchlist import record_lines
 
 
@@ -34,6 +40,20 @@ def test_json_attributes_are_taken_by_exact_name_as_text(spark, tmp_path):
     assert_rows(trades, [(*fields, None) for fields in expected])
 
 
+def test_files_of_both_layouts_are_read_together(spark, tmp_path):
+    older = "trade_type,amount,ccy,trade_date,cpty_id,trader_id\nFX,1,EUR,today,5,3\n"
+    lines = read_trade_files(spark, write_files(tmp_path, {"0 old.csv": older} | TRADE_FILES))
+    assert_rows(lines, [*RAW_LINES, (None, "FX", "1", "EUR", "today", "3", "5")])
+
+
+def test_a_bare_number_gives_the_same_text_as_a_quoted_one(spark):
+    numbers = ["7.0", "12.50", "1e2", "1.234567890123456789e15", "1" * 40, "-0", "1E400"]
+    template = '{"note": "1, \\"2", "trade_amount": %s , "cpty_id": "%s", "ccy": [%s]}'
+    lines = frame(spark, "body string", [(template % ((number,) * 3),) for number in numbers])
+    parsed = parse_json_trades(lines).select("trade_amount", "cpty_id", "ccy")
+    assert_rows(parsed, [(number, number, f"[{number}]") for number in numbers])
+
+
 def test_anything_but_one_json_object_is_kept_as_a_bad_line(spark, tmp_path):
     # Made up for the test; each is damaged in a way that some JSON parsers forgive.
     lines = ['{"a": 1,}', '{"a": NaN}', "{'a': 1}", '{"a": 01}']
@@ -43,9 +63,10 @@ def test_anything_but_one_json_object_is_kept_as_a_bad_line(spark, tmp_path):
 
 
 def test_a_quoted_or_fractional_number_is_not_a_whole_one(spark):
-    body = '[{"delaymin": 5}, {"delaymin": "5"}, {"delaymin": 5.5}, {"delaymin": true}]'
+    body = '[{"delaymin": 5}, {"delaymin": "5"}, {"delaymin": 5.5}, {"delaymin": true}, '
+    body += '{"delaymin": 15.0}, {"delaymin": 1e2}]'
     quotes = parse_quotes(frame(spark, "body string", [(body,)]), ["delaymin"])
-    assert_rows(quotes, [(0, 5), (1, None), (2, None), (3, None)])
+    assert_rows(quotes, [(0, 5), (1, None), (2, None), (3, None), (4, None), (5, None)])
 
 
 def test_watchlist_lines_belong_to_the_record_above_them(spark):

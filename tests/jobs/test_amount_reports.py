@@ -2,7 +2,10 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from functools import partial
 
-from tests.support import assert_rows, data_files, frame, rows_of, stopped_at
+import pytest
+
+from tests.support import assert_rows, data_files, frame, rows_of, stopped_at, write_files
+from tests.trade_files import HEADER
 from tradeyard.jobs.amount_reports import (
     amount_by_trader,
     record_run_metrics,
@@ -13,6 +16,7 @@ from tradeyard.plans.bookmarks import change_bookmarks
 from tradeyard.schemas import TABLE_SCHEMAS
 from tradeyard.sinks.tables import publish_table
 from tradeyard.sinks.versioned import VersionedTable
+from tradeyard.sources.csv_format import CsvFormat
 from tradeyard.sources.tables import load_table
 
 BY_TRADER = [(1, Decimal("250.02")), (2, Decimal(-10)), (None, None)]
@@ -23,6 +27,18 @@ def test_differently_written_ids_are_one_trader(spark, trade_files):
     assert_rows(amount_by_trader(spark, trade_files), BY_TRADER)
 
 
+def test_a_thousands_separator_is_never_summed_as_a_smaller_amount(spark, tmp_path):
+    source = write_files(tmp_path, {"a.csv": HEADER + "g,FX,1,500,EUR,03-07-2021,1,5\n"})
+    with pytest.raises(Exception, match="malformed line"):
+        amount_by_trader(spark, source).collect()
+
+
+def test_the_files_may_be_in_another_dialect(spark, tmp_path):
+    text = HEADER.replace(",", ";") + "g;'it''s; \"FX';2;EUR;03-07-2021;1;5\n"
+    dialect = CsvFormat(separator=";", quote="'")
+    assert_rows(amount_by_trader(spark, write_files(tmp_path, {"a.csv": text}), dialect), [(1, 2)])
+
+
 def test_a_rerun_replaces_both_one_file_reports(spark, trade_files, target):
     write_amount_reports(spark, trade_files, target)
     assert_rows(
@@ -51,9 +67,10 @@ def test_the_stored_report_counts_no_trade_twice(spark, tmp_path, table, target,
         assert_rows(update(), [(7, None, 4, Decimal(40), 8)])
 
 
-def test_two_timings_follow_the_unchanged_history(spark, data_dir):
+def test_two_timings_follow_the_unchanged_history(spark, data_dir, table, target):
     started = datetime.now(UTC).replace(tzinfo=None)
-    timings = record_run_metrics(spark, data_dir)
+    publish_table(load_table(spark, data_dir, "perf_metrics"), table, f"{target}/timings")
+    timings = record_run_metrics(spark, load_table(spark, data_dir, "booked_trades"), table, target)
     history = rows_of(load_table(spark, data_dir, "perf_metrics"))
     assert_rows(timings.where("NOT is_new").drop("is_new"), history)
 

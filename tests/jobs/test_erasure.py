@@ -4,17 +4,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import (
-    assert_rows,
-    data_files,
-    frame,
-    snapshot,
-    stopped_at,
-    write_files,
-    write_tables,
-)
+from tests.support import assert_rows, data_files, frame, snapshot, stopped_at, write_files
 from tests.trade_files import RAW_LINES
-from tradeyard.catalog.entries import read_table
+from tradeyard.catalog.entries import forget_table, read_table
 from tradeyard.feeds.accounts import read_account_files
 from tradeyard.jobs.erasure import (
     ErasureCounts,
@@ -22,10 +14,12 @@ from tradeyard.jobs.erasure import (
     erase_account_holders,
     erase_from_partitioned_accounts,
     erase_holders_at_positions,
+    publish_accounts,
 )
 from tradeyard.schemas import TABLE_SCHEMAS
-from tradeyard.sinks.partitions import PartitionedTable
+from tradeyard.sinks.table_folders import TableFolder
 from tradeyard.sources.csv_files import read_csv
+from tradeyard.sources.csv_format import CsvFormat
 
 # These personal numbers are made up for the tests.
 LEAVING, STAYING, UNKNOWN = "0100800001", "0200700002", "0300600003"
@@ -74,20 +68,46 @@ def test_all_lines_of_exactly_the_requested_trade_go(spark, trade_files, request
     assert_rows(read_csv(spark, target), RAW_LINES[2:])
 
 
-@pytest.mark.parametrize("is_stopped", [False, True])
-def test_no_file_keeps_an_erased_row(spark, tmp_path, table, target, is_stopped):
-    data_dir = write_tables(tmp_path / "data", bank_accounts=ACCOUNTS, erasure_requests=[])
-    erase_from_partitioned_accounts(spark, data_dir, table, target)
-    without_match = snapshot(Path(target, "ccy=EUR"))
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_person_on_a_line_with_another_line_end_is_erased(
+    spark, tmp_path, requests, target, multiline
+):
+    text = f"balance,cpr\n1,{STAYING}\n2,{LEAVING}\r\n3,{STAYING}\r\n"
+    source = write_files(tmp_path / "accounts", {"a.csv": text})
+    counts = erase_account_holders(spark, source, requests, target, CsvFormat(multiline=multiline))
+    assert counts == ErasureCounts(3, 2, 1)
+
 
-    write_tables(tmp_path / "data", erasure_requests=REQUESTS)
-    if is_stopped:
-        with stopped_at(PartitionedTable, "_swap_in"):
-            erase_from_partitioned_accounts(spark, data_dir, table)
-    erase_from_partitioned_accounts(spark, data_dir, table)
+@pytest.mark.parametrize("stop", [None, "_complete", "_empty", "_move_in"])
+def test_no_file_keeps_an_erased_row(spark, requests, table, target, stop):
+    accounts = frame(spark, TABLE_SCHEMAS["bank_accounts"], ACCOUNTS)
+    publish_accounts(spark, accounts, table, target, shards=1)
+    without_match = snapshot(Path(target, "ccy=EUR"))
+    if stop:
+        with stopped_at(TableFolder, stop, after=stop != "_complete"):
+            erase_from_partitioned_accounts(spark, requests, table)
+    forget_table(spark, table)
+    erase_from_partitioned_accounts(spark, requests, table, target)
 
     assert_rows(read_table(spark, table).select("line_id"), [(2,), (4,)])
     assert all(LEAVING not in pq.read_table(file)["cpr"].to_pylist() for file in data_files(target))
     assert snapshot(Path(target, "ccy=EUR")) == without_match
-    again = erase_from_partitioned_accounts(spark, data_dir, table)
+    again = erase_from_partitioned_accounts(spark, requests, table)
     assert_rows(again.select("ccy", "rows_erased"), [("DKK", 0), ("EUR", 0)])
+
+
+def test_one_request_rewrites_a_small_part_of_its_currency_and_only_once(
+    spark, requests, table, target
+):
+    accounts = [(n, 1, "DKK", n, f"{n:010d}") for n in range(800)] + ACCOUNTS[:1]
+    publish_accounts(spark, frame(spark, TABLE_SCHEMAS["bank_accounts"], accounts), table, target)
+    before = set(data_files(target))
+    with stopped_at(TableFolder, "_complete"):
+        erase_from_partitioned_accounts(spark, requests, table)
+    staged = {file.stat().st_ino for file in set(data_files(target)) - before}
+    erase_from_partitioned_accounts(spark, requests, table)
+
+    written = set(data_files(target)) - before
+    assert {file.stat().st_ino for file in written} == staged
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < 100
+    assert read_table(spark, table).count() == 800

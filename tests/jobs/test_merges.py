@@ -6,12 +6,13 @@ import pytest
 
 from tests.awkward_tables import at
 from tests.support import assert_rows, data_files, frame, snapshot, stopped_at, write_tables
+from tradeyard.catalog.entries import forget_table
 from tradeyard.jobs.merges import (
     remove_double_loaded_trades,
     upsert_counterparties,
     upsert_trade_corrections,
 )
-from tradeyard.sinks.partitions import PartitionedTable
+from tradeyard.sinks.table_folders import TableFolder
 
 LINE_SCHEMA = "line_id bigint, delivered_at timestamp, guid string, amount string, ccy string"
 LOADS = {
@@ -51,11 +52,12 @@ def test_loads_may_come_in_any_order_and_again(spark, merge, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "rejects")).select("line_id"), [(4,)])
 
 
-def test_a_stopped_load_can_be_run_again_and_rewrites_only_what_changed(merge, target):
+def test_a_stopped_load_can_be_run_again_and_rewrites_only_what_changed(spark, merge, table, target):
     merge("early")
     unaffected = snapshot(Path(target, "trade_ccy=USD"))
-    with stopped_at(PartitionedTable, "_swap_in"):
+    with stopped_at(TableFolder, "_complete"):
         merge("late")
+    forget_table(spark, table)
     assert_rows(merge("late"), CURRENT)
     assert data_files(Path(target, "trade_ccy=SEK")) == []
     assert snapshot(Path(target, "trade_ccy=USD")) == unaffected

@@ -5,12 +5,15 @@ import pytest
 
 from tests.support import assert_rows, data_files, rows_of, write_files, write_tables
 from tests.trade_files import HEADER
+from tradeyard.errors import InvalidRequest
 from tradeyard.jobs.trade_folders import (
+    OutputFolder,
     read_trade_day,
     rebalance_trades,
     store_trades_by_day,
     trades_to_csv_folder,
     trades_to_folders,
+    transform_trades_to_named_folders,
 )
 from tradeyard.sources.tables import load_table
 
@@ -65,3 +68,25 @@ def test_slices_are_even_and_add_up(spark, data_dir, target, slices):
     assert set(after) == set(map(str, range(slices))) and sum(after.values()) == lines.count()
     assert max(after.values()) - min(after.values()) <= 1
     assert len(data_files(target)) == (slices if lines.count() else 1)
+
+
+def test_a_transform_decides_what_is_written(spark, trade_files, target):
+    def only_euros(inputs):
+        return {"euros": inputs["trades"].where("ccy = 'EUR'")}
+
+    written = trades_to_csv_folder(spark, trade_files, target, transform=only_euros)
+    assert_rows(written.select("ccy"), [("EUR",)] * 2)
+
+
+def test_each_named_output_gets_its_own_layout(spark, trade_files, tmp_path):
+    firms = spark.range(5, 6).selectExpr("id AS cpty_id", "'North' AS region")
+    known = OutputFolder("known", str(tmp_path / "known"), ["region", "ccy"])
+    with pytest.raises(InvalidRequest, match="other"):
+        wrong = OutputFolder("other", str(tmp_path / "other"))
+        transform_trades_to_named_folders(spark, trade_files, firms, [known, wrong])
+    assert not (tmp_path / "known").exists()
+
+    unknown = OutputFolder("unknown", str(tmp_path / "unknown"))
+    transform_trades_to_named_folders(spark, trade_files, firms, [known, unknown])
+    folders = {str(file.parent.relative_to(tmp_path)) for file in data_files(tmp_path)}
+    assert folders == {"known/region=North/ccy=EUR", "unknown"}

@@ -4,15 +4,18 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import at
-from tests.support import assert_rows, frame, rows_of, snapshot, write_tables
-from tradeyard.catalog.entries import table_exists
+from tests.support import assert_rows, frame, rows_of, snapshot, stopped_at, write_tables
+from tradeyard.catalog.entries import forget_table, table_exists
 from tradeyard.errors import DataCheckFailed, InvalidRequest
 from tradeyard.jobs.trade_tables import (
     backfill_trade_month,
+    publish_monthly_trades,
     publish_trade_load,
     publish_trades_table,
     route_trades_to_listed_currencies,
 )
+from tradeyard.schemas import TABLE_SCHEMAS
+from tradeyard.sinks.table_folders import TableFolder
 
 
 def test_publishing_again_appends_and_every_partition_is_registered(
@@ -48,19 +51,32 @@ def test_strict_routing_fails_before_anything_is_written(spark, awkward_dir, tab
     assert not Path(target).exists() and not table_exists(spark, table)
 
 
-def test_a_backfill_changes_only_its_month_and_can_be_repeated(spark, tmp_path, table, target):
+def test_a_backfill_changes_only_its_month_and_can_be_repeated(spark, table, target):
     booked = [{"trade_id": month, "trade_date": at(f"2021-0{month}-01")} for month in (5, 6, 7)]
     feed = [{"line_id": n, "trade_date": "30-06-2021", "amount": "2"} for n in range(3)]
-    data_dir = write_tables(tmp_path / "data", booked_trades=booked, fx_trades=feed)
-    first = rows_of(backfill_trade_month(spark, data_dir, "2021-06", table, target))
+    lines = frame(spark, TABLE_SCHEMAS["fx_trades"], feed)
+    publish_monthly_trades(spark, frame(spark, TABLE_SCHEMAS["booked_trades"], booked), table, target)
+    first = rows_of(backfill_trade_month(spark, lines, "2021-06", table))
     may = snapshot(Path(target, "trade_month=2021-05"))
 
-    assert_rows(backfill_trade_month(spark, data_dir, "2021-06", table), first)
-    without_july = backfill_trade_month(spark, data_dir, "2021-07", table)
+    forget_table(spark, table)
+    assert_rows(backfill_trade_month(spark, lines, "2021-06", table, target), first)
+    without_july = backfill_trade_month(spark, lines, "2021-07", table)
     assert_rows(without_july, [("2021-05", 1, None), ("2021-06", 3, Decimal(6))])
     assert snapshot(Path(target, "trade_month=2021-05")) == may
 
 
-def test_a_misspelt_month_is_refused(spark, awkward_dir):
+def test_a_misspelt_month_is_refused(spark, table):
     with pytest.raises(InvalidRequest, match="yyyy-MM"):
-        backfill_trade_month(spark, awkward_dir, "2021-6")
+        backfill_trade_month(spark, spark.range(0), "2021-6", table)
+
+
+@pytest.mark.parametrize("step", ["_stage", "_register", "_move_in", "write"])
+def test_a_stopped_publication_is_completed_by_a_process_with_an_empty_catalog(
+    spark, trade_files, table, target, step
+):
+    with stopped_at(TableFolder, step, after=step != "_register"):
+        publish_trades_table(spark, trade_files, table, target)
+    for loads in (1, 2):
+        forget_table(spark, table)
+        assert publish_trades_table(spark, trade_files, table, target).count() == 6 * loads

@@ -3,9 +3,21 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, failing, frame, snapshot, stopped_at
-from tradeyard.errors import InvalidRequest
+from tests.support import (
+    assert_rows,
+    failing,
+    frame,
+    leave_killed_write,
+    rows_of,
+    snapshot,
+    stopped_at,
+    write_files,
+)
+from tradeyard.catalog.entries import read_table
+from tradeyard.errors import DataCheckFailed, InvalidRequest
+from tradeyard.sinks.buckets import bucket_of_file, create_bucketed_table
 from tradeyard.sinks.partitions import PartitionedTable
+from tradeyard.sinks.table_folders import TableFolder
 from tradeyard.sinks.tables import publish_table
 from tradeyard.sinks.upserts import delete_keys
 
@@ -44,7 +56,7 @@ def test_a_failed_or_misdirected_rewrite_changes_nothing(spark, stored, table):
 
 
 def test_a_swap_that_was_killed_halfway_is_completed_by_the_next_run(spark, stored, table, target):
-    with stopped_at(PartitionedTable, "_swap_in"):
+    with stopped_at(TableFolder, "_complete"):
         stored.replace_partitions([("EUR",)], stored.read().where("id = 2"))
     # The worst moment: the old folder is gone and the new one is not yet in its place.
     shutil.rmtree(Path(target, "ccy=EUR"))
@@ -52,7 +64,7 @@ def test_a_swap_that_was_killed_halfway_is_completed_by_the_next_run(spark, stor
 
 
 def test_rows_appended_after_a_stopped_swap_survive_it(spark, stored, table, target):
-    with stopped_at(PartitionedTable, "_swap_in"):
+    with stopped_at(TableFolder, "_complete"):
         stored.replace_partitions([("EUR",)], stored.read().where("id = 2"))
     publish_table(frame(spark, SCHEMA, [(6, "EUR")]), table, target, ["ccy"])
     assert_rows(stored.read(), [*ROWS[1:], (6, "EUR")])
@@ -68,7 +80,25 @@ def test_a_table_may_lie_in_a_folder_with_an_odd_name(spark, table, tmp_path):
     assert list(tmp_path.iterdir()) == [folder]
 
 
-def test_an_erasure_points_out_files_that_it_cannot_reach(spark, stored, target, caplog):
-    Path(target, ".spark-staging-1234").mkdir()
-    delete_keys(stored, "id", spark.range(2))
-    assert ".spark-staging-1234" in caplog.text
+@pytest.mark.parametrize("place", [".spark-staging-1234/ccy=EUR", "", "ccy=DKK"])
+def test_an_erasure_fails_while_a_killed_write_holds_one_of_its_keys(spark, stored, target, place):
+    leave_killed_write(frame(spark, "id int", [(2,)]), str(Path(target, place)))
+    delete_keys(stored, "id", spark.range(9, 10))
+    with pytest.raises(DataCheckFailed, match="killed write"):
+        delete_keys(stored, "id", spark.range(2, 3))
+    assert_rows(stored.read(), [ROWS[0], *ROWS[2:]])
+
+
+def test_an_erasure_fails_if_it_cannot_read_what_a_killed_write_left(spark, stored, target):
+    write_files(Path(target), {".spark-staging-1234/part-0.parquet": "cut off on purpose"})
+    with pytest.raises(DataCheckFailed, match=".spark-staging-1234"):
+        delete_keys(stored, "id", spark.range(2))
+
+
+def test_a_bucketed_table_keeps_its_buckets(spark, table, target):
+    rows = frame(spark, SCHEMA, ROWS)
+    create_bucketed_table(rows, table, target, buckets=3, bucket_by="id", partition_by=["ccy"])
+    before = rows_of(read_table(spark, table).select("id", bucket_of_file()))
+    delete_keys(PartitionedTable(spark, table), "id", spark.range(2))
+    after = read_table(spark, table).select("id", bucket_of_file())
+    assert_rows(after, [row for row in before if row[0] != 1])

@@ -1,24 +1,30 @@
+import gzip
+
 import pytest
 
 from tests.awkward_tables import TEXTS
-from tests.support import assert_rows, frame, rows_of, write_files
+from tests.support import assert_rows, frame, plan_of, rows_of, write_files
 from tradeyard.errors import InvalidRequest
 from tradeyard.runtime.session import session_settings
 from tradeyard.sinks.files import write_csv
-from tradeyard.sources import csv_files
+from tradeyard.sources import first_lines
 from tradeyard.sources.csv_files import (
-    STRICT_CSV,
-    CsvFormat,
+    MISSHAPEN,
+    PLACE,
     read_csv,
     read_headerless_csv,
     read_partitioned_csv,
 )
+from tradeyard.sources.csv_format import MULTILINE_CSV, STANDARD_CSV, CsvFormat
 from tradeyard.sources.line_numbers import numbered_lines
 
+both_modes = pytest.mark.parametrize(
+    "csv_format", [STANDARD_CSV, MULTILINE_CSV], ids=["lines", "multiline"]
+)
+
 
 @pytest.fixture
-def files_count_as_large(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
+def files_count_as_large(spark):
     small_splits = {
         "spark.sql.files.maxPartitionBytes": "2k",
         "spark.sql.files.openCostInBytes": "1",
@@ -40,10 +46,33 @@ def test_another_dialect_can_be_read(spark, tmp_path):
     assert_rows(read_csv(spark, folder, csv_format=dialect, types={"y": "int"}), [("a;'b", 2)])
 
 
-def test_a_file_with_other_columns_fails_the_job(spark, tmp_path):
+@both_modes
+def test_a_file_with_other_columns_than_the_schema_fails_the_job(spark, tmp_path, csv_format):
     folder = write_files(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n2,1\n"})
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, folder).collect()
+    for schema in ("x int, y int", "y int, x int"):
+        with pytest.raises(Exception, match="header"):
+            read_csv(spark, folder, schema, csv_format).collect()
+
+
+@both_modes
+@pytest.mark.parametrize("few_files", [0, 256], ids=["headers by tasks", "headers directly"])
+def test_columns_are_matched_by_name(spark, tmp_path, monkeypatch, csv_format, few_files):
+    monkeypatch.setattr(first_lines, "FEW_FILES", few_files)
+    files = {"a 100%.csv": "\ufeffx,y\n1,2\nx,y\n", "b.csv": '\n"y",z,x\n4,5,3\n', "empty.csv": ""}
+    folder = write_files(tmp_path, files)
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"z\n6\n"))
+    rows = read_csv(spark, folder, None, csv_format).select("x", "y", "z")
+    assert_rows(rows, [("1", "2", None), ("x", "y", None), ("3", "4", "5"), (None, None, "6")])
+
+
+@both_modes
+@pytest.mark.usefixtures("files_count_as_large")
+def test_a_file_gives_the_same_rows_alone_and_beside_a_large_one(spark, tmp_path, csv_format):
+    small = {"small.csv": 'x,y\na,1\nb,2\r\n  \n\n5" disk,"3"\r\nd,4\re,5'}
+    expected = [("a", "1"), ("b", "2"), ('5" disk', "3"), ("d", "4"), ("e", "5")]
+    assert_rows(read_csv(spark, write_files(tmp_path, small), None, csv_format), expected)
+    folder = write_files(tmp_path, {"large.csv": "x,y\n" + "z,0\n" * 5000})
+    assert_rows(read_csv(spark, folder, None, csv_format), expected + [("z", "0")] * 5000)
 
 
 def test_a_missing_source_is_refused(spark, target):
@@ -51,26 +80,39 @@ def test_a_missing_source_is_refused(spark, target):
         read_csv(spark, target)
 
 
-@pytest.mark.parametrize("line", ["private", "private,1,2", "private,one"])
-def test_strict_reading_names_the_damaged_file_but_not_its_content(spark, tmp_path, line):
+@both_modes
+@pytest.mark.parametrize("line", ["private", "private,1,2", '"private,1', 'private,"1', '"private"x,1'])
+def test_a_misshapen_record_fails_the_job_or_is_handed_over(spark, tmp_path, csv_format, line):
     # The damaged line is made up for the test.
-    folder = write_files(tmp_path, {"damaged.csv": f"x,y\nfine,1\n{line}\n"})
-    assert len(read_csv(spark, folder, types={"y": "int"}).collect()) == 2
+    folder = write_files(tmp_path, {"damaged.csv": f'x,y\nfine,1\n{line}\nnext,2\n"last",3\n'})
     with pytest.raises(Exception, match="malformed line in .*damaged.csv") as failure:
-        read_csv(spark, folder, csv_format=STRICT_CSV, types={"y": "int"}).collect()
+        read_csv(spark, folder, None, csv_format).count()
+    assert "private" not in str(failure.value)
+    sound = [("fine", "1", None), ("next", "2", None), ("last", "3", None)]
+    rows = read_csv(spark, folder, None, csv_format, extra=[MISSHAPEN])
+    assert_rows(rows, [*sound, (None, None, line)])
+
+
+def test_an_unreadable_value_is_null_unless_reading_is_strict(spark, tmp_path):
+    folder = write_files(tmp_path, {"damaged.csv": "x,y\nfine,1\nprivate,one\n"})
+    assert_rows(read_csv(spark, folder, types={"y": "int"}), [("fine", 1), ("private", None)])
+    with pytest.raises(Exception, match="malformed line in .*damaged.csv") as failure:
+        read_csv(spark, folder, None, CsvFormat(strict=True), types={"y": "int"}).collect()
     assert "private" not in str(failure.value)
 
 
 @pytest.mark.usefixtures("files_count_as_large")
-@pytest.mark.parametrize(("text", "is_split"), [('a "b"', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, target, text, is_split):
+@pytest.mark.parametrize(("text", "is_split"), [('5" disk', True), ("a\nb", False), ("a\rb", False)])
+def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, target, text, is_split):
     lines = [(str(number), text if number % 500 == 0 else "plain") for number in range(2000)]
     write_csv(frame(spark, "x string, y string", lines), target, files=1)
-    rows = read_csv(spark, target)
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    rows = read_csv(spark, target, None, CsvFormat(multiline=not is_split))
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup() == jobs_before
+    assert (rows.rdd.getNumPartitions() > 1) == is_split and plan_of(rows).count("FileScan") == 1
     assert_rows(rows, lines)
     assert_rows(rows.select("y"), [line[1:] for line in lines])
-    assert rows.count() == read_csv(spark, target, csv_format=STRICT_CSV).count() == 2000
+    assert rows.count() == 2000
 
 
 @pytest.mark.usefixtures("files_count_as_large")
@@ -79,16 +121,11 @@ def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, target,
 def test_awkward_text_survives_writing_and_reading(spark, target, files, texts):
     lines = [(text, text) for text in texts]
     write_csv(frame(spark, "trade_type string, `a,b` string", lines), target, files=files)
-    rows = read_csv(spark, target, csv_format=STRICT_CSV)
+    rows = read_csv(spark, target, None, CsvFormat(multiline=texts == TEXTS))
     assert rows.columns == ["trade_type", "a,b"]
     assert_rows(rows, [(text or None, text or None) for text in texts])
 
 
-def test_a_session_can_promise_that_no_field_holds_a_line_break(spark):
-    with session_settings(spark, {csv_files.MULTILINE_SETTING: "false"}):
-        assert CsvFormat().settled_for(spark, ["never/opened"]).multiline is False
-
-
 def test_folder_values_stay_text(spark, tmp_path):
     files = {
         "day=001/ccy= EUR/a.csv": "x\n1\n",
@@ -104,9 +141,17 @@ def test_markers_for_no_value_are_null_in_headerless_files(spark, tmp_path):
     assert_rows(cells, [(None, None, " null", "  ", "01")])
 
 
+def test_a_wider_headerless_line_is_kept_whole_or_fails_the_job(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "a,b\n,c,d,e\n"})
+    assert_rows(read_headerless_csv(spark, folder), [("a", "b", None, None), (None, "c", "d", "e")])
+    with pytest.raises(Exception, match="malformed line"):
+        read_headerless_csv(spark, folder, width=3).collect()
+
+
 @pytest.mark.usefixtures("files_count_as_large")
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     extents = {"a.csv": range(3), "b/a.csv": range(3, 3000), "c.csv": range(3000, 3600)}
     files = {name: "n\n" + "".join(f"{n}\n" for n in numbers) for name, numbers in extents.items()}
-    with numbered_lines(read_csv(spark, write_files(tmp_path, files), "n int")) as lines:
+    scan = read_csv(spark, write_files(tmp_path, files), "n int", extra=[PLACE])
+    with numbered_lines(scan) as lines:
         assert sorted(rows_of(lines)) == [(n, n) for n in range(3600)]

@@ -19,7 +19,7 @@ from tests.support import arrow_table, assert_rows, data_files, frame, stopped_a
 from tests.trade_files import HEADER
 from tradeyard.catalog.entries import read_table
 from tradeyard.schemas import TABLE_SCHEMAS
-from tradeyard.sinks.partitions import PartitionedTable
+from tradeyard.sinks.table_folders import TableFolder
 from tradeyard.sinks.tables import publish_table
 from tradeyard.sinks.versioned import VersionedTable
 from tradeyard.streaming import trades
@@ -66,6 +66,17 @@ def test_each_file_is_loaded_once_until_a_reset(spark, inbox, target):
     assert run().count() == 4
 
 
+def test_an_unclosed_quote_stops_the_stream_until_its_file_is_mended(spark, inbox, target):
+    file = deliver_csv(inbox, 1)
+    sound = file.read_text()
+    # This damage is made up for the test.
+    file.write_text(sound.replace("null", '"null') + sound.splitlines()[1])
+    with pytest.raises(Exception, match="malformed line"):
+        trades.stream_new_trade_files(spark, inbox, target)
+    file.write_text(sound)
+    assert trades.stream_new_trade_files(spark, inbox, target).count() == 1
+
+
 def test_a_backlog_goes_in_portions(spark, inbox, target):
     for line_id in range(3):
         deliver_csv(inbox, line_id)
@@ -133,7 +144,7 @@ def test_requests_count_as_handled_only_once_both_tables_are_clean(
         publish_table(rows, table + key, str(tmp_path / key), ["ccy"])
     run = partial(stream_erasure_requests, spark, inbox, f"{table}cpr", f"{table}guid", target)
     deliver("erasure_requests", (1, "cpr", "x"), (2, "guid", "y"), (3, "name", "z"))
-    with stopped_at(PartitionedTable, "_swap_in"):
+    with stopped_at(TableFolder, "_complete"):
         run()
     assert not Path(target).exists()
 

@@ -128,7 +128,7 @@ def largest_task_share(result: DataFrame) -> float:
 def leave_killed_write(rows: DataFrame, folder: str) -> None:
     """Leave what a job does that is killed after its tasks have finished but before it commits."""
     task = Path(folder, "_temporary", "0", "task_202101010000000000000000000_0001_m_000000")
-    task.mkdir(parents=True)
+    task.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows.toArrow(), task / "part-00000-killed.parquet")
 
 

@@ -12,8 +12,8 @@ from tests.support import assert_rows, converted, data_files, frame
 from tradeyard.feeds.trades import parse_json_trades
 from tradeyard.functions.casts import to_amount, to_int
 from tradeyard.sinks.whole_files import write_whole_csv
-from tradeyard.sources import csv_files
-from tradeyard.sources.csv_files import STRICT_CSV, read_csv
+from tradeyard.sources.csv_files import read_csv
+from tradeyard.sources.csv_format import CsvFormat
 
 NUMBER_PIECES = [*"0001459", "49", "995", "9" * 8, "0" * 20, *"..eE+- \t,"]
 
@@ -64,14 +64,14 @@ def test_python_takes_the_same_lines_for_json_objects(spark):
 
 
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])
-def test_csv_files_can_be_exchanged_with_python(spark, tmp_path, target, monkeypatch, line_breaks):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 100)
+def test_csv_files_can_be_exchanged_with_python(spark, tmp_path, target, line_breaks):
+    csv_format = CsvFormat(multiline=bool(line_breaks))
     texts = random_texts(f"a ,\"'\\#\t\0\x1a\x85\u2028\ufeff🙂{line_breaks}", 5)
     header, rows = ["x", "y"], [list(pair) for pair in zip(texts, reversed(texts))]
     with open(tmp_path / "given.csv", "w", encoding="utf-8", newline="") as given:
         csv.writer(given, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([header, *rows])
 
-    write_whole_csv(read_csv(spark, given.name, csv_format=STRICT_CSV), target)
-    assert_rows(read_csv(spark, target, csv_format=STRICT_CSV), rows)
+    write_whole_csv(read_csv(spark, given.name, None, csv_format), target)
+    assert_rows(read_csv(spark, target, None, csv_format), rows)
     with open(data_files(target)[0], encoding="utf-8", newline="") as written:
         assert list(csv.reader(written)) == [header, *rows]

@@ -37,7 +37,6 @@ STATEMENTS = {
     counterparties.diff_counterparty_tables: counterparties.COUNTERPARTY_DIFFERENCES_SQL,
     customers.map_nested_customers: customers.CONTACTS_SQL,
     daily_prices.daily_quote_summary: daily_prices.DAILY_PRICES_SQL,
-    erasure.erase_from_partitioned_accounts: erasure.ERASED_PER_CURRENCY_SQL,
     erasure.erasure_audit: erasure.ERASURE_AUDIT_SQL,
     feed_profile.find_hot_trade_keys: feed_profile.HOT_KEYS_SQL,
     feed_profile.profile_trade_columns: feed_profile.COLUMN_PROFILE_SQL,
@@ -54,8 +53,6 @@ STATEMENTS = {
     trade_feed.trade_control_totals: trade_feed.CONTROL_TOTALS_SQL,
     trade_folders.trades_to_json_lines: trade_folders.JSON_RECORDS_SQL,
     trade_keys.find_trade_id_gaps: trade_keys.TRADE_ID_GAPS_SQL,
-    trade_tables.append_trades_with_identity: trade_tables.TRADES_WITH_NEW_KEYS_SQL,
-    trade_tables.backfill_trade_month: trade_tables.BACKFILLED_MONTHS_SQL,
     trade_tables.route_trades_to_listed_currencies: trade_tables.ROUTED_TRADES_SQL,
     validation.quarantine_bad_trades: validation.LINE_VERDICTS_SQL,
     validation.reconcile_file_loads: validation.FILE_AUDIT_SQL,
@@ -67,5 +64,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_result_matches_sql(spark, query, data_dir):
+def test_result_matches_sql_and_no_setting_is_left_behind(spark, query, data_dir):
+    settings = spark.conf.getAll
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+    assert spark.conf.getAll == settings

@@ -9,19 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard.catalog.entries import read_table, register_files
+from tradeyard.catalog.entries import raw_table_name, read_table, register_files, register_view
+from tradeyard.errors import InvalidRequest
 from tradeyard.functions.dates import iso_instant
-from tradeyard.functions.names import column, plain_name, quoted
+from tradeyard.functions.names import column, plain_name, quoted, quoted_table
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import run_together
-from tradeyard.schemas import as_struct, text_schema
-from tradeyard.sources.csv_files import (
-    STANDARD_CSV,
-    CsvFormat,
-    csv_layout,
-    read_csv,
-    read_partitioned_csv,
-)
+from tradeyard.sources.csv_files import column_lists, folder_keys, read_csv, read_partitioned_csv
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 from tradeyard.sources.parquet_files import no_rows
 
 REPORT_SCHEMA = (
@@ -43,6 +38,13 @@ class InferredColumn(NamedTuple):
     data_type: str
     filled_count: int
 
+    def conversion(self) -> str:
+        """SQL that reads every value of the text column as this type."""
+        text = quoted(self.name)
+        if self.data_type == "timestamp":
+            text = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
+        return f"try_cast({text} AS {self.data_type})"
+
 
 def infer_columns(text: DataFrame) -> list[InferredColumn]:
     """Judge the type of each text column from all of its values, in one scan.
@@ -61,7 +63,7 @@ def infer_columns(text: DataFrame) -> list[InferredColumn]:
 def with_inferred_types(text: DataFrame, keep_as_text: Sequence[str] = ()) -> DataFrame:
     """Convert text columns to their inferred types, except keys that only look like numbers."""
     inferred = infer_columns(text.drop(*keep_as_text))
-    return text.withColumns({c.name: column(c.name).try_cast(c.data_type) for c in inferred})
+    return text.withColumns({c.name: F.expr(c.conversion()) for c in inferred})
 
 
 def discover_csv_datasets(
@@ -69,8 +71,9 @@ def discover_csv_datasets(
 ) -> DataFrame:
     """Register each folder of headed CSV files below ``root`` and list the columns found.
 
-    A dataset's catalog name is ``prefix`` plus its folder name. Running this again updates the
-    entries. The result has ``REPORT_SCHEMA``, with rows counted through the new entries.
+    A dataset's catalog name is ``prefix`` plus its folder name. It is a typed view of a table in
+    ``RAW_DATABASE``, which holds the partitions. Running this again updates the entries. The result
+    has ``REPORT_SCHEMA``, with rows counted through the new entries.
     """
     discoveries = [
         partial(_discover, spark, folder, name, prefix + plain_name(name), csv_format)
@@ -84,14 +87,18 @@ def discover_csv_datasets(
 def _discover(
     spark: SparkSession, folder: str, dataset: str, table: str, csv_format: CsvFormat
 ) -> DataFrame:
-    csv_format = csv_format.settled_for(spark, [folder])
-    fields, keys = csv_layout(spark, folder, csv_format)
-    read = read_partitioned_csv if keys else read_csv
-    columns = infer_columns(read(spark, folder, text_schema([*fields, *keys]), csv_format))
-
-    schema = as_struct(", ".join(f"{quoted(c.name)} {c.data_type}" for c in columns))
+    if len(column_lists(spark, folder, csv_format)) > 1:
+        raise InvalidRequest(f"the files of {dataset} differ in their columns; merge them first")
+    keys = folder_keys(spark, folder)
+    text = (read_partitioned_csv if keys else read_csv)(spark, folder, None, csv_format)
+    columns = infer_columns(text)
+
+    # Spark's typed CSV reader accepts fewer spellings, so a view converts the text as it was judged.
+    raw = raw_table_name(table)
     options = csv_format.options() | ({} if keys else {"recursiveFileLookup": "true"})
-    register_files(spark, table, folder, "csv", schema, keys, options)
+    register_files(spark, raw, folder, "csv", text.schema, keys, options)
+    typed = ", ".join(f"{found.conversion()} AS {quoted(found.name)}" for found in columns)
+    register_view(spark, table, f"SELECT {typed} FROM {quoted_table(raw)}")
 
     findings = [
         F.struct(

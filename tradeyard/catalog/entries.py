@@ -15,6 +15,7 @@ from tradeyard.runtime import filesystem
 
 # The start of the session settings that tell which database table a temporary view reads.
 SESSION_ENTRY = "tradeyard.database_table."
+RAW_DATABASE = "raw_files"
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,7 @@ class TableEntry:
     provider: str | None
     location: str | None
     is_managed: bool
+    is_view: bool
     partition_by: Sequence[str]
     options: Mapping[str, str]
 
@@ -48,6 +50,7 @@ def describe_table(spark: SparkSession, name: str) -> TableEntry:
         provider=entry.get("provider"),
         location=entry.get("location"),
         is_managed=entry.get("type") == "MANAGED",
+        is_view=entry.get("type") == "VIEW",
         partition_by=tuple(entry.get("partition_columns", ())),
         options=entry.get("storage_properties", {}),
     )
@@ -68,7 +71,7 @@ def forget_table(spark: SparkSession, name: str) -> None:
     entry = describe_table(spark, name)
     if entry.is_managed and entry.provider != "jdbc":
         raise InvalidRequest(f"{name} is a managed table; dropping it would delete its files")
-    spark.sql(f"DROP TABLE {quoted_table(name)}")
+    spark.sql(f"DROP {'VIEW' if entry.is_view else 'TABLE'} {quoted_table(name)}")
 
 
 def register_files(
@@ -97,6 +100,18 @@ def register_files(
         spark.catalog.recoverPartitions(quoted_table(name))
 
 
+def raw_table_name(name: str) -> str:
+    """The name of the table that holds, as text, the files behind the typed view ``name``."""
+    return f"{RAW_DATABASE}.{name.replace('.', '__')}"
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make the result of a query readable as ``name``, replacing an earlier entry."""
+    forget_table(spark, name)
+    ensure_database(spark, name)
+    spark.sql(f"CREATE VIEW {quoted_table(name)} AS {query}")
+
+
 def declare_partitions(
     spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str | None]]
 ) -> None:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeyard.sources.csv_files import STRICT_CSV, read_csv
+from tradeyard.sources.csv_files import read_csv
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 
 # Every other column is text; above all the personal number, which may start with a zero.
 NUMBER_COLUMNS = {"balance": "bigint", "bank_account_id": "bigint"}
@@ -13,6 +17,12 @@ NUMBER_COLUMNS = {"balance": "bigint", "bank_account_id": "bigint"}
 SPOT_CHECK_POSITIONS = (2, 125_000, 500_000)
 
 
-def read_account_files(spark: SparkSession, source: str) -> DataFrame:
+def read_account_files(
+    spark: SparkSession,
+    source: str,
+    csv_format: CsvFormat = STANDARD_CSV,
+    extra: Sequence[str] = (),
+) -> DataFrame:
     """Read headed account files with their columns in any order; a damaged line fails the job."""
-    return read_csv(spark, source, csv_format=STRICT_CSV, types=NUMBER_COLUMNS)
+    strict = replace(csv_format, strict=True)
+    return read_csv(spark, source, None, strict, types=NUMBER_COLUMNS, required=["cpr"], extra=extra)

@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeyard.functions.dates import iso_instant
-from tradeyard.functions.json_values import json_objects
-from tradeyard.functions.names import quoted
-from tradeyard.operators.json_documents import with_parsed_json
+from tradeyard.functions.evaluation import computed_once
+from tradeyard.functions.json_values import (
+    json_records_sql,
+    number_text,
+    value_text,
+    with_marked_numbers,
+)
+from tradeyard.schemas import text_schema
 
 # The attributes of a quote and of its nested "pricedata" object, with their types.
 QUOTE_FIELDS = {
@@ -47,36 +52,32 @@ def parse_quotes(files: DataFrame, fields: Sequence[str] = tuple(ALL_FIELDS)) ->
     """Turn each file's ``body`` into one row per quote, with ``quote_no`` and the given fields.
 
     A missing or unreadable attribute makes only its own column null, and a quoted number counts
-    as unreadable. Malformed files, and array elements that are no object, give no row.
+    as unreadable, as does 15.0 for a whole one. Malformed files, and array elements that are no
+    object, give no row.
     """
     others = [name for name in files.columns if name != "body"]
-    both_readings = F.arrays_zip(
-        json_objects(F.col("json"), _shape(fields, "string")).alias("text"),
-        json_objects(F.col("json"), _shape(fields, "binary")).alias("if_quoted"),
+    marked = files.withColumn("body", computed_once(with_marked_numbers(F.col("body"))))
+    records = F.posexplode(F.expr(json_records_sql("body"))).alias("quote_no", "record")
+    own = text_schema([*(name for name in fields if name in QUOTE_FIELDS), "pricedata"])
+    prices = text_schema([name for name in fields if name in PRICE_FIELDS] or PRICE_FIELDS)
+    quotes = (
+        marked.select(*others, records)
+        .where(F.col("record").isNotNull())
+        .withColumn("quote", computed_once(F.from_json("record", own)))
+        .withColumn("prices", computed_once(F.from_json("quote.pricedata", prices)))
     )
-    elements = with_parsed_json(files, "body", "json").select(
-        *others, F.posexplode(both_readings).alias("quote_no", "quote")
-    )
-    quotes = elements.where(F.col("quote.text").isNotNull())
     return quotes.select(*others, "quote_no", *[_read_field(name).alias(name) for name in fields])
 
 
 def malformed_files(files: DataFrame) -> DataFrame:
     """The files whose ``body`` is null or not well-formed JSON."""
-    return with_parsed_json(files, "body", "json").where(F.col("json").isNull()).drop("json")
-
-
-def _shape(fields: Sequence[str], leaf_type: str) -> str:
-    own = [f"{quoted(name)} {leaf_type}" for name in fields if name in QUOTE_FIELDS]
-    prices = ", ".join(f"{quoted(name)} {leaf_type}" for name in fields if name in PRICE_FIELDS)
-    return ", ".join([*own, f"pricedata struct<{prices}>"])
+    return files.where(F.expr(json_records_sql("body")).isNull())
 
 
 def _read_field(name: str) -> Column:
-    path = name if name in QUOTE_FIELDS else f"pricedata.{name}"
-    text, data_type = F.col(f"quote.text.{path}"), ALL_FIELDS[name]
+    value, data_type = F.col("quote" if name in QUOTE_FIELDS else "prices")[name], ALL_FIELDS[name]
     if data_type == "string":
-        return text
+        return value_text(value)
     if data_type == "timestamp":
-        return iso_instant(text)
-    return F.when(F.col(f"quote.if_quoted.{path}").isNull(), text.try_cast(data_type))
+        return iso_instant(value)
+    return number_text(value).try_cast(data_type)

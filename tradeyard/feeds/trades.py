@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tradeyard.functions.casts import to_amount, to_int
 from tradeyard.functions.dates import day_first_date
-from tradeyard.functions.names import require_columns
+from tradeyard.functions.evaluation import computed_once
+from tradeyard.functions.json_values import json_object, value_text, with_marked_numbers
 from tradeyard.functions.text import has_content
 from tradeyard.operators.cleaning import clean_columns
-from tradeyard.operators.json_documents import with_parsed_json
 from tradeyard.operators.mapping import apply_mapping
 from tradeyard.runtime import filesystem
-from tradeyard.schemas import JSON_TRADE_FIELDS, LISTED_CURRENCIES, TRADE_FIELDS, text_schema
+from tradeyard.schemas import JSON_TRADE_FIELDS, LISTED_CURRENCIES, TRADE_FIELDS
 from tradeyard.sinks.database import TableDefinition
-from tradeyard.sources.csv_files import STANDARD_CSV, CsvFormat, read_csv
+from tradeyard.sources.csv_files import read_csv
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 from tradeyard.sources.json_files import read_lines
 
 TRADE_TABLE = TableDefinition(
@@ -63,14 +64,12 @@ def read_trade_files(
 ) -> DataFrame:
     """Read the headed trade files at or below ``source`` as text; no files means no trades.
 
-    Files of the older layout get a null ``guid``.
+    Columns are matched by name, and lines from files of the older layout get a null ``guid``.
     """
-    schema = None if filesystem.any_data_file(spark, source) else text_schema(TRADE_FIELDS)
-    lines = read_csv(spark, source, schema, csv_format)
-    if "guid" not in lines.columns:
-        lines = lines.select(F.lit(None).cast("string").alias("guid"), "*")
-    require_columns(lines, TRADE_FIELDS)
-    return lines
+    lines = read_csv(spark, source, None, csv_format, required=TRADE_FIELDS[1:])
+    if "guid" in lines.columns:
+        return lines
+    return lines.select(F.lit(None).cast("string").alias("guid"), "*")
 
 
 def clean_trades(lines: DataFrame) -> DataFrame:
@@ -107,13 +106,15 @@ def parse_json_trades(lines: DataFrame) -> DataFrame:
     """Replace ``body`` with the six trade attributes, as text, and ``bad_line``.
 
     ``bad_line`` is null if the body is one well-formed JSON object, and otherwise the body itself.
-    Blank bodies give no row.
+    Blank bodies give no row, and a bare number gives the same text as if it were quoted.
     """
-    shape = f"struct<{text_schema(JSON_TRADE_FIELDS)}>"
     others = [name for name in lines.columns if name != "body"]
-    return with_parsed_json(lines.where(has_content("body")), "body", "trade", shape).select(
-        *others, "trade.*", F.when(F.col("trade").isNull(), F.col("body")).alias("bad_line")
-    )
+    parsed = computed_once(json_object(with_marked_numbers(F.col("body")), JSON_TRADE_FIELDS))
+    trade = F.col("trade")
+    fields = [value_text(trade[name]).alias(name) for name in JSON_TRADE_FIELDS]
+    bad_line = F.when(trade.isNull(), F.col("body")).alias("bad_line")
+    filled = lines.where(has_content("body"))
+    return filled.withColumn("trade", parsed).select(*others, *fields, bad_line)
 
 
 def read_json_trades(spark: SparkSession, source: str) -> DataFrame:

@@ -1,25 +1,77 @@
-"""Readers for values inside parsed JSON (Spark's ``variant`` type)."""
+"""Reading JSON text strictly, and with its numbers exactly as they are written.
+
+Spark's parsers rewrite numbers: 12.50 becomes 12.5, and long ones lose digits. So bare numbers are
+first turned into marked strings, which pass through a parser untouched. Names are matched exactly,
+and if one repeats within an object the last counts.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tradeyard.functions.names import sql_text
+from tradeyard.schemas import text_schema
 
-def json_as(value: Column, data_type: str) -> Column:
-    """Read a JSON value as ``data_type``; null if it is of another kind.
+_MARK = f"n{uuid.uuid4().hex[:11]}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Struct fields are matched by exact name, and a field that does not fit is null on its own. A
-    string field holds a JSON string decoded and any other value as JSON text. A binary field takes
-    JSON strings only, which is how a quoted number can be told from a bare one.
-    """
-    return F.try_variant_get(value, "$", data_type)
+# Everything from the last number to the next, strings included, and then that number.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+_BRACE_OPENING_A_STRING = r'"(?:\{|\\u007[bB])'
+
+
+def with_marked_numbers(text: Column) -> Column:
+    """Prepare a document for ``value_text`` and ``number_text``. A malformed one stays malformed."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def value_text(value: Column) -> Column:
+    """An attribute of a marked document: a string decoded, and anything else as its JSON text."""
+    unmarked = F.regexp_replace(value, f'^{_MARK}|"{_MARK}([^"]*)"', "$1")
+    return F.when(value.contains(_MARK), unmarked).otherwise(value)
 
 
-def json_objects(value: Column, fields: str) -> Column:
-    """Read a JSON array, or one bare object, as an array of structs with the given fields.
+def number_text(value: Column) -> Column:
+    """An attribute of a marked document as it is written; null unless it is a bare number."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
-    Elements that are no object are null.
+
+def json_object(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named attributes as text; null unless ``text`` is one well-formed object."""
+    # Spark's parser stops after the first value and ignores the rest. Within an array, the end
+    # mark comes second only if nothing but white space follows that value.
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":""}}]'))
+    pair = F.from_json(listed, f"array<struct<{text_schema([*names, _MARK])}>>", _STRICT)
+    return F.transform(
+        F.array(pair), lambda two: F.when(F.get(two, 1)[_MARK].isNotNull(), F.get(two, 0))
+    )[0]
+
+
+def json_records_sql(text: str) -> str:
+    """SQL that lists a document's records: the elements of its top-level array, or its one value.
+
+    Objects are given as JSON text and other values as null. The list itself is null unless
+    ``text`` is exactly one well-formed value. This is SQL so that catalog views can hold it.
     """
-    struct = f"struct<{fields}>"
-    return F.coalesce(json_as(value, f"array<{struct}>"), F.array(json_as(value, struct)))
+    is_array = f"{text} RLIKE {sql_text(r'^\s*\[')}"
+    options = ", ".join(sql_text(part) for option in _STRICT.items() for part in option)
+
+    def parsed(document: str) -> str:
+        listed = f"if({is_array}, {document}, '[' || {document} || ']')"
+        pair = f"""'[' || {listed} || ',["{_MARK}"]]'"""
+        return f"from_json({pair}, 'array<array<string>>', map({options}))"
+
+    # Once decoded, a string may look like an object; a copy without such strings tells them apart.
+    brace = sql_text(_BRACE_OPENING_A_STRING)
+    undisguised = parsed(f"""regexp_replace({text}, {brace}, '"')""")
+    kinds = f"get(if({text} RLIKE {brace}, {undisguised}, two), 0)"
+    objects = f"zip_with(two[0], {kinds}, (one, kind) -> if(kind LIKE '{{%', one, NULL))"
+    is_whole = f"get(two, 1) = array('{_MARK}') AND ({is_array} OR size(two[0]) = 1)"
+    return f"transform(array({parsed(text)}), two -> if({is_whole}, {objects}, NULL))[0]"

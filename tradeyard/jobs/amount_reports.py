@@ -7,19 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard.catalog.entries import read_table, table_exists
+from tradeyard.catalog.entries import read_table
 from tradeyard.feeds.trades import read_trade_files, typed_trades
 from tradeyard.functions.casts import AMOUNT_TOTAL
 from tradeyard.plans.bookmarks import Bookmarks, Run, table_reader
 from tradeyard.plans.timings import run_and_record
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import run_together
-from tradeyard.runtime.workspace import new_work_folder, stored, unique_name
+from tradeyard.runtime.workspace import stored
 from tradeyard.sinks.files import write_csv
-from tradeyard.sinks.tables import next_key, publish_table
+from tradeyard.sinks.tables import next_key
 from tradeyard.sinks.versioned import VersionedTable
 from tradeyard.sources.csv_files import read_csv
-from tradeyard.sources.tables import load_table
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 
 # The reports by name, each with the column that it groups by.
 REPORTS = {"by_trader": "trader_id", "by_ccy": "trade_ccy"}
@@ -36,24 +36,30 @@ def total_amounts(trades: DataFrame, *groups: str) -> DataFrame:
     return trades.groupBy(*groups).agg(total.alias("sum_trade_amount"))
 
 
-def amount_by_trader(spark: SparkSession, source: str) -> DataFrame:
+def amount_by_trader(
+    spark: SparkSession, source: str, csv_format: CsvFormat = STANDARD_CSV
+) -> DataFrame:
     """Total the trade files per trader; lines without a readable trader share a null id."""
-    return total_amounts(typed_trades(read_trade_files(spark, source)), "trader_id")
+    return total_amounts(typed_trades(read_trade_files(spark, source, csv_format)), "trader_id")
 
 
-def write_amount_reports(spark: SparkSession, source: str, target: str) -> DataFrame:
+def write_amount_reports(
+    spark: SparkSession, source: str, target: str, csv_format: CsvFormat = STANDARD_CSV
+) -> DataFrame:
     """Replace the one-file CSV reports in ``<target>/<report>`` and return them together.
 
     The trade files are read once, into totals per trader and currency that feed both reports.
     """
     filesystem.require_apart(spark, source, target)
-    finest = total_amounts(typed_trades(read_trade_files(spark, source)), *REPORTS.values())
+    trades = typed_trades(read_trade_files(spark, source, csv_format))
+    finest = total_amounts(trades, *REPORTS.values())
     with stored(finest.withColumnRenamed("sum_trade_amount", "trade_amount"), "totals") as totals:
 
         def write(name: str) -> DataFrame:
             report, folder = total_amounts(totals, REPORTS[name]), filesystem.join(target, name)
             write_csv(report, folder, files=1, mode="overwrite")
-            return read_csv(spark, folder, report.schema).withColumn("report", F.lit(name))
+            written = read_csv(spark, folder, report.schema, csv_format.standardised())
+            return written.withColumn("report", F.lit(name))
 
         by_trader, by_ccy = run_together(spark, *[partial(write, name) for name in REPORTS])
     both = by_trader.unionByName(by_ccy, allowMissingColumns=True)
@@ -93,21 +99,13 @@ def update_trader_report(
 
 
 def record_run_metrics(
-    spark: SparkSession, data_dir: str, timings: str | None = None, target: str | None = None
+    spark: SparkSession, trades: DataFrame, timings: str, target: str
 ) -> DataFrame:
-    """Write both reports from the booked trades and record how long each took.
+    """Write both reports from booked trades and record how long each took.
 
-    ``timings`` is a catalog table, which starts as a copy of ``perf_metrics`` if it does not exist.
-    It is returned with ``is_new`` set for the entries of this run.
+    ``timings`` is a catalog table. It is returned with ``is_new`` set for the entries of this run.
     """
-    timings = timings or unique_name("timings")
-    target = target or new_work_folder(spark, "timed_reports")
-    if not table_exists(spark, timings):
-        history = load_table(spark, data_dir, "perf_metrics")
-        publish_table(history, timings, filesystem.join(target, "timings"))
     first_new = next_key(read_table(spark, timings), "entry_id")
-
-    trades = load_table(spark, data_dir, "booked_trades")
     for name, group in REPORTS.items():
         report, folder = total_amounts(trades, group), filesystem.join(target, name)
         job = partial(write_csv, report, folder, mode="overwrite")

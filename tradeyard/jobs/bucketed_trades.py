@@ -15,15 +15,21 @@ from tradeyard.runtime.session import run_together
 from tradeyard.runtime.workspace import new_work_folder, unique_name
 from tradeyard.schemas import TRADE_FIELDS
 from tradeyard.sinks.buckets import bucket_of_file, create_bucketed_table, read_bucketed_table
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 from tradeyard.sources.tables import load_table
 
 
 def bucket_trades_by_guid(
-    spark: SparkSession, source: str, table: str, path: str, buckets: int = 5
+    spark: SparkSession,
+    source: str,
+    table: str,
+    path: str,
+    buckets: int = 5,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> DataFrame:
     """Store the raw trade files by currency and guid bucket; return them with ``bucket_no``."""
     filesystem.require_apart(spark, source, path)
-    lines = read_trade_files(spark, source).select(*TRADE_FIELDS)
+    lines = read_trade_files(spark, source, csv_format).select(*TRADE_FIELDS)
     stored = create_bucketed_table(
         lines, table, path, buckets=buckets, bucket_by="guid", partition_by=["ccy"]
     )

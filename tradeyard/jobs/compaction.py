@@ -11,16 +11,10 @@ from pyspark.sql import functions as F
 
 from tradeyard.errors import InvalidRequest
 from tradeyard.runtime import filesystem
-from tradeyard.schemas import text_schema
 from tradeyard.sinks.files import write_csv
 from tradeyard.sinks.whole_files import write_whole_csv
-from tradeyard.sources.csv_files import (
-    STRICT_CSV,
-    CsvFormat,
-    csv_layout,
-    read_csv,
-    read_partitioned_csv,
-)
+from tradeyard.sources.csv_files import folder_keys, read_csv, read_partitioned_csv
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 from tradeyard.sources.listing import folder_of_file, list_files
 
 
@@ -29,7 +23,7 @@ def merge_files(
     source: str,
     target: str,
     files: int | None = 1,
-    csv_format: CsvFormat = STRICT_CSV,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> None:
     """Merge all CSV files at or below ``source``, keeping repeated lines."""
     filesystem.require_apart(spark, source, target)
@@ -42,17 +36,17 @@ def compact_folders(
     source: str,
     target: str,
     files: int | None = 1,
-    csv_format: CsvFormat = STRICT_CSV,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> None:
     """Copy a dataset of ``key=value`` folders with at most ``files`` files in each folder."""
     filesystem.require_apart(spark, source, target)
     if filesystem.any_data_file(spark, source) is None:
         filesystem.create_folder(spark, target)
         return
-    fields, keys = csv_layout(spark, source, csv_format)
+    keys = folder_keys(spark, source)
     if not keys:
         raise InvalidRequest(f"{source} has no key=value folders; merge its files instead")
-    rows = read_partitioned_csv(spark, source, text_schema([*fields, *keys]), csv_format)
+    rows = read_partitioned_csv(spark, source, None, csv_format)
     _replace(rows, target, keys, files, csv_format)
 
 

@@ -5,6 +5,8 @@ Each job reads what the one before wrote and replaces its own output, so it can
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,14 @@ from tradeyard.operators.erasure import without_keys
 from tradeyard.plans.sequence import Step
 from tradeyard.runtime import filesystem
 from tradeyard.sinks.files import write_parquet
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 
 
-def publish(spark: SparkSession, source: str, target: str) -> None:
+def publish(
+    spark: SparkSession, source: str, target: str, csv_format: CsvFormat = STANDARD_CSV
+) -> None:
     """Clean and type the trade files as Parquet."""
-    _replace(typed_trades(read_trade_files(spark, source), TRADE_KEY), source, target)
+    _replace(typed_trades(read_trade_files(spark, source, csv_format), TRADE_KEY), source, target)
 
 
 def delete(spark: SparkSession, source: str, requests: DataFrame, target: str) -> None:
@@ -37,13 +42,15 @@ def report(spark: SparkSession, source: str, target: str) -> None:
     _replace(totals, source, target)
 
 
-def nightly_steps(source: str, requests: str, target: str) -> list[Step]:
+def nightly_steps(
+    source: str, requests: str, target: str, csv_format: CsvFormat = STANDARD_CSV
+) -> list[Step]:
     """The three jobs in order, writing "published", "remaining" and "report" below ``target``."""
     published, remaining, totals = (
         filesystem.join(target, name) for name in ("published", "remaining", "report")
     )
     return [
-        Step("publish", {"source": source, "target": published}),
+        Step("publish", {"source": source, "target": published, "csv_format": asdict(csv_format)}),
         Step("delete", {"source": published, "requests": requests, "target": remaining}),
         Step("report", {"source": remaining, "target": totals}),
     ]

@@ -10,6 +10,7 @@ from tradeyard.runtime import filesystem
 from tradeyard.schemas import TABLE_SCHEMAS
 from tradeyard.sinks.files import write_csv
 from tradeyard.sources.csv_files import read_partitioned_csv
+from tradeyard.sources.csv_format import MULTILINE_CSV
 from tradeyard.sources.json_files import read_json
 from tradeyard.sources.tables import load_table
 
@@ -54,4 +55,4 @@ def customers_to_state_city_folders(
         "first_name", "last_name", "address.street", "address.zip", "address.state", "address.city"
     )
     write_csv(flat, target, partition_by=["state", "city"], mode="overwrite")
-    return read_partitioned_csv(spark, target, flat.schema)
+    return read_partitioned_csv(spark, target, flat.schema, MULTILINE_CSV)

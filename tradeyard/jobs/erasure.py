@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard import duckdb_sql as sql
-from tradeyard.catalog.entries import table_exists
+from tradeyard.catalog.entries import read_table
 from tradeyard.feeds.accounts import SPOT_CHECK_POSITIONS, read_account_files
 from tradeyard.feeds.erasure_requests import ACCOUNT_KEY, TRADE_KEY, requested_keys
 from tradeyard.feeds.trades import read_trade_files
@@ -25,12 +25,13 @@ from tradeyard.operators.erasure import count_matches, without_keys
 from tradeyard.operators.joins import lookup, narrow_to
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import run_together
-from tradeyard.runtime.workspace import materialize, new_work_folder, stored, unique_name
+from tradeyard.runtime.workspace import materialize, new_work_folder, stored
 from tradeyard.sinks.files import write_csv, write_parquet
 from tradeyard.sinks.partitions import PartitionedTable
 from tradeyard.sinks.tables import publish_table
-from tradeyard.sinks.upserts import delete_keys
-from tradeyard.sources.csv_files import STRICT_CSV
+from tradeyard.sinks.upserts import KEY_SHARD, delete_keys, with_key_shard
+from tradeyard.sources.csv_files import PLACE
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 from tradeyard.sources.line_numbers import numbered_lines
 from tradeyard.sources.tables import load_table
 
@@ -61,16 +62,24 @@ def write_erased_copy(rows: DataFrame, key: str, keys: DataFrame, target: str) -
 
 
 def erase_account_holders(
-    spark: SparkSession, source: str, requests: DataFrame, target: str
+    spark: SparkSession,
+    source: str,
+    requests: DataFrame,
+    target: str,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> ErasureCounts:
     """Copy the account files without any row of the people who asked to be erased."""
     filesystem.require_apart(spark, source, target)
-    accounts = read_account_files(spark, source)
+    accounts = read_account_files(spark, source, csv_format)
     return write_erased_copy(accounts, ACCOUNT_KEY, requested_keys(requests, ACCOUNT_KEY), target)
 
 
 def erase_holders_at_positions(
-    spark: SparkSession, source: str, target: str, positions: Sequence[int] = SPOT_CHECK_POSITIONS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    positions: Sequence[int] = SPOT_CHECK_POSITIONS,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> ErasureCounts:
     """Copy the account files without the people on the given lines, counted from 0.
 
@@ -78,39 +87,46 @@ def erase_holders_at_positions(
     wrap around in a shorter input.
     """
     filesystem.require_apart(spark, source, target)
-    accounts = read_account_files(spark, source)
-    with numbered_lines(accounts.select(ACCOUNT_KEY)) as lines:
+    accounts = read_account_files(spark, source, csv_format, extra=[PLACE])
+    with numbered_lines(accounts.select(ACCOUNT_KEY, PLACE)) as lines:
         line_count = max(lines.count(), 1)
         picked = lines.where(F.col("row_no").isin([at % line_count for at in positions]))
         with stored(picked.select(ACCOUNT_KEY), "keys") as keys:
-            return write_erased_copy(accounts, ACCOUNT_KEY, keys, target)
+            return write_erased_copy(accounts.drop(PLACE), ACCOUNT_KEY, keys, target)
 
 
 def delete_trades_by_guid(
-    spark: SparkSession, source: str, requests: DataFrame, target: str
+    spark: SparkSession,
+    source: str,
+    requests: DataFrame,
+    target: str,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> ErasureCounts:
     """Copy the trade files without any line of the trades whose removal was requested."""
     filesystem.require_apart(spark, source, target)
-    lines = read_trade_files(spark, source, STRICT_CSV)
+    lines = read_trade_files(spark, source, csv_format)
     return write_erased_copy(lines, TRADE_KEY, requested_keys(requests, TRADE_KEY), target)
 
 
+def publish_accounts(
+    spark: SparkSession, accounts: DataFrame, table: str, path: str, shards: int = 16
+) -> DataFrame:
+    """Append accounts to a table that is laid out for erasure: by currency, then by holder's shard."""
+    sharded = with_key_shard(accounts, ACCOUNT_KEY, shards)
+    publish_table(sharded, table, path, ["ccy", KEY_SHARD])
+    return read_table(spark, table)
+
+
 def erase_from_partitioned_accounts(
-    spark: SparkSession, data_dir: str, table: str | None = None, path: str | None = None
+    spark: SparkSession, requests: DataFrame, table: str, path: str | None = None
 ) -> DataFrame:
     """Erase the requested people from a stored account table in place, and count per currency.
 
-    A table that does not exist yet is first built from ``bank_accounts``. Only partitions with a
-    match are rewritten, and a run that follows a stop completes the erasure.
+    Only partitions with a match are rewritten, and a run that follows a stop completes the erasure.
+    With ``path``, that holds even if the catalog has lost the table meanwhile.
     """
-    table = table or unique_name("accounts")
-    if not table_exists(spark, table):
-        original = load_table(spark, data_dir, "bank_accounts")
-        publish_table(original, table, path or new_work_folder(spark, "accounts"), ["ccy"])
-    accounts = PartitionedTable(spark, table)
+    accounts = PartitionedTable(spark, table, path)
     before = materialize(accounts.read().groupBy("ccy").agg(F.count("*").alias("before")), "counts")
-
-    requests = load_table(spark, data_dir, "erasure_requests")
     delete_keys(accounts, ACCOUNT_KEY, requested_keys(requests, ACCOUNT_KEY))
 
     remaining = accounts.read().select("ccy", F.col("balance").cast("decimal(28,0)"))
@@ -127,17 +143,6 @@ def erase_from_partitioned_accounts(
     )
 
 
-ERASED_PER_CURRENCY_SQL = f"""
-    SELECT nullif(ccy, '') AS ccy,
-           count(*) AS rows_before,
-           count(*) FILTER (erased) AS rows_erased,
-           count(*) FILTER (NOT erased) AS rows_after,
-           (sum(balance) FILTER (NOT erased))::DECIMAL(38,0) AS balance_after
-    FROM (SELECT *, coalesce(cpr IN ({sql.requested("cpr")}), false) AS erased FROM bank_accounts)
-    GROUP BY ALL
-"""
-
-
 def erasure_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return, per request, how many rows it removes and how many it narrowly misses.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeyard.runtime.workspace import new_work_folder
 from tradeyard.sinks.files import write_csv
-from tradeyard.sources.csv_files import CsvFormat, read_csv
+from tradeyard.sources.csv_files import read_csv
 from tradeyard.sources.synthetic import synthetic_accounts, synthetic_trades
 from tradeyard.sources.tables import load_table
 
@@ -41,4 +41,4 @@ def generate_accounts(
 
 def _write(rows: DataFrame, target: str) -> DataFrame:
     write_csv(rows, target)
-    return read_csv(rows.sparkSession, target, rows.schema, CsvFormat(multiline=False))
+    return read_csv(rows.sparkSession, target, rows.schema)

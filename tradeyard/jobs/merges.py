@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard import duckdb_sql as sql
-from tradeyard.catalog.entries import table_exists
 from tradeyard.feeds.counterparties import as_target
 from tradeyard.functions.casts import to_amount
 from tradeyard.functions.dates import utc_month
@@ -21,7 +20,7 @@ from tradeyard.runtime.workspace import new_work_folder
 from tradeyard.schemas import TABLE_SCHEMAS
 from tradeyard.sinks.files import append_load, write_parquet
 from tradeyard.sinks.partitions import PartitionedTable
-from tradeyard.sinks.tables import create_table
+from tradeyard.sinks.tables import create_table, restore_table
 from tradeyard.sinks.upserts import upsert_latest
 from tradeyard.sinks.versioned import VersionedTable
 from tradeyard.sources.tables import load_table
@@ -46,7 +45,7 @@ def upsert_trade_corrections(
         trim_to_null("ccy").alias("trade_ccy"),
         utc_month("delivered_at").alias("delivery_month"),
     ).where(F.col("guid").isNotNull())
-    if not table_exists(spark, table):
+    if not restore_table(spark, table, path):
         create_table(spark, table, versions.schema, path, ["trade_ccy", "delivery_month"])
     current = PartitionedTable(spark, table)
     run_together(

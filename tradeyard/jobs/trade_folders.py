@@ -3,52 +3,82 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard.errors import InvalidRequest
 from tradeyard.feeds.trades import FOLDER_MAPPING, read_trade_files
-from tradeyard.functions.casts import to_amount
+from tradeyard.functions.casts import to_amount, to_long
+from tradeyard.functions.names import require_columns
 from tradeyard.operators.checks import RowTally
 from tradeyard.operators.cleaning import clean_columns
+from tradeyard.operators.joins import lookup
 from tradeyard.operators.mapping import apply_mapping
+from tradeyard.plans.transforms import Frames, Transform, apply_transform, pick, unchanged
 from tradeyard.runtime import filesystem
+from tradeyard.runtime.session import run_together
 from tradeyard.runtime.workspace import new_work_folder
 from tradeyard.schemas import NUMBERED_LINE_SCHEMA, TRADE_FIELDS
 from tradeyard.sinks.files import part_of_file, write_csv, write_json_lines, write_parquet
 from tradeyard.sources.csv_files import read_csv, read_partitioned_csv
+from tradeyard.sources.csv_format import MULTILINE_CSV, STANDARD_CSV, CsvFormat
 from tradeyard.sources.json_files import read_lines
 from tradeyard.sources.tables import load_table
 
 DAY_FOLDERS = ("trade_date", "ccy")
 
 
+@dataclass(frozen=True)
+class OutputFolder:
+    """Where one named output of a transform goes, and the keys of its folder levels."""
+
+    name: str
+    target: str
+    keys: Sequence[str] = ()
+
+
 def trades_to_csv_folder(
-    spark: SparkSession, source: str, target: str, files: int = 10
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files: int = 10,
+    csv_format: CsvFormat = STANDARD_CSV,
+    transform: Transform = unchanged,
 ) -> DataFrame:
-    """Type the trade files, write them as evenly filled CSV files and return those, counted."""
+    """Type the trade files, write them as evenly filled CSV files and return those, counted.
+
+    A transform gets the typed lines as "trades", and its first output is written instead.
+    """
     filesystem.require_apart(spark, source, target)
-    trades = RowTally(apply_mapping(read_trade_files(spark, source), FOLDER_MAPPING))
+    trades = RowTally(_typed_lines(spark, source, csv_format, transform))
     write_csv(trades.rows, target, files=files)
-    written = read_csv(spark, target, trades.rows.schema)
+    written = read_csv(spark, target, trades.rows.schema, csv_format.standardised())
     trades.require(written.count(), "lines read and lines written")
     return written
 
 
 def trades_to_folders(
-    spark: SparkSession, source: str, target: str, keys: Sequence[str] = ("ccy",)
+    spark: SparkSession,
+    source: str,
+    target: str,
+    keys: Sequence[str] = ("ccy",),
+    csv_format: CsvFormat = STANDARD_CSV,
+    transform: Transform = unchanged,
 ) -> DataFrame:
     """Type the trade files, write them in one folder level per key and total each folder.
 
-    Keys are taken as they are, so padded values and impossible dates get folders of their own.
-    The totals are computed from the written files.
+    Keys are taken as they are, so padded values and impossible dates get folders of their own. A
+    transform may change that: it gets the typed lines as "trades", and its first output, which must
+    keep their numbers, is written instead. The totals are computed from the written files.
     """
     filesystem.require_apart(spark, source, target)
-    trades = apply_mapping(read_trade_files(spark, source), FOLDER_MAPPING)
+    trades = _typed_lines(spark, source, csv_format, transform)
     write_csv(trades, target, partition_by=keys)
     return (
-        read_partitioned_csv(spark, target, trades.schema)
+        read_partitioned_csv(spark, target, trades.schema, csv_format.standardised())
         .groupBy(*keys)
         .agg(
             F.count("*").alias("line_count"),
@@ -59,6 +89,46 @@ def trades_to_folders(
     )
 
 
+def split_by_known_counterparty(inputs: Frames) -> Frames:
+    """A transform that gives trades their counterparty's region, as "known", or else "unknown"."""
+    trades = clean_columns(pick(inputs, "trades"), codes=["ccy"]).drop("guid", "trader_id")
+    regions = pick(inputs, "counterparties").select("cpty_id", F.struct("region").alias("firm"))
+    joined = lookup(trades, regions, "cpty_id")
+    is_known = F.col("firm").isNotNull()
+    parts = {"known": joined.where(is_known), "unknown": joined.where(~is_known)}
+    return {name: rows.select(*trades.columns, "firm.region") for name, rows in parts.items()}
+
+
+def transform_trades_to_named_folders(
+    spark: SparkSession,
+    source: str,
+    counterparties: DataFrame,
+    outputs: Sequence[OutputFolder],
+    transform: Transform = split_by_known_counterparty,
+    csv_format: CsvFormat = STANDARD_CSV,
+) -> None:
+    """Write each listed output of a transform as headed CSV files, in a layout of its own.
+
+    The transform gets "counterparties" and "trades", whose amount and counterparty id are typed.
+    Nothing is written if an output or a key is listed that it does not give.
+    """
+    filesystem.require_apart(spark, source, *[output.target for output in outputs])
+    lines = read_trade_files(spark, source, csv_format)
+    trades = lines.withColumns({"amount": to_amount("amount"), "cpty_id": to_long("cpty_id")})
+    results = apply_transform(transform, {"trades": trades, "counterparties": counterparties})
+    for output in outputs:
+        require_columns(pick(results, output.name), output.keys)
+    writes = [partial(write_csv, results[to.name], to.target, partition_by=to.keys) for to in outputs]
+    run_together(spark, *writes)
+
+
+def _typed_lines(
+    spark: SparkSession, source: str, csv_format: CsvFormat, transform: Transform
+) -> DataFrame:
+    trades = apply_mapping(read_trade_files(spark, source, csv_format), FOLDER_MAPPING)
+    return pick(apply_transform(transform, {"trades": trades}))
+
+
 def store_trades_by_day(spark: SparkSession, data_dir: str, target: str) -> None:
     """Store the raw feed in folders by trimmed date and currency, for ``read_trade_day``."""
     lines = load_table(spark, data_dir, "fx_trades").select("line_id", *TRADE_FIELDS)
@@ -70,7 +140,7 @@ def read_trade_day(
 ) -> DataFrame:
     """Fetch one day's amounts, in all currencies or in one, by going straight to its folder."""
     wanted = {"trade_date": trade_date} | ({} if ccy is None else {"ccy": ccy})
-    lines = read_partitioned_csv(spark, source, NUMBERED_LINE_SCHEMA, only=wanted)
+    lines = read_partitioned_csv(spark, source, NUMBERED_LINE_SCHEMA, MULTILINE_CSV, only=wanted)
     return lines.select("line_id", *DAY_FOLDERS, to_amount("amount").alias("amount"))
 
 

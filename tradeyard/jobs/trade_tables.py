@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard import duckdb_sql as sql
-from tradeyard.catalog.entries import declare_partitions, read_table, table_exists
+from tradeyard.catalog.entries import declare_partitions, read_table
 from tradeyard.errors import InvalidRequest
 from tradeyard.feeds.trades import PUBLISHING_MAPPING, read_trade_files, typed_trades
 from tradeyard.functions.casts import to_amount
@@ -19,17 +19,26 @@ from tradeyard.operators.checks import require_no_rows
 from tradeyard.operators.mapping import apply_mapping
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.workspace import new_work_folder, unique_name
-from tradeyard.schemas import LISTED_CURRENCIES
+from tradeyard.schemas import LISTED_CURRENCIES, TABLE_SCHEMAS
 from tradeyard.sinks.files import write_parquet
 from tradeyard.sinks.partitions import PartitionedTable
-from tradeyard.sinks.tables import append_with_identity, publish_table, replace_table
+from tradeyard.sinks.tables import (
+    append_with_identity,
+    create_table,
+    publish_table,
+    replace_table,
+    restore_table,
+)
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 from tradeyard.sources.tables import load_table
 
 
-def publish_trades_table(spark: SparkSession, source: str, table: str, path: str) -> DataFrame:
+def publish_trades_table(
+    spark: SparkSession, source: str, table: str, path: str, csv_format: CsvFormat = STANDARD_CSV
+) -> DataFrame:
     """Append the trade files to a Parquet table partitioned by currency, and return the table."""
     filesystem.require_apart(spark, source, path)
-    trades = apply_mapping(read_trade_files(spark, source), PUBLISHING_MAPPING)
+    trades = apply_mapping(read_trade_files(spark, source, csv_format), PUBLISHING_MAPPING)
     return publish_table(trades, table, path, ["ccy"]).select(*trades.columns)
 
 
@@ -76,28 +85,23 @@ ROUTED_TRADES_SQL = f"""
 """
 
 
+def publish_monthly_trades(spark: SparkSession, trades: DataFrame, table: str, path: str) -> None:
+    """Append the dates and amounts of typed trades to a table that is partitioned by month."""
+    publish_table(_by_month(trades), table, path, ["trade_month"])
+
+
 def backfill_trade_month(
-    spark: SparkSession,
-    data_dir: str,
-    month: str = "2021-06",
-    table: str | None = None,
-    path: str | None = None,
+    spark: SparkSession, lines: DataFrame, month: str, table: str, path: str | None = None
 ) -> DataFrame:
     """Replace one month of a monthly trade table with the feed's lines, and total every month.
 
-    A table that does not exist yet is first built from the booked trades. Other months' files are
-    not touched, and the month keeps its old rows if the new ones cannot be written.
+    Other months' files are not touched, and the month keeps its old rows if the new ones cannot be
+    written. With ``path``, a table that the catalog has lost is found again.
     """
     if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
         raise InvalidRequest(f"a month is written yyyy-MM, unlike {month!r}")
-    columns = ("trade_date", "trade_amount", utc_month("trade_date").alias("trade_month"))
-    table = table or unique_name("monthly_trades")
-    if not table_exists(spark, table):
-        booked = load_table(spark, data_dir, "booked_trades").select(*columns)
-        publish_table(booked, table, path or new_work_folder(spark, "months"), ["trade_month"])
-
-    feed = typed_trades(load_table(spark, data_dir, "fx_trades")).select(*columns)
-    months = PartitionedTable(spark, table)
+    feed = _by_month(typed_trades(lines))
+    months = PartitionedTable(spark, table, path)
     months.replace_partitions([(month,)], feed.where(F.col("trade_month") == month))
     return (
         months.read()
@@ -106,47 +110,20 @@ def backfill_trade_month(
     )
 
 
-BACKFILLED_MONTHS_SQL = f"""
-    WITH booked AS (
-        SELECT strftime({sql.utc("trade_date")}, '%Y-%m') AS trade_month, trade_amount
-        FROM booked_trades
-    ),
-    feed AS (
-        SELECT strftime({sql.day("trade_date")}, '%Y-%m') AS trade_month, {sql.amount("amount")}
-        FROM fx_trades
-    )
-    SELECT trade_month, count(*) AS trade_count, {sql.total("trade_amount")} AS sum_trade_amount
-    FROM (
-        SELECT * FROM booked WHERE trade_month IS DISTINCT FROM '2021-06'
-        UNION ALL
-        SELECT * FROM feed WHERE trade_month = '2021-06'
-    )
-    GROUP BY trade_month
-"""
-
-
 def append_trades_with_identity(
-    spark: SparkSession, data_dir: str, table: str | None = None, path: str | None = None
+    spark: SparkSession, lines: DataFrame, table: str, path: str | None = None
 ) -> DataFrame:
-    """Append the feed to a file-based trade table under keys that continue its own.
+    """Append feed lines to a file-based trade table under keys that continue its own.
 
-    A table that does not exist yet is first declared and filled with the booked trades. Keys
-    follow the feed's reading order; trader and counterparty are not passed on.
+    Keys follow the order of ``line_id``; trader and counterparty are not passed on. With ``path``,
+    a table that the catalog has lost is found again, and one that never existed is declared.
     """
-    table = table or unique_name("keyed_trades")
-    if not table_exists(spark, table):
-        booked = load_table(spark, data_dir, "booked_trades")
-        publish_table(booked, table, path or new_work_folder(spark, "keyed_trades"))
-    feed = typed_trades(load_table(spark, data_dir, "fx_trades"), "line_id")
+    if path is not None and not restore_table(spark, table, path):
+        create_table(spark, table, TABLE_SCHEMAS["booked_trades"], path)
+    feed = typed_trades(lines, "line_id")
     append_with_identity(feed.drop("trader_id", "counterparty_id"), table, "trade_id", ["line_id"])
     return read_table(spark, table)
 
 
-TRADES_WITH_NEW_KEYS_SQL = f"""
-    SELECT * REPLACE ({sql.utc("trade_date")} AS trade_date) FROM booked_trades
-    UNION ALL
-    SELECT (SELECT coalesce(max(trade_id), 0) FROM booked_trades)
-               + row_number() OVER (ORDER BY line_id),
-           trade_type, trade_amount, trade_ccy, trade_date, NULL, NULL
-    FROM (SELECT line_id, {sql.TYPED_TRADE} FROM fx_trades)
-"""
+def _by_month(trades: DataFrame) -> DataFrame:
+    return trades.select("trade_date", "trade_amount", utc_month("trade_date").alias("trade_month"))

@@ -15,7 +15,8 @@ from tradeyard.runtime.workspace import new_work_folder
 from tradeyard.schemas import WATCHLIST_CELLS
 from tradeyard.sinks.files import write_csv, write_parquet
 from tradeyard.sinks.versioned import VersionedTable
-from tradeyard.sources.csv_files import read_csv, read_headerless_csv
+from tradeyard.sources.csv_files import PLACE, read_csv, read_headerless_csv
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 from tradeyard.sources.line_numbers import numbered_lines
 from tradeyard.sources.tables import load_table
 
@@ -58,17 +59,23 @@ FILLED_RECORDS_SQL = f"""
 
 
 def fill_blank_cells(
-    spark: SparkSession, source: str, target: str, width: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    width: int | None = None,
+    csv_format: CsvFormat = STANDARD_CSV,
 ) -> DataFrame:
     """Copy headerless CSV files with each blank cell filled from above, and return the copy.
 
     Files count in the order of their paths. The copy has a header and starts each line with its
-    ``row_no``; its files, taken by name, are in the order of the source.
+    ``row_no``; its files, taken by name, are in the order of the source. A line with more than
+    ``width`` cells fails the job; by default the copy is as wide as the widest line.
     """
     filesystem.require_apart(spark, source, target)
-    with numbered_lines(read_headerless_csv(spark, source, width)) as lines:
+    cells = read_headerless_csv(spark, source, width, csv_format, extra=[PLACE])
+    with numbered_lines(cells) as lines:
         write_csv(forward_fill(lines, ["row_no"]), target)
-    return read_csv(spark, target, lines.schema)
+    return read_csv(spark, target, lines.schema, csv_format.standardised())
 
 
 def assemble_watchlist_records(

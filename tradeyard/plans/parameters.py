@@ -7,6 +7,7 @@ Parameter type                Plain value
 ``Database``                  the path of a JSON file with its fields, so that no password shows
                               in a process list or a plan
 ``CsvFormat``, ``Inbox``      an object with its fields
+a list of ``Delivery`` etc.   an array of such objects
 ``ItemStore``, ``Transform``  ``package.module:name`` of the caller's own object
 ============================  ==================================================================
 """
@@ -15,10 +16,10 @@ from __future__ import annotations
 
 import json
 import pkgutil
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from types import NoneType, UnionType
-from typing import Any, get_args, get_type_hints
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,8 @@ def _resolve(spark: SparkSession, wanted: Any, value: Any) -> Any:
         return spark.read.parquet(value)
     if wanted in (ItemStore, Transform):
         return pkgutil.resolve_name(value)
+    if get_origin(wanted) is Sequence and is_dataclass(get_args(wanted)[0]):
+        return [_resolve(spark, get_args(wanted)[0], item) for item in value]
     if not is_dataclass(wanted):
         return value
     fields = json.loads(filesystem.read_text(spark, value)) if wanted is Database else value

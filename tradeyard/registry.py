@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tradeyard.catalog import csv_datasets, database_tables, item_exports
+from tradeyard.catalog import csv_datasets, database_tables, json_datasets
 from tradeyard.feeds.trades import read_json_trades
 from tradeyard.jobs import (
     amount_reports,
@@ -11,8 +11,10 @@ from tradeyard.jobs import (
     currency_report,
     customers,
     database_loads,
+    deliveries,
     erasure,
     generators,
+    history,
     layout_timings,
     merges,
     quotes,
@@ -32,6 +34,7 @@ from tradeyard.reports import (
     daily_prices,
     feed_profile,
     job_timings,
+    screening,
     trade_feed,
     trade_keys,
     watchlist_network,
@@ -44,7 +47,9 @@ _FUNCTIONS = (
     database_loads.load_trades_to_catalog_table,
     database_loads.load_trades_to_key_value,
     database_loads.load_cars_to_database,
+    deliveries.load_mixed_csv_deliveries,
     table_copies.copy_table,
+    table_copies.replicate_tables_by_bookmark,
     table_copies.copy_trade_table,
     table_copies.reload_counterparties,
     table_copies.load_new_counterparties,
@@ -62,6 +67,7 @@ _FUNCTIONS = (
     # Layout
     trade_folders.trades_to_csv_folder,
     trade_folders.trades_to_folders,
+    trade_folders.transform_trades_to_named_folders,
     trade_folders.store_trades_by_day,
     trade_folders.read_trade_day,
     trade_folders.trades_to_json_lines,
@@ -74,22 +80,26 @@ _FUNCTIONS = (
     # Catalog tables
     csv_datasets.discover_csv_datasets,
     database_tables.discover_database_tables,
-    item_exports.discover_item_schema,
+    json_datasets.discover_item_schema,
+    json_datasets.discover_json_datasets,
     trade_tables.publish_trades_table,
     trade_tables.publish_trade_load,
     trade_tables.route_trades_to_listed_currencies,
+    trade_tables.publish_monthly_trades,
     trade_tables.backfill_trade_month,
     trade_tables.append_trades_with_identity,
     bucketed_trades.bucket_trades_by_guid,
     bucketed_trades.bucket_sorted_trades,
     bucketed_trades.counterparty_exposure,
     merges.upsert_trade_corrections,
+    history.trade_version_history,
     merges.upsert_counterparties,
     merges.remove_double_loaded_trades,
     # Erasure
     erasure.erase_account_holders,
     erasure.erase_holders_at_positions,
     erasure.delete_trades_by_guid,
+    erasure.publish_accounts,
     erasure.erase_from_partitioned_accounts,
     erasure.erasure_audit,
     accounts.account_keys_at_positions,
@@ -101,6 +111,7 @@ _FUNCTIONS = (
     watchlist.apply_watchlist_changes,
     watchlist_network.watchlist_related_groups,
     watchlist_network.watchlist_distance_to_restricted,
+    screening.screen_customers_against_watchlist,
     # Synthetic data
     generators.generate_trade_files,
     generators.generate_account_files,

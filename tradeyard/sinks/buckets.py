@@ -12,7 +12,8 @@ from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, quoted_table, require_columns
 from tradeyard.runtime import filesystem
 from tradeyard.sinks.files import arrange
-from tradeyard.sinks.tables import require_vacant, writing_table
+from tradeyard.sinks.table_folders import writing_table
+from tradeyard.sinks.tables import require_vacant
 from tradeyard.sources.parquet_files import read_parquet
 
 # Reading a bucket of this many rows is quicker than any shuffle.

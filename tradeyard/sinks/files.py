@@ -19,7 +19,7 @@ from tradeyard.functions.names import column, require_columns
 from tradeyard.functions.text import folder_value
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import run_together, session_settings
-from tradeyard.sources.csv_files import STANDARD_CSV, CsvFormat
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 from tradeyard.sources.parquet_files import read_parquet
 
 LOAD_ID = "load_id"
@@ -73,7 +73,7 @@ def write_csv(
 ) -> None:
     """Write UTF-8 CSV files, each with its own header. Empty text will read back as null."""
     with _writer(rows, partition_by, files, mode) as writer:
-        writer.options(**csv_format.options()).csv(folder, timestampFormat=EXACT_TIMESTAMP)
+        writer.options(**csv_format.write_options()).csv(folder, timestampFormat=EXACT_TIMESTAMP)
 
 
 def write_parquet(

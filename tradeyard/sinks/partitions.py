@@ -1,42 +1,30 @@
-"""Replacing some partitions of a catalog table while all others stay untouched.
-
-Spark swaps a partition by deleting its folder and then moving the new one in. A stop between the
-two would lose the rows that the partition was meant to keep. So the new content is first written
-to a working copy and noted in a journal, from which the next run completes the swap.
-
-A table has one writer at a time.
-"""
+"""Replacing some partitions of a catalog table while all others stay untouched."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard.catalog.entries import describe_table, partition_clause, read_table
+from tradeyard.catalog.entries import describe_table, read_table
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, quoted_table
 from tradeyard.functions.text import folder_value
-from tradeyard.operators.mapping import align_to
-from tradeyard.runtime import filesystem
-from tradeyard.runtime.journal import Journal
-from tradeyard.sinks.files import MANY_SMALL_FOLDERS, arrange
-
-# A partition's key values as text, outermost first.
-Partition = tuple[str | None, ...]
-
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+from tradeyard.sinks.table_folders import Partition, TableFolder
 
 
 class PartitionedTable:
     """A partitioned file table in the catalog whose partitions can be rewritten safely.
 
-    Every use of it first completes a rewrite that was left unfinished.
+    Every use of it first completes a rewrite that was left unfinished. With ``path``, a table that
+    the catalog has lost is registered again from there.
     """
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, path: str | None = None) -> None:
+        if path is not None:
+            TableFolder(spark, name, path).recover()
         entry = describe_table(spark, name)
         if not entry.partition_by:
             raise InvalidRequest(f"the table {name} is not partitioned")
@@ -44,25 +32,16 @@ class PartitionedTable:
         self.location = entry.location
         self.partition_by = entry.partition_by
         self._spark = spark
-        self._has_fixed_mode = "partitionoverwritemode" in map(str.lower, entry.options)
-        # Spark's readers skip folders that start with an underscore.
-        self._working_copy = filesystem.join(entry.location, "_working_copy")
-        self._journal = Journal(spark, filesystem.join(entry.location, "_rewrites"))
-
-    def finish_rewrite(self) -> None:
-        """Complete the swap that a stopped run left behind, if there is one."""
-        latest = self._journal.latest()
-        if latest and latest["state"] == "staged":
-            self._swap_in(latest["emptied"])
+        self._folder = TableFolder(spark, name, entry.location)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        self.finish_rewrite()
+        self._folder.recover()
         self._spark.catalog.refreshTable(quoted_table(self.name))
         return read_table(self._spark, self.name)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions to which ``rows`` belong."""
+        """The partitions to which ``rows`` belong; never more than the catalog is to hold."""
         keys = rows.select(*map(column, self.partition_by)).distinct()
         return {tuple(values) for (values,) in keys.select(self._partition_of_row()).collect()}
 
@@ -76,45 +55,9 @@ class PartitionedTable:
 
         ``rows`` may be computed from the table itself. If computing them fails, nothing changes.
         """
-        if self._has_fixed_mode:
-            raise InvalidRequest(f"the table {self.name} fixes its own partitionOverwriteMode")
-        if not partitions:
-            return
-        align_to(rows, self.read().schema).write.mode("overwrite").parquet(self._working_copy)
-        filled = self.partitions_of(self._staged_rows(self._spark))
-        if strays := filled.difference(partitions):
-            filesystem.remove_own_folder(self._spark, self._working_copy)
-            raise InvalidRequest(f"rows belong to partitions that are not replaced: {strays}")
-        emptied = list(set(partitions) - filled)
-        self._journal.append({"state": "staged", "emptied": emptied})
-        self._swap_in(emptied)
-        filesystem.remove_own_folder(self._spark, self._working_copy)
+        self._folder.recover()
+        if partitions:
+            self._folder.write(rows, self.partition_by, replacing=partitions)
 
     def _partition_of_row(self) -> Column:
         return F.array(*map(folder_value, self.partition_by))
-
-    def _staged_rows(self, session: SparkSession) -> DataFrame:
-        reader = session.read.schema(read_table(session, self.name).schema)
-        return reader.parquet(filesystem.literal_glob(self._working_copy))
-
-    def _swap_in(self, emptied: Sequence[Partition]) -> None:
-        """Copy the working copy over its partitions. Doing so again changes nothing."""
-        # In a session of its own, no other thread can turn this into a whole-table overwrite.
-        session = self._spark.newSession()
-        for setting, value in (self._spark.conf.getAll | MANY_SMALL_FOLDERS).items():
-            if setting.startswith("spark.sql.") and session.conf.isModifiable(setting):
-                session.conf.set(setting, value)
-        table = quoted_table(self.name)
-        staged = self._staged_rows(session)
-
-        session.conf.set(_OVERWRITE_MODE, "dynamic")
-        arrange(staged, self.partition_by).write.insertInto(table, overwrite=True)
-
-        session.conf.set(_OVERWRITE_MODE, "static")
-        staged.drop(*self.partition_by).limit(0).createTempView("nothing")
-        for partition in emptied:
-            clause = partition_clause(dict(zip(self.partition_by, partition)))
-            session.sql(f"INSERT OVERWRITE TABLE {table} {clause} TABLE nothing")
-
-        self._journal.append({"state": "done"})
-        self._spark.catalog.refreshTable(table)

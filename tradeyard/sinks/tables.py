@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +22,14 @@ from tradeyard.operators.checks import require_unique
 from tradeyard.operators.mapping import align_to
 from tradeyard.operators.ordered import with_ordinal
 from tradeyard.runtime import filesystem
-from tradeyard.runtime.session import session_settings
+from tradeyard.runtime.journal import Journal
 from tradeyard.schemas import Schema, as_struct
-from tradeyard.sinks.files import MANY_SMALL_FOLDERS, arrange, own_attempt, write_parquet
-from tradeyard.sinks.partitions import PartitionedTable
+from tradeyard.sinks.files import arrange, write_parquet
+from tradeyard.sinks.table_folders import RECORDS, TableFolder, writing_table
+from tradeyard.sources.listing import source_id
 from tradeyard.sources.parquet_files import no_rows
 
 
-def writing_table(spark: SparkSession) -> AbstractContextManager[None]:
-    """Apply the settings for a write to a catalog table; overwriting then means the whole table.
-
-    They cannot be options of the write, because those would be stored with the table.
-    """
-    whole_table = {"spark.sql.sources.partitionOverwriteMode": "static"}
-    return session_settings(spark, whole_table | MANY_SMALL_FOLDERS | own_attempt())
-
-
 def require_vacant(spark: SparkSession, name: str, path: str) -> None:
     """Refuse a name that is taken and a path that holds data."""
     if table_exists(spark, name):
@@ -54,6 +45,7 @@ def create_table(
     require_vacant(spark, name, path)
     require_columns(no_rows(spark, schema), partition_by)
     register_files(spark, name, path, "parquet", as_struct(schema), partition_by)
+    TableFolder(spark, name, path).remember(as_struct(schema), partition_by)
 
 
 def replace_table(
@@ -63,23 +55,43 @@ def replace_table(
     spark = rows.sparkSession
     forget_table(spark, name)
     write_parquet(rows, path, partition_by=partition_by, mode="overwrite")
+    TableFolder(spark, name, path).remember(rows.schema, partition_by)
     register_files(spark, name, path, "parquet", rows.schema, partition_by)
     return read_table(spark, name)
 
 
-def insert_by_name(rows: DataFrame, name: str, *, replace: bool = False) -> None:
+def restore_table(spark: SparkSession, name: str, path: str) -> bool:
+    """Bring back a table that was made at ``path``, if the catalog lacks it; tell if it exists."""
+    if not table_exists(spark, name):
+        TableFolder(spark, name, path).recover()
+    return table_exists(spark, name)
+
+
+def has_load(spark: SparkSession, name: str, load_id: str) -> bool:
+    """Tell whether rows were inserted under this id, after completing any that were stopped."""
+    folder = TableFolder(spark, name, describe_table(spark, name).location)
+    folder.recover()
+    return folder.has_load(load_id)
+
+
+def insert_by_name(
+    rows: DataFrame, name: str, *, replace: bool = False, load_id: str | None = None
+) -> None:
     """Add rows to a table, matching columns by name and leaving the others null.
 
-    With ``replace`` the table loses its earlier rows but keeps its definition.
+    With ``replace`` the table loses its earlier rows but keeps its definition. Otherwise all rows
+    arrive or none, and ``load_id`` is recorded with them.
     """
     spark = rows.sparkSession
-    partition_by = describe_table(spark, name).partition_by
-    if partition_by:
-        # Completed later, a stopped rewrite would wipe these rows out again.
-        PartitionedTable(spark, name).finish_rewrite()
-    writer = arrange(align_to(rows, read_table(spark, name).schema), partition_by).write
-    with writing_table(spark):
-        writer.insertInto(quoted_table(name), overwrite=replace)
+    entry = describe_table(spark, name)
+    folder = TableFolder(spark, name, entry.location)
+    folder.recover()
+    if replace:
+        writer = arrange(align_to(rows, read_table(spark, name).schema), entry.partition_by).write
+        with writing_table(spark):
+            writer.insertInto(quoted_table(name), overwrite=True)
+    else:
+        folder.write(rows, entry.partition_by, load_id=load_id)
 
 
 def publish_table(
@@ -88,17 +100,23 @@ def publish_table(
     """Append ``rows`` to a table, creating it or adding new columns as needed, and return it.
 
     Earlier files are not touched and read as null in the new columns. A load that would change a
-    column's type, the partitioning or the table's place is refused.
+    column's type, the partitioning or the table's place is refused. If a call was stopped, the next
+    one with rows from the same files completes it instead of appending them again, even when the
+    catalog has lost the table meanwhile.
     """
     spark = rows.sparkSession
-    if table_exists(spark, name):
+    folder = TableFolder(spark, name, path)
+    if restore_table(spark, name, path):
         _evolve(spark, name, path, rows.schema, partition_by)
-        insert_by_name(rows, name)
+        folder.recover()
     else:
         require_vacant(spark, name, path)
-        # Registering comes last, so that a failed write leaves no empty table behind.
-        write_parquet(rows, path, partition_by=partition_by, mode="append")
-        register_files(spark, name, path, "parquet", rows.schema, partition_by)
+    source = source_id(rows)
+    finished = Journal(spark, filesystem.join(path, RECORDS, "sources", source))
+    number = (finished.latest() or {"loads": 0})["loads"] + 1
+    if not folder.has_load(f"{source}-{number}"):
+        folder.write(rows, partition_by, load_id=f"{source}-{number}")
+    finished.append({"loads": number})
     return read_table(spark, name)
 
 

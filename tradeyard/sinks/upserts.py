@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeyard.errors import DataCheckFailed
+from tradeyard.functions.names import column
 from tradeyard.operators.aggregate import latest_per_key
-from tradeyard.operators.erasure import matches_per_key, without_keys
+from tradeyard.operators.erasure import count_matches, matches_per_key, without_keys
 from tradeyard.operators.joins import narrow_to
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.workspace import stored
 from tradeyard.sinks.partitions import PartitionedTable
+from tradeyard.sinks.table_folders import WORKING_COPY
 from tradeyard.sinks.tables import insert_by_name
 
-log = logging.getLogger(__name__)
+KEY_SHARD = "key_shard"
+
+_UNFINISHED_WRITES = f"{{_temporary,.spark-staging-*,{WORKING_COPY}}}"
 
 
 def upsert_latest(
@@ -45,10 +51,38 @@ def upsert_latest(
         insert_by_name(changes.where(is_new).drop("_home"), table.name)
 
 
+def with_key_shard(rows: DataFrame, key: str, shards: int = 16) -> DataFrame:
+    """Add ``KEY_SHARD``, by which a table should be partitioned last if keys are to be erased from it.
+
+    One key then concerns only one of the ``shards`` parts of a partition. Choose their number so
+    that a part of the largest partition is a few files.
+    """
+    return rows.withColumn(KEY_SHARD, F.pmod(F.xxhash64(column(key)), F.lit(shards)).cast("int"))
+
+
 def delete_keys(table: PartitionedTable, key: str, keys: DataFrame) -> None:
-    """Remove every row whose ``key`` is one of ``keys``. No copy of such a row is ever written."""
+    """Remove every row whose ``key`` is one of ``keys``. No copy of such a row is ever written.
+
+    Killed writes may have left hidden files below the table, which are not this job's to remove.
+    The erasure fails for as long as one of them holds a requested key or cannot be read.
+    """
     matches = matches_per_key(table.read(), key, keys, per=table.partition_by)
     if touched := table.partitions_of(matches.where(F.col("rows") > 0)):
         table.replace_partitions(touched, without_keys(table.read_partitions(touched), key, keys))
-    for folder in filesystem.abandoned_writes(keys.sparkSession, table.location):
-        log.warning("a killed write left %s behind; remove it, as no erasure reaches it", folder)
+    for depth in range(len(table.partition_by) + 1):
+        pattern = "*=*/" * depth + _UNFINISHED_WRITES
+        for folder in filesystem.matching(keys.sparkSession, table.location, pattern):
+            if _may_hold_keys(folder, table, key, keys):
+                raise DataCheckFailed(f"a killed write may have left erased rows in {folder}; remove it")
+
+
+def _may_hold_keys(folder: str, table: PartitionedTable, key: str, keys: DataFrame) -> bool:
+    spark = keys.sparkSession
+    files = [filesystem.literal_glob(file) for file in filesystem.part_files_below(spark, folder)]
+    if not files or key in table.partition_by:
+        return bool(files)
+    rows = spark.read.schema(table.read().select(column(key)).schema).option("ignoreCorruptFiles", False)
+    try:
+        return count_matches(rows.parquet(*files), key, keys)[0] > 0
+    except (PySparkException, Py4JJavaError):
+        return True

@@ -1,93 +1,51 @@
-"""Reading CSV files exactly: padding, quotes and line breaks survive, and empty fields are null."""
+"""Reading CSV files exactly: padding, quotes and line breaks survive, and empty fields are null.
+
+A file gives the same rows whatever its size and whatever lies beside it. A record with broken
+quoting or the wrong number of fields is *misshapen*: it fails the job, or is handed to the caller,
+and is never cut to fit. Unless fields may hold line breaks, large files are split over many tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tradeyard.errors import InvalidRequest
-from tradeyard.functions.names import column, quoted
+from tradeyard.functions.evaluation import computed_once
+from tradeyard.functions.names import column
 from tradeyard.functions.text import blank_to_null
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import session_settings
-from tradeyard.schemas import Schema, as_struct, text_schema
+from tradeyard.schemas import Schema, as_struct
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
+from tradeyard.sources.first_lines import files_by_first_line
 from tradeyard.sources.parquet_files import no_rows
 
-MULTILINE_SETTING = "spark.tradeyard.csv.multiline"
-
-# A file of up to this size is read by one task without asking whether it could be split.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# Columns that a reader adds on request: the ``file`` and split ``start`` that a row comes from, and
+# the text of a misshapen record, whose fields are then null.
+PLACE = "_place"
+MISSHAPEN = "_misshapen"
 
-_MALFORMED = "_malformed_line"
+_RECORD, _FIELDS = "_record", "_fields"
+_MOST_LAYOUTS = 100
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# No line holds a carriage return, so with these Spark's reader gives each line as a single field.
+_UNSPLIT_LINES = {"sep": "\r", "quote": "\r", "escape": "\r", "enforceSchema": "false"}
 
 
-@dataclass(frozen=True)
-class CsvFormat:
-    """A CSV dialect; the default is RFC 4180 with a header.
+class _Layout(NamedTuple):
+    """Files that share a header line, and the names of their columns."""
 
-    Attributes:
-        multiline: whether fields may hold line breaks. Such files cannot be split, so each is
-            read by one task. ``None`` asks the session's ``MULTILINE_SETTING`` or else finds out,
-            which takes one plain text scan if any file is large.
-        strict: whether a line with the wrong number of fields, or a field that is not of its
-            column's type, fails the job. Otherwise what is missing or unreadable is null.
-    """
-
-    header: bool = True
-    separator: str = ","
-    quote: str = '"'
-    escape: str = '"'
-    multiline: bool | None = None
-    strict: bool = False
-
-    def options(self) -> dict[str, str]:
-        """The options for Spark's CSV reader and writer."""
-        return {
-            "header": str(self.header).lower(),
-            "sep": self.separator,
-            "quote": self.quote,
-            "escape": self.escape,
-            # By default NUL has this role, and so vanishes from quoted fields.
-            "charToEscapeQuoteEscaping": self.escape,
-            "multiLine": str(self.multiline is not False).lower(),
-            "encoding": "UTF-8",
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-        }
-
-    def in_session(self, spark: SparkSession) -> CsvFormat:
-        """Return this format with an open ``multiline`` taken from the session, if set there."""
-        setting = spark.conf.get(MULTILINE_SETTING, None)
-        if self.multiline is not None or setting is None:
-            return self
-        return replace(self, multiline=setting.lower() != "false")
-
-    def settled_for(self, spark: SparkSession, paths: Sequence[str]) -> CsvFormat:
-        """Return this format with ``multiline`` decided for the files below ``paths``."""
-        if (declared := self.in_session(spark)).multiline is not None:
-            return declared
-        lines = spark.read.text(_literal(paths), recursiveFileLookup=True)
-        # Spark answers a filter on file sizes from the listing, without opening the small files.
-        if lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():
-            return replace(self, multiline=True)
-        line = F.col("value")
-        if self.escape != self.quote:
-            for escaped in (self.escape, self.quote):
-                line = F.replace(line, F.lit(self.escape + escaped))
-        quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(self.quote)))
-        # A line with an odd number of quotes ends inside a quoted field.
-        return replace(self, multiline=lines.where(quotes % 2 == 1).count() > 0)
-
-
-STANDARD_CSV = CsvFormat()
-# For jobs that promise a faithful copy and must not pass over a damaged line.
-STRICT_CSV = CsvFormat(strict=True)
+    paths: Sequence[str]
+    header: str | None
+    names: Sequence[str]
 
 
 def read_csv(
@@ -97,18 +55,27 @@ def read_csv(
     csv_format: CsvFormat = STANDARD_CSV,
     *,
     types: Mapping[str, str] | None = None,
+    required: Sequence[str] = (),
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Read all files at or below ``paths``.
 
-    Without a schema, columns are named by the header, or ``c0``, ``c1`` and so on if there is
-    none, and are text unless listed in ``types``. A file whose header differs fails the job
-    instead of filling the wrong columns.
+    With a schema, every file must have exactly its columns. Without one, the columns are those of
+    all headers, matched by name and null where a file lacks them, or ``c0``, ``c1`` and so on if
+    there is no header. They are text unless listed in ``types``.
+
+    Args:
+        required: columns without which a file is refused; they are the columns if there is no file.
+        extra: any of ``PLACE`` and ``MISSHAPEN``. With the latter, such records do not fail the job.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    if schema is None:
-        names = _column_names(spark, _sample_file(spark, paths), csv_format)
-        schema = ", ".join(f"{quoted(name)} {(types or {}).get(name, 'string')}" for name in names)
-    return _read(spark, paths, schema, csv_format, recursiveFileLookup="true")
+    if schema is not None:
+        types = {field.name: field.dataType for field in as_struct(schema)}
+        layouts = [_declared_layout(spark, paths, list(types), csv_format)]
+    else:
+        layouts = _found_layouts(spark, paths, csv_format, required)
+    rows = _read(spark, layouts, [], csv_format, recursiveFileLookup="true")
+    return _checked(rows, types or {}, csv_format, extra)
 
 
 def read_partitioned_csv(
@@ -118,20 +85,33 @@ def read_partitioned_csv(
     csv_format: CsvFormat = STANDARD_CSV,
     *,
     only: Mapping[str, str | None] | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Read a dataset laid out in ``key=value`` folders, whose keys become columns.
 
     Without a schema everything is text, so a folder value such as 001 keeps its zeros. ``only``
     gives values for the outermost keys, in order; no other folder is then opened or even listed.
     """
-    if schema is None:
-        fields, keys = csv_layout(spark, folder, csv_format)
-        schema = text_schema([*fields, *keys])
     wanted = filesystem.partition_folder(folder, only or {})
-    if filesystem.exists(spark, folder) and not filesystem.exists(spark, wanted):
-        return no_rows(spark, schema)
-    rows = _read(spark, [wanted], schema, csv_format, basePath=folder)
-    return rows.select(*map(column, as_struct(schema).names))
+    is_absent = filesystem.exists(spark, folder) and not filesystem.exists(spark, wanted)
+    sample = None if is_absent else filesystem.any_data_file(spark, wanted)
+    if sample is None and schema is None and only:
+        return read_partitioned_csv(spark, folder, None, csv_format, extra=extra).limit(0)
+    if sample is None and schema is not None:
+        place = F.lit(None).cast("struct<file: string, start: bigint>")
+        added = {PLACE: place, MISSHAPEN: F.lit(None).cast("string")}
+        return no_rows(spark, schema).withColumns({name: added[name] for name in extra})
+
+    keys = _keys_above(spark, folder, sample) if sample else []
+    types = {field.name: field.dataType for field in as_struct(schema or StructType())}
+    if types:
+        fields = [name for name in types if name not in keys]
+        layouts = [_declared_layout(spark, [wanted], fields, csv_format)]
+    else:
+        layouts = _found_layouts(spark, [wanted], csv_format)
+    rows = _checked(_read(spark, layouts, keys, csv_format, basePath=folder), types, csv_format, extra)
+    names = list(types) or sorted(rows.drop(*extra).columns, key=lambda name: name in keys)
+    return rows.select(*map(column, [*names, *extra]))
 
 
 def read_headerless_csv(
@@ -139,61 +119,157 @@ def read_headerless_csv(
     paths: str | Sequence[str],
     width: int | None = None,
     csv_format: CsvFormat = STANDARD_CSV,
+    *,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Read positional text columns, with null for empty cells and markers such as N/A.
 
-    ``width`` is the number of columns; by default the first line decides.
+    A record may end early, but one with more than ``width`` cells is misshapen. By default the
+    widest record decides, which takes one more scan.
     """
-    schema = None if width is None else text_schema(f"c{position}" for position in range(width))
-    cells = read_csv(spark, paths, schema, replace(csv_format, header=False))
-    return cells.withColumns({name: blank_to_null(name) for name in cells.columns})
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    csv_format = replace(csv_format, header=False)
+    names = _positions(width or _widest_record(spark, paths, csv_format))
+    schema = StructType([StructField(name, StringType()) for name in names])
+    cells = read_csv(spark, paths, schema, csv_format, extra=extra)
+    return cells.withColumns({name: blank_to_null(name) for name in names})
 
 
-def csv_layout(
-    spark: SparkSession, folder: str, csv_format: CsvFormat = STANDARD_CSV
-) -> tuple[list[str], list[str]]:
-    """Return the names of a dataset's fields and of its folder keys, outermost first."""
-    sample = _sample_file(spark, [folder])
-    levels = sample.removeprefix(filesystem.qualified(spark, folder)).split("/")[:-1]
-    keys = [unquote(level.partition("=")[0]) for level in levels if "=" in level]
-    return _column_names(spark, sample, csv_format), keys
+def folder_keys(spark: SparkSession, folder: str) -> list[str]:
+    """Return the keys of a dataset's ``key=value`` folders, outermost first."""
+    sample = filesystem.any_data_file(spark, folder)
+    return _keys_above(spark, folder, sample) if sample else []
 
 
-def _read(
-    spark: SparkSession, paths: list[str], schema: Schema, csv_format: CsvFormat, **options: str
+def column_lists(
+    spark: SparkSession, folder: str, csv_format: CsvFormat = STANDARD_CSV
+) -> set[tuple[str, ...]]:
+    """Return the different lists of columns that the files below ``folder`` have."""
+    return {tuple(layout.names) for layout in _found_layouts(spark, [folder], csv_format)}
+
+
+def _keys_above(spark: SparkSession, folder: str, file: str) -> list[str]:
+    levels = file.removeprefix(filesystem.qualified(spark, folder)).split("/")[:-1]
+    return [unquote(level.partition("=")[0]) for level in levels if "=" in level]
+
+
+def _declared_layout(
+    spark: SparkSession, paths: list[str], names: list[str], csv_format: CsvFormat
+) -> _Layout:
+    """Check one header against the names here; the scan checks all others against that one."""
+    samples = [sample for path in paths if (sample := filesystem.any_data_file(spark, path))]
+    header = filesystem.first_line(spark, samples[0]) if samples and csv_format.header else None
+    found = names if header is None else csv_format.column_names(header)
+    if list(map(str.lower, found)) != list(map(str.lower, names)):
+        raise InvalidRequest(f"the header of {samples[0]} does not list the columns {names}")
+    return _Layout(paths, header, names)
+
+
+def _found_layouts(
+    spark: SparkSession, paths: list[str], csv_format: CsvFormat, required: Sequence[str] = ()
+) -> list[_Layout]:
+    if absent := [path for path in paths if not filesystem.exists(spark, path)]:
+        raise InvalidRequest(f"{absent[0]} does not exist")
+    if not csv_format.header:
+        return [_Layout(paths, None, _positions(_widest_record(spark, paths, csv_format)))]
+    groups = files_by_first_line(spark, paths)
+    if not groups and not required:
+        raise InvalidRequest(f"there is no file to take the columns from in {paths}")
+    if len(groups) > _MOST_LAYOUTS:
+        raise InvalidRequest(f"{len(groups)} different first lines cannot be headers of one dataset")
+    layouts = [
+        _Layout(files if len(groups) > 1 else paths, header, csv_format.column_names(header))
+        for header, files in groups.items()
+    ]
+    for layout in layouts:
+        if missing := [name for name in required if name not in layout.names]:
+            raise InvalidRequest(f"the header of {groups[layout.header][0]} lacks {missing}")
+    return sorted(layouts, key=lambda layout: -len(layout.names)) or [_Layout(paths, None, required)]
+
+
+def _positions(width: int) -> list[str]:
+    return [f"c{position}" for position in range(width)]
+
+
+def _widest_record(spark: SparkSession, paths: list[str], csv_format: CsvFormat) -> int:
+    records = _records(spark, _Layout(paths, None, ()), [], csv_format, recursiveFileLookup="true")
+    return records.agg(F.max(F.array_size(csv_format.fields(F.col(_RECORD))))).first()[0] or 1
+
+
+def _records(
+    spark: SparkSession, layout: _Layout, keys: list[str], csv_format: CsvFormat, **options: str
 ) -> DataFrame:
-    if csv_format.strict:
-        schema = StructType([*as_struct(schema), StructField(_MALFORMED, StringType())])
+    """Return the text of every record after the header, with its folder keys and its place."""
+    globs = [filesystem.literal_glob(path) for path in layout.paths]
+    # Spark compares each file's header with the schema, so the one column is named by that line.
+    name = _RECORD if csv_format.multiline else layout.header or _RECORD
+    schema = StructType([StructField(field, StringType()) for field in (name, *keys)])
+    reader = spark.read.schema(schema).options(**options)
     # By default every folder is listed by a task of its own, which takes longer than the listing.
     with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        reader = spark.read.options(**csv_format.settled_for(spark, paths).options(), **options)
-        rows = reader.csv(
-            _literal(paths), schema, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED
-        )
-    return _refuse_malformed(rows) if csv_format.strict else rows
+        if csv_format.multiline:
+            scan = reader.text(globs, wholetext=True)
+        else:
+            scan = reader.options(**_UNSPLIT_LINES).csv(globs, header=csv_format.header)
+
+    file, record = F.col("_metadata.file_path"), column(name)
+    place = F.struct(file.alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    others = [*map(column, keys), place.alias(PLACE)]
+    if not csv_format.multiline:
+        return scan.select(record.alias(_RECORD), *others)
+    records = scan.select(F.posexplode(csv_format.records(record)).alias("_no", _RECORD), *others)
+    if csv_format.header:
+        is_expected = F.col(_RECORD) == F.lit(layout.header)
+        is_data = F.when(F.col("_no") > 0, True).when(is_expected, False)
+        records = records.where(is_data.otherwise(_failure("another header in ")))
+    return records.drop("_no")
 
 
-def _refuse_malformed(rows: DataFrame) -> DataFrame:
-    # Spark's own FAILFAST mode would quote the line, and so put personal data into the logs.
-    failure = F.raise_error(F.concat(F.lit("malformed line in "), F.col("_metadata.file_path")))
-    first = rows.columns[0]
-    checked = F.when(F.col(_MALFORMED).isNull(), column(first)).otherwise(failure)
-    return rows.withColumn(first, checked).drop(_MALFORMED)
+def _read(
+    spark: SparkSession,
+    layouts: list[_Layout],
+    keys: list[str],
+    csv_format: CsvFormat,
+    **options: str,
+) -> DataFrame:
+    """Return the fields of all records as text, the folder keys, ``PLACE`` and ``MISSHAPEN``."""
+
+    def split(layout: _Layout) -> DataFrame:
+        records = _records(spark, layout, keys, csv_format, **options)
+        count, width = F.array_size(_FIELDS), len(layout.names)
+        fits = count == width if csv_format.header else count <= width
+        values = [
+            F.when(fits, csv_format.value(F.get(_FIELDS, position))).alias(name)
+            for position, name in enumerate(layout.names)
+        ]
+        misshapen = F.when(fits, None).otherwise(F.col(_RECORD)).alias(MISSHAPEN)
+        fields = records.withColumn(_FIELDS, computed_once(csv_format.fields(F.col(_RECORD))))
+        return fields.select(*values, *map(column, keys), PLACE, misshapen)
 
+    def together(some: DataFrame, others: DataFrame) -> DataFrame:
+        return some.unionByName(others, allowMissingColumns=True)
 
-def _literal(paths: Sequence[str]) -> list[str]:
-    return [filesystem.literal_glob(path) for path in paths]
+    return reduce(together, map(split, layouts))
 
 
-def _sample_file(spark: SparkSession, paths: Sequence[str]) -> str:
-    for path in paths:
-        if found := filesystem.any_data_file(spark, path):
-            return found
-    raise InvalidRequest(f"there is no file to take the columns from in {list(paths)}")
+def _checked(
+    rows: DataFrame, types: Mapping[str, DataType | str], csv_format: CsvFormat, extra: Sequence[str]
+) -> DataFrame:
+    """Type the fields, and fail on a damaged record whichever columns are used later."""
+    typed = {
+        name: column(name).try_cast(data_type)
+        for name, data_type in types.items()
+        if name in rows.columns and data_type != StringType()
+    }
+    faults = [] if MISSHAPEN in extra else [F.col(MISSHAPEN).isNotNull()]
+    if csv_format.strict:
+        faults += [column(name).isNotNull() & value.isNull() for name, value in typed.items()]
+    if faults:
+        is_damaged = reduce(lambda one, other: one | other, faults)
+        rows = rows.where(F.when(is_damaged, _failure("malformed line in ")).otherwise(True))
+    return rows.withColumns(typed).drop(*{PLACE, MISSHAPEN}.difference(extra))
 
 
-def _column_names(spark: SparkSession, file: str, csv_format: CsvFormat) -> list[str]:
-    # A header is one line, whereas the first record of a headerless file may span several.
-    options = replace(csv_format, multiline=not csv_format.header).options()
-    names = spark.read.options(**options).csv(_literal([file])).columns
-    return names if csv_format.header else [name.lstrip("_") for name in names]
+def _failure(problem: str) -> Column:
+    # The message names the file only, because a line may hold personal data.
+    return F.raise_error(F.concat(F.lit(problem), F.col(PLACE)["file"]))

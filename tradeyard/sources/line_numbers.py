@@ -12,24 +12,25 @@ from tradeyard.functions.names import column
 from tradeyard.operators.joins import lookup
 from tradeyard.operators.ordered import sum_so_far, with_running
 from tradeyard.runtime.workspace import stored
+from tradeyard.sources.csv_files import PLACE
 
 _SPLIT = ("_file", "_start")
 
 
 @contextmanager
 def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
-    """Provide the rows of a file reader with a leading, gapless ``row_no`` that starts at 0.
+    """Provide rows that were read with their ``PLACE``, with a leading, gapless ``row_no`` from 0.
 
     A task numbers the rows of each file split consecutively, so only the splits need to be put in
     order and no row is sorted. Those numbers depend on how this one scan was divided into tasks;
     its rows are therefore stored for the length of the ``with`` block.
     """
     places = {
-        "_file": F.col("_metadata.file_path"),
-        "_start": F.col("_metadata.file_block_start"),
+        "_file": F.col(PLACE)["file"],
+        "_start": F.col(PLACE)["start"],
         "_serial": F.monotonically_increasing_id(),
     }
-    with stored(scan.withColumns(places), "lines") as lines:
+    with stored(scan.withColumns(places).drop(PLACE), "lines") as lines:
         splits = lines.groupBy(*_SPLIT).agg(
             F.count("*").alias("size"), F.max("_serial").alias("last_serial")
         )
@@ -37,4 +38,5 @@ def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
         offset = F.col("end") - 1 - F.col("last_serial")
         with stored(ends.select(*_SPLIT, offset.alias("_offset")), "splits") as offsets:
             row_no = (F.col("_serial") + F.col("_offset")).alias("row_no")
-            yield lookup(lines, offsets, _SPLIT, "inner").select(row_no, *map(column, scan.columns))
+            fields = map(column, scan.drop(PLACE).columns)
+            yield lookup(lines, offsets, _SPLIT, "inner").select(row_no, *fields)

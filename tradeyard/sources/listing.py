@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", "length")
 
 
-def folder_of_file() -> Column:
-    """The folder of the file that a row comes from; select it directly from a file reader."""
-    return F.regexp_extract("_metadata.file_path", "^(.*)/", 1)
+def folder_of_file(path: Column | str = "_metadata.file_path") -> Column:
+    """The folder of a file; by default of the one that a file reader took the row from."""
+    return F.regexp_extract(path, "^(.*)/", 1)
+
+
+def source_id(rows: DataFrame) -> str:
+    """Name the files and columns that ``rows`` come from, so that a retried load is recognised."""
+    files = sorted(rows.inputFiles()) or [str(rows.semanticHash())]
+    return hashlib.sha256("\n".join([rows.schema.simpleString(), *files]).encode()).hexdigest()[:24]

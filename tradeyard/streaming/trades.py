@@ -15,8 +15,9 @@ from tradeyard.runtime.session import cached
 from tradeyard.schemas import NUMBERED_LINE_SCHEMA, TABLE_SCHEMAS, TRADE_FIELDS
 from tradeyard.sinks.files import append_load
 from tradeyard.sinks.versioned import VersionedTable
-from tradeyard.sources.csv_files import STANDARD_CSV, CsvFormat
-from tradeyard.sources.parquet_files import read_parquet
+from tradeyard.sources.csv_files import read_csv
+from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
+from tradeyard.sources.parquet_files import no_rows, read_parquet
 from tradeyard.streaming.inbox import Inbox
 
 LATE_AFTER_DAYS = 7
@@ -30,6 +31,8 @@ ENRICHED_TRADE_SCHEMA = (
     "short_name string, region string"
 )
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # State that grows with the feed belongs on disk, and each batch should upload only its changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,15 +48,22 @@ def stream_new_trade_files(
 ) -> DataFrame:
     """Append each new CSV file of numbered trade lines, typed, to Parquet folders by currency.
 
-    Files that are still to come cannot be checked for line breaks within fields, so one task
-    reads each. If a feed has none, say so in ``csv_format`` or the session, and files are split.
+    The stream tracks the files, and each batch of them is read exactly as a batch job would read
+    it. A misshapen record stops the job before anything of its batch is written.
     """
     filesystem.require_apart(spark, inbox.folder, target)
-    options = csv_format.in_session(spark).options() | {"enforceSchema": "false"}
-    lines = inbox.stream(spark, NUMBERED_LINE_SCHEMA, "csv", **options)
-    trades = typed_trades(lines, "line_id", "guid")
-    inbox.process(trades, lambda batch, load_id: append_load(batch, target, load_id, ["trade_ccy"]))
-    return read_parquet(spark, target, trades.schema)
+    declared = no_rows(spark, NUMBERED_LINE_SCHEMA)
+
+    def load(files: DataFrame, load_id: str) -> None:
+        # These are the paths that the stream itself holds for the batch.
+        if paths := [path for (path,) in files.collect()]:
+            options = {"types": {"line_id": "bigint"}, "required": declared.drop("guid").columns}
+            lines = read_csv(spark, paths, None, csv_format, **options)
+            complete = declared.unionByName(lines, allowMissingColumns=True)
+            append_load(typed_trades(complete, "line_id", "guid"), target, load_id, ["trade_ccy"])
+
+    inbox.process(inbox.stream(spark, _FILE_SCHEMA, "binaryFile").select("path"), load)
+    return read_parquet(spark, target, typed_trades(declared, "line_id", "guid").schema)
 
 
 def stream_distinct_trades(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
