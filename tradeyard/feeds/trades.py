@@ -12,7 +12,6 @@ from tradeyard.functions.json_values import json_object, value_text, with_marked
 from tradeyard.functions.text import has_content
 from tradeyard.operators.cleaning import clean_columns
 from tradeyard.operators.mapping import apply_mapping
-from tradeyard.runtime import filesystem
 from tradeyard.schemas import JSON_TRADE_FIELDS, LISTED_CURRENCIES, TRADE_FIELDS
 from tradeyard.sinks.database import TableDefinition
 from tradeyard.sources.csv_files import read_csv

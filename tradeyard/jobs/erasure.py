@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard import duckdb_sql as sql
 from tradeyard.catalog.entries import read_table
 from tradeyard.feeds.accounts import SPOT_CHECK_POSITIONS, read_account_files
 from tradeyard.feeds.erasure_requests import ACCOUNT_KEY, TRADE_KEY, requested_keys
