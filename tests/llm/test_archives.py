@@ -58,7 +58,8 @@ def records(spark, folder):
 
 
 def test_both_versions_convert_with_their_payloads_intact(spark, archives, target):
-    assert sorted(row.records for row in convert_arc_to_warc(spark, archives, target).collect()) == [3, 6]
+    summary = convert_arc_to_warc(spark, archives, target)
+    assert sorted(row.records for row in summary.collect()) == [3, 6]
     found = records(spark, target)
     assert sorted((r["url"], r["record_type"], r["payload"]) for r in found if r["url"]) == [
         ("dns:a.example", "resource", b"same"),

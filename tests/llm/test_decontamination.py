@@ -52,7 +52,8 @@ def plain_search(text, items, width=10):
 def search(spark, texts, items, **options):
     benchmark = frame(spark, "item_id bigint, text string", items)
     docs = numbered(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
-    return by_id(find_benchmark_passages(docs, benchmark, **options), "n_words", "hit_words", "items")
+    found = find_benchmark_passages(docs, benchmark, **options)
+    return by_id(found, "n_words", "hit_words", "items")
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200], ids=["one block", "several blocks"])
@@ -88,7 +89,8 @@ def test_the_shift_table_leaves_few_positions_to_compare():
 def test_the_report_matches_its_sql_without_a_shuffle(spark, sample_dir, tmp_path, tables):
     odd_dir = write_corpus(tmp_path, documents=enumerate(TEXTS), benchmark=ITEMS)
     data_dir = sample_dir if tables == "sample" else odd_dir
-    views = [f"CREATE VIEW {t} AS FROM '{data_dir}/{t}.parquet';" for t in ("documents", "benchmark")]
+    names = ("documents", "benchmark")
+    views = [f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet';" for name in names]
     report = benchmark_overlap(spark, data_dir)
     assert_matches_sql(report, "".join(views) + BENCHMARK_OVERLAP_SQL, data_dir)
     assert report.where("contaminated").count() > 0

@@ -85,5 +85,6 @@ def test_without_both_kinds_of_example_everything_is_kept(spark, examples):
 def test_the_labelled_sample_is_bounded_and_leaves_out_unclear_labels(spark):
     given = [(0, 1), (0, 1), (1, 1), (1, 0), (2, None), (None, 1), (3, 0), (4, 1)]
     docs, labels = numbered(spark, "abcdef"), frame(spark, "doc_id bigint, quality int", given)
-    assert sorted(rows_of(labelled_texts(docs, labels, "quality"))) == [("a", 1), ("d", 0), ("e", 1)]
+    examples = labelled_texts(docs, labels, "quality")
+    assert sorted(rows_of(examples)) == [("a", 1), ("d", 0), ("e", 1)]
     assert labelled_texts(docs, labels, "quality", most=2).count() == 2

@@ -69,7 +69,7 @@ def test_without_trusted_text_only_the_counts_decide(spark):
     assert not fit_log_ratios(numbered(spark, []), numbered(spark, ODD_TEXTS)).any()
 
 
-def test_the_report_drops_junk_and_keeps_clean_documents_that_it_was_not_fitted_on(spark, sample_dir):
+def test_the_report_drops_junk_and_keeps_clean_documents_that_were_not_trusted(spark, sample_dir):
     texts = stored_column(sample_dir, "documents", "text")
     labels = stored_column(sample_dir, "labels", "quality")
     rows = dict(zip(texts, by_id(quality_rule_verdicts(spark, sample_dir), *COUNTS, "kept")))

@@ -50,7 +50,8 @@ def test_groups_are_those_of_all_pairs(spark):
     texts = [*ODD_TEXTS, *(f"{prose(seed % 5, 900)} {prose(seed, seed)}" for seed in range(40))]
     prints = list(map(plain_fingerprint, texts))
     found = by_id(near_duplicate_groups(numbered(spark, texts)), "fingerprint", "component_id")
-    assert [(value % 2**64, first) for value, first in found] == list(zip(prints, plain_groups(prints)))
+    assert [value % 2**64 for value, _ in found] == prints
+    assert [first for _, first in found] == plain_groups(prints)
     assert len({first for _, first in found}) < len(set(prints))
 
 

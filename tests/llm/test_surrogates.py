@@ -49,7 +49,8 @@ def three_digit_codes(monkeypatch):
 def test_surrogates_keep_the_kind_and_format_and_pass_its_checks(spark):
     result = replace_personal_data(numbered(spark, [f"😀 ({one})." for one in FORMATS]), key="k")
     new = {}
-    for (old, (kind, form)), (text, kinds) in zip(FORMATS.items(), by_id(result, "text", "entity_kinds")):
+    rows = by_id(result, "text", "entity_kinds")
+    for (old, (kind, form)), (text, kinds) in zip(FORMATS.items(), rows):
         assert kinds == [kind] and old not in text and re.fullmatch(rf"😀 \({form}\)\.", text), text
         new[kind] = text[3:-2]
     assert ipaddress.ip_address(new["ipv4"]) and ipaddress.ip_address(new["ipv6"])
@@ -62,7 +63,7 @@ def test_surrogates_keep_the_kind_and_format_and_pass_its_checks(spark):
 def test_all_spellings_of_an_entity_corefer_and_names_keep_their_gender(spark):
     texts = [
         "Jo@Example.com|+1 (202) 555-0143|4111-1111-1111-1111|Anna Berg|Иван Смирнов|2001:db8::1",
-        "jo@example.com|202.555.0143|4111111111111111|Mr. Berg|Ольга Смирнова|2001:DB8:0:0:0:0:0:01",
+        "jo@example.com|202.555.0143|4111111111111111|Mr Berg|Ольга Смирнова|2001:DB8:0:0:0:0:0:01",
         "Peter Berg|Anna Lund",
     ]
     one, two, three = (text.split("|") for text in replaced(spark, texts))
@@ -78,7 +79,7 @@ def test_all_spellings_of_an_entity_corefer_and_names_keep_their_gender(spark):
 
 
 def test_texts_without_personal_data_stay_as_they_are(spark):
-    lookalikes = "4111111111111112 1.2.3.4.5 300.1.1.1 Version 2.0 on 2021-07-03 at 12:30:45 Anna sang"
+    lookalikes = "4111111111111112 1.2.3.4.5 300.1.1.1 Version 2.0 2021-07-03 12:30:45 Anna sang"
     texts = [*ODD_TEXTS, lookalikes, "GB00WEST12345698765432", "a." * 20_000, "1 " * 20_000]
     assert replaced(spark, texts) == texts
 

@@ -27,7 +27,7 @@ def test_disguises_are_folded_away(written, plain):
 
 
 def test_terms_match_whole_words_and_stems_outside_exceptions(spark):
-    lexicon = Lexicon({"scum": 4, "idiot*": 2, "go away": 1, "": 9}, ["pond scum", "idiot proof"], -1)
+    lexicon = Lexicon({"scum": 4, "idiot*": 2, "go away": 1, "": 9}, ["pond scum", "idiot proof"])
     cases = {
         "$CUM!": ["scum"],
         "scumble and pond-scum": [],
@@ -35,7 +35,8 @@ def test_terms_match_whole_words_and_stems_outside_exceptions(spark):
         "an idiot-proof plan, you 1diots": ["idiot*"],
         "go\naway": ["go away"],
     }
-    assert by_id(score_toxicity(numbered(spark, cases), lexicon), "matched_terms") == [*cases.values()]
+    scored = score_toxicity(numbered(spark, cases), lexicon)
+    assert by_id(scored, "matched_terms") == list(cases.values())
 
 
 def test_the_score_adds_up_weights_and_fades_with_length(spark):
@@ -68,7 +69,8 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, sample_dir,
     texts = stored_column(sample_dir, "documents", "text")
     labels = stored_column(sample_dir, "labels", "toxic")
     aside = {key for key in texts if zlib.crc32(str(key).encode()) % 5 == 0}
-    rows = dict(zip(texts, by_id(toxicity_scores(spark, sample_dir), "held_out", "predicted", "score")))
+    report = toxicity_scores(spark, sample_dir)
+    rows = dict(zip(texts, by_id(report, "held_out", "predicted", "score")))
     assert {key for key, row in rows.items() if row[0]} == aside
     found = {key for key in aside & set(labels) if rows[key][1]}
     toxic = {key for key in aside if labels.get(key)}

@@ -46,7 +46,7 @@ def convert_arc_to_warc(
     first_by: Column | None = None,
     compression_level: int = 4,
 ) -> DataFrame:
-    """Write a WARC file for each ARC file at or below ``source``; return ``source, target, records``.
+    """Write a WARC file for each ARC file below ``source``; return ``source, target, records``.
 
     The version block becomes a ``warcinfo`` record, an HTTP capture a ``response`` and any other a
     ``resource``. Of the HTTP captures with one payload, the first stays a response and the others
@@ -57,8 +57,8 @@ def convert_arc_to_warc(
 
     Args:
         revisit_from_bytes: smaller payloads are stored every time.
-        first_by: the order of captures, over the columns of ``CAPTURE_SCHEMA``; by default the time.
-            Nulls come last, and ties go by file and offset.
+        first_by: the order of captures, over the columns of ``CAPTURE_SCHEMA``; by default their
+            time. Nulls come last, and ties go by file and offset.
     """
     filesystem.require_apart(spark, source, target)
     root, folder = (filesystem.qualified(spark, path) for path in (source, target))
@@ -136,7 +136,7 @@ class _Conversion:
                     }
 
     def records(self, revisits: Iterator[dict[str, Any]]) -> Iterator[bytes]:
-        """Yield the WARC records; ``revisits`` is sorted by offset and ends with a row without one."""
+        """Yield the WARC records; ``revisits`` is sorted by offset and ends with a null one."""
         revisit, info_id = next(revisits), None
         with opened(self._path) as stream:
             for record in arc_records(stream):

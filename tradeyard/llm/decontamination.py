@@ -189,7 +189,9 @@ class _BenchmarkIndex:
 
         starts = {size: words.bounds[:-1][words.counts == size] for size in range(1, window_words)}
         starts[window_words] = words.window_starts(window_words)
-        self.windows = [_Windows(words, at, size, numbers) for size, at in starts.items() if len(at)]
+        self.windows = [
+            _Windows(words, places, size, numbers) for size, places in starts.items() if len(places)
+        ]
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, list[list[str]]]:
         """Return the word count, the hit positions and the item ids of each text."""

@@ -231,7 +231,7 @@ class Person(EntityType):
     def __init__(self, key: bytes, given_names: Mapping[tuple[str, str], str]) -> None:
         self._successors = {}
         for names in given_names.values():
-            order = sorted(names.split(), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+            order = sorted(names.split(), key=lambda one: hmac.digest(key, one.encode(), "sha256"))
             self._successors |= dict(zip(order, order[1:] + order[:1]))
         self._given = f"(?:(?:{'|'.join(sorted(self._successors))}) )"
         word = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?(?![\p{L}\p{N}@])"
@@ -283,7 +283,7 @@ def _digits(value: Column) -> Column:
 
 
 def _overlaid(mention: Column, surrogate: Column, replaced: str) -> Column:
-    """Put the surrogate's characters in place of the mention's last ones that match ``replaced``."""
+    """Put the surrogate in place of the mention's last characters that match ``replaced``."""
 
     def character(old: Column, place: Column) -> Column:
         from_end = F.regexp_count(F.substr(mention, place + 1), F.lit(replaced))

@@ -29,7 +29,7 @@ class Kind(IntEnum):
 
 
 class PieceModel:
-    """A merge-type (BPE) model. ``pieces`` holds ``(text, score, kind)`` in the order of the ids."""
+    """A merge-type (BPE) model. ``pieces`` holds ``(text, score, kind)`` for each id."""
 
     def __init__(self, content: bytes) -> None:
         self.content = content

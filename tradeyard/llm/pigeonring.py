@@ -72,7 +72,7 @@ class Ring:
         return min(self.size, 10)
 
     def close(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Return the places of the pairs that pass every chain from their start, and the full check."""
+        """Return the places of the pairs that pass all chains from their start and are close."""
         places = np.arange(len(differences))
         # The budget rises after every second segment, so the even lengths imply the odd ones.
         for length in range(2, self.size, 2):

@@ -40,7 +40,7 @@ _FIELDS = """
 def fit_log_ratios(
     trusted: DataFrame, raw: DataFrame, *, bucket_bits: int = BUCKET_BITS, text: str = "text"
 ) -> np.ndarray:
-    """Count all texts of both inputs and return the log ratio of each of ``2**bucket_bits`` buckets.
+    """Count all texts of both inputs and return the log ratios of ``2**bucket_bits`` buckets.
 
     Both multinomials get the same share of uniform smoothing, so a bucket that is too rare to show
     in the trusted text has a ratio near zero however large the raw corpus is. If either input has
@@ -71,13 +71,14 @@ def apply_quality_rules(
     that equal an earlier line; ``n_repeat_words``, the words in any eight-word window that the text
     has twice; ``log_ratio``; ``base_failed``, for too few or too many repeated words; and ``kept``.
 
-    A value that ties with its limit passes. A null or empty text has counts and a score of zero, and
-    so too few words. The verdict depends on the text alone, so repeated rows agree.
+    A value that ties with its limit passes. A null or empty text has counts and a score of zero,
+    and so too few words. The verdict depends on the text alone, so repeated rows agree.
     """
     shared = share(docs.sparkSession, log_ratios)
     measures = per_slice(lambda texts: _measure(texts, shared.value), _FIELDS, whole_text(text))
     words = F.col("n_words")
-    failed = (words < fewest_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * words)
+    is_repetitive = 100 * F.col("n_repeat_words") > most_repeated_percent * words
+    failed = (words < fewest_words) | is_repetitive
     kept = ~failed & (F.col("log_ratio") >= lowest_log_ratio)
     return with_fields(docs, measures).withColumns({"base_failed": failed, "kept": kept})
 

@@ -66,13 +66,13 @@ FROM split LEFT JOIN totals USING (n) WHERE NOT is_item
 
 
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit the quality classifier and apply it. Documents have no URL: a site is a source's language."""
+    """Fit and apply the quality classifier, with sources as hosts and languages as paths."""
     classifier = fit_document_classifier(labelled_texts(docs, labels, "quality"))
     return classify_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
 
 
 def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's evidence of quality, the priors of its site, the posterior and the verdict."""
+    """Each document's evidence of quality, its site's priors, the posterior and the verdict."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return with_quality(docs, labels).select(
         "doc_id", "evidence", "host_prior", "path_prior", F.col("quality").alias("score"), "kept"
@@ -80,7 +80,7 @@ def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts and the verdict of the quality rules; documents labelled good are the trusted text."""
+    """The counts and verdicts of the quality rules; documents labelled good are trusted."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     trusted = labelled_texts(docs, labels, "quality").where(F.col("label") == 1)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -133,7 +133,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the sure ones, and a list of them all."""
+    """Each document's secrets: counts and a digest of the sure ones, and a list of them all."""
 
     def of_kind(kind: str) -> Column:
         return _count(F.filter("spans", lambda span: span.kind == kind)).alias(f"n_{kind}")

@@ -52,7 +52,8 @@ def replace_personal_data(
     scheme = _Scheme(hashlib.sha256(secret.encode()).digest(), given_names)
     content = whole_text(text)
     with scratch_tables() as store:
-        entities = F.transform(scheme.entities(F.col("text")), lambda one: one.dropFields("mention"))
+        mentions = scheme.entities(F.col("text"))
+        entities = F.transform(mentions, lambda entity: entity.dropFields("mention"))
         found = docs.select(content.alias("text")).select(
             text_key("text").alias("key"), F.inline(F.array_distinct(entities))
         )
@@ -61,7 +62,8 @@ def replace_personal_data(
         if moved is None:
             return scheme.rewritten(docs, text, F.lit(None).cast("map<string, int>"))
         attempts = F.map_from_entries(F.collect_set(F.struct("digest", "attempt")))
-        per_text = lookup(found, moved, "digest", "inner").groupBy("key").agg(attempts.alias("moved"))
+        concerned = lookup(found, moved, "digest", "inner")
+        per_text = concerned.groupBy("key").agg(attempts.alias("moved"))
         per_text = materialize(per_text, "moved_entities")
 
     row, later = unused_name("key", docs), unused_name("attempts", docs)
@@ -74,7 +76,8 @@ def replace_personal_data(
         return with_attempts(docs)
     # One more search spares the texts without personal data the shuffle.
     mentions_any = content.rlike(scheme.pattern)
-    untouched = docs.where(~mentions_any).withColumn("entity_kinds", F.array().cast("array<string>"))
+    no_kinds = F.array().cast("array<string>")
+    untouched = docs.where(~mentions_any).withColumn("entity_kinds", no_kinds)
     return with_attempts(docs.where(mentions_any)).union(untouched)
 
 
@@ -107,7 +110,8 @@ class _Scheme:
                 lambda kind: described(mention, kind),
             )
 
-        return F.transform(F.regexp_extract_all(text, F.lit(self.pattern), 0), of_first_fitting_type)
+        mentions = F.regexp_extract_all(text, F.lit(self.pattern), 0)
+        return F.transform(mentions, of_first_fitting_type)
 
     def digest(self, kind: Column, identity: Column) -> Column:
         """What stands for an entity wherever it is shuffled or stored."""
@@ -129,7 +133,7 @@ class _Scheme:
         )
 
     def rewritten(self, docs: DataFrame, text: str, attempts: Column) -> DataFrame:
-        """Replace all mentions; ``attempts`` maps the digests of moved entities to their attempt."""
+        """Replace all mentions; ``attempts`` maps the digests of moved entities to a number."""
 
         def replacement(entity: Column) -> Column:
             mention = entity["mention"]
@@ -162,8 +166,8 @@ class _Scheme:
 def _moved_entities(entities: DataFrame, scheme: _Scheme, store: Store) -> DataFrame | None:
     """Return ``digest, attempt`` for the entities that cannot keep their first surrogate, if any.
 
-    In each attempt, the entities without a surrogate claim one. A claim fails if its value is a real
-    entity or was given out before, and of equal claims that of the smallest digest succeeds.
+    In each attempt, the entities without a surrogate claim one. A claim fails if its value is a
+    real entity or was given out before, and of equal claims that of the smallest digest succeeds.
     """
     entity = F.struct("digest", "kind", "shape")
     wish = scheme.digest(F.col("kind"), scheme.surrogate(entity, F.col("attempt")))

@@ -139,9 +139,10 @@ class _Matcher:
         self._automaton.make_automaton()
 
     def densities(self, folded: str) -> dict[int, float]:
-        """Count each term's matches outside the exception phrases, relative to the text's length."""
+        """Count each term's matches outside exception phrases, relative to the text's length."""
         found, excepted = [], []
-        for last, (number, size, letters) in self._automaton.iter(folded) if self._automaton else ():
+        matches = self._automaton.iter(folded) if self._automaton else ()
+        for last, (number, size, letters) in matches:
             start = last + 1 - size
             (excepted if number is None else found).append((start, start + letters, number))
         excepted.sort(key=lambda span: span[0])
@@ -193,13 +194,14 @@ def _folded_sample(examples: DataFrame, most: int) -> DataFrame:
         whole_text("text").alias("text"),
         (F.col("label") == 1).alias("toxic"),
     )
-    last_key = keyed.select("key").distinct().orderBy("key").limit(most).agg(F.max("key")).first()[0]
+    first_keys = keyed.select("key").distinct().orderBy("key").limit(most)
+    last_key = first_keys.agg(F.max("key")).first()[0]
     chosen = keyed.where(F.col("key") <= F.lit(last_key)).select("text", "toxic").distinct()
 
     def folded(texts: pa.Array) -> list[list[str]]:
         return [list(map(fold, texts.to_pylist()))]
 
-    return chosen.select(F.inline(F.array(per_slice(folded, "folded string", F.col("text")))), "toxic")
+    return with_fields(chosen, per_slice(folded, "folded string", F.col("text"))).drop("text")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,7 +94,9 @@ def _row(path: str, fields: dict[str, str], block: bytes) -> dict[str, Any]:
     headers, payload = split_http(block) if is_http else (b"", block)
     _verify(fields, "warc-block-digest", block)
     is_partial = "warc-truncated" in fields or "warc-segment-number" in fields
-    if fields.get("warc-type") != "revisit" and not is_partial and b"chunked" not in headers.lower():
+    # Writers disagree on whether the digest of a chunked payload covers its chunk marks.
+    is_chunked = b"chunked" in headers.lower()
+    if not (is_partial or is_chunked or fields.get("warc-type") == "revisit"):
         _verify(fields, "warc-payload-digest", payload)
     date = fields.get("warc-date")
     return {
