@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -15,6 +16,8 @@ from tradeyard.runtime.session import build_session, session_settings
 from tradeyard.runtime.workspace import unique_name
 from tradeyard.sources.database import Database
 
+QUICK_SUBPROCESSES = " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -26,6 +29,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # No result may depend on the session's time zone, so tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs spend their time on bookkeeping, and on starting chmod for Hadoop.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m" + QUICK_SUBPROCESSES
+        ),
+        "spark.driver.memory": "3g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     # Each task gets a second attempt, as it would on a cluster.
     session = build_session("tests", "local[*,2]", settings)

@@ -17,7 +17,7 @@ def test_a_late_line_takes_its_place_and_makes_a_repeat_a_version(spark, tmp_pat
     rejects = str(tmp_path / "rejects")
 
     def load(name):
-        lines = [(day, "f", at(f"2021-07-0{day}"), guid, None, sum_) for day, guid, sum_ in LOADS[name]]
+        lines = [(n, "f", at(f"2021-07-0{n}"), guid, None, size) for n, guid, size in LOADS[name]]
         rows = frame(spark, TABLE_SCHEMAS["fx_trades"], lines)
         return trade_version_history(spark, rows, name, table, target, rejects).drop("trade_ccy")
 

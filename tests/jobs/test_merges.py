@@ -52,7 +52,9 @@ def test_loads_may_come_in_any_order_and_again(spark, merge, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "rejects")).select("line_id"), [(4,)])
 
 
-def test_a_stopped_load_can_be_run_again_and_rewrites_only_what_changed(spark, merge, table, target):
+def test_a_stopped_load_can_be_run_again_and_rewrites_only_what_changed(
+    spark, merge, table, target
+):
     merge("early")
     unaffected = snapshot(Path(target, "trade_ccy=USD"))
     with stopped_at(TableFolder, "_complete"):

@@ -55,7 +55,8 @@ def test_a_backfill_changes_only_its_month_and_can_be_repeated(spark, table, tar
     booked = [{"trade_id": month, "trade_date": at(f"2021-0{month}-01")} for month in (5, 6, 7)]
     feed = [{"line_id": n, "trade_date": "30-06-2021", "amount": "2"} for n in range(3)]
     lines = frame(spark, TABLE_SCHEMAS["fx_trades"], feed)
-    publish_monthly_trades(spark, frame(spark, TABLE_SCHEMAS["booked_trades"], booked), table, target)
+    trades = frame(spark, TABLE_SCHEMAS["booked_trades"], booked)
+    publish_monthly_trades(spark, trades, table, target)
     first = rows_of(backfill_trade_month(spark, lines, "2021-06", table))
     may = snapshot(Path(target, "trade_month=2021-05"))
 

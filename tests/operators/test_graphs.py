@@ -61,7 +61,8 @@ def test_a_chain_too_long_for_one_task_at_first_is_searched_to_its_end(spark):
 
 def test_a_mesh_that_cannot_be_shortened_is_finished_by_joins(spark):
     band = [(node, node + step) for node in range(30) for step in range(1, 6) if node + step <= 30]
-    found = nearest_sources(frame(spark, "a long, b long", band), spark.range(1), task_links=2, join_levels=1)
+    links = frame(spark, "a long, b long", band)
+    found = nearest_sources(links, spark.range(1), task_links=2, join_levels=1)
     assert_rows(found, [(node, (node + 4) // 5, 0) for node in range(31)])
 
 

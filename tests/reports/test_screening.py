@@ -22,7 +22,8 @@ def test_close_pairs_are_those_of_all_pairs(spark):
         for _ in range(2)
     )
     texts = frame(spark, "part int, a string", [*left, (0, None), (None, "a")])
-    found = pairs_within_edits(texts, "a", frame(spark, "part int, b string", right), "b", ["part"], 2)
+    others = frame(spark, "part int, b string", right)
+    found = pairs_within_edits(texts, "a", others, "b", ["part"], 2)
     pairs = {(part, a, b, edits(a, b)) for part, a in left for other, b in right if part == other}
     assert_rows(found, [pair for pair in pairs if pair[3] <= 2])
 

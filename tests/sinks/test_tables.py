@@ -1,9 +1,17 @@
 import pytest
 
-from tests.support import assert_rows, data_files, failing, frame, leave_killed_write
+from tests.support import assert_rows, data_files, failing, frame, leave_killed_write, stopped_at
 from tradeyard.catalog.entries import forget_table, read_table, table_exists
 from tradeyard.errors import DataCheckFailed, InvalidRequest
-from tradeyard.sinks.tables import append_with_identity, create_table, insert_by_name, publish_table
+from tradeyard.sinks.files import write_parquet
+from tradeyard.sinks.table_folders import TableFolder
+from tradeyard.sinks.tables import (
+    append_with_identity,
+    create_table,
+    insert_by_name,
+    publish_table,
+    restore_table,
+)
 from tradeyard.sinks.versioned import VersionedTable
 
 SCHEMA = "id bigint, ccy string"
@@ -21,6 +29,16 @@ def test_a_declared_table_is_filled_by_name_and_outlives_its_entry(spark, table,
     assert not table_exists(spark, name)
     with pytest.raises(InvalidRequest, match="already holds data"):
         create_table(spark, name, SCHEMA, target)
+    assert restore_table(spark, name, target)
+    assert_rows(read_table(spark, name), [(2, None, "DKK")])
+
+
+def test_other_rows_of_the_same_files_are_no_retry(spark, tmp_path, table, target):
+    numbers = write_parquet(spark.range(4), str(tmp_path / "numbers"))
+    with stopped_at(TableFolder, "_complete"):
+        publish_table(numbers.where("id < 2"), table, target)
+    publish_table(numbers.where("id >= 2"), table, target)
+    assert_rows(publish_table(numbers.where("id < 2"), table, target), [(0,), (1,), (2,), (3,)])
 
 
 def test_a_later_load_adds_columns_and_partitions_but_touches_no_file(spark, table, target):

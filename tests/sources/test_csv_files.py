@@ -81,7 +81,9 @@ def test_a_missing_source_is_refused(spark, target):
 
 
 @both_modes
-@pytest.mark.parametrize("line", ["private", "private,1,2", '"private,1', 'private,"1', '"private"x,1'])
+@pytest.mark.parametrize(
+    "line", ["private", "private,1,2", '"private,1', 'private,"1', '"private"x,1']
+)
 def test_a_misshapen_record_fails_the_job_or_is_handed_over(spark, tmp_path, csv_format, line):
     # The damaged line is made up for the test.
     folder = write_files(tmp_path, {"damaged.csv": f'x,y\nfine,1\n{line}\nnext,2\n"last",3\n'})
@@ -102,7 +104,7 @@ def test_an_unreadable_value_is_null_unless_reading_is_strict(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("files_count_as_large")
-@pytest.mark.parametrize(("text", "is_split"), [('5" disk', True), ("a\nb", False), ("a\rb", False)])
+@pytest.mark.parametrize(("text", "is_split"), [('5" a', True), ("a\nb", False), ("a\rb", False)])
 def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, target, text, is_split):
     lines = [(str(number), text if number % 500 == 0 else "plain") for number in range(2000)]
     write_csv(frame(spark, "x string, y string", lines), target, files=1)

@@ -93,7 +93,7 @@ def _discover(
     text = (read_partitioned_csv if keys else read_csv)(spark, folder, None, csv_format)
     columns = infer_columns(text)
 
-    # Spark's typed CSV reader accepts fewer spellings, so a view converts the text as it was judged.
+    # Spark's typed CSV reader accepts fewer spellings, so a view converts the text as judged.
     raw = raw_table_name(table)
     options = csv_format.options() | ({} if keys else {"recursiveFileLookup": "true"})
     register_files(spark, raw, folder, "csv", text.schema, keys, options)

@@ -38,7 +38,9 @@ from tradeyard.sinks.files import write_parquet
 from tradeyard.sources.json_files import read_documents
 from tradeyard.sources.parquet_files import no_rows
 
-REPORT_SCHEMA = "dataset string, path string, data_type string, filled_count bigint, row_count bigint"
+REPORT_SCHEMA = (
+    "dataset string, path string, data_type string, filled_count bigint, row_count bigint"
+)
 # A dataset with more attribute paths than this uses its names as data, and is refused.
 MOST_PATHS = 100_000
 
@@ -79,7 +81,8 @@ def discover_json_datasets(
 
     def report(dataset: str, folder: str) -> DataFrame:
         files = read_documents(spark, folder).where(F.expr(json_records_sql("body")).isNull())
-        write_parquet(files.select("file_name"), filesystem.join(malformed, dataset), mode="overwrite")
+        listing = filesystem.join(malformed, dataset)
+        write_parquet(files.select("file_name"), listing, mode="overwrite")
         attributes = _discover(spark, folder, prefix + plain_name(dataset), whole_files=True)
         records = attributes.where(F.size("names") == 0).agg(F.sum("filled_count")).first()[0]
         row_count = F.lit(records).cast("bigint").alias("row_count")
@@ -90,13 +93,14 @@ def discover_json_datasets(
         for name in filesystem.subfolder_names(spark, root)
         if filesystem.any_data_file(spark, folder := filesystem.join(root, name))
     ]
-    return reduce(DataFrame.unionByName, run_together(spark, *reports), no_rows(spark, REPORT_SCHEMA))
+    empty = no_rows(spark, REPORT_SCHEMA)
+    return reduce(DataFrame.unionByName, run_together(spark, *reports), empty)
 
 
 def record_attributes(records: DataFrame) -> DataFrame:
     """Return ``names, kinds, filled_count`` for each attribute of the objects in ``record``.
 
-    Records with the same names and kinds of values have the same shape. Spark counts the records per
+    Records with the same names and kinds of values have the same shape. Spark counts them per
     shape, and only one example of each shape is then taken apart. No names stand for the record.
     """
     # A record that repeats a name may be refused by this parser, and is then a shape of its own.

@@ -25,4 +25,6 @@ def read_account_files(
 ) -> DataFrame:
     """Read headed account files with their columns in any order; a damaged line fails the job."""
     strict = replace(csv_format, strict=True)
-    return read_csv(spark, source, None, strict, types=NUMBER_COLUMNS, required=["cpr"], extra=extra)
+    return read_csv(
+        spark, source, None, strict, types=NUMBER_COLUMNS, required=["cpr"], extra=extra
+    )

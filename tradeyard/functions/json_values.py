@@ -7,7 +7,6 @@ and if one repeats within an object the last counts.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from tradeyard.functions.names import sql_text
 from tradeyard.schemas import text_schema
 
-_MARK = f"n{uuid.uuid4().hex[:11]}"
+# Arbitrary letters that no real value starts with.
+_MARK = "qz7v1xk9wj3n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Everything from the last number to the next, strings included, and then that number.
@@ -28,7 +28,7 @@ _BRACE_OPENING_A_STRING = r'"(?:\{|\\u007[bB])'
 
 
 def with_marked_numbers(text: Column) -> Column:
-    """Prepare a document for ``value_text`` and ``number_text``. A malformed one stays malformed."""
+    """Prepare a document for ``value_text`` and ``number_text``; a malformed one stays so."""
     return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
 
 

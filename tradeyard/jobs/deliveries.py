@@ -63,7 +63,7 @@ def _read(spark: SparkSession, delivery: Delivery) -> DataFrame:
     )
     is_rejected = F.col(MISSHAPEN).isNotNull()
     leading_field = F.substring_index(MISSHAPEN, delivery.separator, 1)
-    absent = {name: F.lit(None).cast("string") for name in TRADE_FIELDS if name not in lines.columns}
+    absent = dict.fromkeys(set(TRADE_FIELDS).difference(lines.columns), F.lit(None).cast("string"))
     return lines.withColumns(absent).select(
         F.lit(delivery.name).alias("delivery"),
         F.coalesce("line_id", leading_field).try_cast("bigint").alias("line_id"),

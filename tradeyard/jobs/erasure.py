@@ -110,7 +110,7 @@ def delete_trades_by_guid(
 def publish_accounts(
     spark: SparkSession, accounts: DataFrame, table: str, path: str, shards: int = 16
 ) -> DataFrame:
-    """Append accounts to a table that is laid out for erasure: by currency, then by holder's shard."""
+    """Append accounts to a table that is laid out for erasure: by currency, then by key shard."""
     sharded = with_key_shard(accounts, ACCOUNT_KEY, shards)
     publish_table(sharded, table, path, ["ccy", KEY_SHARD])
     return read_table(spark, table)

@@ -118,7 +118,10 @@ def transform_trades_to_named_folders(
     results = apply_transform(transform, {"trades": trades, "counterparties": counterparties})
     for output in outputs:
         require_columns(pick(results, output.name), output.keys)
-    writes = [partial(write_csv, results[to.name], to.target, partition_by=to.keys) for to in outputs]
+    writes = [
+        partial(write_csv, results[output.name], output.target, partition_by=output.keys)
+        for output in outputs
+    ]
     run_together(spark, *writes)
 
 

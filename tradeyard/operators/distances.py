@@ -55,7 +55,8 @@ def nearest_sources(
         found = reduce(DataFrame.unionByName, levels)
         if len(levels) > join_levels:
             onward = lookup(arrows, found.select(F.col("node").alias("b")), "b", "left_anti")
-            found = found.unionByName(_far_nodes(store(onward, "arrows"), levels[-1], task_links, store))
+            far = _far_nodes(store(onward, "arrows"), levels[-1], task_links, store)
+            found = found.unionByName(far)
         return materialize(found, "distances")
 
 
@@ -102,7 +103,7 @@ def _far_nodes(arrows: DataFrame, frontier: DataFrame, task_links: int, store: S
 
 
 def _shortened(arrows: DataFrame, seed: int, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Take out nodes of which no two are adjacent; return the arrows into them, and the new graph."""
+    """Take out nodes of which no two are adjacent; return the arrows into them, and the rest."""
 
     def rank(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))

@@ -15,7 +15,12 @@ from tradeyard.functions.names import column
 
 
 def pairs_within_edits(
-    left: DataFrame, left_text: str, right: DataFrame, right_text: str, on: Sequence[str], edits: int
+    left: DataFrame,
+    left_text: str,
+    right: DataFrame,
+    right_text: str,
+    on: Sequence[str],
+    edits: int,
 ) -> DataFrame:
     """Return ``on``, both texts and their ``edits``, once for each close pair with equal ``on``.
 
@@ -27,8 +32,9 @@ def pairs_within_edits(
         """A piece of a partner that is ``growth`` shorter, as ``text`` would hold it."""
         size = F.length(text) - growth
         start, end = ((size * part / (edits + 1)).cast("int") for part in (number, number + 1))
-        content = F.when((size >= 0) & (start + shift >= 0), text.substr(start + shift + 1, end - start))
-        return F.struct(size.alias("_size"), F.lit(number).alias("_number"), content.alias("_piece"))
+        exists = (size >= 0) & (start + shift >= 0)
+        content = F.when(exists, text.substr(start + shift + 1, end - start)).alias("_piece")
+        return F.struct(size.alias("_size"), F.lit(number).alias("_number"), content)
 
     # Before a surviving piece there need be no more edits than pieces, and likewise after it.
     probes = [

@@ -32,7 +32,8 @@ def screen_customers_against_watchlist(
     names = materialize(names, "customer_names")
 
     lines = record_lines(load_table(spark, data_dir, "watchlist_rows"), "given_name", "family_name")
-    aliases = lines.select(initial("given_name"), match_key("family_name").alias("alias"), "entity_id")
+    alias = match_key("family_name").alias("alias")
+    aliases = lines.select(initial("given_name"), alias, "entity_id")
     with stored(aliases.dropna().distinct(), "aliases") as listed:
         close = pairs_within_edits(names, "family", listed, "alias", ["initial"], edits)
         per_name = close.join(listed, ["initial", "alias"]).groupBy("initial", "family").agg(

@@ -77,7 +77,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def part_files_below(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield the non-empty files that Spark's tasks wrote below ``folder``, also in hidden folders."""
+    """Yield the non-empty files that Spark's tasks wrote below ``folder``, hidden or not."""
     storage, location = _locate(spark, folder)
     for entry in storage.listStatus(location):
         path = entry.getPath()

@@ -109,6 +109,20 @@ class TableFolder:
         self._complete(change)
         filesystem.remove_own_folder(self._spark, self._working_copy)
 
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Let Spark replace the whole folder, and then put the table's definition back into it."""
+        latest = self._journal.latest()
+        try:
+            self._fill(quoted_table(self._name), rows, partition_by)
+        finally:
+            if latest:
+                self._journal.append(latest)
+
+    def _fill(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        aligned = align_to(rows, read_table(self._spark, self._name).schema)
+        with writing_table(rows.sparkSession):
+            arrange(aligned, partition_by).write.insertInto(table, overwrite=True)
+
     def _stage(self, rows: DataFrame, partition_by: Sequence[str]) -> Record:
         """Write the working copy in the table's format, and return the table's definition."""
         spark = self._spark
@@ -119,13 +133,11 @@ class TableFolder:
         if "partitionoverwritemode" in map(str.lower, describe_table(spark, self._name).options):
             raise InvalidRequest(f"the table {self._name} fixes its own partitionOverwriteMode")
         schema, twin = read_table(spark, self._name).schema, unique_name("working_copy")
-        writer = arrange(align_to(rows, schema), partition_by).write
         like = f"{quoted_table(self._name)} LOCATION {sql_text(self._working_copy)}"
         filesystem.create_folder(spark, self._working_copy)
         spark.sql(f"CREATE TABLE {twin} LIKE {like}")
         try:
-            with writing_table(rows.sparkSession):
-                writer.insertInto(twin, overwrite=True)
+            self._fill(twin, rows, partition_by)
         finally:
             forget_table(spark, twin)
         # Only a table that was made here is known to be plain Parquet, and so can be restored.
@@ -157,7 +169,7 @@ class TableFolder:
         table, clauses = quoted_table(self._name), list(map(partition_clause, partitions))
         nothing = no_rows(session, session.table(table).drop(*partitions[0]).schema)
         nothing.createOrReplaceTempView("nothing")
-        overwrites = [f"INSERT OVERWRITE TABLE {table} {clause} TABLE nothing" for clause in clauses]
+        overwrites = [f"INSERT OVERWRITE TABLE {table} {one} TABLE nothing" for one in clauses]
         run_together(session, *[partial(session.sql, statement) for statement in overwrites])
         # Declared anew, a partition lies in its default folder even if it lay elsewhere before.
         session.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(clauses)}")

@@ -19,13 +19,12 @@ from tradeyard.catalog.entries import (
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import column, quoted_table, require_columns
 from tradeyard.operators.checks import require_unique
-from tradeyard.operators.mapping import align_to
 from tradeyard.operators.ordered import with_ordinal
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.journal import Journal
 from tradeyard.schemas import Schema, as_struct
-from tradeyard.sinks.files import arrange, write_parquet
-from tradeyard.sinks.table_folders import RECORDS, TableFolder, writing_table
+from tradeyard.sinks.files import write_parquet
+from tradeyard.sinks.table_folders import RECORDS, TableFolder
 from tradeyard.sources.listing import source_id
 from tradeyard.sources.parquet_files import no_rows
 
@@ -87,9 +86,7 @@ def insert_by_name(
     folder = TableFolder(spark, name, entry.location)
     folder.recover()
     if replace:
-        writer = arrange(align_to(rows, read_table(spark, name).schema), entry.partition_by).write
-        with writing_table(spark):
-            writer.insertInto(quoted_table(name), overwrite=True)
+        folder.overwrite(rows, entry.partition_by)
     else:
         folder.write(rows, entry.partition_by, load_id=load_id)
 
@@ -101,8 +98,8 @@ def publish_table(
 
     Earlier files are not touched and read as null in the new columns. A load that would change a
     column's type, the partitioning or the table's place is refused. If a call was stopped, the next
-    one with rows from the same files completes it instead of appending them again, even when the
-    catalog has lost the table meanwhile.
+    one with the same rows of the same files completes it instead of appending them again, even when
+    the catalog has lost the table meanwhile.
     """
     spark = rows.sparkSession
     folder = TableFolder(spark, name, path)

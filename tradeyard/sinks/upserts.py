@@ -52,7 +52,7 @@ def upsert_latest(
 
 
 def with_key_shard(rows: DataFrame, key: str, shards: int = 16) -> DataFrame:
-    """Add ``KEY_SHARD``, by which a table should be partitioned last if keys are to be erased from it.
+    """Add ``KEY_SHARD``, the best last partition key for a table that keys are erased from.
 
     One key then concerns only one of the ``shards`` parts of a partition. Choose their number so
     that a part of the largest partition is a few files.
@@ -73,7 +73,7 @@ def delete_keys(table: PartitionedTable, key: str, keys: DataFrame) -> None:
         pattern = "*=*/" * depth + _UNFINISHED_WRITES
         for folder in filesystem.matching(keys.sparkSession, table.location, pattern):
             if _may_hold_keys(folder, table, key, keys):
-                raise DataCheckFailed(f"a killed write may have left erased rows in {folder}; remove it")
+                raise DataCheckFailed(f"a killed write may have left erased rows in {folder}")
 
 
 def _may_hold_keys(folder: str, table: PartitionedTable, key: str, keys: DataFrame) -> bool:
@@ -81,8 +81,9 @@ def _may_hold_keys(folder: str, table: PartitionedTable, key: str, keys: DataFra
     files = [filesystem.literal_glob(file) for file in filesystem.part_files_below(spark, folder)]
     if not files or key in table.partition_by:
         return bool(files)
-    rows = spark.read.schema(table.read().select(column(key)).schema).option("ignoreCorruptFiles", False)
+    reader = spark.read.schema(table.read().select(column(key)).schema)
     try:
-        return count_matches(rows.parquet(*files), key, keys)[0] > 0
+        rows = reader.load(files, "parquet", ignoreCorruptFiles=False)
+        return count_matches(rows, key, keys)[0] > 0
     except (PySparkException, Py4JJavaError):
         return True

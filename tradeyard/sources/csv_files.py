@@ -66,7 +66,7 @@ def read_csv(
 
     Args:
         required: columns without which a file is refused; they are the columns if there is no file.
-        extra: any of ``PLACE`` and ``MISSHAPEN``. With the latter, such records do not fail the job.
+        extra: any of ``PLACE`` and ``MISSHAPEN``. With the latter, no such record fails the job.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if schema is not None:
@@ -109,7 +109,8 @@ def read_partitioned_csv(
         layouts = [_declared_layout(spark, [wanted], fields, csv_format)]
     else:
         layouts = _found_layouts(spark, [wanted], csv_format)
-    rows = _checked(_read(spark, layouts, keys, csv_format, basePath=folder), types, csv_format, extra)
+    text = _read(spark, layouts, keys, csv_format, basePath=folder)
+    rows = _checked(text, types, csv_format, extra)
     names = list(types) or sorted(rows.drop(*extra).columns, key=lambda name: name in keys)
     return rows.select(*map(column, [*names, *extra]))
 
@@ -176,7 +177,7 @@ def _found_layouts(
     if not groups and not required:
         raise InvalidRequest(f"there is no file to take the columns from in {paths}")
     if len(groups) > _MOST_LAYOUTS:
-        raise InvalidRequest(f"{len(groups)} different first lines cannot be headers of one dataset")
+        raise InvalidRequest(f"{len(groups)} different first lines cannot all be headers")
     layouts = [
         _Layout(files if len(groups) > 1 else paths, header, csv_format.column_names(header))
         for header, files in groups.items()
@@ -184,7 +185,8 @@ def _found_layouts(
     for layout in layouts:
         if missing := [name for name in required if name not in layout.names]:
             raise InvalidRequest(f"the header of {groups[layout.header][0]} lacks {missing}")
-    return sorted(layouts, key=lambda layout: -len(layout.names)) or [_Layout(paths, None, required)]
+    widest_first = sorted(layouts, key=lambda layout: -len(layout.names))
+    return widest_first or [_Layout(paths, None, required)]
 
 
 def _positions(width: int) -> list[str]:
@@ -253,7 +255,10 @@ def _read(
 
 
 def _checked(
-    rows: DataFrame, types: Mapping[str, DataType | str], csv_format: CsvFormat, extra: Sequence[str]
+    rows: DataFrame,
+    types: Mapping[str, DataType | str],
+    csv_format: CsvFormat,
+    extra: Sequence[str],
 ) -> DataFrame:
     """Type the fields, and fail on a damaged record whichever columns are used later."""
     typed = {

@@ -24,7 +24,7 @@ class CsvFormat:
         escape: what stands before a quote inside a quoted field; by default another quote.
         multiline: whether quoted fields may hold line breaks. Such a file cannot be split, so one
             task reads it and must be able to hold it. Otherwise the break spoils its record.
-        strict: whether a field that is not of its column's type fails the job. Otherwise it is null.
+        strict: whether a field that is not of its column's type fails the job, or else is null.
     """
 
     header: bool = True
@@ -93,10 +93,10 @@ class CsvFormat:
         """The names in a header line; an empty or repeated one is made unique by its position."""
         if not re.fullmatch(self._record(), header):
             raise InvalidRequest("a header line has broken quoting")
-        fields = re.findall(f"{re.escape(self.separator)}({self._field()})", self.separator + header)
+        led_field = f"{re.escape(self.separator)}({self._field()})"
         names = [
-            re.sub(self._escaped(), r"\1", field[1:-1]) if field and field[0] == self.quote else field
-            for field in fields
+            re.sub(self._escaped(), r"\1", one[1:-1]) if one and one[0] == self.quote else one
+            for one in re.findall(led_field, self.separator + header)
         ]
         uses = Counter(name.lower() for name in names)
         return [

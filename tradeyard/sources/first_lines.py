@@ -35,7 +35,8 @@ def files_by_first_line(spark: SparkSession, paths: Sequence[str]) -> dict[str,
         reads = [partial(filesystem.first_line, spark, unquote(uri)) for uri in listed]
         firsts = zip(listed, run_together(spark, *reads))
     else:
-        lines = own_session(spark, _ONE_FILE_PER_PARTITION).read.text(globs, recursiveFileLookup=True)
+        session = own_session(spark, _ONE_FILE_PER_PARTITION)
+        lines = session.read.text(globs, recursiveFileLookup=True)
         filled = lines.where(F.col("value").rlike(r"[^\x00-\x20]"))
         # Only an RDD can stop reading a partition after its first row.
         heads = filled.select("_metadata.file_path", "value").rdd

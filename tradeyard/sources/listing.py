@@ -22,6 +22,7 @@ def folder_of_file(path: Column | str = "_metadata.file_path") -> Column:
 
 
 def source_id(rows: DataFrame) -> str:
-    """Name the files and columns that ``rows`` come from, so that a retried load is recognised."""
+    """Name the files that ``rows`` come from and how, so that a retried load is recognised."""
+    steps = rows._jdf.queryExecution().analyzed().canonicalized().toString()
     files = sorted(rows.inputFiles()) or [str(rows.semanticHash())]
-    return hashlib.sha256("\n".join([rows.schema.simpleString(), *files]).encode()).hexdigest()[:24]
+    return hashlib.sha256("\n".join([steps, *files]).encode()).hexdigest()[:24]
