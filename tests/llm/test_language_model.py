@@ -39,7 +39,7 @@ def plain_scores(training, texts):
 def vocabulary():
     chances = 1 / np.arange(1, len(WORDS) + 3)
     chances /= chances.sum()
-    return Vocabulary([END, *map(str.encode, WORDS)], chances[:-1], chances[-1])
+    return Vocabulary(pa.array([END, *map(str.encode, WORDS)]), chances[:-1], chances[-1])
 
 
 @pytest.fixture
@@ -51,7 +51,7 @@ def test_the_chances_of_all_next_tokens_add_up_to_one(vocabulary, weights):
     texts = [f"w3 w900 w1 {word}" for word in [*WORDS, "unknown", ""]]
     tokens = Tokens(Words(pa.array(texts), lower=True), vocabulary)
     fourth = np.searchsorted(tokens.owners, range(len(texts))) + 3
-    gains = tokens.log_gains(weights)[fourth]
+    gains = tokens.log_gains(np.exp(weights))[fourth]
     assert gains.std() > 1
     assert vocabulary.probabilities[tokens.ids[fourth]] @ np.exp(gains) == pytest.approx(1, 1e-5)
 
@@ -59,17 +59,17 @@ def test_the_chances_of_all_next_tokens_add_up_to_one(vocabulary, weights):
 def test_the_counts_give_the_gradient_of_the_likelihood(vocabulary, weights):
     tokens = Tokens(Words(pa.array(["w1 w2 w1 w2 w77 other", "w5"]), lower=True), vocabulary)
     observed, expected = np.zeros((2, *weights.shape), np.float32)
-    tokens.add_counts(weights, observed, expected)
+    tokens.add_counts(np.exp(weights), observed, expected)
     nudge = np.random.default_rng(1).normal(0, 0.01, weights.shape).astype(np.float32)
-    change = tokens.log_gains(weights + nudge).sum() - tokens.log_gains(weights - nudge).sum()
-    assert change / 2 == pytest.approx(((observed - expected) * nudge).sum(), rel=0.01)
+    above, below = (tokens.log_gains(np.exp(weights + step)).sum() for step in (nudge, -nudge))
+    assert (above - below) / 2 == pytest.approx(((observed - expected) * nudge).sum(), rel=0.01)
 
 
 @pytest.mark.parametrize("frequent_words", [1, 20, 100_000])
 def test_base_scores_are_exact_however_few_words_are_broadcast(spark, frequent_words):
     training, texts = [*ODD_TEXTS[::2], prose(1), prose(1)], [*ODD_TEXTS, prose(2)]
     model = train_language_model(numbered(spark, training), frequent_words=frequent_words, steps=0)
-    assert len(model.vocabulary.ids) <= frequent_words + 1
+    assert model.vocabulary.rare <= frequent_words + 1
     scored = score_documents(numbered(spark, texts), model)
     rows = by_id(scored, "n_tokens", "n_known", "base_score", "score")
     assert [row[:3] for row in rows] == plain_scores(training, texts)
@@ -94,8 +94,10 @@ def test_skip_features_are_learnt_whatever_the_partitions(spark):
 
 
 def test_without_training_texts_every_token_is_the_unknown_one(spark):
-    scored = score_documents(numbered(spark, ["a b", None]), train_language_model(numbered(spark, [])))
-    assert by_id(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0, 0), (1, 0, 0, 0)]
+    model = train_language_model(numbered(spark, []))
+    scored = score_documents(numbered(spark, ["a b", None]), model)
+    rows = by_id(scored, "n_tokens", "n_known", "base_score", "score")
+    assert rows == [(3, 0, 0, 0), (1, 0, 0, 0)]
 
 
 def test_the_model_beats_its_base_on_held_out_documents(spark, sample_dir):

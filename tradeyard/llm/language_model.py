@@ -73,8 +73,8 @@ def train_language_model(
     if not (0 < frequent_words <= 1 << 22 and 4 <= table_bits <= 22 and steps >= 0):
         raise InvalidRequest("a model has up to 2**22 frequent words, and 4 to 22 table bits")
     texts = docs.select(whole_text(text).alias("text"))
-    per_slice_counts = texts.mapInArrow(_count_tokens, "token binary, count bigint")
-    counts = per_slice_counts.groupBy("token").agg(F.sum("count").alias("count"))
+    partial_counts = texts.mapInArrow(_count_tokens, "token binary, count bigint")
+    counts = partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
     counts = materialize(counts, "token_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
@@ -82,22 +82,23 @@ def train_language_model(
     seen = frequent["count"].to_numpy()
     rare = total - seen.sum() + _ADDED_COUNT * (distinct - len(seen) + 1)
     mass = _smoothed_total(total, distinct)
-    vocabulary = Vocabulary(frequent["token"].to_pylist(), (seen + _ADDED_COUNT) / mass, rare / mass)
-    weights = _fit_weights(texts, vocabulary, table_bits, steps if total else 0)
+    tokens = frequent["token"].combine_chunks()
+    vocabulary = Vocabulary(tokens, (seen + _ADDED_COUNT) / mass, rare / mass)
+    weights = _fit_weights(texts, total, vocabulary, table_bits, steps)
     return LanguageModel(counts, total, distinct, vocabulary, weights)
 
 
 def score_documents(
     docs: DataFrame, model: LanguageModel, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Return the key, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, and no other columns.
+    """Return the key, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, and nothing else.
 
     ``score`` is the log10 probability of the whole text under the model, and ``base_score`` that
     under the smoothed unigram counts alone. ``n_known`` counts the tokens that training has seen.
     A null or empty text is its end token. Every row gets its own result, also where keys are null
     or repeated.
     """
-    shared = share(docs.sparkSession, (model.vocabulary, model.weights))
+    shared = share(docs.sparkSession, (model.vocabulary, np.exp(model.weights)))
     scores = per_slice(lambda texts: _score(texts, *shared.value), _SCORE_FIELDS, whole_text(text))
     scored = docs.select(column(key).alias("key"), F.inline(F.array(scores)))
     # Once they are stored, these row numbers stay as they are whichever tasks are repeated.
@@ -126,12 +127,15 @@ def _smoothed_total(tokens: int, distinct: int) -> float:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch["text"]):
-            words = Words(texts, lower=True)
-            tokens = pa.concat_arrays([words.distinct.cast(pa.binary()), pa.array([END])])
-            counts = np.append(np.bincount(words.codes), len(texts))
-            yield pa.record_batch({"token": tokens, "count": counts})
+    def counted(texts: pa.Array) -> pa.Table:
+        words = Words(texts, lower=True)
+        tokens = pa.concat_arrays([words.distinct.cast(pa.binary()), pa.array([END])])
+        return pa.table({"token": tokens, "count": np.append(np.bincount(words.codes), len(texts))})
+
+    for batch in filter(len, batches):
+        per_slice_counts = pa.concat_tables(map(counted, slices(batch["text"])))
+        sums = per_slice_counts.group_by("token", use_threads=False).aggregate([("count", "sum")])
+        yield from sums.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
@@ -146,19 +150,23 @@ def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
     return counts.where(is_frequent | (F.col("token") == F.lit(END))).toArrow()
 
 
-def _fit_weights(texts: DataFrame, vocabulary: Vocabulary, bits: int, steps: int) -> np.ndarray:
+def _fit_weights(
+    texts: DataFrame, tokens: int, vocabulary: Vocabulary, bits: int, steps: int
+) -> np.ndarray:
     """Take gradient steps that are scaled, weight by weight, by the curvature met so far."""
     spark = texts.sparkSession
     weights = np.zeros((1 << bits, FAN_OUT), np.float32)
+    if not tokens or not steps:
+        return weights
     curvature = np.full_like(weights, _DAMPING)
     shared_vocabulary = share(spark, vocabulary)
     # Every task sends a whole gradient, so a part is computed by as few as its size calls for.
-    tasks = max(texts.rdd.getNumPartitions() // max(steps, 1), spark.sparkContext.defaultParallelism)
+    tasks = max(texts.rdd.getNumPartitions() // steps, spark.sparkContext.defaultParallelism)
     for step in range(steps):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        shared_weights = share(spark, weights)
-        observed, expected = _event_counts(part, shared_vocabulary, shared_weights, weights.shape)
-        shared_weights.destroy()
+        factors = share(spark, np.exp(weights))
+        observed, expected = _event_counts(part, shared_vocabulary, factors, weights.shape)
+        factors.destroy()
         current = (observed + expected) / 2
         weights += _LEARNING_RATE * (observed - expected) / (current + curvature)
         np.clip(weights, -_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=weights)
@@ -168,21 +176,21 @@ def _fit_weights(texts: DataFrame, vocabulary: Vocabulary, bits: int, steps: int
 
 
 def _event_counts(
-    texts: DataFrame, vocabulary: Broadcast, weights: Broadcast, shape: tuple[int, ...]
+    texts: DataFrame, vocabulary: Broadcast, factors: Broadcast, shape: tuple[int, ...]
 ) -> np.ndarray:
     def count(parts: Iterator[pa.Array]) -> np.ndarray:
-        totals = np.zeros((2, *shape), np.float32)
+        totals, counts = np.zeros((2, 2, *shape), np.float32)
         for part in parts:
             # Single precision would lose small chances that are added to a whole task's totals.
-            counts = np.zeros_like(totals)
-            Tokens(Words(part, lower=True), vocabulary.value).add_counts(weights.value, *counts)
+            counts.fill(0)
+            Tokens(Words(part, lower=True), vocabulary.value).add_counts(factors.value, *counts)
             totals += counts
         return totals
 
     return sum_over_texts(texts, count, 2 * math.prod(shape)).reshape(2, *shape)
 
 
-def _score(texts: pa.Array, vocabulary: Vocabulary, weights: np.ndarray) -> list:
+def _score(texts: pa.Array, vocabulary: Vocabulary, factors: np.ndarray) -> list:
     words = Words(texts, lower=True)
     tokens = Tokens(words, vocabulary)
     frequent = tokens.ids != vocabulary.rare
@@ -193,6 +201,6 @@ def _score(texts: pa.Array, vocabulary: Vocabulary, weights: np.ndarray) -> list
         words.counts + 1,
         np.bincount(owners, minlength=len(texts)),
         np.bincount(owners, np.log10(chances), len(texts)).astype(float),
-        np.bincount(tokens.owners, tokens.log_gains(weights), len(texts)) / math.log(10),
+        np.bincount(tokens.owners, tokens.log_gains(factors), len(texts)) / math.log(10),
         lists_per_text(rare_words, words.owners[rare], len(texts)),
     ]

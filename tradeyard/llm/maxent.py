@@ -11,37 +11,43 @@ reproduce the unigram model, so a table of zeros is exactly that model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tradeyard.llm.words import Words, mixed, top_bits
+from tradeyard.llm.words import Words, mixed, top_bits, word_hashes
 
 FAN_OUT = 16
-LEVELS = 3
 # No word holds a space, so this token cannot be mistaken for one.
 END = b" "
-# How far back the words of each feature lie: a bigram, a trigram and two skip-grams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# For each level its features, given by how far back their words lie: (1,) is the bigram, (1, 2) the
+# trigram, and (2,) skips a word. Finer choices have less data each, and so get fewer features.
+FEATURES = (((1,), (1, 2), (2,)), ((1,), (2,)), ((1,), (2,)))
+LEVELS = len(FEATURES)
 
 _PLACES = FAN_OUT**LEVELS
-_TOKENS_AT_ONCE = 1 << 13
+_TOKENS_AT_ONCE = 1 << 12
 _SCATTER = 0x9E3779B1
 
 
 class Vocabulary:
     """The frequent tokens with their classes. All other words share the last id, ``rare``."""
 
-    def __init__(self, tokens: Sequence[bytes], probabilities: np.ndarray, rare: float) -> None:
+    def __init__(self, tokens: pa.Array, probabilities: np.ndarray, rare: float) -> None:
         # Words that end alike tend to share their language and their part of speech.
-        order = sorted(range(len(tokens)), key=lambda number: tokens[number][::-1])
-        self.ids = {tokens[number]: place for place, number in enumerate(order)}
+        backwards = [token[::-1] for token in tokens.to_numpy(zero_copy_only=False)]
+        order = pc.sort_indices(pa.array(backwards, pa.binary())).to_numpy()
+        self._hashes = pd.Index(word_hashes(tokens)[order])
         self.rare = len(tokens)
         self.probabilities = np.append(probabilities[order], rare)
 
         room = np.minimum(self.probabilities, 1 / _PLACES)
         self.places = ((np.cumsum(room) - room / 2) / room.sum() * _PLACES).astype(np.int64)
-        self.places = np.minimum(self.places, _PLACES - 1)
+        self.places = np.minimum(self.places, _PLACES - 1).astype(np.int16)
         mass = np.bincount(self.places, self.probabilities, _PLACES)
         self.shares = []
         for level in range(LEVELS):
@@ -49,62 +55,71 @@ class Vocabulary:
             totals = np.maximum(choices.sum(axis=1, keepdims=True), np.finfo(float).tiny)
             self.shares.append((choices / totals).astype(np.float32))
 
+    def ids(self, tokens: pa.Array) -> np.ndarray:
+        """Look tokens up by their 64-bit hashes."""
+        found = self._hashes.get_indexer(word_hashes(tokens))
+        return np.where(found < 0, self.rare, found)
+
 
 class Tokens:
     """The words of a slice of texts as ids, with an end token after each text."""
 
     def __init__(self, words: Words, vocabulary: Vocabulary) -> None:
-        find, rare = vocabulary.ids.get, vocabulary.rare
-        distinct = np.array([find(word, rare) for word in words.distinct.to_pylist()], np.int64)
         self.vocabulary = vocabulary
-        self.word_ids = distinct[words.codes]
-        self.ids = np.insert(self.word_ids, words.bounds[1:], find(END, rare))
+        self.word_ids = vocabulary.ids(words.distinct)[words.codes]
+        self.ids = np.insert(self.word_ids, words.bounds[1:], vocabulary.ids(pa.array([END])))
         self.owners = np.repeat(np.arange(len(words.counts)), words.counts + 1)
 
-    def log_gains(self, weights: np.ndarray) -> np.ndarray:
-        """For each token, the natural log of its probability over its unigram probability."""
-        gains = np.zeros(len(self.ids))
-        for span, _, chosen, shares, lifts in self._softmaxes(weights):
+    def log_gains(self, factors: np.ndarray) -> np.ndarray:
+        """For each token, the natural log of its probability over its unigram probability.
+
+        ``factors`` are the exponentials of the weights, so that none has to be taken here.
+        """
+        gains = np.ones(len(self.ids))
+        for span, _, chosen, shares, lifts in self._softmaxes(factors):
             own = lifts.ravel()[np.arange(len(chosen)) * FAN_OUT + chosen]
-            gains[span] += np.log(own / np.einsum("ij,ij->i", shares, lifts))
-        return gains
+            gains[span] *= own / np.einsum("ij,ij->i", shares, lifts)
+        return np.log(gains)
 
-    def add_counts(self, weights: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+    def add_counts(self, factors: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's event happens here, and how often the model expects it.
 
         Their difference is the gradient of the log-likelihood.
         """
         # Adding pairs of numbers as complex ones halves the number of scattered additions.
-        expected_pairs, pair_columns = expected.ravel().view(np.complex64), np.arange(FAN_OUT // 2)
-        for _, features, chosen, shares, lifts in self._softmaxes(weights):
-            chances = shares * lifts / np.einsum("ij,ij->i", shares, lifts)[:, None]
+        column_pairs = list(expected.view(np.complex64).T)
+        for _, features, chosen, shares, lifts in self._softmaxes(factors):
+            chances = np.multiply(shares, lifts, out=lifts)
+            chances /= np.einsum("ij->i", chances)[:, None]
             for rows in features:
                 np.add.at(observed.ravel(), rows * FAN_OUT + chosen, np.float32(1))
-                cells = (rows * (FAN_OUT // 2))[:, None] + pair_columns
-                np.add.at(expected_pairs, cells.ravel(), chances.ravel().view(np.complex64))
-
-    def _softmaxes(self, weights: np.ndarray) -> Iterator[tuple]:
-        """Yield, for a run of tokens and a level: rows, choices, unigram shares and their factors."""
-        bits = len(weights).bit_length() - 1
-        hashed = [top_bits(self._feature(number), bits) for number in range(len(FEATURES))]
-        for start in range(0, len(self.ids), _TOKENS_AT_ONCE):
-            span = slice(start, start + _TOKENS_AT_ONCE)
-            places = self.vocabulary.places[self.ids[span]]
-            for level, shares in enumerate(self.vocabulary.shares):
-                classes, chosen = np.divmod(places // FAN_OUT ** (LEVELS - 1 - level), FAN_OUT)
-                offsets = (classes + FAN_OUT**level) * _SCATTER
-                features = [(hashes[span] + offsets) & (len(weights) - 1) for hashes in hashed]
-                lifts = weights.take(features[0], axis=0)
+                for totals, added in zip(column_pairs, chances.view(np.complex64).T):
+                    np.add.at(totals, rows, added)
+
+    def _softmaxes(self, factors: np.ndarray) -> Iterator[tuple]:
+        """Yield, for a level and a run of tokens: rows, choices, unigram shares and their lifts."""
+        bits = len(factors).bit_length() - 1
+        hashed = {one: top_bits(self._history(one), bits) for one in set(chain(*FEATURES))}
+        places = self.vocabulary.places[self.ids].astype(np.int64)
+        for level, shares in enumerate(self.vocabulary.shares):
+            paths = places // FAN_OUT ** (LEVELS - 1 - level)
+            classes = paths // FAN_OUT
+            chosen, offsets = paths - classes * FAN_OUT, (classes + FAN_OUT**level) * _SCATTER
+            all_rows = [(hashed[one] + offsets) & (len(factors) - 1) for one in FEATURES[level]]
+            for start in range(0, len(places), _TOKENS_AT_ONCE):
+                span = slice(start, start + _TOKENS_AT_ONCE)
+                features = [rows[span] for rows in all_rows]
+                lifts = factors.take(features[0], axis=0)
                 for rows in features[1:]:
-                    lifts += weights.take(rows, axis=0)
-                yield span, features, chosen, shares.take(classes, axis=0), np.exp(lifts, out=lifts)
+                    lifts *= factors.take(rows, axis=0)
+                yield span, features, chosen[span], shares.take(classes[span], axis=0), lifts
 
-    def _feature(self, number: int) -> np.ndarray:
+    def _history(self, distances: tuple[int, ...]) -> np.ndarray:
         """Hash the words that a feature looks back at; -1 stands for what precedes the text."""
-        history = []
-        for distance in FEATURES[number]:
+        words = []
+        for distance in distances:
             earlier = np.full(len(self.ids), -1)
             same_text = self.owners[distance:] == self.owners[:-distance]
-            earlier[distance:] = np.where(same_text, self.ids[:-distance], -1)
-            history.append(earlier * len(FEATURES) + number)
-        return mixed(*history)
+            np.copyto(earlier[distance:], self.ids[:-distance], where=same_text)
+            words.append(earlier + (distance << 32))
+        return mixed(*words)

@@ -44,7 +44,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every word, the same in every slice."""
-        return np.fromiter(map(xxh64_intdigest, self.distinct.to_pylist()), np.uint64)[self.codes]
+        return word_hashes(self.distinct)[self.codes]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The positions at which ``width`` words of one text begin."""
@@ -64,6 +64,11 @@ class Words:
         return covered(len(self.codes), repeated, repeated + width)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """The XXH64 of each word."""
+    return np.fromiter(map(xxh64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which they begin and the last ends."""
     texts = texts.cast(pa.large_binary())
