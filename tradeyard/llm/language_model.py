@@ -160,8 +160,10 @@ def _fit_weights(
         return weights
     curvature = np.full_like(weights, _DAMPING)
     shared_vocabulary = share(spark, vocabulary)
-    # Every task sends a whole gradient, so a part is computed by as few as its size calls for.
-    tasks = max(texts.rdd.getNumPartitions() // steps, spark.sparkContext.defaultParallelism)
+    # Every task sends a whole gradient, which only pays if it has read about as many tokens.
+    worthwhile = math.ceil(tokens / steps / weights.size)
+    busy_cores = min(worthwhile, spark.sparkContext.defaultParallelism)
+    tasks = max(texts.rdd.getNumPartitions() // steps, busy_cores)
     for step in range(steps):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
         factors = share(spark, np.exp(weights))
