@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.evaluation import computed_once
-from tradeyard.functions.names import column
+from tradeyard.functions.names import column, quoted
 from tradeyard.functions.text import blank_to_null
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import session_settings
@@ -238,15 +238,14 @@ def _read(
 
     def split(layout: _Layout) -> DataFrame:
         records = _records(spark, layout, keys, csv_format, **options)
-        count, width = F.array_size(_FIELDS), len(layout.names)
-        fits = count == width if csv_format.header else count <= width
+        fits = f"array_size({_FIELDS}) {'=' if csv_format.header else '<='} {len(layout.names)}"
         values = [
-            F.when(fits, csv_format.value(F.get(_FIELDS, position))).alias(name)
-            for position, name in enumerate(layout.names)
+            f"if({fits}, {csv_format.value_sql(f'get({_FIELDS}, {at})')}, NULL) AS {quoted(name)}"
+            for at, name in enumerate(layout.names)
         ]
-        misshapen = F.when(fits, None).otherwise(F.col(_RECORD)).alias(MISSHAPEN)
+        misshapen = f"if({fits}, NULL, {_RECORD}) AS {MISSHAPEN}"
         fields = records.withColumn(_FIELDS, computed_once(csv_format.fields(F.col(_RECORD))))
-        return fields.select(*values, *map(column, keys), PLACE, misshapen)
+        return fields.selectExpr(*values, *map(quoted, keys), PLACE, misshapen)
 
     def together(some: DataFrame, others: DataFrame) -> DataFrame:
         return some.unionByName(others, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradeyard.errors import InvalidRequest
+from tradeyard.functions.names import sql_text
 
 
 @dataclass(frozen=True)
@@ -81,13 +82,16 @@ class CsvFormat:
         is_sound = record.rlike(rf"\A{self._record()}\z")
         return F.when(~record.contains(self.quote), plain).when(is_sound, quoted)
 
-    def value(self, field: Column) -> Column:
-        """What a written field stands for; null if it is empty."""
+    def value_sql(self, field: str) -> str:
+        """SQL for what a written field stands for; null if it is empty."""
         if not self.quote:
-            return F.when(field != "", field)
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        unquoted = F.when(field != self.quote * 2, F.regexp_replace(inner, self._escaped(), "$1"))
-        return F.when(field.startswith(self.quote), unquoted).when(field != "", field)
+            return f"CASE WHEN {field} != '' THEN {field} END"
+        inner = f"substr({field}, 2, length({field}) - 2)"
+        unquoted = f"regexp_replace({inner}, {sql_text(self._escaped())}, {sql_text('$1')})"
+        return (
+            f"CASE WHEN {field} IN ('', {sql_text(self.quote * 2)}) THEN NULL "
+            f"WHEN startswith({field}, {sql_text(self.quote)}) THEN {unquoted} ELSE {field} END"
+        )
 
     def column_names(self, header: str) -> list[str]:
         """The names in a header line; an empty or repeated one is made unique by its position."""
