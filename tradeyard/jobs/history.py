@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard.functions.casts import to_amount
+from tradeyard.functions.dates import utc_month
 from tradeyard.functions.text import match_key, trim_to_null
 from tradeyard.operators.joins import lookup
 from tradeyard.operators.ordered import last_so_far, with_ordinal, with_running
@@ -13,33 +14,29 @@ from tradeyard.runtime.workspace import Store, scratch_tables
 from tradeyard.sinks.files import append_load
 from tradeyard.sinks.partitions import PartitionedTable
 from tradeyard.sinks.tables import create_table, insert_by_name, restore_table
-from tradeyard.sinks.upserts import KEY_SHARD, with_key_shard
 
 # Every line is kept, because one that arrives late can make a repeated line start a version.
 LINES_SCHEMA = (
     "guid string, version_no int, line_id bigint, trade_amount decimal(18,2), trade_ccy string, "
-    f"valid_from timestamp, valid_to timestamp, {KEY_SHARD} int"
+    "valid_from timestamp, valid_to timestamp, home_month string"
 )
+_HOME = "home_month"
 _ORDER = ("guid", "valid_from", "line_id")
 
 
 def trade_version_history(
-    spark: SparkSession,
-    lines: DataFrame,
-    load_id: str,
-    table: str,
-    path: str,
-    rejects: str,
-    shards: int = 16,
+    spark: SparkSession, lines: DataFrame, load_id: str, table: str, path: str, rejects: str
 ) -> DataFrame:
     """Add a load of feed lines to the history, and return all versions with their periods.
 
     In order of delivery and then of line id, a line starts a version if it is its trade's first or
     changes the amount or the currency. Only the trades in the load are worked out again, so loads
-    may come in any order and more than once. Lines without a guid go to ``rejects``.
+    may come in any order and more than once. Lines without a guid go to ``rejects``. A trade stays
+    in the partition of the month in which it was first seen, so new trades are only appended and
+    months without corrections are left alone.
     """
     if not restore_table(spark, table, path):
-        create_table(spark, table, LINES_SCHEMA, path, [KEY_SHARD])
+        create_table(spark, table, LINES_SCHEMA, path, [_HOME])
     history = PartitionedTable(spark, table)
     append_load(lines.where(match_key("guid").isNull()), rejects, load_id)
     arrived = lines.where(match_key("guid").isNotNull()).select(
@@ -50,17 +47,23 @@ def trade_version_history(
         F.col("delivered_at").alias("valid_from"),
     )
     with scratch_tables() as store:
-        trades = store(arrived.select("guid").distinct(), "trades")
+        trades = arrived.groupBy("guid").agg(utc_month(F.min("valid_from")).alias("first_month"))
+        trades = store(trades, "trades")
         held = store(lookup(history.read(), trades, "guid", "left_semi"), "held")
+        homes = trades.join(held.select("guid", _HOME).distinct(), "guid", "left").select(
+            "guid",
+            F.coalesce(_HOME, "first_month").alias(_HOME),
+            F.col(_HOME).isNull().alias("is_new"),
+        )
         known = store(arrived.union(held.select(*arrived.columns)).distinct(), "lines")
-        fresh = with_key_shard(_with_versions(known, store), "guid", shards)
+        fresh = lookup(_with_versions(known, store), homes, "guid", keys_like=known)
+        fresh = store(fresh, "fresh")
         if touched := history.partitions_of(held):
-            touched |= history.partitions_of(with_key_shard(trades, "guid", shards))
             others = lookup(history.read_partitions(touched), trades, "guid", "left_anti")
-            history.replace_partitions(touched, others.unionByName(fresh))
-        else:
-            insert_by_name(fresh, table)
-    return history.read().where(F.col("version_no").isNotNull()).drop(KEY_SHARD)
+            changed = fresh.where("NOT is_new").drop("is_new")
+            history.replace_partitions(touched, others.unionByName(changed))
+        insert_by_name(fresh.where("is_new").drop("is_new"), table)
+    return history.read().where(F.col("version_no").isNotNull()).drop(_HOME)
 
 
 def _with_versions(lines: DataFrame, store: Store) -> DataFrame:
