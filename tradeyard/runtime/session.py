@@ -44,10 +44,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
+def size_estimate(rows: DataFrame) -> int:
+    """The bytes that Spark expects ``rows`` to have; for a plain scan, those of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small_enough_to_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size_estimate(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager
