@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from tradeyard.functions.names import column
 from tradeyard.llm.columns import whole_text
+from tradeyard.runtime.session import size_estimate
 from tradeyard.sources.tables import table_path
 
 # The bound on the labelled documents that a classifier is fitted on.
 MOST_LABELLED = 50_000
+# One task would read a single file of this size alone, and dealing its rows out costs little.
+_ONE_ROW_GROUP_BYTES = range(4 << 20, 128 << 20)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` with all the columns it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    rows = spark.read.parquet(table_path(data_dir, name))
+    if size_estimate(rows) in _ONE_ROW_GROUP_BYTES and len(rows.inputFiles()) == 1:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def is_held_out(key: str, folds: int) -> Column:
