@@ -14,7 +14,7 @@ from tradeyard.llm.corpus import corpus_table, is_held_out, labelled_texts
 from tradeyard.llm.credentials import find_credentials
 from tradeyard.llm.decontamination import find_benchmark_passages
 from tradeyard.llm.language_model import score_documents, train_language_model
-from tradeyard.llm.pieces import decode_ids, encode_texts, load_model
+from tradeyard.llm.pieces import encode_and_decode, load_model
 from tradeyard.llm.quality_classifier import classify_quality, fit_document_classifier
 from tradeyard.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from tradeyard.llm.simhash import near_duplicate_groups
@@ -96,9 +96,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with an end id, decode it again, and give digests of both."""
-    model = load_model(spark)
-    encoded = encode_texts(corpus_table(spark, data_dir, "documents"), model)
-    return decode_ids(encoded, model).select(
+    return encode_and_decode(corpus_table(spark, data_dir, "documents"), load_model(spark)).select(
         "doc_id",
         _count(F.col("ids")).alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
