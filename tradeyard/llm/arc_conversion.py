@@ -53,7 +53,7 @@ def convert_arc_to_warc(
     become ``revisit`` records that keep only their HTTP headers. Empty payloads and repeated
     captures are no exception, and a source without files gives an empty target. Names and ids
     follow from the input alone, so a repeated task or run writes the same files again. A damaged
-    file fails the job before anything is written.
+    file fails the job before anything is written. A record of any length is converted whole.
 
     Args:
         revisit_from_bytes: smaller payloads are stored every time.

@@ -56,6 +56,9 @@ def find_benchmark_passages(
 
     The benchmark is measured first. One of more than ``block_bytes`` is searched for block by
     block, with a scan of the documents for each, and gives the same result.
+
+    Texts of any length are searched whole, no rows give no rows, and input columns that have the
+    names of results are replaced. Repeated documents each get their result, whatever their ids.
     """
     if window_words < 1 or block_bytes < 1:
         raise InvalidRequest("window_words and block_bytes must be positive")

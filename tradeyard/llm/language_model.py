@@ -97,6 +97,9 @@ def score_documents(
     under the smoothed unigram counts alone. ``n_known`` counts the tokens that training has seen.
     A null or empty text is its end token. Every row gets its own result, also where keys are null
     or repeated.
+
+    Texts of any length are scored whole, no rows give no rows, and other columns are ignored
+    whatever their names.
     """
     shared = share(docs.sparkSession, (model.vocabulary, np.exp(model.weights)))
     scores = per_slice(lambda texts: _score(texts, *shared.value), _SCORE_FIELDS, whole_text(text))

@@ -103,6 +103,9 @@ def classify_quality(
     ``threshold`` is kept. Null is a host or path like any other, a null text is judged as an empty
     one, and repeated rows each count toward their site. The sites are measured over all documents
     in a first scan; sums are formed before the shuffle, so a huge site costs nothing extra.
+
+    Texts of any length are judged whole, no rows give no rows, and input columns that have the
+    names of results are replaced.
     """
 
     def weigh(texts: pa.Array) -> list[np.ndarray]:

@@ -73,6 +73,9 @@ def apply_quality_rules(
 
     A value that ties with its limit passes. A null or empty text has counts and a score of zero,
     and so too few words. The verdict depends on the text alone, so repeated rows agree.
+
+    Texts of any length are measured whole, no rows give no rows, and input columns that have the
+    names of results are replaced.
     """
     shared = share(docs.sparkSession, log_ratios)
     measures = per_slice(lambda texts: _measure(texts, shared.value), _FIELDS, whole_text(text))

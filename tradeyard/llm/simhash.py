@@ -61,6 +61,9 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest key that links lead to. Null and empty texts share the fingerprint zero. Repeated
     rows each get their row, and a row with a null key joins its group without naming it.
+
+    Texts of any length are hashed whole, no rows give no rows, and other columns are ignored
+    whatever their names.
     """
     prints = docs.select(column(key).alias("id"), fingerprint(text, shingle_words).alias("value"))
     prints = materialize(prints, "fingerprints")
@@ -87,6 +90,8 @@ def drop_near_duplicates(
 
     The smallest key stays, and a null key only if the group has no other. Ties between rows with
     one key are settled by hashes of their content, so a repeated row stays once.
+
+    No rows give no rows, and all other columns pass through whatever their names.
     """
     row = unused_name("row", docs)
     identity = F.concat_ws(":", column(key).cast("string"), F.xxhash64(whole_text(text)))

@@ -47,6 +47,9 @@ def replace_personal_data(
         key: the secret that the surrogates depend on; by default the setting ``KEY_SETTING``.
             Without either it is a hash of all the texts, so it is as secret as the raw corpus and
             changes with it. Give a key to keep surrogates stable from one corpus to the next.
+
+    Texts of any length are rewritten whole, no rows give no rows, and an input column named
+    ``entity_kinds`` is replaced.
     """
     secret = key or docs.sparkSession.conf.get(KEY_SETTING, None) or _content_key(docs, text)
     scheme = _Scheme(hashlib.sha256(secret.encode()).digest(), given_names)

@@ -92,6 +92,9 @@ def score_toxicity(
     The log odds are the lexicon's bias plus the weights of all matches, divided by one plus the
     text's hundreds of words. A word that matches several terms gets the weight of each. A null or
     empty text scores as any text without a match does, and equal texts score alike.
+
+    Texts of any length are scored whole, no rows give no rows, and input columns that have the
+    names of results are replaced.
     """
     matcher = share(docs.sparkSession, _Matcher(lexicon))
     fields = "toxicity double, matched_terms array<string>"
