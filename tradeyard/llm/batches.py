@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
@@ -14,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tradeyard.runtime.session import shuffle_partitions
 from tradeyard.schemas import as_struct
 
 # Working arrays are many times the size of their text, so this is what bounds a task's memory.
 SLICE_BYTES = 1 << 20
-_BLOCK_VALUES = 1 << 13
+_MOST_BLOCK_VALUES = 1 << 13
 _BLOCK_SCHEMA = "block int, values binary"
 
 
@@ -59,19 +61,19 @@ def sum_over_texts(
 ) -> np.ndarray:
     """Return the sum of the vectors that ``add_up`` makes from each task's slices of text.
 
-    Tasks cut their vectors into blocks, and other tasks add those up as they stream in. Only the
-    ``size`` totals are collected, however many tasks there are.
+    Tasks cut their vectors into at least as many blocks as a shuffle has partitions, and other
+    tasks add those up as they stream in. Only the ``size`` totals are collected.
     """
+    width = min(math.ceil(size / shuffle_partitions(texts.sparkSession)), _MOST_BLOCK_VALUES)
 
     def task_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = add_up(part for batch in batches for part in slices(batch[0])).ravel()
-        starts = range(0, size, _BLOCK_VALUES)
-        return _block_rows((start, vector[start : start + _BLOCK_VALUES]) for start in starts)
+        return _block_rows((at, vector[at : at + width]) for at in range(0, size, width))
 
     blocks = texts.mapInArrow(task_blocks, _BLOCK_SCHEMA).repartition("block")
     total = np.zeros(size, np.float32)
     for start, values in blocks.mapInArrow(_add_blocks, _BLOCK_SCHEMA).collect():
-        total[start : start + _BLOCK_VALUES] = np.frombuffer(values, np.float32)
+        total[start : start + width] = np.frombuffer(values, np.float32)
     return total
 
 
