@@ -57,40 +57,46 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 
 def sum_over_texts(
-    texts: DataFrame, add_up: Callable[[Iterator[pa.Array]], np.ndarray], size: int
+    texts: DataFrame,
+    add_up: Callable[[Iterator[pa.Array]], np.ndarray],
+    size: int,
+    number: type[np.number],
 ) -> np.ndarray:
     """Return the sum of the vectors that ``add_up`` makes from each task's slices of text.
 
     Tasks cut their vectors into at least as many blocks as a shuffle has partitions, and other
-    tasks add those up as they stream in. Only the ``size`` totals are collected.
+    tasks add those up as they stream in. Only the ``size`` totals are collected. Values travel as
+    the type ``number``, so whole numbers stay exact however the texts are partitioned.
     """
     width = min(math.ceil(size / shuffle_partitions(texts.sparkSession)), _MOST_BLOCK_VALUES)
+    widest = np.int64 if np.issubdtype(number, np.integer) else np.float64
 
     def task_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = add_up(part for batch in batches for part in slices(batch[0])).ravel()
-        return _block_rows((at, vector[at : at + width]) for at in range(0, size, width))
+        return _block_rows(((at, vector[at : at + width]) for at in range(0, size, width)), number)
+
+    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, values in zip(batch["block"].to_pylist(), batch["values"]):
+                block = np.frombuffer(values.as_buffer(), number).astype(widest)
+                sums[start] = block + sums.get(start, 0)
+        return _block_rows(sums.items(), number)
 
     blocks = texts.mapInArrow(task_blocks, _BLOCK_SCHEMA).repartition("block")
-    total = np.zeros(size, np.float32)
-    for start, values in blocks.mapInArrow(_add_blocks, _BLOCK_SCHEMA).collect():
-        total[start : start + width] = np.frombuffer(values, np.float32)
+    total = np.zeros(size, number)
+    for start, values in blocks.mapInArrow(add_blocks, _BLOCK_SCHEMA).collect():
+        total[start : start + width] = np.frombuffer(values, number)
     return total
 
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for start, values in zip(batch["block"].to_pylist(), batch["values"]):
-            block = np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
-            totals[start] = block + totals.get(start, 0)
-    return _block_rows(totals.items())
-
-
-def _block_rows(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _block_rows(
+    blocks: Iterable[tuple[int, np.ndarray]], number: type[np.number]
+) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"block": pa.int32(), "values": pa.binary()})
     for start, values in blocks:
         if values.any():
-            yield pa.record_batch([[start], [values.astype(np.float32).tobytes()]], schema)
+            yield pa.record_batch([[start], [values.astype(number).tobytes()]], schema)
 
 
 class _WithCode:

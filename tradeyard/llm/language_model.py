@@ -192,7 +192,7 @@ def _event_counts(
             totals += counts
         return totals
 
-    return sum_over_texts(texts, count, 2 * math.prod(shape)).reshape(2, *shape)
+    return sum_over_texts(texts, count, 2 * math.prod(shape), np.float32).reshape(2, *shape)
 
 
 def _score(texts: pa.Array, vocabulary: Vocabulary, factors: np.ndarray) -> list:

@@ -102,7 +102,7 @@ def _bucket_counts(rows: DataFrame, text: str, bucket_bits: int) -> np.ndarray:
             np.add.at(counts, _ngrams(Words(texts, lower=False), bucket_bits)[0], 1)
         return counts
 
-    return sum_over_texts(rows.select(whole_text(text).alias("text")), count, size).astype(float)
+    return sum_over_texts(rows.select(whole_text(text).alias("text")), count, size, np.int64)
 
 
 def _measure(texts: pa.Array, log_ratios: np.ndarray) -> list:
