@@ -26,6 +26,9 @@ FORMATS = {
     "4111 1111 1111 1111": ("card", r"4\d{3}( \d{4}){3}"),
     "GB82 WEST 1234 5698 7654 32": ("iban", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
     "000-12-3456": ("national_id", r"\d{3}-\d\d-\d{4}"),
+    "00:00:5E:00:53:AF": ("mac", r"02(:[0-9A-F]{2}){5}"),
+    "221 Old Mill Road": ("street", r"[1-9]\d\d [A-Z][a-z]+ [A-Z][a-z]+ Road"),
+    "Musterstraße 12": ("street", r"[A-Z][a-z]+straße [1-9]\d"),
     "Dr. Anna Berg": ("person", r"Dr\. [A-Z][a-z]+ [A-Z][a-z]+"),
     "Ольга Смирнова": ("person", r"[А-Я][а-я]+ [А-Я][а-я]+ова"),
     "Νίκος Παπαδόπουλος": ("person", r"\w+ [Α-Ω][α-ω]+όπουλος"),
@@ -78,6 +81,41 @@ def test_all_spellings_of_an_entity_corefer_and_names_keep_their_gender(spark):
     assert olga[0] in GIVEN_NAMES["cyrillic", "female"].split()
 
 
+def test_a_name_alone_corefers_with_the_person_that_its_text_names(spark):
+    story = "Berg came. Anna Berg met Peter. Anna's dog bit BERG near Bergen, said Berg"
+    texts = [story, "Иван Смирнов ушёл. Смирнов спал", "Berg and Anna are only words here"]
+    new, russian, unrelated = replaced(spark, texts)
+    form = r"(\w+) came\. (\w+) \1 met (\w+)\. \2's dog bit (\w+) near Bergen, said \1"
+    berg, anna, peter, shouted = re.fullmatch(form, new).groups()
+    assert berg != "Berg" and anna != "Anna" and peter != "Peter" and shouted == berg.upper()
+    assert re.fullmatch(r"\w+ (\w+) ушёл\. \1 спал", russian) and "Смирнов" not in russian
+    assert unrelated == texts[2]
+
+
+def test_every_word_of_a_name_has_its_own_surrogate(spark):
+    texts = ["Dr. Kim Berg", "Dr. Lee Berg", "Mr Berg", "Anna Kim Berg", "jo@example.com Berg"]
+    kim, lee, mister, anna, unrelated = (text.split() for text in replaced(spark, texts))
+    assert kim[2] == lee[2] == mister[1] == anna[2] != "Berg" == unrelated[1]
+    assert anna[1] == kim[1] and len({"Kim", "Lee", kim[1], lee[1], kim[2]}) == 5
+
+
+def test_a_word_may_be_both_a_given_name_and_a_surname(spark):
+    (text,) = replaced(spark, ["Anna Thomas, Thomas Berg, Thomas"])
+    assert re.fullmatch(r"\w+ (\w+), \w+ \w+, \1", text) and "Thomas" not in text
+
+
+def test_spellings_of_a_street_or_device_corefer(spark):
+    texts = [
+        "12 Mill Street|Musterstraße 7|00:00:5e:00:53:af",
+        "12 Mill St|Musterstr. 7|00-00-5E-00-53-AF",
+        "12 Mill Road|Musterweg 7|00:00:5e:00:53:b0",
+    ]
+    one, two, other = (text.split("|") for text in replaced(spark, texts))
+    assert one[0] == two[0] + "reet" and one[1].replace("straße", "str.") == two[1]
+    assert one[2] == two[2].lower().replace("-", ":")
+    assert not set(one) & {*other, *texts[0].split("|")}
+
+
 def test_texts_without_personal_data_stay_as_they_are(spark):
     lookalikes = "4111111111111112 1.2.3.4.5 300.1.1.1 Version 2.0 2021-07-03 12:30:45 Anna sang"
     texts = [*ODD_TEXTS, lookalikes, "GB00WEST12345698765432", "a." * 20_000, "1 " * 20_000]

@@ -52,15 +52,30 @@ _GENDERED_ENDINGS = {
     "άκη": "άκης",
     "ίδου": "ίδης",
 }
+# Short and other spellings of kinds of streets, each with the full one.
+_STREET_SPELLINGS = {
+    "ave": "avenue",
+    "blvd": "boulevard",
+    "rd": "road",
+    "st": "street",
+    "str.": "straße",
+    "strasse": "straße",
+}
+WORD_START = r"(?<![\p{L}\p{N}_])"
 _NO_MORE_DIGITS = r"(?![\w@]|[.-]\d)"
 
 
 class EntityType:
-    """One kind of personal data. As it stands, it is a number whose digits all change."""
+    """One kind of personal data. As it stands, it is a number whose digits all change.
+
+    ``pattern`` finds mentions in a text. Where it relies on what precedes them, ``form`` is what a
+    mention looks like by itself.
+    """
 
-    def __init__(self, name: str, pattern: str) -> None:
+    def __init__(self, name: str, pattern: str, form: str | None = None) -> None:
         self.name = name
         self.pattern = pattern
+        self.form = form or pattern
 
     def is_genuine(self, identity: Column) -> Column:
         """Whether a match passes the checks that a pattern cannot make."""
@@ -113,7 +128,7 @@ class Email(EntityType):
         return F.concat(local, F.lit("@CVCVCVCV.example.org"))
 
     def written_like(self, mention: Column, surrogate: Column) -> Column:
-        return F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate)
+        return _cased_like(mention, surrogate)
 
 
 class Phone(EntityType):
@@ -220,14 +235,66 @@ class Ipv6(EntityType):
         return surrogate
 
 
+class Mac(EntityType):
+    """A device's hardware address becomes a locally administered one, which names no vendor."""
+
+    def __init__(self) -> None:
+        pair = r"\p{XDigit}{2}"
+        pairs = f"{pair}(?:(?::{pair}){{5}}|(?:-{pair}){{5}})"
+        super().__init__("mac", rf"{pairs}(?<!\b{pair}[:-].{{17}})(?!\w|[:-]{pair})")
+
+    def identity(self, mention: Column) -> Column:
+        return F.lower(F.translate(mention, ":-", ""))
+
+    def shape(self, identity: Column) -> Column:
+        return F.lit("02" + "H" * 10)
+
+    def written_like(self, mention: Column, surrogate: Column) -> Column:
+        return _overlaid(mention, _cased_like(mention, surrogate), r"\p{XDigit}")
+
+
+class Street(EntityType):
+    """A street with a house number, in the English or the German and Nordic order.
+
+    The kind of street stays as it is written, and so do the numbers of words and digits.
+    """
+
+    def __init__(self) -> None:
+        word, number = r"\p{Lu}\p{Ll}{1,30}", r"\d{1,5}+"
+        apart = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
+        joined = r"gade|gasse|gatan|straat|straße|strasse|str\.|vej|weg"
+        forms = f"{number} (?:{word}+ ){{1,3}}(?:{apart})|{word}(?:{joined}) {number}"
+        super().__init__("street", rf"(?:{forms})(?![\p{{L}}\p{{N}}@]|[.-]\d)")
+        self._kind = rf"(?i:{apart}|{joined})(?=(?: \d+)?$)"
+
+    def identity(self, mention: Column) -> Column:
+        kind = F.lower(F.regexp_extract(mention, self._kind, 0))
+        spelled_out = F.coalesce(_word_map(_STREET_SPELLINGS)[kind], kind)
+        return F.concat(F.lower(F.regexp_replace(mention, self._kind, "*")), F.lit("|"), spelled_out)
+
+    def shape(self, identity: Column) -> Column:
+        place = F.substring_index(identity, "|", 1)
+        for part, symbols in {r"\p{L}+": "CVCVCV", r"\b\d": "N", r"\d": "D"}.items():
+            place = F.regexp_replace(place, part, symbols)
+        return F.concat(place, F.lit("|"), F.substring_index(identity, "|", -1))
+
+    def written_like(self, mention: Column, surrogate: Column) -> Column:
+        place = F.initcap(F.substring_index(surrogate, "|", 1))
+        return F.replace(place, F.lit("*"), F.regexp_extract(mention, self._kind, 0))
+
+
 class Person(EntityType):
     """A surname after a title or a listed given name.
 
     The surname is the entity, so "Anna Berg" and "Dr. Berg" stay one family. It keeps its script
     and any ending that shows gender. Given names move on by one in a keyed order of their list,
-    which keeps their gender and script and never makes two of them equal.
+    which keeps their gender and script and never makes two of them equal. In "Dr. Kim Berg" the
+    first name is not listed, so each of the two words is an entity with a surrogate of its own.
     """
 
+    # Any word that may be a name standing alone.
+    short_form = WORD_START + r"(?:O')?\p{Lu}\p{L}{1,33}+(?:-\p{Lu}\p{L}{1,30}+)?(?![\p{L}\p{N}@])"
+
     def __init__(self, key: bytes, given_names: Mapping[tuple[str, str], str]) -> None:
         self._successors = {}
         for names in given_names.values():
@@ -235,8 +302,11 @@ class Person(EntityType):
             self._successors |= dict(zip(order, order[1:] + order[:1]))
         self._given = f"(?:(?:{'|'.join(sorted(self._successors))}) )"
         word = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?(?![\p{L}\p{N}@])"
-        before = f"{_TITLES}?{self._given}{{1,2}}|{_TITLES}(?:{word} )?"
-        super().__init__("person", rf"(?=\p{{Lu}})(?:{before}){word}")
+        # \G is the end of the last match, so the long look back is rarely taken.
+        within_name = rf"(?<=\G )(?<=(?:{_TITLES}|{self._given})\p{{Lu}}[\p{{L}}'-]{{1,65}} )"
+        before = f"{_TITLES}?{self._given}{{1,2}}|{_TITLES}"
+        pattern = rf"(?=\p{{Lu}})(?:{before}|{within_name}){word}"
+        super().__init__("person", pattern, form=f"(?:{before})?{word}")
 
     def identity(self, mention: Column) -> Column:
         surname = F.lower(F.regexp_replace(mention, f"^{_TITLES}?{self._given}*", ""))
@@ -257,10 +327,7 @@ class Person(EntityType):
         return F.concat(F.repeat(F.substring(shape, 1, 2), (attempt / 2).cast("int")), shape)
 
     def written_like(self, mention: Column, surrogate: Column) -> Column:
-        successors = F.map_from_arrays(
-            F.split(F.lit(" ".join(self._successors)), " "),
-            F.split(F.lit(" ".join(self._successors.values())), " "),
-        )
+        successors = _word_map(self._successors)
         before = F.split(F.regexp_extract(mention, f"^{_TITLES}?{self._given}*", 0), " ")
         renamed = F.transform(before, lambda word: F.coalesce(successors[word], word))
         surname = surrogate
@@ -269,13 +336,30 @@ class Person(EntityType):
             surname = F.regexp_replace(surname, F.lit(f"{masculine}$"), ending)
         return F.concat(F.array_join(renamed, " "), F.initcap(surname))
 
+    def renamed(self, word: Column, old_words: Column, new_words: Column) -> Column:
+        """Rename a word that stands alone as the first full name with that word was renamed.
+
+        Other listed given names move on too, since one of them may be the surrogate of another.
+        """
+        known = F.get(new_words, F.array_position(old_words, F.lower(word)).cast("int") - 1)
+        return F.coalesce(_cased_like(word, known), _word_map(self._successors)[word], word)
+
 
 def entity_types(key: bytes, given_names: Mapping[tuple[str, str], str]) -> list[EntityType]:
     """All kinds, in the order in which they are tried at one place in a text."""
     # United States social security numbers, and Danish personal numbers in two spellings.
     numbers = r"\d{3}-\d\d-\d{4}|\d{6}-\d{4}|\d\d-\d\d-\d\d-\d{4}"
     national_id = EntityType("national_id", f"(?:{numbers}){_NO_MORE_DIGITS}")
-    return [Email(), Iban(), Ipv6(), Ipv4(), Card(), national_id, Phone(), Person(key, given_names)]
+    codes = [Email(), Iban(), Ipv6(), Mac(), Ipv4(), Card(), national_id, Phone()]
+    return [*codes, Street(), Person(key, given_names)]
+
+
+def _word_map(words: Mapping[str, str]) -> Column:
+    return F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in words.items())))
+
+
+def _cased_like(mention: Column, surrogate: Column) -> Column:
+    return F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate)
 
 
 def _digits(value: Column) -> Column:

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tradeyard.errors import DataCheckFailed
 from tradeyard.functions.names import column, unused_name
 from tradeyard.llm.columns import let, text_key, whole_text
-from tradeyard.llm.entity_types import ALPHABETS, GIVEN_NAMES, EntityType, entity_types
+from tradeyard.llm.entity_types import (
+    ALPHABETS,
+    GIVEN_NAMES,
+    WORD_START,
+    EntityType,
+    Person,
+    entity_types,
+)
 from tradeyard.operators.joins import lookup, narrow_to
 from tradeyard.runtime.session import is_small_enough_to_broadcast
 from tradeyard.runtime.workspace import Store, materialize, scratch_tables
@@ -37,11 +44,12 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite the text column, and add ``entity_kinds``: the kind of each replacement, in order.
 
-    Names, e-mail and IP addresses, and phone, card, account and national numbers are replaced.
-    Throughout ``docs``, one entity has one surrogate however it is written, different entities have
-    different ones, and none is an entity that was found. If a format has too few values for that,
-    the job fails. A text without personal data stays as it is, null included. Ids play no part, so
-    they may be null or repeated.
+    Names, street, e-mail, IP and hardware addresses, and phone, card, account and national numbers
+    are replaced. Throughout ``docs``, one entity has one surrogate however it is written, different
+    entities have different ones, and none is an entity that was found. If a format has too few
+    values for that, the job fails. Where a text names a person, the words of that name are also
+    replaced wherever they stand alone in it; ``entity_kinds`` does not list those. A text without
+    personal data stays as it is, null included. Ids play no part, so they may be null or repeated.
 
     Args:
         key: the secret that the surrogates depend on; by default the setting ``KEY_SETTING``.
@@ -90,8 +98,9 @@ class _Scheme:
     def __init__(self, key: bytes, given_names: Mapping[tuple[str, str], str]) -> None:
         self._key = key.hex()
         self._types = entity_types(key, given_names)
+        self._person = Person(key, given_names)
         any_type = "|".join(kind.pattern for kind in self._types)
-        self.pattern = rf"(?<![\p{{L}}\p{{N}}_])(?:{any_type})"
+        self.pattern = f"{WORD_START}(?:{any_type})"
 
     def entities(self, text: Column) -> Column:
         """For each match in a text: ``mention, kind, shape, digest``; a false one has no kind."""
@@ -109,7 +118,7 @@ class _Scheme:
 
         def of_first_fitting_type(mention: Column) -> Column:
             return self._first_case(
-                lambda kind: mention.rlike(f"^(?:{kind.pattern})$"),
+                lambda kind: mention.rlike(f"^(?:{kind.form})$"),
                 lambda kind: described(mention, kind),
             )
 
@@ -146,17 +155,40 @@ class _Scheme:
             )
             return F.when(entity["kind"].isNotNull(), written).otherwise(mention)
 
+        def whole(new: Column) -> Column:
+            gaps = F.split(whole_text(text), self.pattern)
+            return _interleaved(self._without_short_forms(gaps, F.col(found), new), new)
+
         found = unused_name("entities", docs)
-        pieces = F.zip_with(
-            F.split(whole_text(text), self.pattern),
-            F.transform(found, replacement),
-            lambda gap, new: F.concat_ws("", gap, new),
-        )
         kinds = F.array_compact(F.col(found)["kind"])
-        new_text = F.when(F.size(kinds) > 0, F.array_join(pieces, "")).otherwise(column(text))
+        changed = let(F.transform(found, replacement), whole)
+        new_text = F.when(F.size(kinds) > 0, changed).otherwise(column(text))
         searched = docs.withColumn(found, F.explode(F.array(self.entities(whole_text(text)))))
         return searched.withColumns({text: new_text, "entity_kinds": kinds}).drop(found)
 
+    def _without_short_forms(self, gaps: Column, entities: Column, replacements: Column) -> Column:
+        """In the text between the mentions, rename the people that some of the mentions name."""
+
+        def is_person(entity: Column) -> Column:
+            return entity["kind"] == self._person.name
+
+        def word_pairs(entity: Column, replacement: Column) -> Column:
+            old, new = F.split(F.lower(entity["mention"]), " "), F.split(replacement, " ")
+            return F.when(is_person(entity), F.arrays_zip(old.alias("old"), new.alias("new")))
+
+        def in_gap(gap: Column, names: Column) -> Column:
+            words = F.regexp_extract_all(gap, F.lit(Person.short_form), 0)
+            new = F.transform(words, lambda word: self._person.renamed(word, names.old, names.new))
+            return _interleaved(F.split(gap, Person.short_form), new)
+
+        pairs = F.flatten(F.array_compact(F.zip_with(entities, replacements, word_pairs)))
+        lists = let(
+            F.array_distinct(pairs),
+            lambda both: F.struct(both["old"].alias("old"), both["new"].alias("new")),
+        )
+        renamed = let(lists, lambda names: F.transform(gaps, lambda gap: in_gap(gap, names)))
+        return F.when(F.exists(entities, is_person), renamed).otherwise(gaps)
+
     def _by_kind(self, entity: Column, value: Callable[[EntityType], Column]) -> Column:
         return self._first_case(lambda kind: entity["kind"] == kind.name, value)
 
@@ -166,6 +198,10 @@ class _Scheme:
         return F.coalesce(*[F.when(applies(kind), value(kind)) for kind in self._types])
 
 
+def _interleaved(gaps: Column, fillings: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, fillings, lambda gap, new: F.concat_ws("", gap, new)), "")
+
+
 def _moved_entities(entities: DataFrame, scheme: _Scheme, store: Store) -> DataFrame | None:
     """Return ``digest, attempt`` for the entities that cannot keep their first surrogate, if any.
 
