@@ -256,7 +256,8 @@ class Mac(EntityType):
 class Street(EntityType):
     """A street with a house number, in the English or the German and Nordic order.
 
-    The kind of street stays as it is written, and so do the numbers of words and digits.
+    The kind of street stays as it is written, and so do the numbers of words and digits. An
+    identity spells the kind out at its end: "12 Mill St" is ``12 mill *|street``.
     """
 
     def __init__(self) -> None:
@@ -269,8 +270,8 @@ class Street(EntityType):
 
     def identity(self, mention: Column) -> Column:
         kind = F.lower(F.regexp_extract(mention, self._kind, 0))
-        spelled_out = F.coalesce(_word_map(_STREET_SPELLINGS)[kind], kind)
-        return F.concat(F.lower(F.regexp_replace(mention, self._kind, "*")), F.lit("|"), spelled_out)
+        place = F.lower(F.regexp_replace(mention, self._kind, "*"))
+        return F.concat_ws("|", place, F.coalesce(_word_map(_STREET_SPELLINGS)[kind], kind))
 
     def shape(self, identity: Column) -> Column:
         place = F.substring_index(identity, "|", 1)

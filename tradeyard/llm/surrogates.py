@@ -34,6 +34,9 @@ from tradeyard.runtime.workspace import Store, materialize, scratch_tables
 KEY_SETTING = "spark.tradeyard.surrogates.secret"
 MOST_ATTEMPTS = 40
 
+# No mention begins with a plain lower-case word, so most words are passed over after this one test.
+_NO_PLAIN_WORD = r"(?!\p{Ll}*+\s)"
+
 
 def replace_personal_data(
     docs: DataFrame,
@@ -62,16 +65,14 @@ def replace_personal_data(
     secret = key or docs.sparkSession.conf.get(KEY_SETTING, None) or _content_key(docs, text)
     scheme = _Scheme(hashlib.sha256(secret.encode()).digest(), given_names)
     content = whole_text(text)
+    mentions = scheme.entities(content)
     with scratch_tables() as store:
-        mentions = scheme.entities(F.col("text"))
         entities = F.transform(mentions, lambda entity: entity.dropFields("mention"))
-        found = docs.select(content.alias("text")).select(
-            text_key("text").alias("key"), F.inline(F.array_distinct(entities))
-        )
+        found = docs.select(text_key(text).alias("key"), F.inline(F.array_distinct(entities)))
         found = store(found.where(F.col("kind").isNotNull()), "entities")
         moved = _moved_entities(found.drop("key").distinct(), scheme, store)
         if moved is None:
-            return scheme.rewritten(docs, text, F.lit(None).cast("map<string, int>"))
+            return scheme.rewritten(docs, text, mentions, F.lit(None).cast("map<string, int>"))
         attempts = F.map_from_entries(F.collect_set(F.struct("digest", "attempt")))
         concerned = lookup(found, moved, "digest", "inner")
         per_text = concerned.groupBy("key").agg(attempts.alias("moved"))
@@ -81,7 +82,7 @@ def replace_personal_data(
 
     def with_attempts(rows: DataFrame) -> DataFrame:
         joined = lookup(rows.withColumn(row, text_key(text)), per_text.toDF(row, later), row)
-        return scheme.rewritten(joined, text, F.col(later)).drop(row, later)
+        return scheme.rewritten(joined, text, mentions, F.col(later)).drop(row, later)
 
     if is_small_enough_to_broadcast(per_text):
         return with_attempts(docs)
@@ -100,7 +101,7 @@ class _Scheme:
         self._types = entity_types(key, given_names)
         self._person = Person(key, given_names)
         any_type = "|".join(kind.pattern for kind in self._types)
-        self.pattern = f"{WORD_START}(?:{any_type})"
+        self.pattern = f"{WORD_START}{_NO_PLAIN_WORD}(?:{any_type})"
 
     def entities(self, text: Column) -> Column:
         """For each match in a text: ``mention, kind, shape, digest``; a false one has no kind."""
@@ -144,8 +145,10 @@ class _Scheme:
             lambda filled: self._by_kind(entity, lambda kind: kind.completed(filled)),
         )
 
-    def rewritten(self, docs: DataFrame, text: str, attempts: Column) -> DataFrame:
-        """Replace all mentions; ``attempts`` maps the digests of moved entities to a number."""
+    def rewritten(
+        self, docs: DataFrame, text: str, entities: Column, attempts: Column
+    ) -> DataFrame:
+        """Replace a text's ``entities``; ``attempts`` maps the digests of moved ones to numbers."""
 
         def replacement(entity: Column) -> Column:
             mention = entity["mention"]
@@ -163,7 +166,7 @@ class _Scheme:
         kinds = F.array_compact(F.col(found)["kind"])
         changed = let(F.transform(found, replacement), whole)
         new_text = F.when(F.size(kinds) > 0, changed).otherwise(column(text))
-        searched = docs.withColumn(found, F.explode(F.array(self.entities(whole_text(text)))))
+        searched = docs.withColumn(found, F.explode(F.array(entities)))
         return searched.withColumns({text: new_text, "entity_kinds": kinds}).drop(found)
 
     def _without_short_forms(self, gaps: Column, entities: Column, replacements: Column) -> Column:
