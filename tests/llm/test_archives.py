@@ -133,6 +133,39 @@ def test_damage_fails_the_job_before_anything_is_written(spark, archives, target
     assert not Path(target).exists()
 
 
+def test_the_sound_start_of_a_damaged_file_can_be_salvaged(spark, tmp_path, target):
+    def crawl(host, year):
+        pages = ((f"http://{host}/{name}", name.encode()) for name in (host, "suspect", "last"))
+        return arc(1, *((url, year, HEADERS + payload) for url, payload in pages))
+
+    # The first three files are spoiled on purpose: cut off, with a wrong length, and badly packed.
+    declared = b" %d\n" % len(HEADERS + b"suspect")
+    files = {
+        "cut.arc": crawl("cut", 2000)[:-3],
+        "short.arc": crawl("short", 2000).replace(declared, b" %d\n" % (len(HEADERS) + 2)),
+        "packed.arc.gz": gzip.compress(b"")[:10] + b"\xff" * 20,
+        "sound.arc": crawl("sound", 2001),
+    }
+    (tmp_path / "crawl").mkdir()
+    for name, content in files.items():
+        (tmp_path / "crawl" / name).write_bytes(content)
+
+    summary = convert_arc_to_warc(spark, str(tmp_path / "crawl"), target, salvage=True).collect()
+    assert {Path(row.source).name: (row.records, bool(row.damage)) for row in summary} == {
+        "cut.arc": (2, True),
+        "short.arc": (2, True),
+        "packed.arc.gz": (0, True),
+        "sound.arc": (4, False),
+    }
+    assert {r["url"]: r["payload"] for r in records(spark, target) if r["url"]} == {
+        "http://cut/cut": b"cut",
+        "http://short/short": b"short",
+        "http://sound/sound": b"sound",
+        "http://sound/suspect": b"suspect",
+        "http://sound/last": b"last",
+    }
+
+
 def test_a_changed_payload_is_noticed_when_it_is_read(spark, tmp_path):
     record = warc_record({"WARC-Type": "resource"}, b"payload")
     (tmp_path / "changed.warc").write_bytes(record.replace(b"payload", b"PAYLOAD"))

@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import Any
 
@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tradeyard.llm.arc import ArcRecord, arc_records
-from tradeyard.llm.archive_files import list_archives, opened, record_batches, write_archive
+from tradeyard.llm.archive_files import (
+    DamagedArchive,
+    list_archives,
+    opened,
+    record_batches,
+    write_archive,
+)
 from tradeyard.llm.warc import HTTP_RESPONSE, warc_record
 from tradeyard.operators.joins import lookup
 from tradeyard.runtime import filesystem
@@ -33,7 +39,7 @@ CAPTURE_SCHEMA = """
     path string, offset bigint, record_id string, url string, captured_at timestamp,
     http_headers string, payload_digest string, payload_bytes bigint
 """
-_SUMMARY_SCHEMA = "source string, target string, records bigint"
+_SUMMARY_SCHEMA = "source string, target string, records bigint, damage string"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -44,9 +50,10 @@ def convert_arc_to_warc(
     *,
     revisit_from_bytes: int = 0,
     first_by: Column | None = None,
+    salvage: bool = False,
     compression_level: int = 4,
 ) -> DataFrame:
-    """Write a WARC file for each ARC file below ``source``; return ``source, target, records``.
+    """Write a WARC file per ARC file below ``source``; return ``source, target, records, damage``.
 
     The version block becomes a ``warcinfo`` record, an HTTP capture a ``response`` and any other a
     ``resource``. Of the HTTP captures with one payload, the first stays a response and the others
@@ -59,6 +66,9 @@ def convert_arc_to_warc(
         revisit_from_bytes: smaller payloads are stored every time.
         first_by: the order of captures, over the columns of ``CAPTURE_SCHEMA``; by default their
             time. Nulls come last, and ties go by file and offset.
+        salvage: convert a damaged file as far as it is sound, and say in ``damage`` what is wrong
+            with it. The last record before the fault is left out too, as it may be the cause. No
+            revisit refers to a record that was left out.
     """
     filesystem.require_apart(spark, source, target)
     root, folder = (filesystem.qualified(spark, path) for path in (source, target))
@@ -69,15 +79,16 @@ def convert_arc_to_warc(
     def list_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["path"].to_pylist():
-                yield from record_batches(_Conversion(root, path).captures(), capture_schema)
+                conversion = _Conversion(root, path, salvage)
+                yield from record_batches(conversion.captures(), capture_schema)
 
     def convert_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for path, revisits in groupby(rows, itemgetter("path")):
-            conversion = _Conversion(root, path)
+            conversion = _Conversion(root, path, salvage)
             written = f"{folder}/{conversion.warc_name}"
             count = write_archive(written, conversion.records(revisits), compression_level)
-            yield pa.record_batch([[path], [written], [count]], summary_schema)
+            yield pa.record_batch([[path], [written], [count], [conversion.damage]], summary_schema)
 
     files = list_archives(spark, source, "arc")
     with scratch_tables() as store:
@@ -111,8 +122,10 @@ def _revisits(captures: DataFrame, originals: DataFrame) -> DataFrame:
 class _Conversion:
     """Both passes over one ARC file."""
 
-    def __init__(self, root: str, path: str) -> None:
+    def __init__(self, root: str, path: str, salvage: bool) -> None:
         self._path = path
+        self._salvage = salvage
+        self.damage: str | None = None
         file_name = path.rpartition("/")[2]
         relative = path.removeprefix(root).lstrip("/") or file_name
         self._file_id = hashlib.sha1(relative.encode()).hexdigest()[:16]
@@ -121,33 +134,42 @@ class _Conversion:
 
     def captures(self) -> Iterator[dict[str, Any]]:
         """Yield the HTTP captures as rows of ``CAPTURE_SCHEMA``."""
-        with opened(self._path) as stream:
-            for record in arc_records(stream):
-                if record.http_headers:
-                    yield {
-                        "path": self._path,
-                        "offset": record.offset,
-                        "record_id": self._record_id(record),
-                        "url": record.url,
-                        "captured_at": record.captured_at,
-                        "http_headers": record.http_headers.decode("latin-1"),
-                        "payload_digest": record.payload_digest,
-                        "payload_bytes": len(record.payload),
-                    }
+        for record in self._sound_records():
+            if record.http_headers:
+                yield {
+                    "path": self._path,
+                    "offset": record.offset,
+                    "record_id": self._record_id(record),
+                    "url": record.url,
+                    "captured_at": record.captured_at,
+                    "http_headers": record.http_headers.decode("latin-1"),
+                    "payload_digest": record.payload_digest,
+                    "payload_bytes": len(record.payload),
+                }
 
     def records(self, revisits: Iterator[dict[str, Any]]) -> Iterator[bytes]:
         """Yield the WARC records; ``revisits`` is sorted by offset and ends with a null one."""
         revisit, info_id = next(revisits), None
-        with opened(self._path) as stream:
-            for record in arc_records(stream):
-                if info_id is None:
-                    info_id = self._record_id(record)
-                    yield self._info(record)
-                elif record.offset == revisit["offset"]:
-                    yield self._capture(record, info_id, revisit["original"])
-                    revisit = next(revisits)
-                else:
-                    yield self._capture(record, info_id, None)
+        for record in self._sound_records():
+            if info_id is None:
+                info_id = self._record_id(record)
+                yield self._info(record)
+            elif record.offset == revisit["offset"]:
+                yield self._capture(record, info_id, revisit["original"])
+                revisit = next(revisits)
+            else:
+                yield self._capture(record, info_id, None)
+
+    def _sound_records(self) -> Iterator[ArcRecord]:
+        """A wrong length or checksum shows only after its record, so each waits for the next."""
+        try:
+            with opened(self._path) as stream:
+                for record, _ in pairwise(chain(arc_records(stream), [None])):
+                    yield record
+        except DamagedArchive as damage:
+            if not self._salvage:
+                raise
+            self.damage = str(damage)
 
     def _record_id(self, record: ArcRecord) -> str:
         place = f"{self._file_id}:{record.offset}"

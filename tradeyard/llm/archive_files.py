@@ -10,6 +10,7 @@ import gzip
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any, BinaryIO
@@ -48,7 +49,7 @@ def opened(path: str) -> Iterator[BinaryIO]:
         stream = io.BufferedReader(raw, _READ_BYTES)
         try:
             yield gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == _GZIP_MAGIC else stream
-        except (DamagedArchive, EOFError, gzip.BadGzipFile) as error:
+        except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
             raise DamagedArchive(f"{path}: {error}") from None
 
 
