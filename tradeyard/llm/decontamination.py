@@ -210,9 +210,10 @@ class _BenchmarkIndex:
                 within_one_text = words.owners[starts] == words.owners[starts + length - 1]
                 starts, patterns = starts[within_one_text], patterns[within_one_text]
                 hit |= covered(len(symbols), starts, starts + length)
-                owners = words.owners[starts]
-                for owner in np.unique(owners):
-                    items = windows.items.take(np.unique(patterns[owners == owner]))
+                in_order = np.argsort(starts)
+                owners, firsts = np.unique(words.owners[starts[in_order]], return_index=True)
+                for owner, found in zip(owners, np.split(patterns[in_order], firsts[1:])):
+                    items = windows.items.take(np.unique(found))
                     sources[owner].update(items.flatten().unique().to_pylist())
 
         owners = words.owners[hit]
