@@ -4,10 +4,12 @@ import math
 import zlib
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, by_id, numbered, prose, stored_column, write_corpus
 from tests.support import frame
-from tradeyard.llm.folding import fold
+from tradeyard.llm.folding import fold, readings
 from tradeyard.llm.queries import toxicity_scores
 from tradeyard.llm.toxicity import DEFAULT_LEXICON, Lexicon, learn_lexicon, score_toxicity
 
@@ -19,6 +21,7 @@ from tradeyard.llm.toxicity import DEFAULT_LEXICON, Lexicon, learn_lexicon, scor
         ("$tup!d, m0rоn", " stupid moron "),
         ("ｉｄｉｏｔ id​iöt", " idiot idiot "),
         ("!scum$$$ costs 100 or 5", " scum costs or "),
+        ("ɪᴅɪᴏᴛ ıđıøt 🅸🅳🅸🅾🆃 CŁOWN", " idiot idiot idiot clown "),
         ("", " "),
     ],
 )
@@ -26,6 +29,24 @@ def test_disguises_are_folded_away(written, plain):
     assert fold(written) == plain
 
 
+@given(st.text("1ημνυal0!$ .½\u200b") | st.text())
+def test_all_readings_have_their_words_at_the_same_offsets(text):
+    assert len({tuple(map(len, one.split(" "))) for one in readings(text)}) == 1
+
+
+@pytest.mark.parametrize("text", ["room 11", "την ημέρα του", "1" * 1_000_000], ids=len)
+def test_numbers_and_greek_words_have_one_reading(text):
+    assert readings(text) == [fold(text)]
+
+
+def test_a_term_is_found_once_in_whichever_reading_it_shows(spark):
+    lexicon = Lexicon({"clown": 4, "idiot": 2, "stupid": 1}, ["clown lily"])
+    plain = "clown idiot stupid idiot clown lily"
+    scored = score_toxicity(numbered(spark, ["c1own 1d1ot stυpid idiot clown 1i1y", plain]), lexicon)
+    disguised, undisguised = by_id(scored, "matched_terms", "toxicity")
+    assert disguised == undisguised and disguised[0] == ["clown", "idiot", "stupid"]
+
+
 def test_terms_match_whole_words_and_stems_outside_exceptions(spark):
     lexicon = Lexicon({"scum": 4, "idiot*": 2, "go away": 1, "": 9}, ["pond scum", "idiot proof"])
     cases = {

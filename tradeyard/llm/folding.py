@@ -15,10 +15,19 @@ _SUBSTITUTES = bytes.maketrans(
     b"0134578@$!",
     b"oieastbasi",
 )
+# Characters that look like two letters, each above its second one.
+_SECOND_READINGS = str.maketrans(
+    "1ημνυ",
+    "lnuvu",
+)
 _SIGNS = "@$!"
 _INVISIBLE = ("Mn", "Me", "Cf")
 # Numbers that stand alone, signs that end a word, and exclamation marks that begin one.
 _NOT_FOR_LETTERS = re.compile(rb"[0-9](?<= .)[0-9]*+(?= )|[@$!](?<![@$!].)[@$!]*+(?= )|!(?<= .)!*+")
+# A whole run of characters with two readings that has a Latin letter before or after it.
+_AMBIGUOUS = re.compile(r"[1ημνυ](?<![1ημνυ].)(?:(?<=[A-Za-z].)[1ημνυ]*+|[1ημνυ]*+(?=[A-Za-z]))")
+# The Unicode name of a variant of a Latin letter: stroked, dotless, boxed or a small capital.
+_LATIN_VARIANT = re.compile(r"LATIN .*?LETTER (?:\w+ )*?([A-Z])(?: WITH .*)?$")
 
 
 class _PlainCharacters(dict):
@@ -28,7 +37,7 @@ class _PlainCharacters(dict):
         parts = unicodedata.normalize("NFKD", chr(code)).casefold().translate(_HOMOGLYPHS)
         self[code] = "".join(
             part if part.isalnum() or part in _SIGNS else " "
-            for part in parts
+            for part in map(_base_letter, parts)
             if unicodedata.category(part) not in _INVISIBLE
         )
         return self[code]
@@ -40,8 +49,22 @@ _PLAIN = _PlainCharacters()
 def fold(text: str) -> str:
     """Return the words of a text in plain lower case, with one space before and after each.
 
-    Accents and invisible characters go, wide and look-alike letters become Latin ones, and digits
-    and signs inside words become the letters that they stand for.
+    Accents and invisible characters go, styled and look-alike letters become plain Latin ones, and
+    digits and signs inside words become the letters that they stand for.
     """
     plain = _NOT_FOR_LETTERS.sub(b" ", f" {text.translate(_PLAIN)} ".encode())
     return b" ".join([b"", *plain.translate(_SUBSTITUTES).split(), b""]).decode()
+
+
+def readings(text: str) -> list[str]:
+    """Return the folded text and, if a word such as "ki11" can be read in two ways, the other way.
+
+    Both readings have each of their words at the same offset.
+    """
+    other = _AMBIGUOUS.sub(lambda run: run[0].translate(_SECOND_READINGS), text)
+    return [fold(text)] if other == text else [fold(text), fold(other)]
+
+
+def _base_letter(character: str) -> str:
+    variant = _LATIN_VARIANT.search(unicodedata.name(character, ""))
+    return variant[1].lower() if variant else character

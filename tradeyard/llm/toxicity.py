@@ -24,7 +24,7 @@ from tradeyard.errors import InvalidRequest
 from tradeyard.llm.batches import per_slice, share, slices
 from tradeyard.llm.columns import text_key, whole_text, with_fields
 from tradeyard.llm.corpus import MOST_LABELLED
-from tradeyard.llm.folding import fold
+from tradeyard.llm.folding import fold, readings
 from tradeyard.llm.logistic import fit_nonnegative_logistic, sigmoid
 from tradeyard.runtime.session import cached
 
@@ -141,10 +141,14 @@ class _Matcher:
                 self._automaton.add_word(pattern, (number, len(pattern), len(pattern.rstrip())))
         self._automaton.make_automaton()
 
-    def densities(self, folded: str) -> dict[int, float]:
-        """Count each term's matches outside exception phrases, relative to the text's length."""
+    def densities(self, folded: str, *other_readings: str) -> dict[int, float]:
+        """Count each term's matches outside exception phrases, relative to the text's length.
+
+        A match that several readings of the text have counts once.
+        """
         found, excepted = [], []
-        matches = self._automaton.iter(folded) if self._automaton else ()
+        searched = (folded, *other_readings) if self._automaton else ()
+        matches = {match for reading in searched for match in self._automaton.iter(reading)}
         for last, (number, size, letters) in matches:
             start = last + 1 - size
             (excepted if number is None else found).append((start, start + letters, number))
@@ -157,7 +161,7 @@ class _Matcher:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[str]]]:
         """Return the toxicity and the matched terms of each text."""
-        found = [self.densities(fold(text)) for text in texts.to_pylist()]
+        found = [self.densities(*readings(text)) for text in texts.to_pylist()]
         totals = [sum(self.weights[term] * uses for term, uses in one.items()) for one in found]
         matched = [[self.terms[term] for term in one] for one in found]
         return sigmoid(self._bias + np.array(totals, float)), matched
