@@ -8,9 +8,15 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.texts import ODD_TEXTS, ascii_lower, by_id, numbered, prose, stored_column, words_of
-from tradeyard.llm.language_model import score_documents, train_language_model
+from tradeyard.llm.language_model import (
+    load_language_model,
+    save_language_model,
+    score_documents,
+    train_language_model,
+)
 from tradeyard.llm.maxent import END, FAN_OUT, Tokens, Vocabulary
 from tradeyard.llm.queries import language_model_scores
 from tradeyard.llm.words import Words
@@ -93,6 +99,20 @@ def test_skip_features_are_learnt_whatever_the_partitions(spark):
     assert alike > unlike + 20
 
 
+def test_a_saved_model_scores_as_before_and_is_never_overwritten(spark, target):
+    training = numbered(spark, map(prose, range(20)))
+    model = train_language_model(training, frequent_words=30, table_bits=10, steps=1)
+    save_language_model(model, target)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        save_language_model(model, target)
+    docs = numbered(spark, [prose(1), prose(99), None])
+    before, after = (
+        np.array(by_id(score_documents(docs, one), "n_known", "base_score", "score"))
+        for one in (model, load_language_model(spark, target))
+    )
+    assert model.weights.any() and after == pytest.approx(before, rel=1e-12)
+
+
 def test_without_training_texts_every_token_is_the_unknown_one(spark):
     model = train_language_model(numbered(spark, []))
     scored = score_documents(numbered(spark, ["a b", None]), model)

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard.errors import InvalidRequest
@@ -25,6 +25,7 @@ from tradeyard.llm.columns import whole_text
 from tradeyard.llm.maxent import END, FAN_OUT, Tokens, Vocabulary
 from tradeyard.llm.words import Words, lists_per_text
 from tradeyard.operators.joins import lookup
+from tradeyard.runtime import filesystem
 from tradeyard.runtime.workspace import materialize
 
 FREQUENT_WORDS = 1 << 18
@@ -48,6 +49,7 @@ class LanguageModel:
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
+    frequent_words: int
     vocabulary: Vocabulary
     weights: np.ndarray
 
@@ -75,17 +77,35 @@ def train_language_model(
     texts = docs.select(whole_text(text).alias("text"))
     partial_counts = texts.mapInArrow(_count_tokens, "token binary, count bigint")
     counts = partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
-    counts = materialize(counts, "token_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    unigrams = _unigram_model(materialize(counts, "token_counts"), frequent_words)
+    weights = _fit_weights(texts, unigrams.train_tokens, unigrams.vocabulary, table_bits, steps)
+    return replace(unigrams, weights=weights)
 
-    frequent = _most_frequent(counts, frequent_words)
-    seen = frequent["count"].to_numpy()
-    rare = total - seen.sum() + _ADDED_COUNT * (distinct - len(seen) + 1)
-    mass = _smoothed_total(total, distinct)
-    tokens = frequent["token"].combine_chunks()
-    vocabulary = Vocabulary(tokens, (seen + _ADDED_COUNT) / mass, rare / mass)
-    weights = _fit_weights(texts, total, vocabulary, table_bits, steps)
-    return LanguageModel(counts, total, distinct, vocabulary, weights)
+
+def save_language_model(model: LanguageModel, folder: str) -> None:
+    """Write a model to a new folder, as the Parquet tables ``counts`` and ``weights``.
+
+    The weights are written last, so a folder whose writing was cut short cannot be loaded.
+    """
+    model.counts.write.parquet(filesystem.join(folder, "counts"))
+    offsets = np.arange(0, model.weights.size + 1, FAN_OUT, np.int32)
+    rows = pa.ListArray.from_arrays(offsets, model.weights.ravel())
+    table = pa.table({"row": np.arange(len(rows)), "weights": rows})
+    weights = model.counts.sparkSession.createDataFrame(table).coalesce(1)
+    weights = weights.withColumn("frequent_words", F.lit(model.frequent_words))
+    weights.write.parquet(filesystem.join(folder, "weights"))
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """Read a saved model, which gives the scores that it gave before. Its counts stay in place."""
+    counts, weights = (
+        spark.read.parquet(filesystem.literal_glob(filesystem.join(folder, name)))
+        for name in ("counts", "weights")
+    )
+    table = weights.toArrow().sort_by("row")
+    values = table["weights"].combine_chunks().flatten().to_numpy()
+    unigrams = _unigram_model(counts, table["frequent_words"][0].as_py())
+    return replace(unigrams, weights=values.reshape(-1, FAN_OUT))
 
 
 def score_documents(
@@ -125,6 +145,19 @@ def score_documents(
     )
 
 
+def _unigram_model(counts: DataFrame, frequent_words: int) -> LanguageModel:
+    """The model that stored counts give by themselves, with all weights zero."""
+    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    frequent = _most_frequent(counts, frequent_words)
+    seen = frequent["count"].to_numpy()
+    rare = total - seen.sum() + _ADDED_COUNT * (distinct - len(seen) + 1)
+    mass = _smoothed_total(total, distinct)
+    tokens = frequent["token"].combine_chunks()
+    vocabulary = Vocabulary(tokens, (seen + _ADDED_COUNT) / mass, rare / mass)
+    weights = np.zeros((FAN_OUT, FAN_OUT), np.float32)
+    return LanguageModel(counts, total, distinct, frequent_words, vocabulary, weights)
+
+
 def _smoothed_total(tokens: int, distinct: int) -> float:
     return tokens + _ADDED_COUNT * (distinct + 1)
 
