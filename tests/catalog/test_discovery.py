@@ -77,6 +77,28 @@ def test_the_catalog_reads_every_value_that_was_counted(spark, tmp_path, table):
     assert_rows(read_table(spark, f"{table}d").agg(*map(F.count, ["x", "at", "n"])), [(7, 7, 7)])
 
 
+def test_the_catalog_reads_mixed_line_ends_beside_quoted_line_breaks(spark, tmp_path, table):
+    content = '\ufeffnote,id\n"a\r\nb",1\r\n \nc,2\rd,\r\n'
+    root = write_files(tmp_path, {"d/ccy=EUR/a.csv": content, "d/ccy=DKK/a.csv": '"note",id\n'})
+    found = discover_csv_datasets(spark, root, table, MULTILINE_CSV)
+    assert_rows(found.select("filled_count", "row_count"), [(3, 3), (2, 3), (3, 3)])
+    rows = [("a\r\nb", 1, "EUR"), ("c", 2, "EUR"), ("d", None, "EUR")]
+    assert_rows(read_table(spark, f"{table}d"), rows)
+
+
+@pytest.mark.parametrize(
+    ("content", "problem"), [("a,b\n1,2,3\n", "malformed line"), ("b,a\n1,2\n", "another header")]
+)
+def test_a_later_bad_file_fails_only_reads_of_its_folder(spark, tmp_path, table, content, problem):
+    root = write_files(tmp_path, {f"d/ccy={ccy}/a.csv": "a,b\n1,2\n" for ccy in ("DKK", "EUR")})
+    discover_csv_datasets(spark, root, table, MULTILINE_CSV)
+    write_files(tmp_path, {"d/ccy=DKK/late.csv": content})
+    spark.catalog.refreshTable(f"{table}d")
+    assert_rows(read_table(spark, f"{table}d").where("ccy = 'EUR'"), [(1, 2, "EUR")])
+    with pytest.raises(Exception, match=problem):
+        read_table(spark, f"{table}d").count()
+
+
 @pytest.fixture
 def tradedb(spark, database):
     declare_table(spark, database, "trade", TableDefinition("ID bigint, note string", key="ID"))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tradeyard.catalog.entries import raw_table_name, read_table, register_files, register_view
 from tradeyard.errors import InvalidRequest
@@ -15,7 +16,14 @@ from tradeyard.functions.dates import iso_instant
 from tradeyard.functions.names import column, plain_name, quoted, quoted_table
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import run_together
-from tradeyard.sources.csv_files import column_lists, folder_keys, read_csv, read_partitioned_csv
+from tradeyard.sources.csv_files import (
+    CONTENT,
+    columns_by_header,
+    folder_keys,
+    read_csv,
+    read_partitioned_csv,
+    whole_files_sql,
+)
 from tradeyard.sources.csv_format import STANDARD_CSV, CsvFormat
 from tradeyard.sources.parquet_files import no_rows
 
@@ -87,18 +95,26 @@ def discover_csv_datasets(
 def _discover(
     spark: SparkSession, folder: str, dataset: str, table: str, csv_format: CsvFormat
 ) -> DataFrame:
-    if len(column_lists(spark, folder, csv_format)) > 1:
+    layouts = columns_by_header(spark, folder, csv_format)
+    names, *others = set(layouts.values())
+    if others:
         raise InvalidRequest(f"the files of {dataset} differ in their columns; merge them first")
     keys = folder_keys(spark, folder)
     text = (read_partitioned_csv if keys else read_csv)(spark, folder, None, csv_format)
     columns = infer_columns(text)
 
+    raw, lookup = raw_table_name(table), {} if keys else {"recursiveFileLookup": "true"}
+    if csv_format.multiline:
+        # Spark's parser would take a file's first line end for its only kind.
+        schema = StructType([StructField(name, StringType()) for name in (CONTENT, *keys)])
+        register_files(spark, raw, folder, "text", schema, keys, {"wholetext": "true"} | lookup)
+        source = f"({whole_files_sql(raw, list(layouts), names, keys, csv_format)})"
+    else:
+        register_files(spark, raw, folder, "csv", text.schema, keys, csv_format.options() | lookup)
+        source = quoted_table(raw)
     # Spark's typed CSV reader accepts fewer spellings, so a view converts the text as judged.
-    raw = raw_table_name(table)
-    options = csv_format.options() | ({} if keys else {"recursiveFileLookup": "true"})
-    register_files(spark, raw, folder, "csv", text.schema, keys, options)
     typed = ", ".join(f"{found.conversion()} AS {quoted(found.name)}" for found in columns)
-    register_view(spark, table, f"SELECT {typed} FROM {quoted_table(raw)}")
+    register_view(spark, table, f"SELECT {typed} FROM {source}")
 
     findings = [
         F.struct(

@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.evaluation import computed_once
-from tradeyard.functions.names import column, quoted
+from tradeyard.functions.names import column, quoted, quoted_table, sql_text
 from tradeyard.functions.text import blank_to_null
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import session_settings
@@ -32,6 +32,8 @@ from tradeyard.sources.parquet_files import no_rows
 # the text of a misshapen record, whose fields are then null.
 PLACE = "_place"
 MISSHAPEN = "_misshapen"
+# The column of a text table that holds one whole file in each row.
+CONTENT = "_content"
 
 _RECORD, _FIELDS = "_record", "_fields"
 _MOST_LAYOUTS = 100
@@ -142,11 +144,40 @@ def folder_keys(spark: SparkSession, folder: str) -> list[str]:
     return _keys_above(spark, folder, sample) if sample else []
 
 
-def column_lists(
+def columns_by_header(
     spark: SparkSession, folder: str, csv_format: CsvFormat = STANDARD_CSV
-) -> set[tuple[str, ...]]:
-    """Return the different lists of columns that the files below ``folder`` have."""
-    return {tuple(layout.names) for layout in _found_layouts(spark, [folder], csv_format)}
+) -> dict[str | None, tuple[str, ...]]:
+    """Return the different header lines of the files below ``folder``, with their columns."""
+    return {one.header: tuple(one.names) for one in _found_layouts(spark, [folder], csv_format)}
+
+
+def whole_files_sql(
+    table: str,
+    headers: Sequence[str | None],
+    names: Sequence[str],
+    keys: Sequence[str],
+    csv_format: CsvFormat,
+) -> str:
+    """A query that reads a table of ``CONTENT`` and folder keys as ``read_csv`` reads its files.
+
+    It fails on a misshapen record, and on a file that starts with none of the ``headers``.
+    """
+    carried = "".join(f", {quoted(key)}" for key in keys)
+    numbered = f"posexplode({csv_format.records_sql(CONTENT)}) AS (_no, {_RECORD})"
+    records = f"(SELECT {numbered}{carried} FROM {quoted_table(table)})"
+    if csv_format.header:
+        is_expected = f"{_RECORD} IN ({', '.join(map(sql_text, headers))})"
+        records += (
+            f" WHERE CASE WHEN _no > 0 THEN true WHEN {is_expected} THEN false"
+            f" ELSE raise_error({sql_text(f'another header in {table}')}) END"
+        )
+    fields = f"explode(array({csv_format.fields_sql(_RECORD)})) AS {_FIELDS}"
+    values = ", ".join(_values_sql(names, csv_format))
+    failure = f"raise_error({sql_text(f'malformed line in {table}')})"
+    return (
+        f"SELECT {values}{carried} FROM (SELECT {fields}{carried} FROM {records}) "
+        f"WHERE if({_fits_sql(names, csv_format)}, true, {failure})"
+    )
 
 
 def _keys_above(spark: SparkSession, folder: str, file: str) -> list[str]:
@@ -195,7 +226,7 @@ def _positions(width: int) -> list[str]:
 
 def _widest_record(spark: SparkSession, paths: list[str], csv_format: CsvFormat) -> int:
     records = _records(spark, _Layout(paths, None, ()), [], csv_format, recursiveFileLookup="true")
-    return records.agg(F.max(F.array_size(csv_format.fields(F.col(_RECORD))))).first()[0] or 1
+    return records.agg(F.max(F.array_size(F.expr(csv_format.fields_sql(_RECORD))))).first()[0] or 1
 
 
 def _records(
@@ -219,7 +250,8 @@ def _records(
     others = [*map(column, keys), place.alias(PLACE)]
     if not csv_format.multiline:
         return scan.select(record.alias(_RECORD), *others)
-    records = scan.select(F.posexplode(csv_format.records(record)).alias("_no", _RECORD), *others)
+    in_file = F.expr(csv_format.records_sql(_RECORD))
+    records = scan.select(F.posexplode(in_file).alias("_no", _RECORD), *others)
     if csv_format.header:
         is_expected = F.col(_RECORD) == F.lit(layout.header)
         is_data = F.when(F.col("_no") > 0, True).when(is_expected, False)
@@ -238,13 +270,9 @@ def _read(
 
     def split(layout: _Layout) -> DataFrame:
         records = _records(spark, layout, keys, csv_format, **options)
-        fits = f"array_size({_FIELDS}) {'=' if csv_format.header else '<='} {len(layout.names)}"
-        values = [
-            f"if({fits}, {csv_format.value_sql(f'get({_FIELDS}, {at})')}, NULL) AS {quoted(name)}"
-            for at, name in enumerate(layout.names)
-        ]
-        misshapen = f"if({fits}, NULL, {_RECORD}) AS {MISSHAPEN}"
-        fields = records.withColumn(_FIELDS, computed_once(csv_format.fields(F.col(_RECORD))))
+        values = _values_sql(layout.names, csv_format)
+        misshapen = f"if({_fits_sql(layout.names, csv_format)}, NULL, {_RECORD}) AS {MISSHAPEN}"
+        fields = records.withColumn(_FIELDS, computed_once(F.expr(csv_format.fields_sql(_RECORD))))
         return fields.selectExpr(*values, *map(quoted, keys), PLACE, misshapen)
 
     def together(some: DataFrame, others: DataFrame) -> DataFrame:
@@ -253,6 +281,18 @@ def _read(
     return reduce(together, map(split, layouts))
 
 
+def _fits_sql(names: Sequence[str], csv_format: CsvFormat) -> str:
+    return f"array_size({_FIELDS}) {'=' if csv_format.header else '<='} {len(names)}"
+
+
+def _values_sql(names: Sequence[str], csv_format: CsvFormat) -> list[str]:
+    fits = _fits_sql(names, csv_format)
+    return [
+        f"if({fits}, {csv_format.value_sql(f'get({_FIELDS}, {at})')}, NULL) AS {quoted(name)}"
+        for at, name in enumerate(names)
+    ]
+
+
 def _checked(
     rows: DataFrame,
     types: Mapping[str, DataType | str],

@@ -6,12 +6,12 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tradeyard.errors import InvalidRequest
 from tradeyard.functions.names import sql_text
 
+_BYTE_ORDER_MARK = "\ufeff"
+_NOT_BLANK = r"[^\x00-\x20]"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -65,22 +65,26 @@ class CsvFormat:
         """The format of standard files that hold the same values."""
         return CsvFormat(multiline=self.multiline)
 
-    def records(self, content: Column) -> Column:
-        """Cut a whole file into records. A quote that is never closed spoils only its own line."""
+    def records_sql(self, content: str) -> str:
+        """SQL for the records of a whole file. An unclosed quote spoils only its own line."""
         sound_or_line = rf"(?=[^\r\n])(?:{self._record()}(?![^\r\n])|[^\r\n]++)"
-        found = F.regexp_extract_all(F.ltrim(content, F.lit("\ufeff")), F.lit(sound_or_line), 0)
-        return F.filter(found, lambda record: record.rlike(r"[^\x00-\x20]"))
+        unmarked = f"trim(LEADING {sql_text(_BYTE_ORDER_MARK)} FROM {content})"
+        found = f"regexp_extract_all({unmarked}, {sql_text(sound_or_line)}, 0)"
+        return f"filter({found}, record -> record RLIKE {sql_text(_NOT_BLANK)})"
 
-    def fields(self, record: Column) -> Column:
-        """Split a record into its fields as they are written; null if its quoting is broken."""
+    def fields_sql(self, record: str) -> str:
+        """SQL for the fields of a record as they are written; null if its quoting is broken."""
         separator = re.escape(self.separator)
-        plain = F.split(record, separator)
+        plain = f"split({record}, {sql_text(separator)})"
         if not self.quote:
             return plain
-        led = F.concat(F.lit(self.separator), record)
-        quoted = F.regexp_extract_all(led, F.lit(f"{separator}({self._field()})"), 1)
-        is_sound = record.rlike(rf"\A{self._record()}\z")
-        return F.when(~record.contains(self.quote), plain).when(is_sound, quoted)
+        led = f"concat({sql_text(self.separator)}, {record})"
+        led_field = sql_text(f"{separator}({self._field()})")
+        sound = sql_text(rf"\A{self._record()}\z")
+        return (
+            f"CASE WHEN NOT contains({record}, {sql_text(self.quote)}) THEN {plain} "
+            f"WHEN {record} RLIKE {sound} THEN regexp_extract_all({led}, {led_field}, 1) END"
+        )
 
     def value_sql(self, field: str) -> str:
         """SQL for what a written field stands for; null if it is empty."""
