@@ -41,8 +41,8 @@ def test_numbers_and_greek_words_have_one_reading(text):
 
 def test_a_term_is_found_once_in_whichever_reading_it_shows(spark):
     lexicon = Lexicon({"clown": 4, "idiot": 2, "stupid": 1}, ["clown lily"])
-    plain = "clown idiot stupid idiot clown lily"
-    scored = score_toxicity(numbered(spark, ["c1own 1d1ot stυpid idiot clown 1i1y", plain]), lexicon)
+    texts = ["c1own 1d1ot stυpid idiot clown 1i1y", "clown idiot stupid idiot clown lily"]
+    scored = score_toxicity(numbered(spark, texts), lexicon)
     disguised, undisguised = by_id(scored, "matched_terms", "toxicity")
     assert disguised == undisguised and disguised[0] == ["clown", "idiot", "stupid"]
 
