@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, write_files
+from tests.support import assert_rows, frame, work_done, write_files
 from tradeyard.catalog.csv_datasets import (
     discover_csv_datasets,
     infer_columns,
@@ -210,3 +210,12 @@ def test_files_of_arrays_are_registered_with_one_row_per_record(spark, tmp_path,
     assert_rows(people, [("A", 1.0), (None, None), (None, 15.0)])
     [(listed,)] = spark.read.parquet(f"{target}/People").collect()
     assert listed.endswith("cut.json") and spark.sql(f"SHOW TABLES LIKE '{table}*'").count() == 1
+
+
+def test_many_small_files_are_read_once_and_by_few_tasks(spark, tmp_path, table):
+    body = json.dumps([{"name": "x" * 1000}])
+    root = write_files(tmp_path / "root", {f"people/{n}.json": body for n in range(1000)})
+    with work_done(spark) as work:
+        found = discover_json_datasets(spark, root, table)
+    assert_rows(found, [("people", "name", "string", 1000, 1000)])
+    assert 0 < work["tasks"] < 30 and work["bytes_read"] < 1.5 * 1000 * len(body)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tradeyard.runtime.workspace import unique_name
 from tradeyard.schemas import TABLE_SCHEMAS, as_struct
 
 _SPARK_TYPE_OF = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int"}
@@ -125,6 +126,27 @@ def largest_task_share(result: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the ``tasks``, ``bytes_read`` and ``bytes_shuffled`` of a block, once it has ended."""
+    context, tag, totals = spark.sparkContext, unique_name("measured"), Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Stages that were skipped are the first to be forgotten.
+        if context.statusTracker().getStageInfo(number):
+            stage = status.statusStore().lastStageAttempt(number)
+            totals["tasks"] += stage.numCompleteTasks()
+            totals["bytes_read"] += stage.inputBytes()
+            totals["bytes_shuffled"] += stage.shuffleWriteBytes()
+
+
 def leave_killed_write(rows: DataFrame, folder: str) -> None:
     """Leave what a job does that is killed after its tasks have finished but before it commits."""
     task = Path(folder, "_temporary", "0", "task_202101010000000000000000000_0001_m_000000")
