@@ -1,7 +1,7 @@
 from datetime import datetime
 
 from tests.awkward_tables import at
-from tests.support import assert_rows, frame, stopped_at
+from tests.support import assert_rows, frame, stopped_at, work_done
 from tradeyard.jobs.history import trade_version_history
 from tradeyard.schemas import TABLE_SCHEMAS
 from tradeyard.sinks.table_folders import TableFolder
@@ -29,3 +29,33 @@ def test_a_late_line_takes_its_place_and_makes_a_repeat_a_version(spark, tmp_pat
     versions = [("a", 1, 1, 5, day[1], day[2]), ("a", 2, 2, 7, day[2], day[3])]
     assert_rows(load("late"), [*versions, ("a", 3, 3, 5, day[3], None), other])
     assert_rows(spark.read.parquet(rejects).select("line_id"), [(6,)])
+
+
+def numbered_lines(spark, count, guid):
+    return spark.range(count).selectExpr(
+        "id AS line_id",
+        "timestamp_seconds(id * 100) AS delivered_at",
+        f"{guid} AS guid",
+        "string(id div 2) AS amount",
+        "'EUR' AS ccy",
+    )
+
+
+def test_a_load_is_shuffled_little_more_than_twice(spark, tmp_path, table, target, no_broadcast):
+    lines = numbered_lines(spark, 20_000, "md5(string(id))")
+    with work_done(spark) as once:
+        lines.repartition("guid").write.format("noop").mode("overwrite").save()
+    with work_done(spark) as load:
+        trade_version_history(spark, lines, "first", table, target, str(tmp_path / "rejects"))
+    assert 0 < load["bytes_shuffled"] < 3 * once["bytes_shuffled"]
+
+
+def test_a_busy_trade_is_versioned_like_any_other(spark, tmp_path, table, target):
+    lines = numbered_lines(spark, 40_002, "if(id < 40000, 'busy', 'quiet')")
+    for name, load in (("late", lines.where("line_id > 35000")), ("all", lines)):
+        found = trade_version_history(spark, load, name, table, target, str(tmp_path / "rejects"))
+    ends = [*range(200, 4_000_000, 200), None]
+    busy = [("busy", n + 1, 2 * n, end) for n, end in enumerate(ends)]
+    versions = found.selectExpr("guid", "version_no", "line_id", "unix_seconds(valid_to)")
+    assert_rows(versions, [*busy, ("quiet", 1, 40_000, None)])
+    assert_rows(spark.table(table).groupBy("home_month").count(), [("1970-02", 40_002)])

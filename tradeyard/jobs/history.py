@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeyard.functions.casts import to_amount
 from tradeyard.functions.dates import utc_month
 from tradeyard.functions.text import match_key, trim_to_null
-from tradeyard.operators.joins import lookup
+from tradeyard.operators.joins import has_hot_key, lookup
 from tradeyard.operators.ordered import last_so_far, with_ordinal, with_running
 from tradeyard.runtime.workspace import Store, scratch_tables
 from tradeyard.sinks.files import append_load
 from tradeyard.sinks.partitions import PartitionedTable
-from tradeyard.sinks.tables import create_table, insert_by_name, restore_table
+from tradeyard.sinks.table_folders import Partition
+from tradeyard.sinks.tables import create_table, restore_table
 
 # Every line is kept, because one that arrives late can make a repeated line start a version.
 LINES_SCHEMA = (
@@ -30,10 +31,10 @@ def trade_version_history(
     """Add a load of feed lines to the history, and return all versions with their periods.
 
     In order of delivery and then of line id, a line starts a version if it is its trade's first or
-    changes the amount or the currency. Only the trades in the load are worked out again, so loads
-    may come in any order and more than once. Lines without a guid go to ``rejects``. A trade stays
-    in the partition of the month in which it was first seen, so new trades are only appended and
-    months without corrections are left alone.
+    changes the amount or the currency. Months with trades of the load are worked out again, so
+    loads may come in any order and more than once. Lines without a guid go to ``rejects``. A trade
+    stays in the partition of the month in which it was first seen, so months without corrections
+    only have new trades appended.
     """
     if not restore_table(spark, table, path):
         create_table(spark, table, LINES_SCHEMA, path, [_HOME])
@@ -47,25 +48,59 @@ def trade_version_history(
         F.col("delivered_at").alias("valid_from"),
     )
     with scratch_tables() as store:
-        trades = arrived.groupBy("guid").agg(utc_month(F.min("valid_from")).alias("first_month"))
-        trades = store(trades, "trades")
-        held = store(lookup(history.read(), trades, "guid", "left_semi"), "held")
-        homes = trades.join(held.select("guid", _HOME).distinct(), "guid", "left").select(
-            "guid",
-            F.coalesce(_HOME, "first_month").alias(_HOME),
-            F.col(_HOME).isNull().alias("is_new"),
-        )
-        known = store(arrived.union(held.select(*arrived.columns)).distinct(), "lines")
-        fresh = lookup(_with_versions(known, store), homes, "guid", keys_like=known)
-        fresh = store(fresh, "fresh")
-        if touched := history.partitions_of(held):
-            others = lookup(history.read_partitions(touched), trades, "guid", "left_anti")
-            changed = fresh.where("NOT is_new").drop("is_new")
-            history.replace_partitions(touched, others.unionByName(changed))
-        insert_by_name(fresh.where("is_new").drop("is_new"), table)
+        touched = _months_holding(history, arrived, store)
+        held = history.read_partitions(touched).select(*arrived.columns, _HOME)
+        known = held.unionByName(arrived, allowMissingColumns=True)
+        history.replace_and_append(touched, _worked_out(known, store))
     return history.read().where(F.col("version_no").isNotNull()).drop(_HOME)
 
 
+def _months_holding(history: PartitionedTable, arrived: DataFrame, store: Store) -> set[Partition]:
+    """The partitions with trades of the load. Hashes that collide cost only a needless rewrite."""
+    if history.read().isEmpty():
+        return set()
+    trade = F.xxhash64("guid").alias("trade")
+    trades = store(arrived.select(trade).distinct(), "trades")
+    held = lookup(history.read().select(trade, _HOME), trades, "trade", "left_semi")
+    return history.partitions_of(held)
+
+
+def _worked_out(lines: DataFrame, store: Store) -> DataFrame:
+    """Return each different line once, with its trade's month and the version that it starts.
+
+    Trades with too many lines for one task are cut into chunks. All others take a single shuffle.
+    """
+    is_busy = has_hot_key(lines, ["guid"])
+    if is_busy is None:
+        return _trade_by_trade(lines)
+    busy = store(lines.where(is_busy), "busy")
+    home = F.coalesce(F.max(_HOME), utc_month(F.min("valid_from")))
+    homes = busy.groupBy("guid").agg(home.alias(_HOME))
+    different = store(busy.drop(_HOME).distinct(), "lines")
+    in_chunks = lookup(_with_versions(different, store), homes, "guid", keys_like=different)
+    return _trade_by_trade(lines.where(~is_busy)).unionByName(in_chunks)
+
+
+def _trade_by_trade(lines: DataFrame) -> DataFrame:
+    values = ("trade_amount", "trade_ccy")
+    content, line = F.struct(*values), F.struct("valid_from", "line_id", *values)
+    in_order = Window.partitionBy("guid").orderBy("valid_from", "line_id", *values)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = lines.withColumns(
+        {
+            _HOME: F.coalesce(F.max(_HOME).over(whole), utc_month(F.min("valid_from").over(whole))),
+            "is_repeat": line.eqNullSafe(F.lag(line).over(in_order)),
+            "starts": ~content.eqNullSafe(F.lag(content).over(in_order)),
+        }
+    )
+    versions = Window.partitionBy("guid", "starts").orderBy("valid_from", "line_id", *values)
+    periods = {
+        "version_no": F.when(F.col("starts"), F.row_number().over(versions)),
+        "valid_to": F.when(F.col("starts"), F.lead("valid_from").over(versions)),
+    }
+    return marked.where("NOT is_repeat").withColumns(periods).drop("is_repeat", "starts")
+
+
 def _with_versions(lines: DataFrame, store: Store) -> DataFrame:
     """Give ``version_no`` and ``valid_to`` to the lines that start a version."""
     content = F.struct("guid", "trade_amount", "trade_ccy")

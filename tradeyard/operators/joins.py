@@ -46,8 +46,7 @@ def lookup(
     on = [on] if isinstance(on, str) else list(on)
     if is_small_enough_to_broadcast(keyed):
         return rows.join(keyed, on, how)
-    # Both sides must agree on a key's bucket, also if one holds it in a wider type.
-    bucket = F.pmod(F.xxhash64(*[column(name).cast("string") for name in on]), F.lit(_BUCKETS))
+    bucket = _bucket(on)
     hot = _pieces_of_hot_buckets(rows if keys_like is None else keys_like, bucket)
     if not hot:
         return rows.join(keyed, on, how)
@@ -71,6 +70,17 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> Da
     return rows.join(wanted, on if isinstance(on, str) else list(on), "left_semi")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the hot keys of ``rows`` and a few others; ``None`` if none is."""
+    hot = _pieces_of_hot_buckets(rows, _bucket(keys))
+    return _bucket(keys).isin(*hot) if hot else None
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    # Both sides must agree on a key's bucket, also if one holds it in a wider type.
+    return F.pmod(F.xxhash64(*[column(name).cast("string") for name in keys]), F.lit(_BUCKETS))
+
+
 def _pieces_of_hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
     """Return how many pieces to make of each bucket that needs more than one."""
     sample = rows.select(bucket.alias("bucket")).sample(_SAMPLE_SHARE, seed=0)

@@ -59,5 +59,10 @@ class PartitionedTable:
         if partitions:
             self._folder.write(rows, self.partition_by, replacing=partitions)
 
+    def replace_and_append(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Replace ``partitions`` by their share of ``rows`` and append the rest, as one change."""
+        self._folder.recover()
+        self._folder.write(rows, self.partition_by, replacing=partitions, append_others=True)
+
     def _partition_of_row(self) -> Column:
         return F.array(*map(folder_value, self.partition_by))
