@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, data_files, rows_of, write_files, write_tables
+from tests.support import assert_rows, data_files, rows_of, work_done, write_files, write_tables
 from tests.trade_files import HEADER
 from tradeyard.errors import InvalidRequest
 from tradeyard.jobs.trade_folders import (
@@ -70,6 +70,16 @@ def test_slices_are_even_and_add_up(spark, data_dir, target, slices):
     assert len(data_files(target)) == (slices if lines.count() else 1)
 
 
+def test_slices_keep_their_lines_and_fetch_no_more_than_was_stored(spark, tmp_path, target):
+    texts = [None, "", " FX\nSPOT ", "æ😀"]
+    lines = [(n, "a.csv", None, f"g{n}", texts[n % 4], str(n % 97), "EUR") for n in range(30_001)]
+    data_dir = write_tables(tmp_path / "in", fx_trades=lines)
+    with work_done(spark) as work:
+        rebalance_trades(spark, data_dir, target)
+    assert 0 < work["bytes_shuffled"] < Path(data_dir, "fx_trades.parquet").stat().st_size
+    assert_rows(spark.read.parquet(target), rows_of(load_table(spark, data_dir, "fx_trades")))
+
+
 def test_a_transform_decides_what_is_written(spark, trade_files, target):
     def only_euros(inputs):
         return {"euros": inputs["trades"].where("ccy = 'EUR'")}

@@ -17,6 +17,7 @@ from tradeyard.operators.checks import RowTally
 from tradeyard.operators.cleaning import clean_columns
 from tradeyard.operators.joins import lookup
 from tradeyard.operators.mapping import apply_mapping
+from tradeyard.operators.slices import deal_evenly
 from tradeyard.plans.transforms import Frames, Transform, apply_transform, pick, unchanged
 from tradeyard.runtime import filesystem
 from tradeyard.runtime.session import run_together
@@ -172,7 +173,7 @@ def rebalance_trades(
     if slices < 1:
         raise InvalidRequest("there must be at least one slice")
     lines = load_table(spark, data_dir, "fx_trades")
-    written = write_parquet(lines, target or new_work_folder(spark, "slices"), files=slices)
+    written = write_parquet(deal_evenly(lines, slices), target or new_work_folder(spark, "slices"))
     tallies = (
         lines.select(F.lit("before"), "file_name", F.lit(1))
         .union(written.select(F.lit("after"), part_of_file().cast("string"), F.lit(1)))
