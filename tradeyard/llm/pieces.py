@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding for merge-type vocabularies (Kudo and Richardson, 2018).
 
 Each distinct word of a slice is merged once, by an agenda of adjacent symbol pairs in the order of
-their scores. The sentencepiece library supplies the model's character normalisation, and checks a
-share of every Arrow batch: a difference fails the job. Nothing is shuffled.
+their scores. The sentencepiece library supplies the model's character normalisation, and checks the
+result of every text: a difference fails the job. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tradeyard.llm.piece_model import Kind, PieceModel
 from tradeyard.runtime import filesystem
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CHECK_EVERY = 64
+CHECK_EVERY = 1
 
 _MOST_MODEL_BYTES = 64 << 20
 _SPACE = "▁"
@@ -36,7 +36,6 @@ _SHORT_WORD = 32
 
 # While decoding, surrogates stand for raw bytes, and one more for a piece that prints nothing.
 _SILENT = "\ud800"
-_RAW_RUN = re.compile(f"[\udc80-\udcff]+|{_SILENT}")
 _RAW_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -60,8 +59,8 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``ids``, the pieces of each whole text.
 
-    A null or empty text gets only the start and end ids that are asked for. The first text of each
-    slice of a batch, and every ``check_every``-th after it, is encoded by the library as well.
+    A null or empty text gets only the start and end ids that are asked for. Every text is encoded
+    by the library as well; a caller who prefers speed can compare only each ``check_every``-th.
 
     Texts of any length are encoded whole, no rows give no rows, and input columns that have the
     names of results are replaced. Of pairs that tie in score the leftmost merges first, so equal
@@ -135,9 +134,13 @@ class Encoder:
             if added:
                 ids, bounds = np.insert(ids, bounds[side], added), bounds + np.arange(len(bounds))
         lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
-        self._check(originals, lists, lambda text: self._start + library.encode(text) + self._end)
+        self._check(originals, lists, self._library_ids)
         return lists
 
+    def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
+        marks = {"add_bos": bool(self._start), "add_eos": bool(self._end)}
+        return self._check.library.encode_as_numpy(texts, num_threads=1, **marks)
+
     def _merged(self, words: pa.Array) -> pa.ListArray:
         """The final symbols of short words, merged together, and of other words, one by one."""
         is_fixed = pc.is_in(words, pa.array(list(self._fixed), pa.string())).to_numpy(False)
@@ -189,9 +192,12 @@ class Decoder:
     def __call__(self, lists: pa.Array) -> pa.Array:
         rows = [row.values.drop_null().to_numpy() for row in lists]
         texts = pa.array([self._text(ids) for ids in rows], pa.string())
-        self._check(rows, texts, lambda ids: self._check.library.decode(ids.tolist()) or "")
+        self._check(rows, texts, self._library_texts)
         return texts
 
+    def _library_texts(self, rows: list[np.ndarray]) -> list[str]:
+        return [self._check.library.decode(ids) if len(ids) else "" for ids in rows]
+
     def _text(self, ids: np.ndarray) -> str:
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._surfaces):
             raise DataCheckFailed("an id lies outside the vocabulary")
@@ -202,11 +208,11 @@ class Decoder:
                 parts[place] = part[1:] if self._trimmed[ids[place]] else part
                 if parts[place] or not self._squeeze_spaces:
                     break
-        return _RAW_RUN.sub(_raw_text, "".join(parts))
+        return "".join(map(_with_bytes_read, "".join(parts).split(_SILENT)))
 
 
 class _LibraryCheck:
-    """Compares every n-th result of a slice with that of the sentencepiece library."""
+    """Compares the results of a slice with those of the sentencepiece library."""
 
     def __init__(self, model: PieceModel, every: int) -> None:
         if every < 1:
@@ -215,9 +221,9 @@ class _LibraryCheck:
         self._every = every
 
     def __call__(self, inputs: Sequence, results: pa.Array, expected: Callable[[Any], Any]) -> None:
-        for row in range(0, len(inputs), self._every):
-            if results[row].as_py() != expected(inputs[row]):
-                raise DataCheckFailed("a result differs from that of the sentencepiece library")
+        wanted = pa.array(expected(inputs[:: self._every]), results.type)
+        if not results[:: self._every].equals(wanted):
+            raise DataCheckFailed("a result differs from that of the sentencepiece library")
 
 
 def _word_pattern(pieces: dict[str, int], fixed: dict[str, int]) -> re.Pattern:
@@ -240,6 +246,9 @@ def _surface(piece: str, kind: int, unknown: str) -> str:
     return {Kind.CONTROL: _SILENT, Kind.UNKNOWN: unknown}.get(kind, piece.replace(_SPACE, " "))
 
 
-def _raw_text(run: re.Match) -> str:
-    raw = run[0].strip(_SILENT).encode(errors="surrogateescape")
-    return _RAW_BYTE.sub("�", raw.decode(errors="surrogateescape"))
+def _with_bytes_read(text: str) -> str:
+    raw = text.encode(errors="surrogateescape")
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return _RAW_BYTE.sub("�", raw.decode(errors="surrogateescape"))
