@@ -58,3 +58,13 @@ def test_a_stage_takes_odd_rows_and_keeps_extra_columns(spark, corpus, name):
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
+
+
+def test_the_ids_of_every_document_are_compared_with_the_library(spark, corpus, monkeypatch):
+    # The damage to the vocabulary is made up for the test; only the second text meets it.
+    altered = load_model(spark)
+    altered.pieces[1000:] = reversed(altered.pieces[1000:])
+    monkeypatch.setattr(corpus_pipeline, "load_model", lambda _: altered)
+    docs = frame(spark, "text string", [("",), ("unbelievable results",)]).coalesce(1)
+    with pytest.raises(Exception, match="differs from that of the sentencepiece library"):
+        corpus_pipeline.encode_documents(spark, docs, corpus).collect()
